@@ -1,0 +1,28 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def look_up(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a summary with one row per key, however many rows share a key.
+
+    Adaptive execution splits a popular key's partition only if both sides of the join come
+    straight from a shuffle. A summary that was just grouped by the key needs none, which would
+    leave that key to a single task. Spreading the summary out first makes the split possible.
+    """
+    return rows.join(summary.hint("rebalance"), list(key), how)
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Count narrow rows, then mark them for a broadcast or, beyond ``max_rows``, a shuffle join.
+
+    This is for exploded rows, whose size the optimizer underestimates.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")

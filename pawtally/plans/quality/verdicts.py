@@ -1,0 +1,18 @@
+"""Saving the outcome of a validation."""
+
+from __future__ import annotations
+
+from pawtally.operators.validation import Checked
+from pawtally.sources.versioned import publish
+from pawtally.workspace import run_together
+
+
+def publish_checked(checked: Checked, folder: str) -> Checked:
+    """Write accepted and rejected rows as two tables under ``folder`` and read both back."""
+    return Checked(
+        *run_together(
+            checked.accepted.sparkSession,
+            lambda: publish(checked.accepted, f"{folder}/accepted"),
+            lambda: publish(checked.rejected, f"{folder}/quarantine"),
+        )
+    )
