@@ -74,13 +74,16 @@ def _stretches(sliced: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def _number_outer_stretches(outer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``version_no``; the parts of a stretch that a cut divided get the same number."""
+    """Add ``version_no``, and end a slice's last stretch where the next slice begins.
+
+    The parts of a stretch that a cut divided get the same number.
+    """
     in_key = Window.partitionBy(*key).orderBy(SLICE, "stretch_no")
     versions_passed = (
         F.when(F.col("stretch_no") > 1, F.col("stretch_no") - 1)
         .when(F.col("state").eqNullSafe(F.lag("state").over(in_key)), 0)
         .otherwise(1)
     )
-    return outer.withColumn("versions_passed", versions_passed).withColumn(
-        "version_no", F.sum("versions_passed").over(in_key)
-    )
+    valid_to = F.coalesce("valid_to", F.lead("valid_from").over(in_key))
+    linked = outer.withColumns({"versions_passed": versions_passed, "valid_to": valid_to})
+    return linked.withColumn("version_no", F.sum("versions_passed").over(in_key))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pawtally.periods import Period
@@ -19,19 +17,15 @@ from pawtally.workspace import output_folder, run_together
 
 
 def full_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    start: date | str = REPORT_WEEK.start,
-    end: date | str = REPORT_WEEK.end,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = REPORT_WEEK
 ) -> DataFrame:
     """Load GIFs and listings, then rebuild the daily report and its chart data.
 
-    Returns the report as read from its CSV file. Unreadable or reversed dates raise
-    ``ValueError`` before anything is written. After a stop, run it again with the same
-    ``out_dir``: the loaders carry on from what they had finished.
+    Returns the report as read from its CSV file. Give the report's dates as
+    ``Period.parse(start, end)``, which refuses unreadable or reversed ones before anything is
+    written. After a stop, run the job again with the same ``out_dir``: the loaders carry on from
+    what they had finished.
     """
-    period = Period.parse(start, end)
     out_dir = output_folder(spark, out_dir)
 
     listings, gifs = run_together(

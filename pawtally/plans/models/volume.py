@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pawtally.functions.times import day_of
 from pawtally.operators.calendar import fill_days
 from pawtally.operators.kernels import least_squares
 from pawtally.periods import Period
-from pawtally.plans.reports.activity import countable_events, read_activity, species_series
+from pawtally.plans.reports.activity import read_activity, species_series
 from pawtally.presets import COLLECTION_PERIOD, SPECIES
+from pawtally.schemas import LISTING_STORE
+from pawtally.sources.tables import read_table
 
 FORECAST_PERIOD = Period(date(2021, 7, 27), date(2021, 8, 24))
 WEEKDAY_HISTORY_DAYS = 182
@@ -29,10 +32,10 @@ def listing_volume_forecast(
     data or a one-off rush does not carry over.
     """
     history = period.widened(before=WEEKDAY_HISTORY_DAYS)
-    listings = read_activity(spark, data_dir).where(F.col("source") == "listing")
     counts = (
-        countable_events(listings, history, distinct=False)
-        .groupBy("species", "day")
+        read_table(spark, data_dir, LISTING_STORE)
+        .where(history.contains("date_published"))
+        .groupBy("species", day_of("date_published").alias("day"))
         .agg(F.count("*").alias("actual"))
     )
 

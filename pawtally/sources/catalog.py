@@ -12,16 +12,16 @@ class KeyViolationError(ValueError):
     """Rows meant for a keyed table have a null or repeated key."""
 
 
-def create_database(spark: SparkSession, name: str, folder: str) -> None:
+def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+        "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
         args={"name": name, "folder": folder},
     )
 
 
-def create_table(spark: SparkSession, database: str, table: Table, folder: str) -> str:
+def create_table(spark: SparkSession, namespace: str, table: Table, folder: str) -> str:
     """Declare a table stored under ``folder``, unless it exists, and return its full name."""
-    name = f"{database}.{table.name}"
+    name = f"{namespace}.{table.name}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.ddl}) USING parquet LOCATION :path",
         args={"name": name, "path": f"{folder}/{table.name}"},
