@@ -6,10 +6,12 @@ only look within a page, so nothing here shuffles, and all of it works on stream
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.functions.arrays import flag_repeats, let
+from pawtally.functions.arrays import let, without_repeats
 from pawtally.functions.times import parse_trending_time
 from pawtally.operators.columns import with_costly_column
 from pawtally.operators.validation import (
@@ -21,14 +23,13 @@ from pawtally.operators.validation import (
     unreadable,
 )
 from pawtally.presets import GIF_TEXT_LIMIT, TRENDING_TOPIC
-from pawtally.schemas import GIF_RECORDS_TYPE
+from pawtally.schemas import GIF_RECORD_FIELDS, text_records
 
 PAGE_COLUMNS = ("page_id", "run_id", "topic", "page_offset", "fetched_at")
 PAGE_ORDER = ("fetched_at", "page_id")
 RECORD_IDENTITY = ("page_id", "pos")
 RECORD_ORDER = (*PAGE_ORDER, "pos")
 
-_ENVELOPE_FIELDS = f"page: array<struct<data: {GIF_RECORDS_TYPE}>>, whole: boolean"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,14 +37,14 @@ _STRICT_JSON = {
 }
 
 
-def decode_search_pages(pages: DataFrame) -> DataFrame:
+def decode_search_pages(pages: DataFrame, fields: Sequence[str] = GIF_RECORD_FIELDS) -> DataFrame:
     """Read each page's JSON ``body`` into ``records``, or say in ``failure`` why it has none.
 
     A failure is ``request_failed`` (no body), ``unreadable`` (not one JSON object), ``no_data``
     (no data array; ``records`` is null up to here) or ``empty``. Only a failed page keeps its
-    body, as ``raw_content``.
+    body, as ``raw_content``. Asking for fewer record ``fields`` makes parsing much faster.
     """
-    parsed = with_costly_column(pages, "envelope", _parse_in_envelope(F.col("body")))
+    parsed = with_costly_column(pages, "envelope", _parse_in_envelope(F.col("body"), fields))
     values = F.col("envelope.page")
     is_object = F.col("envelope.whole") & (F.array_size(values) == 1) & F.get(values, 0).isNotNull()
     failure = (
@@ -85,11 +86,6 @@ def raw_records(decoded: DataFrame) -> DataFrame:
     return _explode_records(decoded, F.transform("records", _named))
 
 
-def records_with_repeats(decoded: DataFrame) -> DataFrame:
-    """`raw_records`, plus whether each record's ``raw_time`` is ``repeated`` on its page."""
-    return _explode_records(decoded, _flag_repeated_times())
-
-
 def screen_pages(decoded: DataFrame) -> DataFrame:
     """Clean and validate each page's ``records`` in place, and add its ``accepted_count``.
 
@@ -97,37 +93,29 @@ def screen_pages(decoded: DataFrame) -> DataFrame:
     never-trended GIFs, which all have the same all-zero time. Each remaining record gets its
     parsed ``trending_datetime`` and the ``reasons`` why the tables cannot take it, if any.
     """
-    kept = F.filter(_flag_repeated_times(), lambda record: ~record["repeated"])
-    timed = F.transform(
-        kept,
-        lambda record: record.withField(
-            "trending_datetime", parse_trending_time(record["raw_time"])
-        ),
-    )
-    checked = F.transform(timed, lambda record: record.withField("reasons", _faults(record)))
-    screened = with_costly_column(decoded, "records", checked)
+    kept = without_repeats(F.transform("records", _named), "raw_time")
+    screened = with_costly_column(decoded, "records", F.transform(kept, _checked))
     accepted = F.filter("records.reasons", lambda reasons: reasons == NO_FAULTS)
     return screened.withColumn("accepted_count", F.zeroifnull(F.array_size(accepted)))
 
 
 def checked_records(screened: DataFrame) -> Checked:
     """The records of screened pages: accepted ones typed, rejected ones as they came."""
-    accepted, rejected = split_by_reasons(
-        _explode_records(screened, F.col("records")).drop("repeated")
-    )
+    accepted, rejected = split_by_reasons(_explode_records(screened, F.col("records")))
     return Checked(accepted.drop("raw_time"), rejected.drop("trending_datetime"))
 
 
-def _parse_in_envelope(body: Column) -> Column:
+def _parse_in_envelope(body: Column, fields: Sequence[str]) -> Column:
     """Parse a body inside ``{"page": [...], "whole": true}``.
 
     Spark's parsers stop after the first JSON value; the envelope shows whether anything followed
     it. A body that does not fit the declared types is read again by the slower, untyped parser,
     so that a misshapen record becomes a null one and does not take the rest of its page along.
     """
+    envelope = f"page: array<struct<data: {text_records(fields)}>>, whole: boolean"
     wrapped = F.concat(F.lit('{"page":['), body, F.lit('],"whole":true}'))
-    declared = F.from_json(wrapped, f"struct<{_ENVELOPE_FIELDS}, misfit: string>", _STRICT_JSON)
-    untyped = F.try_parse_json(wrapped).try_cast(f"struct<{_ENVELOPE_FIELDS}>")
+    declared = F.from_json(wrapped, f"struct<{envelope}, misfit: string>", _STRICT_JSON)
+    untyped = F.try_parse_json(wrapped).try_cast(f"struct<{envelope}>")
     return let(
         declared,
         lambda read: F.when(read["misfit"].isNull(), read.dropFields("misfit")).otherwise(untyped),
@@ -151,28 +139,26 @@ def _decoded_shape(pages: DataFrame, failure: Column, raw_content: Column) -> Da
 def _named(record: Column, position: Column) -> Column:
     """A feed record under the tables' column names; all fields of a null record are null."""
     return F.struct(
+        record["trending_datetime"].alias("raw_time"),
         position.alias("pos"),
         record["id"].alias("gif_id"),
         record["slug"].alias("slug"),
         record["bitly_gif_url"].alias("gif_url"),
-        record["trending_datetime"].alias("raw_time"),
     )
 
 
-def _flag_repeated_times() -> Column:
-    return flag_repeats(F.transform("records", _named), "raw_time")
-
-
-def _faults(record: Column) -> Column:
-    return list_faults(
-        {
+def _checked(record: Column) -> Column:
+    def with_verdict(time: Column) -> Column:
+        faults = {
             "null_id": record["gif_id"].isNull(),
             "long_id": too_long(record["gif_id"], GIF_TEXT_LIMIT),
             "long_slug": too_long(record["slug"], GIF_TEXT_LIMIT),
             "long_url": too_long(record["gif_url"], GIF_TEXT_LIMIT),
-            "bad_time": unreadable(record["raw_time"], record["trending_datetime"]),
+            "bad_time": unreadable(record["raw_time"], time),
         }
-    )
+        return record.withField("trending_datetime", time).withField("reasons", list_faults(faults))
+
+    return let(parse_trending_time(record["raw_time"]), with_verdict)
 
 
 def _explode_records(pages: DataFrame, records: Column) -> DataFrame:

@@ -16,23 +16,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def flag_repeats(records: Column, field: str) -> Column:
-    """Add ``repeated`` to each struct: whether another one has the same ``field``, null included.
+def without_repeats(records: Column, first_field: str) -> Column:
+    """The structs whose first field occurs only once in the array; two nulls are a repeat too.
 
-    The result is ordered by that field, so that each record is only compared with its neighbours.
+    The structs are sorted, so that each is only compared with its neighbours.
     """
 
-    def compare_neighbours(ordered: Column) -> Column:
-        def flagged(entry: Column, index: Column) -> Column:
-            def same_as(other: Column) -> Column:
-                return other.isNotNull() & other["value"].eqNullSafe(entry["value"])
+    def keep_unique(ordered: Column) -> Column:
+        def is_unique(record: Column, index: Column) -> Column:
+            def same_at(other: Column) -> Column:
+                is_equal = F.get(ordered, other)[first_field].eqNullSafe(record[first_field])
+                return is_equal & other.between(0, F.array_size(ordered) - 1)
 
-            repeated = same_as(F.get(ordered, index - 1)) | same_as(F.get(ordered, index + 1))
-            return entry["record"].withField("repeated", repeated)
+            return ~(same_at(index - 1) | same_at(index + 1))
 
-        return F.transform(ordered, flagged)
+        return F.filter(ordered, is_unique)
 
-    entries = F.transform(
-        records, lambda record: F.struct(record[field].alias("value"), record.alias("record"))
-    )
-    return let(F.sort_array(entries), compare_neighbours)
+    return let(F.sort_array(records), keep_unique)

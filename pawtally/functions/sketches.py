@@ -1,0 +1,31 @@
+"""Aggregates that estimate from a summary of fixed size."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A HyperLogLog sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
+_HLL_BITS = 14
+
+_COUNTERS_PER_ITEM = 50
+_MOST_COUNTERS = 1_000_000
+
+
+def distinct_sketch(number: Column | str) -> Column:
+    """A sketch of the distinct values, for ``hll_union_agg`` and ``hll_sketch_estimate``."""
+    return F.hll_sketch_agg(number, _HLL_BITS)
+
+
+def frequent_items(value: Column, share: float) -> Column:
+    """The values that make up at least ``share`` of the rows, as structs of item and count.
+
+    A count may be too high by up to a twentieth of that share, but is never too low. So no such
+    value is missed, though one that falls just short may be included.
+    """
+    most = math.ceil(1 / share)
+    counters = min(most * _COUNTERS_PER_ITEM, _MOST_COUNTERS)
+    top = F.call_function("approx_top_k", value, F.lit(most), F.lit(counters))
+    return F.filter(top, lambda entry: entry["count"] >= share * F.count("*"))

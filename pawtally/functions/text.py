@@ -29,7 +29,7 @@ def matches_any(text: Column, rules: Iterable[KeywordRule]) -> Column:
     return text.isNotNull() & reduce(operator.or_, (rule.matches(text) for rule in rules))
 
 
-def ascii_lower(column: str) -> Column:
+def ascii_lower(column: Column | str) -> Column:
     """Lower A to Z only. ``lower`` would also fold, say, the Kelvin sign into a ``k``."""
     return F.translate(column, ascii_uppercase, ascii_lowercase)
 

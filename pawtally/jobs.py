@@ -10,8 +10,12 @@ from pawtally.plans.ingest.gifs import gif_run_audit, gif_search_ingest, trendin
 from pawtally.plans.ingest.landed import gif_records_archive, listing_json_scan
 from pawtally.plans.ingest.listings import listing_ingest, listing_stage_append
 from pawtally.plans.ingest.refresh import full_refresh
-from pawtally.plans.lifecycle.adoptions import listing_days_to_adoption
-from pawtally.plans.lifecycle.identities import gif_alias_groups, relisting_groups
+from pawtally.plans.lifecycle.adoptions import adoption_survival, listing_days_to_adoption
+from pawtally.plans.lifecycle.identities import (
+    animal_daily_volume,
+    gif_alias_groups,
+    relisting_groups,
+)
 from pawtally.plans.lifecycle.listings import (
     adoptable_stock_daily,
     listing_history,
@@ -31,6 +35,7 @@ from pawtally.plans.quality.listing_feed import (
     listing_late_pulls,
     listing_rejects,
 )
+from pawtally.plans.quality.stores import city_spellings, report_gaps, stale_listings
 from pawtally.plans.reports.breakdowns import (
     gif_listing_response,
     listing_mix,
@@ -83,12 +88,15 @@ from pawtally.streaming.trending import stream_search_trending_matches, stream_t
 
 __all__ = [
     "adoptable_stock_daily",
+    "adoption_survival",
+    "animal_daily_volume",
     "approx_daily_stats",
     "approx_frequent_slug_terms",
     "approx_listing_age_quantiles",
     "approx_listing_reach",
     "chart_series",
     "city_daily_report",
+    "city_spellings",
     "daily_report",
     "daily_stats_long",
     "database_roundtrip",
@@ -131,6 +139,7 @@ __all__ = [
     "report_completeness",
     "report_csv_import",
     "report_day_groups",
+    "report_gaps",
     "report_restatement",
     "report_undercount",
     "search_area_daily_volume",
@@ -141,6 +150,7 @@ __all__ = [
     "species_comparison",
     "species_positional_pairs",
     "stage_conflicts",
+    "stale_listings",
     "stream_daily_report",
     "stream_fetch_health",
     "stream_gif_search_ingest",

@@ -13,8 +13,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.operators.joins import look_up
 from pawtally.operators.kernels import nominate_leaders
+from pawtally.operators.skew import look_up
 from pawtally.workspace import materialize
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawtally.operators.ordered import SLICE, slice_in_order
+from pawtally.operators.skew import split_off_heavy_keys
+from pawtally.operators.versions import drop_copies
 from pawtally.workspace import materialize
 
 
@@ -16,16 +18,32 @@ def version_history(
 ) -> DataFrame:
     """One row for each unbroken stretch of a key's rows that agree in the ``tracked`` columns.
 
-    ``order`` starts with the time of the observation and must be unique within a key. A version
-    has its ``version_no``, its number of ``sightings``, ``valid_from`` and ``valid_to`` (the next
-    version's start, or null). Keys and times must not be null.
+    ``order`` starts with the time of the observation; rows equal in key and order are copies and
+    count once. A version has its ``version_no``, its number of ``sightings``, ``valid_from`` and
+    ``valid_to`` (the next version's start, or null). Keys and times must not be null.
 
-    Stretches are found within even slices of the sorted rows, so a much-observed key is shared
-    among many tasks. Only a key's first and last stretch in each slice are then brought together,
-    to join up what a cut divided and to number the versions.
+    An ordinary key takes one shuffle. A key too large for one task is shared among many.
     """
     observations = rows.select(*key, *order, F.struct(*tracked).alias("state"))
-    stretches = materialize(_stretches(slice_in_order(observations, key, order), key, order))
+    ordinary, heavy = split_off_heavy_keys(observations, key)
+    identity = [*key, *order]
+
+    together = drop_copies(ordinary.repartition(*key), identity)
+    versions = _stretches(together, key, order).withColumnRenamed("stretch_no", "version_no")
+    if heavy is not None:
+        versions = versions.unionByName(_in_slices(drop_copies(heavy, identity), key, order))
+    return versions.select(*key, "version_no", "state.*", "valid_from", "valid_to", "sightings")
+
+
+def _in_slices(observations: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Find the stretches within even slices of the sorted rows, then mend the cuts.
+
+    Only a key's first and last stretch in each slice are brought together, to join up what a cut
+    divided and to number the versions.
+    """
+    stretches = materialize(
+        _stretches(slice_in_order(observations, key, order), [*key, SLICE], order)
+    )
 
     is_outer = (F.col("stretch_no") == 1) | F.col("valid_to").isNull()
     outer = _number_outer_stretches(stretches.where(is_outer), key)
@@ -44,31 +62,28 @@ def version_history(
         .join(F.broadcast(offsets), [*key, SLICE], "left")
         .withColumn("version_no", F.col("stretch_no") + F.zeroifnull("offset"))
     )
-
-    columns = [*key, "version_no", "state.*", "valid_from", "valid_to", "sightings"]
-    return joined_up.select(columns).union(inner.select(columns))
+    return joined_up.union(inner.select(joined_up.columns))
 
 
-def _stretches(sliced: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The stretches of equal ``state`` within each key and slice, numbered from 1."""
-    in_slice = Window.partitionBy(*key, SLICE).orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_rows = sliced.withColumns(
+def _stretches(observations: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The stretches of equal ``state`` within each group, numbered from 1."""
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_rows = observations.withColumns(
         {
-            "position": F.row_number().over(in_slice),
-            "past_end": F.count("*").over(whole_slice) + 1,
-            "unchanged": F.col("state").eqNullSafe(F.lag("state").over(in_slice)),
+            "position": F.row_number().over(in_order),
+            "past_end": F.count("*").over(whole_group) + 1,
+            "unchanged": F.col("state").eqNullSafe(F.lag("state").over(in_order)),
         }
     ).where(~F.col("unchanged"))
 
-    next_position = F.coalesce(F.lead("position").over(in_slice), "past_end")
+    next_position = F.coalesce(F.lead("position").over(in_order), "past_end")
     return first_rows.select(
-        *key,
-        SLICE,
+        *group,
         "state",
-        F.row_number().over(in_slice).alias("stretch_no"),
+        F.row_number().over(in_order).cast("long").alias("stretch_no"),
         F.col(order[0]).alias("valid_from"),
-        F.lead(order[0]).over(in_slice).alias("valid_to"),
+        F.lead(order[0]).over(in_order).alias("valid_to"),
         (next_position - F.col("position")).alias("sightings"),
     )
 

@@ -42,9 +42,13 @@ def upsert(
         _refuse_conflicts(changes, key, [c for c in (*updated, *keep) if c not in order], order)
 
     changed_keys = changes.select(key).distinct()
-    contenders = changes
-    if keep or set(order) <= set(target.columns):
-        contenders = stack([changes, target.join(changed_keys, key, "left_semi")])
+    matched = target.join(changed_keys, key, "left_semi")
+    if keep:
+        contenders = stack([changes, matched])
+    elif order[0] in target.columns:
+        contenders = stack([changes, matched.where(F.col(order[0]).isNotNull())])
+    else:
+        contenders = changes
 
     rank = F.struct(*order)
     winners = contenders.groupBy(key).agg(

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawtally.operators.joins import look_up
 from pawtally.operators.ordered import sum_so_far, with_running
+from pawtally.operators.skew import look_up
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -31,7 +31,7 @@ def top_per_group(
 def page_slice(
     rows: DataFrame, order: Sequence[Column | str], limit: int, offset: int = 0
 ) -> DataFrame:
-    """``limit`` rows from ``offset`` on. Each task keeps only its best rows; none sorts them all."""
+    """``limit`` rows from ``offset`` on. Each task only keeps its best; none sorts them all."""
     return rows.orderBy(*order).offset(offset).limit(limit)
 
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawtally.functions.sketches import frequent_items
+
 
 def look_up(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
@@ -26,3 +28,17 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     This is for exploded rows, whose size the optimizer underestimates.
     """
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
+
+def split_off_heavy_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys larger than an average shuffle partition.
+
+    The second is ``None`` if there are no such keys; there cannot be more than partitions. They
+    are found by a sketch, in one pass over the key columns.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprint = F.xxhash64(*key)
+    (found,) = rows.agg(frequent_items(fingerprint, 1 / partitions)["item"]).first()
+    if not found:
+        return rows, None
+    return rows.where(~fingerprint.isin(found)), rows.where(fingerprint.isin(found))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawtally.functions.geo import great_circle_miles, is_position, latitude_reach, longitude_reach
-from pawtally.operators.joins import broadcast_if_small
+from pawtally.operators.skew import broadcast_if_small
 
 MAX_BROADCAST_CELLS = 500_000
 

@@ -20,6 +20,7 @@ from pawtally.feeds.gifs import (
 from pawtally.functions.text import matches_any, relabel
 from pawtally.operators.columns import stack
 from pawtally.operators.ranking import within_quota
+from pawtally.operators.validation import NO_FAULTS
 from pawtally.operators.versions import earliest_per_key
 from pawtally.plans.ingest.loader import Loader
 from pawtally.presets import EXCLUDE_RULES, TRENDING_TOPIC, GifSearch
@@ -51,9 +52,10 @@ class _PageLoader(Loader):
     def stage(self, requested: DataFrame) -> None:
         pages = self.decode(requested.dropDuplicates(self.feed.key))
         with cached(screen_pages(pages)) as screened:
+            staged = checked_records(self.pages_to_stage(screened)).accepted
             run_together(
                 self.spark,
-                lambda: self.staging.append(checked_records(self.pages_to_stage(screened)).accepted),
+                lambda: self.staging.append(staged),
                 lambda: self.rejects.append(checked_records(screened).rejected),
                 lambda: self.failures.append(failed_pages(screened)),
             )
@@ -142,7 +144,7 @@ def gif_run_audit(spark: SparkSession, data_dir: str, search: GifSearch = GifSea
     """
     requested = _requested_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), search)
     screened = screen_pages(decode_search_pages(requested))
-    accepted = F.filter("records", lambda record: record["reasons"] == "")["gif_id"]
+    accepted = F.filter("records", lambda record: record["reasons"] == NO_FAULTS)["gif_id"]
     pages = screened.select(*_RUN, *PAGE_ORDER, "accepted_count", accepted.alias("gif_ids"))
     used = _pages_within_quota(materialize(pages.distinct()), search)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.feeds.listings import LISTING_COLUMNS, RECORD_ORDER, check_listings
+from pawtally.operators.versions import drop_copies
 from pawtally.plans.ingest.loader import Loader
 from pawtally.presets import ListingRequest
 from pawtally.schemas import LISTING_FEED, LISTING_STAGE, LISTING_STORE
@@ -45,8 +46,8 @@ class ListingLoader(Loader):
         staged = accepted.select(*self.order, "pull_id", "topic", *LISTING_COLUMNS)
         run_together(
             self.spark,
-            lambda: self.staging.append(staged.dropDuplicates(self.identity)),
-            lambda: self.rejects.append(rejected.dropDuplicates(self.identity)),
+            lambda: self.staging.append(drop_copies(staged, self.identity)),
+            lambda: self.rejects.append(drop_copies(rejected, self.identity)),
         )
 
 
@@ -80,10 +81,10 @@ def listing_stage_append(
     run_together(
         spark,
         lambda: staging.append(_traced(earlier, "stage", "stage_id", "batch_id")),
-        lambda: rejects.append(rejected.dropDuplicates(LISTING_FEED.key)),
+        lambda: rejects.append(drop_copies(rejected, LISTING_FEED.key)),
     )
-    records = accepted.dropDuplicates(LISTING_FEED.key)
-    staging.append(_traced(records, "feed", "record_id", "pull_id"))
+    records = accepted.select("record_id", "pull_id", "topic", *LISTING_COLUMNS)
+    staging.append(_traced(drop_copies(records, LISTING_FEED.key), "feed", "record_id", "pull_id"))
     return staging.read()
 
 

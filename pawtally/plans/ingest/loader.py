@@ -28,7 +28,7 @@ class Loader(ABC):
     * ``staging``: every accepted record, once;
     * ``quarantine``: what could not be loaded, with reasons;
     * ``final``: the keyed table, which starts from the store in the data folder;
-    * ``audit``: the rows that each merge added, per topic.
+    * ``audit``: the rows that each merge added and the final table's size, per topic.
 
     Each step looks at what these tables already hold and does only what is missing. A load can
     therefore be repeated, or stopped at any point and started again, with the same or more input.
@@ -74,6 +74,8 @@ class Loader(ABC):
         return self.table()
 
     def load(self, requested: DataFrame) -> None:
+        """Take one delivery, or one batch of a stream, through all the steps."""
+        # An earlier load may have stopped between its merge and its audit.
         self.record_audit()
         self.stage(requested)
         self.merge()
@@ -92,20 +94,22 @@ class Loader(ABC):
         *earlier, version = [0, *self.final.versions()]
         if version == self.audit.current_version():
             return
-        audit = self.audit.publish(self._added_between(earlier[-1], version), version)
+        entries = self._added_between(earlier[-1], version)
+        if self.audit.current_version():
+            entries = self.audit.read().union(entries)
+        saved = self.audit.publish(entries, version)
         if log.isEnabledFor(logging.INFO):
-            for row in audit.toLocalIterator():
-                log.info("%s version %d: %s", self.store.name, version, row.asDict())
+            for entry in saved.where(F.col("version") == version).toLocalIterator():
+                log.info("merged into %s: %s", self.store.name, entry.asDict())
 
     def _initial_rows(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, self.store)
 
     def _merged(self, current: DataFrame | None, staged: DataFrame) -> DataFrame:
         changes = self.as_changes(staged)
-        if current is not None:
-            return upsert(current, changes, self.store.key, self.order, keep=self.keep)
-        initial = with_order_columns(self._initial_rows(), changes, self.order)
-        return upsert(initial, changes, self.store.key, self.order, keep=self.keep)
+        if current is None:
+            current = with_order_columns(self._initial_rows(), changes, self.order)
+        return upsert(current, changes, self.store.key, self.order, keep=self.keep)
 
     def _added_between(self, previous: int, version: int) -> DataFrame:
         before = self.final.read(previous) if previous else self._initial_rows()
@@ -116,4 +120,5 @@ class Loader(ABC):
         }
         rows = stack(topics.withColumn("measure", F.lit(name)) for name, topics in counted.items())
         counts = count_cells(rows, ["topic"], {name: F.col("measure") == name for name in counted})
-        return counts.withColumn("final_added", F.col("rows_after") - F.col("rows_before"))
+        final_added = F.col("rows_after") - F.col("rows_before")
+        return counts.select(F.lit(version).alias("version"), "*", final_added.alias("final_added"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawtally.feeds.listings import RECORD_ORDER, identified
@@ -51,3 +51,28 @@ def listing_days_to_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(wait).alias("mean_days"),
         F.median(wait).alias("median_days"),
     )
+
+
+def adoption_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per topic the share of listings still waiting for adoption after so many days.
+
+    An average over adopted listings ignores those still waiting. In this Kaplan-Meier curve they
+    stay ``at_risk`` until the day they were last fetched. There is a row for each number of
+    ``days`` after which some listing was adopted.
+    """
+    feed = read_table(spark, data_dir, LISTING_FEED)
+    last_fetches = identified(feed).groupBy("id").agg(F.max("fetched_at").alias("last_fetched_at"))
+    endings = (
+        first_offers(feed, ["topic"])
+        .join(last_fetches, "id")
+        .withColumn("ended_at", F.coalesce("adopted_at", "last_fetched_at"))
+        .groupBy("topic", F.datediff(day_of("ended_at"), day_of("fetched_at")).alias("days"))
+        .agg(F.count("*").alias("ended"), F.count("adopted_at").alias("adopted"))
+    )
+    topic = Window.partitionBy("topic")
+    still_waiting = F.product(1 - F.col("adopted") / F.col("at_risk")).over(topic.orderBy("days"))
+    return (
+        endings.withColumn("at_risk", F.sum("ended").over(topic.orderBy(F.desc("days"))))
+        .where(F.col("adopted") > 0)
+        .select("topic", "days", "at_risk", "adopted", still_waiting.alias("still_waiting"))
+    )

@@ -56,6 +56,19 @@ SELECT topic, age, count(*) AS listings, count(wait) AS adopted,
        avg(wait) AS mean_days, median(wait) AS median_days
 FROM (SELECT *, adopted_at::DATE - fetched_at::DATE AS wait FROM ({FIRST_OFFERS})) GROUP BY ALL"""
 
+ADOPTION_SURVIVAL = f"""
+WITH waits AS (
+    SELECT topic, adopted_at IS NOT NULL AS was_adopted,
+           (coalesce(adopted_at, (SELECT max(fetched_at) FROM listing_feed WHERE id = offer.id))
+                ::DATE - fetched_at::DATE)::INT AS wait
+    FROM ({FIRST_OFFERS}) offer
+)
+SELECT *, product(1 - adopted / at_risk) OVER (PARTITION BY topic ORDER BY days) AS still_waiting
+FROM (SELECT topic, days, count(*) AS at_risk,
+             count(*) FILTER (was_adopted AND wait = days) AS adopted
+      FROM (SELECT DISTINCT topic, wait AS days FROM waits WHERE was_adopted)
+      JOIN waits USING (topic) WHERE wait >= days GROUP BY ALL)"""
+
 # From ``ids`` and ``links`` in both directions: every id with its smallest reachable id.
 _GROUPS = """
 reach (origin, node) AS (
@@ -78,6 +91,14 @@ links AS (SELECT id AS a, animal_id AS b FROM pairs UNION SELECT animal_id, id F
 {_GROUPS}
 SELECT origin AS id, group_id, group_size FROM groups"""
 
+ANIMAL_DAILY_VOLUME = f"""
+SELECT topic, day, count(*) AS listings, count(*) FILTER (is_first) AS new_animals
+FROM (SELECT topic, date_published::DATE AS day,
+             row_number() OVER (PARTITION BY group_id, topic ORDER BY date_published) = 1
+                 AS is_first
+      FROM listing_store JOIN ({RELISTING_GROUPS}) USING (id) WHERE date_published IS NOT NULL)
+GROUP BY ALL"""
+
 GIF_ALIAS_GROUPS = f"""
 WITH RECURSIVE {SEARCH_RECORDS},
 uses AS (

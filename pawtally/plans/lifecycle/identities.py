@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pawtally.feeds.gifs import decode_search_pages, raw_records
 from pawtally.feeds.listings import identified
+from pawtally.functions.times import day_of
 from pawtally.operators.columns import stack
 from pawtally.operators.components import linked_groups
-from pawtally.operators.joins import look_up
+from pawtally.operators.skew import look_up
 from pawtally.schemas import GIF_SEARCH_PAGES, GIF_STAGE, GIF_STORE, LISTING_FEED, LISTING_STORE
 from pawtally.sources.tables import read_table
 from pawtally.workspace import materialize
@@ -28,6 +29,28 @@ def relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_groups(links.select("id").distinct(), links)
 
 
+def animal_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored listings per topic and day, and how many of them were new animals.
+
+    An animal is new with its earliest dated listing under a topic. The rest are relistings.
+    """
+    listings = (
+        read_table(spark, data_dir, LISTING_STORE)
+        .where(F.col("date_published").isNotNull())
+        .select("id", "topic", day_of("date_published").alias("day"))
+    )
+    arrivals = (
+        listings.join(relisting_groups(spark, data_dir), "id")
+        .groupBy("group_id", "topic")
+        .agg(F.min("day").alias("day"))
+    )
+    return (
+        stack([listings, arrivals])
+        .groupBy("topic", "day")
+        .agg(F.count("id").alias("listings"), F.count("group_id").alias("new_animals"))
+    )
+
+
 def gif_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the GIF ids that ever shared a short link, directly or through others: re-uploads."""
     sources = [

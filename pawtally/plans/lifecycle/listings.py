@@ -27,8 +27,7 @@ def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     This keeps what a merge overwrites. A return to earlier values is a new version.
     """
-    feed = with_city(identified(read_table(spark, data_dir, LISTING_FEED)))
-    records = feed.select("id", *RECORD_ORDER, *TRACKED_FIELDS).dropDuplicates(LISTING_FEED.key)
+    records = with_city(identified(read_table(spark, data_dir, LISTING_FEED)))
     history = version_history(records, ["id"], RECORD_ORDER, TRACKED_FIELDS)
     return publish(history, f"{output_folder(spark, out_dir)}/listing_history")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pawtally.functions.text import ascii_lower, slug_pieces
 from pawtally.functions.times import day_of, midnight
 from pawtally.operators.calendar import count_cells
-from pawtally.operators.joins import look_up
+from pawtally.operators.skew import look_up
 from pawtally.presets import TOPICS
 from pawtally.schemas import GIF_STORE, TRENDING_STORE
 from pawtally.sources.tables import read_table
@@ -28,7 +28,8 @@ _SMOOTHING = 2
 _SPECIES_WORD_SHARE = 0.7
 _THEME_VOCABULARY = 20_000
 _THEME_LABEL_WORDS = 5
-_THEME_PASSES = 10
+_THEME_STEPS = 10
+_SLUGS_PER_STEP = 5_000
 
 
 def slug_species_classifier(
@@ -93,24 +94,15 @@ def slug_theme_discovery(
         F.max("slug").alias("slug"), F.min(day_of("trending_datetime")).alias("day")
     )
 
-    labels, theme_no = ["(none)"], F.lit(0)
     if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        corpus = materialize(
-            vectorizer.transform(gifs.withColumn("words", _words())).select("day", "features")
-        )
-        model = LDA(
-            k=theme_count, seed=seed, maxIter=_THEME_PASSES, subsamplingRate=1.0, learningOffset=1.0
-        ).fit(corpus)
-        for topic in sorted(model.describeTopics(_THEME_LABEL_WORDS).take(theme_count)):
-            labels.append(" ".join(vocabulary[index] for index in topic.termIndices))
-        gifs = model.transform(corpus).withColumn("mix", vector_to_array("topicDistribution"))
-        strongest = F.array_max("mix")
-        theme_no = F.when(strongest > 0, F.array_position("mix", strongest)).otherwise(0)
+        themed, labels = _assign_themes(gifs, vocabulary, theme_count, seed)
+    else:
+        themed, labels = gifs.withColumn("theme_no", F.lit(0)), []
 
-    counts = gifs.groupBy(theme_no.cast("int").alias("theme_no"), "day").count()
-    theme = F.lit(labels)[F.col("theme_no")]
-    return counts.select("theme_no", theme.alias("theme"), "day", F.col("count").alias("gif_count"))
+    theme = F.lit(["(none)", *labels])[F.col("theme_no")]
+    return themed.groupBy("theme_no", theme.alias("theme"), "day").agg(
+        F.count("*").alias("gif_count")
+    )
 
 
 def _words() -> Column:
@@ -142,3 +134,24 @@ def _theme_vocabulary(stored: DataFrame) -> list[str]:
     )
     commonest = neutral.orderBy(F.desc("uses"), "word").select("word").take(_THEME_VOCABULARY)
     return [row.word for row in commonest]
+
+
+def _assign_themes(
+    gifs: DataFrame, vocabulary: list[str], theme_count: int, seed: int
+) -> tuple[DataFrame, list[str]]:
+    """Each GIF's ``day`` and ``theme_no``, and the leading words of the themes from 1 on."""
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    corpus = materialize(
+        vectorizer.transform(gifs.withColumn("words", _words())).select("day", "features")
+    )
+    # The steps of online learning together cover the corpus once; a small one, several times.
+    share = min(1.0, max(1 / _THEME_STEPS, _SLUGS_PER_STEP / corpus.count()))
+    learning = {"maxIter": _THEME_STEPS, "subsamplingRate": share, "learningOffset": 1.0}
+    model = LDA(k=theme_count, seed=seed, **learning).fit(corpus)
+
+    themes = sorted(model.describeTopics(_THEME_LABEL_WORDS).take(theme_count))
+    labels = [" ".join(vocabulary[index] for index in theme.termIndices) for theme in themes]
+    mixes = model.transform(corpus).withColumn("mix", vector_to_array("topicDistribution"))
+    strongest = F.array_max("mix")
+    theme_no = F.when(strongest > 0, F.array_position("mix", strongest)).otherwise(0)
+    return mixes.select("day", theme_no.cast("int").alias("theme_no")), labels

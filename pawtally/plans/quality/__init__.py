@@ -1 +1 @@
-"""Checks on the feeds: what failed, what was refused, what came late and what was wasted."""
+"""Checks on the feeds and stores: what failed, was refused, came late or is missing."""

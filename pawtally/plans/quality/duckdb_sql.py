@@ -1,6 +1,7 @@
 """What the feed checks return, in DuckDB's SQL."""
 
 from pawtally.feeds.duckdb_sql import CHECKED_SEARCH_RECORDS, LISTING_RECORDS, SEARCH_RECORDS
+from pawtally.plans.reports.duckdb_sql import VOLUME_TREND_AND_SPIKES
 
 GIF_FAILED_PAGES = f"""
 WITH {SEARCH_RECORDS}
@@ -66,3 +67,23 @@ FROM (SELECT pull_id, date_diff('microsecond', fetched_at, max(fetched_at) OVER
       FROM listings
       WINDOW earlier AS (ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 GROUP BY pull_id HAVING late_count > 0"""
+
+REPORT_GAPS = f"""
+SELECT series, min(day) AS first_day, max(day) AS last_day, count(*) AS day_count
+FROM (SELECT *, sum(volume) OVER (PARTITION BY series ORDER BY day) AS so_far
+      FROM ({VOLUME_TREND_AND_SPIKES}))
+WHERE volume = 0 GROUP BY series, so_far"""
+
+STALE_LISTINGS = """
+SELECT id, topic, date_published, status, fetched_at AS last_fetched_at
+FROM listing_store JOIN listing_feed USING (id, topic) WHERE status IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id, topic ORDER BY fetched_at DESC, record_id DESC) = 1
+    AND status <> 'adoptable'
+"""
+
+CITY_SPELLINGS = r"""
+SELECT city, first(city) OVER (PARTITION BY plain ORDER BY listings DESC, city) AS usual_city,
+       listings
+FROM (SELECT city, lower(trim(regexp_replace(city, '\s+', ' ', 'g'))) AS plain, count(*) AS listings
+      FROM listing_store GROUP BY ALL)
+WHERE plain <> '' QUALIFY city <> usual_city"""

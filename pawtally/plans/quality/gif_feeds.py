@@ -12,14 +12,13 @@ from pawtally.feeds.gifs import (
     decode_trending_pages,
     failed_pages,
     gif_ids_on_page,
-    records_with_repeats,
     screen_pages,
 )
+from pawtally.functions.arrays import without_repeats
 from pawtally.functions.times import day_of
-from pawtally.operators.calendar import count_cells
 from pawtally.operators.columns import stack
 from pawtally.operators.versions import earliest_per_key
-from pawtally.plans.quality.verdicts import publish_checked
+from pawtally.plans.quarantine import publish_checked
 from pawtally.presets import NEVER_TRENDED
 from pawtally.schemas import GIF_SEARCH_PAGES, GIF_TRENDING_PAGES
 from pawtally.sources.tables import read_table
@@ -33,7 +32,7 @@ def gif_failed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The saved table also has each page's raw content.
     """
     feeds = {
-        "search": decode_search_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES)),
+        "search": decode_search_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), ["id"]),
         "trending": decode_trending_pages(read_table(spark, data_dir, GIF_TRENDING_PAGES)),
     }
     failed = stack(
@@ -50,7 +49,8 @@ def gif_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Accepted and rejected records are saved apart, the rejected ones with their raw values.
     """
     folder = f"{output_folder(spark, out_dir)}/gif_rejects"
-    with cached(screen_pages(_distinct_search_pages(spark, data_dir))) as screened:
+    pages = read_table(spark, data_dir, GIF_SEARCH_PAGES).dropDuplicates(GIF_SEARCH_PAGES.key)
+    with cached(screen_pages(decode_search_pages(pages))) as screened:
         saved = publish_checked(checked_records(screened), folder)
     return saved.rejected.select("page_id", "pos", "topic", "gif_id", "reasons")
 
@@ -61,18 +61,30 @@ def gif_repeated_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     The rule is meant for never-trended GIFs (``zero``). ``dropped_other`` is what it costs, and
     ``kept_zero`` is what it misses.
     """
-    records = records_with_repeats(_distinct_search_pages(spark, data_dir))
-    dropped, zero = F.col("repeated"), F.col("raw_time").eqNullSafe(NEVER_TRENDED)
-    return count_cells(
-        records.withColumn("fetch_day", day_of("fetched_at")),
-        ["topic", "fetch_day"],
-        {
-            "record_count": F.lit(True),
-            "dropped_zero": dropped & zero,
-            "dropped_other": dropped & ~zero,
-            "kept_zero": ~dropped & zero,
-            "kept_other": ~dropped & ~zero,
-        },
+    landed = read_table(spark, data_dir, GIF_SEARCH_PAGES)
+    records = F.col("records")
+    never_trended = F.filter("records.trending_datetime", lambda time: time == NEVER_TRENDED)
+    pages = (
+        decode_search_pages(landed, ["trending_datetime"])
+        .where(F.array_size(records) > 0)
+        .select(
+            "page_id",
+            "topic",
+            day_of("fetched_at").alias("fetch_day"),
+            F.array_size(records).alias("total"),
+            F.array_size(never_trended).alias("zero"),
+            F.array_size(without_repeats(records, "trending_datetime")).alias("kept"),
+        )
+        .distinct()
+    )
+    kept_zero = (F.col("zero") == 1).cast("int")
+    kept_other = F.col("kept") - kept_zero
+    return pages.groupBy("topic", "fetch_day").agg(
+        F.sum("total").alias("record_count"),
+        F.sum(F.col("zero") - kept_zero).alias("dropped_zero"),
+        F.sum(F.col("total") - F.col("zero") - kept_other).alias("dropped_other"),
+        F.sum(kept_zero).alias("kept_zero"),
+        F.sum(kept_other).alias("kept_other"),
     )
 
 
@@ -82,7 +94,7 @@ def gif_page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages with few new GIFs are requests wasted on overlapping offsets or repeated runs. Pages are
     not compared with each other: each GIF is credited to the first page that had it.
     """
-    decoded = decode_search_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES))
+    decoded = decode_search_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), ["id"])
     page = ["page_id", "run_id", "topic"]
     pages = materialize(
         decoded.select(*page, "fetched_at", gif_ids_on_page().alias("gif_ids")).distinct()
@@ -100,8 +112,3 @@ def gif_page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     measures = credits.drop(*page).columns
     return credits.groupBy(page).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
-
-
-def _distinct_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = read_table(spark, data_dir, GIF_SEARCH_PAGES)
-    return decode_search_pages(landed.dropDuplicates(GIF_SEARCH_PAGES.key))

@@ -11,7 +11,8 @@ from pawtally.feeds.listings import LISTING_COLUMNS, RECORD_ORDER, check_listing
 from pawtally.functions.times import month_start, seconds_between
 from pawtally.operators.ordered import max_so_far, with_running
 from pawtally.operators.validation import Checked
-from pawtally.plans.quality.verdicts import publish_checked
+from pawtally.operators.versions import drop_copies
+from pawtally.plans.quarantine import publish_checked
 from pawtally.schemas import LISTING_FEED
 from pawtally.sources.tables import read_table
 from pawtally.workspace import output_folder
@@ -27,7 +28,7 @@ def listing_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = No
     accepted, rejected = check_listings(read_table(spark, data_dir, LISTING_FEED))
     typed = accepted.select(*RECORD_ORDER, "topic", *LISTING_COLUMNS)
     saved = publish_checked(
-        Checked(typed.dropDuplicates(LISTING_FEED.key), rejected.dropDuplicates(LISTING_FEED.key)),
+        Checked(drop_copies(typed, LISTING_FEED.key), drop_copies(rejected, LISTING_FEED.key)),
         f"{output_folder(spark, out_dir)}/listing_rejects",
     )
     return saved.rejected.select("record_id", "topic", "id", "reasons")
@@ -40,10 +41,10 @@ def listing_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         with_city(read_table(spark, data_dir, LISTING_FEED))
         .withColumn("fetch_month", month_start("fetched_at"))
         .select("record_id", *group, *PROFILED_FIELDS)
-        .dropDuplicates(LISTING_FEED.key)
     )
     value_counts = (
-        records.unpivot(group, list(PROFILED_FIELDS), "field", "value")
+        drop_copies(records, LISTING_FEED.key)
+        .unpivot(group, list(PROFILED_FIELDS), "field", "value")
         .groupBy(*group, "field", "value")
         .agg(F.count("*").alias("uses"))
     )

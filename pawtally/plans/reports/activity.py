@@ -60,6 +60,12 @@ def daily_series(
     return count_cells(events, ["day"], cells)
 
 
+def series_volumes(activity: DataFrame, period: Period) -> DataFrame:
+    """The ``volume`` of every report ``series`` on every ``day`` of the period."""
+    daily = fill_days(daily_series(activity, period), period)
+    return daily.unpivot("day", list(REPORT_SERIES), "series", "volume")
+
+
 def species_series(activity: DataFrame, period: Period) -> DataFrame:
     """The counts of ``listings`` and ``gifs`` for every ``species`` and ``day`` of the period."""
     cells = {"listings": F.col("source") == "listing", "gifs": F.col("source") == "gif"}

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pawtally.functions.text import slug_terms
 from pawtally.functions.times import month_start, week_start
-from pawtally.operators.joins import look_up
 from pawtally.operators.ranking import top_per_group
+from pawtally.operators.skew import look_up
 from pawtally.operators.timeline import locate_among_events
 from pawtally.schemas import GIF_STORE, LISTING_STORE
 from pawtally.sources.tables import read_table
@@ -90,9 +90,8 @@ def gif_listing_response(
     listings = read_table(spark, data_dir, LISTING_STORE).select(
         "species", F.col("date_published").alias("time")
     )
-    located = locate_among_events(
-        gifs.dropna(), listings.dropna(), ["species"], "time", start=-span, now=timedelta(), end=span
-    )
+    offsets = {"start": -span, "now": timedelta(), "end": span}
+    located = locate_among_events(gifs.dropna(), listings.dropna(), ["species"], "time", **offsets)
     return located.select(
         "gif_id",
         "species",

@@ -12,7 +12,7 @@ from pawtally.operators.columns import with_costly_column
 from pawtally.operators.validation import Checked
 from pawtally.operators.versions import latest_per_key
 from pawtally.periods import Period
-from pawtally.plans.quality.verdicts import publish_checked
+from pawtally.plans.quarantine import publish_checked
 from pawtally.plans.reports.activity import read_activity
 from pawtally.plans.reports.daily import build_report
 from pawtally.presets import LONG_RANGE, REPORT_SERIES

@@ -19,6 +19,7 @@ from pawtally.presets import LONG_RANGE, REPORT_SERIES, REPORT_WEEK, SEARCH_TYPE
 from pawtally.schemas import LISTING_STORE
 from pawtally.sources.report_files import read_report_csv, write_report_csv
 from pawtally.sources.tables import read_table
+from pawtally.sources.versioned import publish
 from pawtally.workspace import output_folder
 
 
@@ -68,7 +69,7 @@ def city_daily_report(
 ) -> DataFrame:
     """Write the listing side of the daily report for every city with listings, and return it.
 
-    An earlier city report in ``out_dir`` is replaced.
+    It replaces an earlier city report in ``out_dir`` as that table's current version.
     """
     listings = reported_species(read_table(spark, data_dir, LISTING_STORE))
     activity = listings.select("city", "species", F.col("date_published").alias("moment"))
@@ -79,10 +80,7 @@ def city_daily_report(
     }
     counts = count_cells(countable_events(activity, period), ["city", "day"], cells)
     report = fill_days_per_group(counts, ["city"], period.widened(after=1))
-
-    folder = f"{output_folder(spark, out_dir)}/city_daily_report"
-    report.write.parquet(folder, mode="overwrite")
-    return spark.read.schema(report.schema).parquet(folder)
+    return publish(report, f"{output_folder(spark, out_dir)}/city_daily_report")
 
 
 def report_undercount(spark: SparkSession, data_dir: str) -> DataFrame:

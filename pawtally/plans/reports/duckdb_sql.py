@@ -65,7 +65,8 @@ grid AS (
     FROM (SELECT DISTINCT city FROM counts)
 )
 SELECT grid.city, grid.day, coalesce(cats, 0) AS cat_adoption, coalesce(dogs, 0) AS dog_adoption
-FROM grid LEFT JOIN counts ON grid.city IS NOT DISTINCT FROM counts.city AND grid.day = counts.day"""
+FROM grid
+LEFT JOIN counts ON grid.city IS NOT DISTINCT FROM counts.city AND grid.day = counts.day"""
 
 REPORT_UNDERCOUNT = f"""
 WITH {activity()}

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawtally.functions.times import month_start, week_start
-from pawtally.operators.calendar import fill_days
 from pawtally.operators.columns import stack
 from pawtally.periods import Period
-from pawtally.plans.reports.activity import daily_series, read_activity, species_series
+from pawtally.plans.reports.activity import (
+    daily_series,
+    read_activity,
+    series_volumes,
+    species_series,
+)
 from pawtally.presets import COLLECTION_PERIOD, REPORT_SERIES
 
 SMOOTHING_DAYS = 7
@@ -44,9 +48,7 @@ def volume_trend_and_spikes(
 
     The level, ``baseline``, is the mean of the 28 days before, even if they precede the period.
     """
-    history = period.widened(before=BASELINE_DAYS)
-    daily = fill_days(daily_series(read_activity(spark, data_dir), history), history)
-    volumes = daily.unpivot("day", list(REPORT_SERIES), "series", "volume")
+    volumes = series_volumes(read_activity(spark, data_dir), period.widened(before=BASELINE_DAYS))
     days = Window.partitionBy("series").orderBy("day")
     return (
         volumes.select(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawtally.feeds.gifs import RECORD_ORDER, decode_search_pages, raw_records
 from pawtally.functions.text import ascii_lower
 from pawtally.functions.times import parse_trending_time
-from pawtally.operators.ranking import top_per_group
+from pawtally.operators.columns import stack
+from pawtally.operators.ranking import page_slice
 from pawtally.operators.versions import latest_per_key
 from pawtally.presets import GifSearch
 from pawtally.schemas import GIF_SEARCH_PAGES
@@ -23,29 +24,28 @@ def gif_search_results(
     A GIF matches if its most recently fetched slug contains the term in upper or lower case, no
     matter which search fetched it.
     """
+    if search.max_offset is None:
+        raise ValueError("answering a search takes an offset limit")
     pages = read_table(spark, data_dir, GIF_SEARCH_PAGES).where(
         (F.col("rating") == search.rating) & (F.col("lang") == search.lang)
     )
     records = raw_records(decode_search_pages(pages)).where(F.col("gif_id").isNotNull())
-    gifs = latest_per_key(
+    latest = latest_per_key(
         records.select("gif_id", "slug", "raw_time", *RECORD_ORDER), ["gif_id"], RECORD_ORDER
     )
-    matches = (
-        gifs.withColumn("term", F.explode(F.lit(list(search.species_by_topic))))
-        .where(ascii_lower("slug").contains(ascii_lower("term")))
-        .withColumn("trending_datetime", parse_trending_time(F.col("raw_time")))
-        .select("term", "gif_id", "slug", "trending_datetime")
+    gifs = latest.select(
+        "gif_id", "slug", parse_trending_time(F.col("raw_time")).alias("trending_datetime")
     )
-
     newest_first = [F.desc_nulls_last("trending_datetime"), "gif_id"]
-    ranked = top_per_group(matches, ["term"], newest_first, search.max_offset, "rank")
-    offset = (F.col("rank") - 1).cast("int")
-    pos = offset % search.page_size
-    return ranked.select(
-        "term",
-        (offset - pos).alias("page_offset"),
-        pos.alias("pos"),
-        "gif_id",
-        "slug",
-        "trending_datetime",
+
+    def results_for(term: str) -> DataFrame:
+        matches = gifs.where(ascii_lower("slug").contains(ascii_lower(F.lit(term))))
+        return page_slice(matches, newest_first, search.max_offset).withColumn("term", F.lit(term))
+
+    ranked = stack(map(results_for, search.species_by_topic)).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("term").orderBy(*newest_first))
     )
+    offset = F.col("rank") - 1
+    pos = offset % search.page_size
+    page_offset = offset - pos
+    return ranked.select("term", page_offset.alias("page_offset"), pos.alias("pos"), *gifs.columns)

@@ -85,7 +85,7 @@ def trending_stage_merge(
 
 
 def listing_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a listing merge: what would happen to each listing, and which columns would change."""
+    """Preview a listing merge: what it would do to each listing, and in which columns."""
     staged = require_key(read_table(spark, data_dir, LISTING_STAGE), "id").accepted
     stored = read_table(spark, data_dir, LISTING_STORE)
     preview = preview_upsert(stored, staged, LISTING_STORE.key, STAGE_ORDER)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 
@@ -27,9 +27,12 @@ class Table:
         return ", ".join(f"`{column}` {data_type}" for column, data_type in self.types.items())
 
 
-GIF_RECORDS_TYPE = (
-    "array<struct<id: string, slug: string, bitly_gif_url: string, trending_datetime: string>>"
-)
+def text_records(fields: Sequence[str]) -> str:
+    """The type of an array of records whose fields are all text."""
+    return f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>"
+
+
+GIF_RECORD_FIELDS = ("id", "slug", "bitly_gif_url", "trending_datetime")
 
 # What a merge replaces in a stored listing.
 LISTING_DETAILS = {
@@ -89,7 +92,7 @@ GIF_TRENDING_PAGES = Table(
         "page_offset": "int",
         "fetched_at": "timestamp_ntz",
         "error_text": "string",
-        "records": GIF_RECORDS_TYPE,
+        "records": text_records(GIF_RECORD_FIELDS),
     },
 )
 

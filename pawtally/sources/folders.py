@@ -1,4 +1,4 @@
-"""Folder lookups through Hadoop's file system, so they work wherever Spark can read."""
+"""File and folder operations through Hadoop's file system, so they work on any storage."""
 
 from __future__ import annotations
 
@@ -30,6 +30,18 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write one file's content to ``target``, also from one file system to another."""
+    delete_source, overwrite = False, True
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *resolve(spark, source),
+        *resolve(spark, target),
+        delete_source,
+        overwrite,
+        spark._jsc.hadoopConfiguration(),
+    )
+
+
 def unused(parent: str, prefix: str) -> str:
     """A path under ``parent`` that nothing has used before."""
     return f"{parent}/{prefix}{uuid.uuid4().hex}"

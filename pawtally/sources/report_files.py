@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.schemas import DAILY_REPORT
+from pawtally.sources import folders
+from pawtally.workspace import scratch_folder
 
 HEADER = ",".join(DAILY_REPORT.columns)
 
@@ -13,15 +15,23 @@ HEADER = ",".join(DAILY_REPORT.columns)
 _DATA_LINE = r"\A[^,]+(?:,\d{1,9}){4}\z"
 
 
+def report_path(out_dir: str) -> str:
+    return f"{out_dir}/{DAILY_REPORT.name}.csv"
+
+
 def write_report_csv(report: DataFrame, out_dir: str) -> str:
-    """Replace the report in ``out_dir`` by one CSV file with a header; return the file's folder.
+    """Write ``daily_report.csv`` in ``out_dir``, with a header, and return the file's path.
 
-    A report has one row per day, so a single file stays small however large its sources are.
+    An earlier report is replaced only once the new one is complete. A report has one row per day,
+    so a single file stays small however large its sources are.
     """
-    folder = f"{out_dir}/{DAILY_REPORT.name}"
+    spark = report.sparkSession
+    draft = f"{scratch_folder(spark)}/report"
     ordered = report.select(DAILY_REPORT.columns).coalesce(1).sortWithinPartitions("date")
-    ordered.write.csv(folder, mode="overwrite", header=True)
-    return folder
+    ordered.write.csv(draft, header=True)
+    (file,) = folders.matching(spark, draft, "part-*")
+    folders.copy_file(spark, file, report_path(out_dir))
+    return report_path(out_dir)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

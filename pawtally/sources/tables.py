@@ -14,6 +14,9 @@ from pawtally.sources.landing import JSON_OPTIONS
 
 _OPTIONS_BY_FORMAT = {"parquet": {}, "json": JSON_OPTIONS}
 
+# By default a stream ignores a new file that is dated a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     file_format = _format_of(spark, data_dir, table)
@@ -28,7 +31,7 @@ def stream_table(
     file_format = _format_of(spark, data_dir, table)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{folders.escape_glob(data_dir)}/{{{table.name}}}.{file_format}"
-    reader = spark.readStream.options(**_OPTIONS_BY_FORMAT[file_format])
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, **_OPTIONS_BY_FORMAT[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(pattern, file_format, table.ddl)

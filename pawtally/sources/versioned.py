@@ -1,7 +1,8 @@
 """Parquet tables that a stopped or repeated job cannot damage.
 
 Each write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS``
-marker there. Nothing is overwritten or removed. A table takes one writer at a time.
+marker there. Nothing that an earlier run wrote is ever overwritten or removed. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ class _NumberedWrites:
         paths = sorted(marker.removesuffix("/_SUCCESS") for marker in markers)
         return {int(path.split("/")[-2].removeprefix(f"{self._label}=")): path for path in paths}
 
-    def _write(self, rows: DataFrame, number: int) -> DataFrame:
+    def _write(self, rows: DataFrame, number: int) -> str:
         path = folders.unused(f"{self.folder}/{self._label}={number}", "attempt=")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._schema = rows.schema
-        return self._read([path])
+        return path
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -72,7 +73,7 @@ class AppendOnlyTable(_NumberedWrites):
         last_load = self.last_load()
         if last_load:
             rows = self._unseen(rows)
-        return self._write(rows, last_load + 1)
+        return self._read([self._write(rows, last_load + 1)])
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         arrival, held = self._identity[0], self.read()
@@ -84,10 +85,17 @@ class AppendOnlyTable(_NumberedWrites):
 
 
 class SnapshotTable(_NumberedWrites):
-    """A table that is replaced as a whole. Readers get the newest finished version."""
+    """A table that is replaced as a whole. Readers get the newest finished version.
+
+    A stream publishes after every batch, so of the versions that one instance writes, only the
+    last `KEPT_VERSIONS` stay.
+    """
+
+    KEPT_VERSIONS = 3
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, "version")
+        self._own_versions: list[str] = []
 
     def versions(self) -> list[int]:
         return sorted(self._finished())
@@ -103,7 +111,12 @@ class SnapshotTable(_NumberedWrites):
 
     def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write a new version, which may be derived from the current one, and read it back."""
-        return self._write(rows, version or self.current_version() + 1)
+        path = self._write(rows, version or self.current_version() + 1)
+        self._own_versions.append(path)
+        if len(self._own_versions) > self.KEPT_VERSIONS:
+            file_system, oldest = folders.resolve(self._spark, self._own_versions.pop(0))
+            file_system.delete(oldest, True)
+        return self._read([path])
 
     def catch_up(
         self, source: AppendOnlyTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]

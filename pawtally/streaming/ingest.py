@@ -13,8 +13,8 @@ from pawtally.plans.ingest.loader import Loader
 from pawtally.plans.reports.daily import build_report
 from pawtally.plans.staging.merges import STAGE_ORDER, searched_gifs
 from pawtally.presets import LONG_RANGE, GifSearch, ListingRequest
-from pawtally.schemas import DAILY_REPORT, GIF_STAGE, GIF_STORE, LISTING_STAGE, LISTING_STORE
-from pawtally.sources.report_files import read_report_csv, write_report_csv
+from pawtally.schemas import GIF_STAGE, GIF_STORE, LISTING_STAGE, LISTING_STORE
+from pawtally.sources.report_files import read_report_csv, report_path, write_report_csv
 from pawtally.sources.tables import read_table, stream_table
 from pawtally.sources.versioned import SnapshotTable
 from pawtally.streaming.runner import Pace, run_stream
@@ -84,7 +84,7 @@ def stream_daily_report(
         write_report_csv(build_report(merged.select("source", "species", "moment"), period), folder)
 
     run_stream(staged, refresh, activity, pace)
-    return read_report_csv(spark, f"{folder}/{DAILY_REPORT.name}")
+    return read_report_csv(spark, report_path(folder))
 
 
 def _keyed_activity(listings: DataFrame, gifs: DataFrame, *extra: str) -> DataFrame:

@@ -54,7 +54,7 @@ def stream_fetch_health(
     health = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/fetch_health")
     landed = stream_table(spark, data_dir, GIF_SEARCH_PAGES, pace.files_per_batch)
     pages = (
-        decode_search_pages(landed)
+        decode_search_pages(landed, ["id"])
         .select("page_id", "topic", "fetched_at", F.array_size("records").alias("records"))
         .dropDuplicates(GIF_SEARCH_PAGES.key)
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pawtally.sources.versioned import SnapshotTable
+from pawtally.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,14 @@ def run_stream(
 
     After a failure Spark hands over the last batch again, so handling it twice must be harmless.
     """
+
+    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            handle_batch(batch)
+
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle_batch(batch))
+        stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{result.folder}_checkpoint")
         .trigger(**trigger)

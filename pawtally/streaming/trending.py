@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pawtally.feeds.gifs import decode_search_pages, decode_trending_pages, gif_ids_on_page
 from pawtally.functions.times import day_of
-from pawtally.operators.joins import look_up
 from pawtally.operators.merge import merge_groups, upsert
+from pawtally.operators.skew import look_up
 from pawtally.operators.spells import condense_sightings, unite_spells
 from pawtally.operators.timeline import locate_among_events
 from pawtally.periods import Period
@@ -53,7 +53,7 @@ def stream_search_trending_matches(
     """
     search = stream_table(spark, data_dir, GIF_SEARCH_PAGES, pace.files_per_batch)
     trending = stream_table(spark, data_dir, GIF_TRENDING_PAGES, pace.files_per_batch)
-    pages = _page_ids(decode_search_pages(search), "search").union(
+    pages = _page_ids(decode_search_pages(search, ["id"]), "search").union(
         _page_ids(decode_trending_pages(trending), "trending")
     )
     folder = f"{output_folder(spark, out_dir)}/search_trending_matches"
@@ -117,8 +117,15 @@ def _refresh_matches(
 
 
 def _confirmed_hits(sightings: DataFrame) -> DataFrame:
-    hits = sightings.where(F.col("feed") == "search").drop("feed")
+    day = day_of("fetched_at")
+    found = sightings.where(F.col("feed") == "search").withColumn("day", day)
     trending = sightings.where(F.col("feed") == "trending")
+
+    # Most hits are nowhere near a day on which their GIF trended, and need no exact count.
+    around = F.sequence(day - MATCH_SPAN.days, day + MATCH_SPAN.days)
+    promising = trending.select("gif_id", F.explode(around).alias("day")).distinct()
+    hits = look_up(found, promising, ["gif_id", "day"], "left_semi").drop("feed", "day")
+
     just_past_span = MATCH_SPAN + timedelta.resolution
     located = locate_among_events(
         hits, trending, ["gif_id"], "fetched_at", start=-MATCH_SPAN, end=just_past_span

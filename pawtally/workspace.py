@@ -9,7 +9,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawtally.sources import folders
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -39,18 +42,36 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or folders.unused(shared_folder(spark), "pawtally-output-")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder that lasts as long as the application or the enclosing `scratch_scope`."""
+    folder = folders.unused(shared_folder(spark), "pawtally-scratch-")
+    file_system, path = folders.resolve(spark, folder)
+    file_system.mkdirs(path)
+    if scope := _scratch_scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, as a stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new scratch table and read them back, which cuts their lineage.
+    """Write ``rows`` to a scratch table and read them back, which cuts their lineage.
 
     Unlike ``checkpoint()``, this computes the rows once, lets later scans skip columns and tells
-    the optimizer their real size. The scratch table is removed when the application ends.
+    the optimizer their real size.
     """
     spark = rows.sparkSession
-    folder = folders.unused(shared_folder(spark), "pawtally-scratch-")
-    rows.write.parquet(folder)
-    file_system, path = folders.resolve(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

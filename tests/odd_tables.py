@@ -29,12 +29,12 @@ _BOUNDARIES = [
 _STEPS = [timedelta(hours=hours) for hours in (-72, -24, -1, 0, 0, 1, 6, 24, 48, 72, 336)]
 
 _LISTING_IDS = [None, -5, 0, *range(1, 70), 2**31, 2**63 - 1]
-_GIF_IDS = [None, "", "a", "A", "é", "￿", "🐾", "i" * 256, *(f"g{n}" for n in range(40))]
+_GIF_IDS = [None, "", "a", "A", "é", "\uffff", "🐾", "i" * 256, *(f"g{n}" for n in range(40))]
 _TOPICS = ["cat"] * 4 + ["dog"] * 4 + ["Cat", "rabbit", ""]
 _SPECIES = ["Cat"] * 5 + ["Dog"] * 5 + [None, "", "cat", "Dog ", "Rabbit", "🐈🐈🐈🐈"]
 _AGES = ["Baby", "Baby", "Adult", "Adult", None, "", "Très jeune", "Young adult"]
 _GENDERS = ["Female", "Female", "Male", "Male", None, "Fêmea", "Unknown"]
-_CITIES = [None, "", " ", 'O"Neil, \\n', "line\nbreak", "🐾", "￿", "x" * 400, *"abcdefghAB"]
+_CITIES = [None, "", " ", 'O"Neil, \\n', "line\nbreak", "🐾", "\uffff", "x" * 400, *"abcdefghAB"]
 _POSITIONS = [
     *[(25.76, -80.19)] * 4,
     (26.26, -80.19),
@@ -135,7 +135,7 @@ _REPORT_LINES = [
     " ,1,2,3,4",
     ",1,2,3,4",
     '"2021-04-04",1,2,3,4',
-    "﻿2021-04-04,1,2,3,4",
+    "\ufeff2021-04-04,1,2,3,4",
     "2021-04-05, 1,2,3,4",
     "2021-04-05,-1,2,3,4",
     "2021-04-05,1000000000,2,3,4",

@@ -11,7 +11,7 @@ from tests.support import sorted_rows
 def test_the_refresh_takes_folders_and_dates(odd_dir, out_dir, capsys, caplog):
     dates = ["--start", "2021/04/07", "--end", "4/9/21"]
     main(["full_refresh", "--input", odd_dir, "--output", out_dir, *dates])
-    (report,) = Path(out_dir).glob("daily_report/*.csv")
+    report = Path(out_dir, "daily_report.csv")
     days = [line.split(",")[0] for line in report.read_text().splitlines()]
     assert days == ["date", "2021-04-07", "2021-04-08", "2021-04-09"]
     assert "2021-04-09" in capsys.readouterr().out

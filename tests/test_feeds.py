@@ -43,14 +43,19 @@ def test_a_page_without_records_says_why(spark, data_dir):
     }
     pages = decoded(spark, data_dir, failures).select("page_id", "failure", "raw_content")
     assert sorted_rows(pages) == [
-        (n, failure, body if failure else None) for n, (body, failure) in enumerate(failures.items())
+        (n, reason, body if reason else None) for n, (body, reason) in enumerate(failures.items())
     ]
 
 
 def test_a_misshapen_record_does_not_cost_its_page(spark, data_dir):
     body = '{"data": [{"id": 7, "slug": "caf\\u00e9\\/x"}, "junk", null, {"slug": ""}]}'
     records = raw_records(decoded(spark, data_dir, [body])).select("pos", "gif_id", "slug")
-    assert sorted_rows(records) == [(0, "7", "café/x"), (1, None, None), (2, None, None), (3, None, "")]
+    assert sorted_rows(records) == [
+        (0, "7", "café/x"),
+        (1, None, None),
+        (2, None, None),
+        (3, None, ""),
+    ]
 
 
 def test_every_record_that_shares_a_time_on_its_page_is_dropped(spark, data_dir):

@@ -1,4 +1,3 @@
-from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -6,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pawtally.functions.arrays import flag_repeats
+from pawtally.functions.arrays import without_repeats
 from pawtally.functions.geo import great_circle_miles
 from pawtally.functions.text import ascii_lower, matches_any, slug_terms
 from pawtally.functions.times import parse_publication_time, parse_report_date, parse_trending_time
@@ -93,14 +92,12 @@ def test_great_circle_miles(spark):
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from([None, "", "a", "A", "b", "c"])), min_size=5))
-def test_flag_repeats_agrees_with_counting(spark, pages):
-    records = [([{"pos": pos, "time": time} for pos, time in enumerate(page)],) for page in pages]
-    rows = frame(spark, "records array<struct<pos: int, time: string>>", records)
-    flagged = rows_of(rows.select(flag_repeats(F.col("records"), "time")))
-    for page, (result,) in zip(pages, flagged, strict=True):
-        uses = Counter(page)
-        expected = {pos: uses[time] > 1 for pos, time in enumerate(page)}
-        assert {record["pos"]: record["repeated"] for record in result} == expected
+def test_without_repeats_agrees_with_counting(spark, pages):
+    records = [([{"time": time, "pos": pos} for pos, time in enumerate(page)],) for page in pages]
+    rows = frame(spark, "records array<struct<time: string, pos: int>>", records)
+    kept = rows_of(rows.select(without_repeats(F.col("records"), "time")["pos"]))
+    for page, (positions,) in zip(pages, kept, strict=True):
+        assert sorted(positions) == [pos for pos, time in enumerate(page) if page.count(time) == 1]
 
 
 def test_periods_read_every_date_style():

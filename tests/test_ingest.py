@@ -10,6 +10,7 @@ from pawtally.plans.ingest import duckdb_sql
 from pawtally.plans.ingest.gifs import GifSearchLoader, TrendingLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.plans.ingest.loader import Loader
+from pawtally.sources.report_files import HEADER
 from pawtally.sources.versioned import SnapshotTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, land, query, sorted_rows
@@ -49,7 +50,8 @@ def test_a_later_load_merges_only_what_is_new(spark, data_dir, out_dir):
     land(data_dir, gif_trending_pages=pages[2:])
     loader = TrendingLoader(spark, data_dir, out_dir)
     size = assert_matches_sql(loader.run(), data_dir, duckdb_sql.TRENDING_GIF_INGEST)
-    audit = loader.audit.read().first()
+    first_audit, audit = loader.audit.read().orderBy("version").collect()
+    assert first_audit.rows_before == len(tables["trending_store"])
     assert (audit.rows_before, audit.rows_after) == (first_size, size)
     assert audit.stage_added == loader.staging.read(after=1).count()
 
@@ -93,7 +95,7 @@ def test_a_strict_merge_with_conflicts_writes_nothing(spark, odd_dir, out_dir):
 
 def test_invalid_report_lines_go_to_quarantine_but_headers_do_not(spark, data_dir, out_dir):
     # A report file with made-up hand edits.
-    texts = ["date,cat_adoption,dog_adoption,cat_post,dog_post", "4/1/21,1,2,3,4", "sum,1,2,3,4", None]
+    texts = [HEADER, "4/1/21,1,2,3,4", "sum,1,2,3,4", None]
     lines = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     assert jobs.report_csv_import(spark, land(data_dir, report_lines=lines), out_dir).count() == 1
     quarantine = SnapshotTable(spark, f"{out_dir}/report_csv_import/quarantine").read()

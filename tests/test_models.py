@@ -132,8 +132,8 @@ def test_planted_themes_are_found_and_species_words_are_not(spark, data_dir):
     for n in range(400):
         species, sound = rng.choice([("Cat", "meow"), ("Dog", "woof")])
         slug = "-".join([sound, *rng.sample(themes[n % 2], 3), f"g{n}"])
-        time = datetime(2021, 4, 1 + n % 2)
-        store.append({"gif_id": f"g{n}", "slug": slug, "species": species, "trending_datetime": time})
+        gif = {"gif_id": f"g{n}", "slug": slug, "species": species}
+        store.append(gif | {"trending_datetime": datetime(2021, 4, 1 + n % 2)})
     land(data_dir, gif_store=store, trending_store=[*store[:50], {"gif_id": "blank"}])
 
     found = defaultdict(list)

@@ -1,5 +1,6 @@
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pawtally import jobs, workspace
 from pawtally.periods import Period
 from pawtally.schemas import GIF_TRENDING_PAGES, LISTING_FEED, LISTING_STAGE
+from pawtally.sources import folders
 from pawtally.sources.catalog import KeyViolationError
 from pawtally.sources.database import Database
 from pawtally.sources.landing import land_json_lines, read_json_lines
@@ -33,6 +35,14 @@ def test_a_failed_write_leaves_the_earlier_version_readable(spark, out_dir):
     assert table.versions() == [1, 2]
 
 
+def test_a_writer_removes_only_its_own_old_versions(spark, out_dir):
+    SnapshotTable(spark, out_dir).publish(spark.range(1))
+    writer = SnapshotTable(spark, out_dir)
+    for _ in range(5):
+        writer.publish(writer.read())
+    assert writer.versions() == [1, 4, 5, 6]
+
+
 def test_files_of_an_unfinished_load_do_not_count(spark, out_dir):
     spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
         f"{out_dir}/load=1/attempt=unfinished"
@@ -87,8 +97,7 @@ def test_the_report_is_one_csv_file_that_replaces_only_the_last_report(spark, da
     neighbour.write_text("mine")
     jobs.daily_report(spark, data_dir, out_dir, Period.parse("2021-04-01", "2021-04-03"))
 
-    (file,) = Path(out_dir).glob("daily_report/*.csv")
-    assert file.read_text().splitlines() == [
+    assert Path(out_dir, "daily_report.csv").read_text().splitlines() == [
         "date,cat_adoption,dog_adoption,cat_post,dog_post",
         "2021-04-01,1,0,1,0",
         "2021-04-02,0,0,0,0",
@@ -121,6 +130,15 @@ def test_database_appends_match_columns_by_name_and_fail_loudly(spark):
     assert sorted_rows(read_back) == [(1, None, ""), (9, "Baby", "Ely")]
 
 
+def test_the_database_can_run_a_query_and_take_a_repeated_load(spark, odd_dir):
+    database = Database.embedded(spark)
+    first = sorted_rows(jobs.database_roundtrip(spark, odd_dir, database))
+    batches = '(SELECT "batch_id", count(*) AS "n" FROM listing_stage GROUP BY "batch_id") AS b'
+    sizes = rows_of(database.read(spark, batches, "batch_id", range(20)))
+    assert sum(size for _, size in sizes) == len(first)
+    assert sorted_rows(jobs.database_roundtrip(spark, odd_dir, database)) == first
+
+
 def test_database_settings_stay_out_of_logs():
     # Made-up credentials.
     database = Database("jdbc:example://host/pets?password=made-up", {"password": "made-up"})
@@ -133,6 +151,23 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(shared)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
+    outside = workspace.scratch_folder(spark)
+    with workspace.scratch_scope():
+        inside = workspace.scratch_folder(spark)
+        assert folders.exists(spark, inside)
+    assert folders.exists(spark, outside) and not folders.exists(spark, inside)
+
+
+def test_a_cluster_must_name_its_shared_folder_and_its_database():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="JDBC URL"):
+        Database.embedded(cluster)
+
+
 def test_parsing_does_not_depend_on_ansi_mode(spark, odd_dir):
     strict = sorted_rows(jobs.listing_rejects(spark, odd_dir))
     with settings(spark, {"spark.sql.ansi.enabled": "false"}):

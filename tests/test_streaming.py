@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, the batching and the restarts."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -67,7 +68,7 @@ def test_a_restart_reads_only_new_files(spark, data_dir, out_dir, monkeypatch):
 
 def test_a_late_page_unites_two_spells(spark, data_dir, out_dir):
     days = [datetime(2021, 4, 1) + timedelta(days=n) for n in range(3)]
-    pages = [{"page_id": n, "fetched_at": day, "records": [{"id": "g"}]} for n, day in enumerate(days)]
+    pages = [{"page_id": day.day, "fetched_at": day, "records": [{"id": "g"}]} for day in days]
 
     def spells_after(*arrivals):
         land(data_dir, gif_trending_pages=list(arrivals))
@@ -77,6 +78,18 @@ def test_a_late_page_unites_two_spells(spark, data_dir, out_dir):
     assert spells_after(pages[1], pages[2]) == [("g", days[0], days[2], 3)]
 
 
+def test_a_late_file_counts_even_with_an_old_modification_time(spark, data_dir, out_dir):
+    page = {"topic": "cat", "fetched_at": datetime(2021, 4, 1)}
+    land(data_dir, gif_search_pages=[page | {"page_id": 1}])
+    jobs.stream_fetch_health(spark, data_dir, out_dir)
+
+    land(data_dir, gif_search_pages=[page | {"page_id": 2}])
+    for file in Path(data_dir).glob("*/*.parquet"):
+        os.utime(file, (page["fetched_at"].timestamp(),) * 2)
+    health = jobs.stream_fetch_health(spark, data_dir, out_dir)
+    assert sorted_rows(health.select("page_count")) == [(2,)] * 4
+
+
 def test_a_stream_may_start_before_any_file_has_landed(spark, data_dir, out_dir):
     land(data_dir, gif_store=[{"gif_id": "g", "species": "Cat"}])
     Path(data_dir, "gif_search_pages.parquet").mkdir()
