@@ -99,9 +99,14 @@ def screen_pages(decoded: DataFrame) -> DataFrame:
     return screened.withColumn("accepted_count", F.zeroifnull(F.array_size(accepted)))
 
 
+def screened_records(screened: DataFrame) -> DataFrame:
+    """One row per record of screened pages, with both forms of its time and its ``reasons``."""
+    return _explode_records(screened, F.col("records"))
+
+
 def checked_records(screened: DataFrame) -> Checked:
     """The records of screened pages: accepted ones typed, rejected ones as they came."""
-    accepted, rejected = split_by_reasons(_explode_records(screened, F.col("records")))
+    accepted, rejected = split_by_reasons(screened_records(screened))
     return Checked(accepted.drop("raw_time"), rejected.drop("trending_datetime"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawtally.operators.ordered import SLICE, slice_in_order
+from pawtally.operators.ordered import SLICE, one_task_per_slice, slice_in_order
 from pawtally.operators.skew import split_off_heavy_keys
 from pawtally.operators.versions import drop_copies
 from pawtally.workspace import materialize
@@ -41,9 +41,8 @@ def _in_slices(observations: DataFrame, key: Sequence[str], order: Sequence[str]
     Only a key's first and last stretch in each slice are brought together, to join up what a cut
     divided and to number the versions.
     """
-    stretches = materialize(
-        _stretches(slice_in_order(observations, key, order), [*key, SLICE], order)
-    )
+    sliced = one_task_per_slice(slice_in_order(observations, key, order))
+    stretches = materialize(_stretches(sliced, [*key, SLICE], order))
 
     is_outer = (F.col("stretch_no") == 1) | F.col("valid_to").isNull()
     outer = _number_outer_stretches(stretches.where(is_outer), key)

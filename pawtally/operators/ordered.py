@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pawtally.operators.skew import shuffle_partitions
 from pawtally.workspace import materialize
 
 SLICE = "slice_no"
@@ -56,6 +57,11 @@ def slice_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place slices for a window over them. Hashing would give some tasks several and some none."""
+    return sliced.repartitionById(shuffle_partitions(sliced), SLICE)
+
+
 def with_running(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **totals: Running
 ) -> DataFrame:
@@ -71,7 +77,8 @@ def with_running(
         ).alias(name)
         for name, total in totals.items()
     ]
-    return sliced.join(carries, [*key, SLICE], "left").select(*rows.columns, *results)
+    with_carries = sliced.join(carries, [*key, SLICE], "left")
+    return one_task_per_slice(with_carries).select(*rows.columns, *results)
 
 
 def _carries(sliced: DataFrame, key: Sequence[str], totals: dict[str, Running]) -> DataFrame:

@@ -30,15 +30,21 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts with."""
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_off_heavy_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys larger than an average shuffle partition.
 
     The second is ``None`` if there are no such keys; there cannot be more than partitions. They
     are found by a sketch, in one pass over the key columns.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*key)
-    (found,) = rows.agg(frequent_items(fingerprint, 1 / partitions)["item"]).first()
+    (found,) = rows.agg(frequent_items(fingerprint, 1 / shuffle_partitions(rows))["item"]).first()
     if not found:
         return rows, None
     return rows.where(~fingerprint.isin(found)), rows.where(fingerprint.isin(found))

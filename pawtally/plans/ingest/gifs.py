@@ -27,7 +27,7 @@ from pawtally.presets import EXCLUDE_RULES, TRENDING_TOPIC, GifSearch
 from pawtally.schemas import GIF_SEARCH_PAGES, GIF_STORE, GIF_TRENDING_PAGES, TRENDING_STORE
 from pawtally.sources.tables import read_table
 from pawtally.sources.versioned import AppendOnlyTable
-from pawtally.workspace import cached, materialize, run_together
+from pawtally.workspace import materialize, run_together, scratch_scope
 
 _RUN = ("run_id", "topic")
 
@@ -51,7 +51,8 @@ class _PageLoader(Loader):
 
     def stage(self, requested: DataFrame) -> None:
         pages = self.decode(requested.dropDuplicates(self.feed.key))
-        with cached(screen_pages(pages)) as screened:
+        with scratch_scope():
+            screened = materialize(screen_pages(pages))
             staged = checked_records(self.pages_to_stage(screened)).accepted
             run_together(
                 self.spark,

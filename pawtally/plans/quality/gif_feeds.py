@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from pawtally.feeds.gifs import (
     PAGE_ORDER,
-    checked_records,
     decode_search_pages,
     decode_trending_pages,
     failed_pages,
     gif_ids_on_page,
     screen_pages,
+    screened_records,
 )
 from pawtally.functions.arrays import without_repeats
 from pawtally.functions.times import day_of
 from pawtally.operators.columns import stack
+from pawtally.operators.validation import NO_FAULTS
 from pawtally.operators.versions import earliest_per_key
-from pawtally.plans.quarantine import publish_checked
 from pawtally.presets import NEVER_TRENDED
 from pawtally.schemas import GIF_SEARCH_PAGES, GIF_TRENDING_PAGES
 from pawtally.sources.tables import read_table
 from pawtally.sources.versioned import publish
-from pawtally.workspace import cached, materialize, output_folder
+from pawtally.workspace import materialize, output_folder
 
 
 def gif_failed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,9 +50,12 @@ def gif_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     folder = f"{output_folder(spark, out_dir)}/gif_rejects"
     pages = read_table(spark, data_dir, GIF_SEARCH_PAGES).dropDuplicates(GIF_SEARCH_PAGES.key)
-    with cached(screen_pages(decode_search_pages(pages))) as screened:
-        saved = publish_checked(checked_records(screened), folder)
-    return saved.rejected.select("page_id", "pos", "topic", "gif_id", "reasons")
+    records = screened_records(screen_pages(decode_search_pages(pages)))
+    verdict = F.when(F.col("reasons") == NO_FAULTS, "accepted").otherwise("rejected")
+    # One write fills both folders, so that the pages are parsed only once.
+    saved = publish(records.withColumn("verdict", verdict), folder, partition_by=["verdict"])
+    rejected = saved.where(F.col("verdict") == "rejected")
+    return rejected.select("page_id", "pos", "topic", "gif_id", "reasons")
 
 
 def gif_repeated_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ def insert_new_keys(rows: DataFrame, name: str, table: Table) -> None:
 def check_key(rows: DataFrame, table: Table) -> None:
     """Raise `KeyViolationError` unless the key is filled and unique; Parquet does not check."""
     has_null = F.array_contains(F.array(*(F.col(column).isNull() for column in table.key)), True)
-    offender = rows.groupBy(*table.key).count().where(has_null | (F.col("count") > 1)).first()
+    offenders = rows.groupBy(*table.key).count().where(has_null | (F.col("count") > 1))
+    (offender,) = offenders.agg(F.first(F.struct("*"))).first()
     if offender:
         raise KeyViolationError(f"{table.name} has a null or repeated key: {offender.asDict()}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -20,13 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def escape_glob(path: str) -> str:
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern."""
-    file_system, glob = resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, glob = resolve(spark, f"{folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 

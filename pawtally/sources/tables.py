@@ -30,7 +30,7 @@ def stream_table(
     """Read a table's files as they arrive, by default all waiting files in one batch."""
     file_format = _format_of(spark, data_dir, table)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    pattern = f"{folders.escape_glob(data_dir)}/{{{table.name}}}.{file_format}"
+    pattern = f"{data_dir}/{{{table.name}}}.{file_format}"
     reader = spark.readStream.options(maxFileAge=_ANY_AGE, **_OPTIONS_BY_FORMAT[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -19,10 +19,13 @@ from pawtally.sources import folders
 class _NumberedWrites:
     """The finished writes under a folder, laid out as ``<label>=<number>/attempt=<id>``."""
 
-    def __init__(self, spark: SparkSession, folder: str, label: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, label: str, partition_by: Sequence[str] = ()
+    ) -> None:
         self.folder = folder
         self._spark = spark
         self._label = label
+        self._partition_by = partition_by
         self._schema: StructType | None = None
 
     def _finished(self) -> dict[int, str]:
@@ -32,7 +35,8 @@ class _NumberedWrites:
 
     def _write(self, rows: DataFrame, number: int) -> str:
         path = folders.unused(f"{self.folder}/{self._label}={number}", "attempt=")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        writer = rows.write.partitionBy(*self._partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._schema = rows.schema
         return path
 
@@ -93,8 +97,8 @@ class SnapshotTable(_NumberedWrites):
 
     KEPT_VERSIONS = 3
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, "version")
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, folder, "version", partition_by)
         self._own_versions: list[str] = []
 
     def versions(self) -> list[int]:
@@ -136,6 +140,6 @@ class SnapshotTable(_NumberedWrites):
             self.publish(merge(self.read(), waiting), last_load)
 
 
-def publish(rows: DataFrame, folder: str) -> DataFrame:
+def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the next version of the table in ``folder`` and read them back."""
-    return SnapshotTable(rows.sparkSession, folder).publish(rows)
+    return SnapshotTable(rows.sparkSession, folder, partition_by).publish(rows)

@@ -12,7 +12,7 @@ from pawtally.schemas import GIF_SEARCH_PAGES, LISTING_FEED, LISTING_SEARCHES
 from pawtally.sources.tables import read_table, stream_table
 from pawtally.sources.versioned import SnapshotTable
 from pawtally.streaming.runner import Pace, run_stream
-from pawtally.workspace import cached, output_folder
+from pawtally.workspace import materialize, output_folder
 
 _ALERT_KEY = ("search_id", "id")
 
@@ -33,11 +33,9 @@ def stream_search_alerts(
     def raise_alerts(records: DataFrame) -> None:
         matches = match_searches(records, read_table(spark, data_dir, LISTING_SEARCHES))
         raised = first_per_alert(matches.withColumnRenamed("fetched_at", "first_matched_at"))
-        if not alerts.current_version():
-            alerts.publish(raised)
-            return
-        with cached(raised):
-            alerts.publish(merge_groups(alerts.read(), raised, _ALERT_KEY, first_per_alert))
+        if alerts.current_version():
+            raised = merge_groups(alerts.read(), materialize(raised), _ALERT_KEY, first_per_alert)
+        alerts.publish(raised)
 
     feed = stream_table(spark, data_dir, LISTING_FEED, pace.files_per_batch)
     return run_stream(searchable(feed), raise_alerts, alerts, pace)

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -107,7 +108,8 @@ def test_the_report_is_one_csv_file_that_replaces_only_the_last_report(spark, da
 
 
 def test_catalog_tables_are_typed_and_filled_once(spark, odd_dir, out_dir):
-    first = sorted_rows(jobs.typed_tables_setup(spark, odd_dir, out_dir, "pets"))
+    first = sorted_rows(jobs.typed_tables_setup(spark, odd_dir, os.path.relpath(out_dir), "pets"))
+    assert list(Path(out_dir).glob("typed_tables/listing_stage/*.parquet"))
     assert sorted_rows(jobs.typed_tables_setup(spark, odd_dir, out_dir, "pets")) == first
     assert dict(spark.table("pets.listing_stage").dtypes) == LISTING_STAGE.types
 
