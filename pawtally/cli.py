@@ -66,6 +66,13 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     if "pace" in parameters:
         add("--files-per-batch", type=int, metavar="N", help="default: all waiting files")
         add("--poll-every", metavar="INTERVAL", help="keep running, e.g. '1 hour'")
+        add(
+            "--rewrite-share",
+            type=float,
+            default=0.0,
+            metavar="SHARE",
+            help="rewrite the result only when waiting batches reach this share of its size",
+        )
     if "database" in parameters:
         add("--jdbc-url", metavar="URL", help="default: an embedded database (local runs only)")
 
@@ -83,7 +90,9 @@ def _job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
     if "strict" in parameters:
         options["strict"] = arguments.strict
     if "pace" in parameters:
-        options["pace"] = Pace(arguments.files_per_batch, arguments.poll_every)
+        options["pace"] = Pace(
+            arguments.files_per_batch, arguments.poll_every, arguments.rewrite_share
+        )
     if "database" in parameters and arguments.jdbc_url:
         options["database"] = Database(arguments.jdbc_url)
     return options

@@ -83,7 +83,9 @@ def gif_ids_on_page() -> Column:
 
 def raw_records(decoded: DataFrame) -> DataFrame:
     """One row per record, with its ``pos`` on the page and its time still as ``raw_time``."""
-    return _explode_records(decoded, F.transform("records", _named))
+    records = decoded.select(*PAGE_COLUMNS, F.posexplode("records").alias("pos", "record"))
+    named = records.withColumn("record", _named(F.col("record"), F.col("pos")))
+    return named.select(*PAGE_COLUMNS, "record.*")
 
 
 def screen_pages(decoded: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def screen_pages(decoded: DataFrame) -> DataFrame:
 
 def screened_records(screened: DataFrame) -> DataFrame:
     """One row per record of screened pages, with both forms of its time and its ``reasons``."""
-    return _explode_records(screened, F.col("records"))
+    return screened.select(*PAGE_COLUMNS, F.inline("records"))
 
 
 def checked_records(screened: DataFrame) -> Checked:
@@ -164,7 +166,3 @@ def _checked(record: Column) -> Column:
         return record.withField("trending_datetime", time).withField("reasons", list_faults(faults))
 
     return let(parse_trending_time(record["raw_time"]), with_verdict)
-
-
-def _explode_records(pages: DataFrame, records: Column) -> DataFrame:
-    return pages.select(*PAGE_COLUMNS, F.inline(records))

@@ -67,12 +67,14 @@ def with_order_columns(target: DataFrame, changes: DataFrame, order: Sequence[st
 
 
 def merge_groups(
-    target: DataFrame,
+    target: DataFrame | None,
     additions: DataFrame,
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Add rows to an aggregated table: ``combine`` redoes only the keys that have additions."""
+    """Add rows to an aggregated table, or start one. Only keys with additions are combined anew."""
+    if target is None:
+        return combine(additions)
     keys = additions.select(*key).distinct()
     redone = combine(target.join(keys, list(key), "left_semi").unionByName(additions))
     return target.join(keys, list(key), "left_anti").unionByName(redone).select(target.columns)

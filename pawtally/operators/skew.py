@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.functions.sketches import frequent_items
-
 
 def look_up(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
@@ -40,11 +38,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def split_off_heavy_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys larger than an average shuffle partition.
 
-    The second is ``None`` if there are no such keys; there cannot be more than partitions. They
-    are found by a sketch, in one pass over the key columns.
+    The second is ``None`` if there are no such keys. There must be fewer of them than partitions,
+    which bounds the list that is fetched here.
     """
+    average_partition = rows.count() / shuffle_partitions(rows)
     fingerprint = F.xxhash64(*key)
-    (found,) = rows.agg(frequent_items(fingerprint, 1 / shuffle_partitions(rows))["item"]).first()
-    if not found:
+    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
+    heavy = [row.fingerprint for row in sizes.where(F.col("count") > average_partition).collect()]
+    if not heavy:
         return rows, None
-    return rows.where(~fingerprint.isin(found)), rows.where(fingerprint.isin(found))
+    return rows.where(~fingerprint.isin(heavy)), rows.where(fingerprint.isin(heavy))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pawtally.feeds.gifs import decode_trending_pages, raw_records
 from pawtally.feeds.listings import identified, with_publication_time
-from pawtally.functions.sketches import distinct_sketch, frequent_items
 from pawtally.functions.text import slug_terms
 from pawtally.functions.times import day_of, month_start, seconds_between
 from pawtally.plans.reports.activity import read_activity, reported_species
@@ -19,6 +18,9 @@ from pawtally.sources.tables import read_table
 from pawtally.sources.versioned import publish
 from pawtally.workspace import output_folder
 
+# A HyperLogLog sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
+_HLL_BITS = 14
+
 # Quantiles are off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -31,7 +33,7 @@ def approx_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     activity = reported_species(read_activity(spark, data_dir))
     # Sketches take numbers, not times; a time's 64-bit hash stands for it in any time zone.
-    estimate = F.hll_sketch_estimate(distinct_sketch(F.xxhash64("moment")))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("moment"), _HLL_BITS))
     return activity.groupBy(day_of("moment").alias("day"), "source", "species").agg(
         F.count("*").alias("row_count"), F.least(estimate, F.count("*")).alias("time_estimate")
     )
@@ -46,7 +48,7 @@ def approx_listing_reach(
     """
     records = identified(read_table(spark, data_dir, LISTING_FEED))
     summaries = records.groupBy(day_of("fetched_at").alias("day"), "topic").agg(
-        distinct_sketch("id").alias("ids")
+        F.hll_sketch_agg("id", _HLL_BITS).alias("ids")
     )
     saved = publish(summaries, f"{output_folder(spark, out_dir)}/listing_reach_summaries")
     return reach_from_summaries(saved)
@@ -86,14 +88,18 @@ def approx_frequent_slug_terms(
 ) -> DataFrame:
     """Find the slug words that dominate the trending feed, as candidates for keyword rules.
 
-    Returns every word with at least ``min_share`` of all word uses, and perhaps some that fall
-    just short. A GIF counts each time it is listed.
+    Returns the words with at least ``min_share`` of all word uses; a GIF counts each time it is
+    listed. The counts are in fact exact. Tasks add up their own words before the shuffle, which
+    scales further than a frequent-items sketch, whose parts would all meet in one task.
     """
-    pages = read_table(spark, data_dir, GIF_TRENDING_PAGES).dropDuplicates(GIF_TRENDING_PAGES.key)
-    terms = raw_records(decode_trending_pages(pages)).select(
-        F.explode(slug_terms("slug", "gif_id")).alias("term")
+    landed = read_table(spark, data_dir, GIF_TRENDING_PAGES)
+    records = raw_records(decode_trending_pages(landed.dropDuplicates(GIF_TRENDING_PAGES.key)))
+    counts = (
+        records.select(F.explode(slug_terms("slug", "gif_id")).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("count_estimate"))
     )
-    summary = terms.agg(
-        frequent_items(F.col("term"), min_share).alias("top"), F.count("*").alias("total_terms")
+    total = counts.agg(F.sum("count_estimate")).scalar()
+    return counts.withColumn("total_terms", total).where(
+        F.col("count_estimate") / F.col("total_terms") >= min_share
     )
-    return summary.select(F.inline("top").alias("term", "count_estimate"), "total_terms")

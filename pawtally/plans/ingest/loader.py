@@ -14,7 +14,7 @@ from pawtally.operators.columns import stack
 from pawtally.operators.merge import upsert, with_order_columns
 from pawtally.schemas import Table
 from pawtally.sources.tables import read_table
-from pawtally.sources.versioned import AppendOnlyTable, SnapshotTable
+from pawtally.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable
 from pawtally.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ class Loader(ABC):
         self.folder = f"{output_folder(spark, out_dir)}/{self.name}"
         self.staging = AppendOnlyTable(spark, f"{self.folder}/staging", self.identity)
         self.rejects = AppendOnlyTable(spark, f"{self.folder}/quarantine/records", self.identity)
-        self.final = SnapshotTable(spark, f"{self.folder}/final")
+        self.final = MergedTable(spark, f"{self.folder}/final", self.staging, self._merged)
         self.audit = SnapshotTable(spark, f"{self.folder}/audit")
 
     @abstractmethod
@@ -73,21 +73,17 @@ class Loader(ABC):
         self.load(self.requested(read_table(self.spark, self.data_dir, self.feed)))
         return self.table()
 
-    def load(self, requested: DataFrame) -> None:
+    def load(self, requested: DataFrame, rewrite_share: float = 0.0) -> None:
         """Take one delivery, or one batch of a stream, through all the steps."""
         # An earlier load may have stopped between its merge and its audit.
         self.record_audit()
         self.stage(requested)
-        self.merge()
+        self.final.catch_up(rewrite_share)
         self.record_audit()
 
-    def merge(self) -> None:
-        """Upsert the staged loads that the final table does not have yet."""
-        self.final.catch_up(self.staging, self._merged)
-
     def table(self) -> DataFrame:
-        """The final table as written, without the columns that say how new each row is."""
-        return self.final.read().select(self.store.columns)
+        """The final table, without the columns that say how new each row is."""
+        return self.final.up_to_date().select(self.store.columns)
 
     def record_audit(self) -> None:
         """Save and log what the last merge added, unless that has been done."""

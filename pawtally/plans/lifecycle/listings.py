@@ -72,7 +72,7 @@ def report_completeness(
 ) -> DataFrame:
     """Show how many of each day's listings had been collected one, three and seven days later.
 
-    Each listing is judged by its first record that has a readable publication time.
+    A listing's delay is that of its first record with a readable publication time.
     """
     records = (
         with_publication_time(identified(read_table(spark, data_dir, LISTING_FEED)))

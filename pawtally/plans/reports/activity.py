@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pawtally.functions.times import day_of
 from pawtally.operators.calendar import count_cells, fill_days
 from pawtally.periods import Period
-from pawtally.presets import REPORT_SERIES, SPECIES
+from pawtally.presets import REPORT_SERIES, SPECIES, Series
 from pawtally.schemas import GIF_STORE, LISTING_STORE
 from pawtally.sources.tables import read_table
 
@@ -49,15 +49,18 @@ def countable_events(
 
 
 def daily_series(
-    activity: DataFrame, period: Period | None = None, distinct: bool = True
+    activity: DataFrame,
+    period: Period | None = None,
+    series: Series = REPORT_SERIES,
+    distinct: bool = True,
 ) -> DataFrame:
-    """The four report series as columns, for each ``day`` that has any activity."""
+    """The report's series as columns, for each ``day`` that has activity of their species."""
     cells = {
         name: (F.col("source") == source) & (F.col("species") == species)
-        for name, (source, species) in REPORT_SERIES.items()
+        for name, (source, species) in series.items()
     }
-    events = countable_events(reported_species(activity), period, distinct)
-    return count_cells(events, ["day"], cells)
+    relevant = activity.where(F.col("species").isin([species for _, species in series.values()]))
+    return count_cells(countable_events(relevant, period, distinct), ["day"], cells)
 
 
 def series_volumes(activity: DataFrame, period: Period) -> DataFrame:

@@ -15,7 +15,7 @@ from pawtally.plans.reports.activity import (
     read_activity,
     reported_species,
 )
-from pawtally.presets import LONG_RANGE, REPORT_SERIES, REPORT_WEEK, SEARCH_TYPE_BY_SOURCE
+from pawtally.presets import LONG_RANGE, REPORT_SERIES, REPORT_WEEK, SEARCH_TYPE_BY_SOURCE, Series
 from pawtally.schemas import LISTING_STORE
 from pawtally.sources.report_files import read_report_csv, write_report_csv
 from pawtally.sources.tables import read_table
@@ -24,27 +24,37 @@ from pawtally.workspace import output_folder
 
 
 def build_report(
-    activity: DataFrame, period: Period, *, distinct: bool = True, include_end_day: bool = True
+    activity: DataFrame,
+    period: Period,
+    series: Series = REPORT_SERIES,
+    *,
+    distinct: bool = True,
+    include_end_day: bool = True,
 ) -> DataFrame:
-    """One row per day with the four series, 0 where nothing happened.
+    """One row per ``date`` with a count for each series, 0 where nothing happened.
 
     Only activity before the period's end is counted, but the report customarily closes with a
-    row of zeros for the end day itself; ``include_end_day=False`` leaves that row out.
+    row of zeros for the end day itself; ``include_end_day=False`` leaves that row out. With
+    ``distinct=False`` it counts rows instead of moments.
     """
     days = period.widened(after=1) if include_end_day else period
-    report = fill_days(daily_series(activity, period, distinct), days)
-    return report.select(day_text("day").alias("date"), *REPORT_SERIES)
+    report = fill_days(daily_series(activity, period, series, distinct), days)
+    return report.select(day_text("day").alias("date"), *series)
 
 
 def daily_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = REPORT_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period = REPORT_WEEK,
+    series: Series = REPORT_SERIES,
 ) -> DataFrame:
     """Write the daily cat and dog volume of listings and GIFs as one CSV file, and return it.
 
     An earlier report in ``out_dir`` is replaced.
     """
-    report = build_report(read_activity(spark, data_dir), period)
-    return read_report_csv(spark, write_report_csv(report, output_folder(spark, out_dir)))
+    report = build_report(read_activity(spark, data_dir), period, series)
+    return read_report_csv(spark, write_report_csv(report, output_folder(spark, out_dir)), series)
 
 
 def daily_stats_long(

@@ -43,7 +43,7 @@ def match_searches(records: DataFrame, searches: DataFrame) -> DataFrame:
 def listing_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved search with the pages it asks for, newest listings first.
 
-    Each listing is judged by its most recently fetched record.
+    Only a listing's most recently fetched record counts.
     """
     page_size = F.col("page_size")
     searches = (

@@ -26,8 +26,8 @@ def gif_keyword_filter(
 def keyword_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count staged GIFs by which of the two keyword rules and a whole-word match accept them.
 
-    The rules look for substrings, so they take "vacation" and differ on "dog-park". Each GIF is
-    judged by its latest slug.
+    The rules look for substrings, so they take "vacation" and differ on "dog-park". Only a GIF's
+    latest slug counts.
     """
     staged = read_table(spark, data_dir, GIF_STAGE).where(F.col("gif_id").isNotNull())
     key = ["gif_id", "topic"]

@@ -9,6 +9,9 @@ from datetime import date
 from pawtally.functions.text import KeywordRule
 from pawtally.periods import Period
 
+# The columns of a report: each one's name, and the source and species that it counts.
+Series = Mapping[str, tuple[str, str]]
+
 # A topic is what a collector asks for; the species is how its results are labelled.
 SPECIES_BY_TOPIC = {"cat": "Cat", "dog": "Dog"}
 TOPICS = tuple(SPECIES_BY_TOPIC)
@@ -27,9 +30,8 @@ REPORT_WEEK = Period(date(2021, 4, 1), date(2021, 4, 8))
 LONG_RANGE = Period(date(2021, 1, 1), date(2021, 4, 18))
 COLLECTION_PERIOD = Period(date(2021, 1, 1), date(2021, 8, 24))
 
-# The report's four series and the source and species that each counts. An "adoption" is a
-# published listing and a "post" is a trending GIF.
-REPORT_SERIES = {
+# The main report. An "adoption" is a published listing and a "post" is a trending GIF.
+REPORT_SERIES: Series = {
     "cat_adoption": ("listing", "Cat"),
     "dog_adoption": ("listing", "Dog"),
     "cat_post": ("gif", "Cat"),

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()

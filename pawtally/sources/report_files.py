@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawtally.presets import REPORT_SERIES
 from pawtally.schemas import DAILY_REPORT
 from pawtally.sources import folders
 from pawtally.workspace import scratch_folder
@@ -27,18 +30,19 @@ def write_report_csv(report: DataFrame, out_dir: str) -> str:
     """
     spark = report.sparkSession
     draft = f"{scratch_folder(spark)}/report"
-    ordered = report.select(DAILY_REPORT.columns).coalesce(1).sortWithinPartitions("date")
+    ordered = report.coalesce(1).sortWithinPartitions("date")
     ordered.write.csv(draft, header=True)
     (file,) = folders.matching(spark, draft, "part-*")
     folders.copy_file(spark, file, report_path(out_dir))
     return report_path(out_dir)
 
 
-def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_report_csv(
+    spark: SparkSession, path: str, series: Iterable[str] = REPORT_SERIES
+) -> DataFrame:
     """Read reports as this library writes them; a wrong header or a bad line is an error."""
-    return spark.read.csv(
-        path, schema=DAILY_REPORT.ddl, header=True, enforceSchema=False, mode="FAILFAST"
-    )
+    schema = ", ".join(["date string", *(f"`{name}` bigint" for name in series)])
+    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def parse_report_lines(lines: DataFrame) -> DataFrame:

@@ -64,13 +64,10 @@ class AppendOnlyTable(_NumberedWrites):
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The rows of all loads, or of those in a range of numbers."""
-        return self._read(
-            [
-                path
-                for number, path in self._finished().items()
-                if number > after and (through is None or number <= through)
-            ]
-        )
+        return self._read(self._loads(after, through))
+
+    def size_in_bytes(self, after: int = 0) -> int:
+        return sum(folders.size_in_bytes(self._spark, path) for path in self._loads(after))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add distinct rows as the next load, except those already held; return what was added."""
@@ -79,6 +76,13 @@ class AppendOnlyTable(_NumberedWrites):
             rows = self._unseen(rows)
         return self._read([self._write(rows, last_load + 1)])
 
+    def _loads(self, after: int, through: int | None = None) -> list[str]:
+        return [
+            path
+            for number, path in self._finished().items()
+            if number > after and (through is None or number <= through)
+        ]
+
     def _unseen(self, rows: DataFrame) -> DataFrame:
         arrival, held = self._identity[0], self.read()
         # The bounds travel as text, so that a time never passes through Python's time zone.
@@ -122,22 +126,47 @@ class SnapshotTable(_NumberedWrites):
             file_system.delete(oldest, True)
         return self._read([path])
 
-    def catch_up(
-        self, source: AppendOnlyTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+
+class MergedTable(SnapshotTable):
+    """A table that follows the loads of an append-only ``source``.
+
+    ``merge`` takes the table's rows, or ``None`` the first time, and the rows of the loads that it
+    does not have yet, and returns the new table. A version bears the number of the last load in
+    it. So a job that stopped after a load finds it waiting, and no load is ever merged twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        source: AppendOnlyTable,
+        merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     ) -> None:
-        """Publish ``merge(current rows or None, rows of the loads not merged yet)``.
-
-        A version bears the number of the last load in it. So a job that stopped after appending
-        to ``source`` finds that load waiting, and no load is ever merged twice.
-        """
-        merged, last_load = self.current_version(), source.last_load()
-        if merged >= last_load:
-            return
-        waiting = source.read(after=merged)
-        if not merged:
-            self.publish(merge(None, waiting), last_load)
-        elif not waiting.isEmpty():
-            self.publish(merge(self.read(), waiting), last_load)
+        super().__init__(spark, folder)
+        self.source = source
+        self._merge = merge
+
+    def catch_up(self, rewrite_share: float = 0.0) -> None:
+        """Write a version with the waiting loads, once they are that share of the table's size."""
+        if not self.current_version():
+            self.publish(self._merge(None, self.source.read()), self.source.last_load())
+        elif self._has_waiting_rows() and self._waiting_share() >= rewrite_share:
+            self.publish(self._with_waiting_rows(), self.source.last_load())
+
+    def up_to_date(self) -> DataFrame:
+        """The table with every load in it; any that are still waiting are merged as it is read."""
+        return self._with_waiting_rows() if self._has_waiting_rows() else self.read()
+
+    def _has_waiting_rows(self) -> bool:
+        merged = self.current_version()
+        return merged < self.source.last_load() and not self.source.read(after=merged).isEmpty()
+
+    def _with_waiting_rows(self) -> DataFrame:
+        return self._merge(self.read(), self.source.read(after=self.current_version()))
+
+    def _waiting_share(self) -> float:
+        merged, path = max(self._finished().items())
+        return self.source.size_in_bytes(after=merged) / folders.size_in_bytes(self._spark, path)
 
 
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

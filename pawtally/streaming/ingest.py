@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from pawtally.presets import LONG_RANGE, GifSearch, ListingRequest
 from pawtally.schemas import GIF_STAGE, GIF_STORE, LISTING_STAGE, LISTING_STORE
 from pawtally.sources.report_files import read_report_csv, report_path, write_report_csv
 from pawtally.sources.tables import read_table, stream_table
-from pawtally.sources.versioned import SnapshotTable
+from pawtally.sources.versioned import AppendOnlyTable, MergedTable
 from pawtally.streaming.runner import Pace, run_stream
 from pawtally.workspace import output_folder
 
@@ -49,7 +51,8 @@ def stream_listing_ingest(
 def follow_feed(loader: Loader, pace: Pace = Pace()) -> DataFrame:
     """Feed any loader from a stream of its feed's files, and return its final table."""
     landed = stream_table(loader.spark, loader.data_dir, loader.feed, pace.files_per_batch)
-    run_stream(loader.requested(landed), loader.load, loader.final, pace)
+    load = partial(loader.load, rewrite_share=pace.rewrite_share)
+    run_stream(loader.requested(landed), load, loader.final, pace)
     return loader.table()
 
 
@@ -66,23 +69,27 @@ def stream_daily_report(
     job keeps the current species and time of every stored row, and counts again from those.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_daily_report"
-    activity = SnapshotTable(spark, f"{folder}/activity")
+    arrived = AppendOnlyTable(spark, f"{folder}/arrived", [*STAGE_ORDER, "source"])
+
+    def merge(current: DataFrame | None, changes: DataFrame) -> DataFrame:
+        if current is None:
+            stores = (read_table(spark, data_dir, store) for store in (LISTING_STORE, GIF_STORE))
+            current = with_order_columns(_keyed_activity(*stores), changes, STAGE_ORDER)
+        return upsert(current, changes, _ACTIVITY_KEY, STAGE_ORDER)
+
+    activity = MergedTable(spark, f"{folder}/activity", arrived, merge)
+
+    def refresh(batch: DataFrame) -> None:
+        arrived.append(batch)
+        activity.catch_up(pace.rewrite_share)
+        current = activity.up_to_date().select("source", "species", "moment")
+        write_report_csv(build_report(current, period), folder)
+
     staged = _keyed_activity(
         stream_table(spark, data_dir, LISTING_STAGE, pace.files_per_batch),
         searched_gifs(stream_table(spark, data_dir, GIF_STAGE, pace.files_per_batch)),
         *STAGE_ORDER,
     )
-
-    def current_activity() -> DataFrame:
-        if activity.current_version():
-            return activity.read()
-        stores = read_table(spark, data_dir, LISTING_STORE), read_table(spark, data_dir, GIF_STORE)
-        return with_order_columns(_keyed_activity(*stores), staged, STAGE_ORDER)
-
-    def refresh(batch: DataFrame) -> None:
-        merged = activity.publish(upsert(current_activity(), batch, _ACTIVITY_KEY, STAGE_ORDER))
-        write_report_csv(build_report(merged.select("source", "species", "moment"), period), folder)
-
     run_stream(staged, refresh, activity, pace)
     return read_report_csv(spark, report_path(folder))
 

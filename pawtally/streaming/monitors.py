@@ -10,9 +10,9 @@ from pawtally.operators.merge import merge_groups
 from pawtally.plans.searches.listings import match_searches, searchable
 from pawtally.schemas import GIF_SEARCH_PAGES, LISTING_FEED, LISTING_SEARCHES
 from pawtally.sources.tables import read_table, stream_table
-from pawtally.sources.versioned import SnapshotTable
-from pawtally.streaming.runner import Pace, run_stream
-from pawtally.workspace import materialize, output_folder
+from pawtally.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable
+from pawtally.streaming.runner import Pace, follow, run_stream
+from pawtally.workspace import output_folder
 
 _ALERT_KEY = ("search_id", "id")
 
@@ -25,20 +25,16 @@ def stream_search_alerts(
     An alert is never withdrawn, but a late record can move ``first_matched_at`` back. The saved
     searches are read anew for each batch, so a new one applies from the next batch on.
     """
-    alerts = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/search_alerts")
+    folder = f"{output_folder(spark, out_dir)}/search_alerts"
+    raised = AppendOnlyTable(spark, f"{folder}/raised", ["first_matched_at", *_ALERT_KEY])
+    alerts = MergedTable(spark, f"{folder}/alerts", raised, _add_alerts)
 
-    def first_per_alert(matches: DataFrame) -> DataFrame:
-        return matches.groupBy(*_ALERT_KEY).agg(F.min("first_matched_at").alias("first_matched_at"))
-
-    def raise_alerts(records: DataFrame) -> None:
+    def raise_alerts(records: DataFrame) -> DataFrame:
         matches = match_searches(records, read_table(spark, data_dir, LISTING_SEARCHES))
-        raised = first_per_alert(matches.withColumnRenamed("fetched_at", "first_matched_at"))
-        if alerts.current_version():
-            raised = merge_groups(alerts.read(), materialize(raised), _ALERT_KEY, first_per_alert)
-        alerts.publish(raised)
+        return _first_per_alert(matches.withColumnRenamed("fetched_at", "first_matched_at"))
 
     feed = stream_table(spark, data_dir, LISTING_FEED, pace.files_per_batch)
-    return run_stream(searchable(feed), raise_alerts, alerts, pace)
+    return follow(searchable(feed), raise_alerts, alerts, pace)
 
 
 def stream_fetch_health(
@@ -68,4 +64,13 @@ def stream_fetch_health(
         "failed_count",
         "record_count",
     )
-    return run_stream(report, health.publish, health, pace, output_mode="complete")
+    run_stream(report, health.publish, health, pace, output_mode="complete")
+    return health.read()
+
+
+def _first_per_alert(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*_ALERT_KEY).agg(F.min("first_matched_at").alias("first_matched_at"))
+
+
+def _add_alerts(alerts: DataFrame | None, raised: DataFrame) -> DataFrame:
+    return merge_groups(alerts, raised, _ALERT_KEY, _first_per_alert)

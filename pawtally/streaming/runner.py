@@ -7,21 +7,39 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pawtally.sources.versioned import SnapshotTable
+from pawtally.sources.versioned import MergedTable, SnapshotTable
 from pawtally.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input.
+    """How a stream takes its input and how often it rewrites its result.
 
-    By default it takes all waiting files in one batch and stops. Every batch writes a new version
-    of the result, so fewer, larger batches are cheaper. With ``poll_every``, such as ``"1 hour"``,
-    the job keeps running until it is stopped.
+    By default it takes all waiting files in one batch and stops. With ``poll_every``, such as
+    ``"1 hour"``, it keeps running until it is stopped.
+
+    By default each batch is merged into a new version of the result. For a result far larger than
+    a batch, set ``rewrite_share`` to, say, 0.1: batches are then only appended, and merged on
+    reading, until they add up to a tenth of the result. What is written then grows with the input
+    instead of with the number of batches.
     """
 
     files_per_batch: int | None = None
     poll_every: str | None = None
+    rewrite_share: float = 0.0
+
+
+def follow(
+    stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], table: MergedTable, pace: Pace
+) -> DataFrame:
+    """Append each prepared batch to the table's source and merge it; then return the table."""
+
+    def take_in(batch: DataFrame) -> None:
+        table.source.append(prepare(batch))
+        table.catch_up(pace.rewrite_share)
+
+    run_stream(stream, take_in, table, pace)
+    return table.up_to_date()
 
 
 def run_stream(
@@ -30,8 +48,8 @@ def run_stream(
     result: SnapshotTable,
     pace: Pace,
     output_mode: str = "append",
-) -> DataFrame:
-    """Pass each batch to a function that keeps ``result`` current, then return that table.
+) -> None:
+    """Pass each batch to a function that keeps ``result`` current.
 
     After a failure Spark hands over the last batch again, so handling it twice must be harmless.
     """
@@ -56,4 +74,3 @@ def run_stream(
     if not result.current_version():
         # No file has landed yet, so there was no batch to create the table.
         handle_batch(stream.sparkSession.createDataFrame([], stream.schema))
-    return result.read()

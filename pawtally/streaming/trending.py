@@ -6,7 +6,6 @@ memory is thus tables, not stream state, and a page from any time in the past ca
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -19,17 +18,20 @@ from pawtally.operators.merge import merge_groups, upsert
 from pawtally.operators.skew import look_up
 from pawtally.operators.spells import condense_sightings, unite_spells
 from pawtally.operators.timeline import locate_among_events
+from pawtally.operators.versions import drop_copies
 from pawtally.periods import Period
 from pawtally.schemas import GIF_SEARCH_PAGES, GIF_TRENDING_PAGES
 from pawtally.sources.tables import stream_table
-from pawtally.sources.versioned import AppendOnlyTable, SnapshotTable
-from pawtally.streaming.runner import Pace, run_stream
-from pawtally.workspace import output_folder
+from pawtally.sources.versioned import AppendOnlyTable, MergedTable
+from pawtally.streaming.runner import Pace, follow
+from pawtally.workspace import materialize, output_folder
 
 # The longest absence within a spell, and the furthest that a hit may be from a trending page.
 SPELL_GAP = timedelta(days=1)
 MATCH_SPAN = timedelta(days=1)
 
+_PAGE_IDENTITY = ("fetched_at", "page_id", "feed")
+
 
 def stream_trending_spells(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
@@ -41,7 +43,8 @@ def stream_trending_spells(
     landed = stream_table(spark, data_dir, GIF_TRENDING_PAGES, pace.files_per_batch)
     pages = _page_ids(decode_trending_pages(landed), "trending")
     folder = f"{output_folder(spark, out_dir)}/trending_spells"
-    return _follow(pages, _page_log(spark, folder), _extend_spells, f"{folder}/spells", pace)
+    spells = MergedTable(spark, f"{folder}/spells", _page_log(spark, folder), _extend_spells)
+    return follow(pages, _each_page_once, spells, pace)
 
 
 def stream_search_trending_matches(
@@ -58,7 +61,8 @@ def stream_search_trending_matches(
     )
     folder = f"{output_folder(spark, out_dir)}/search_trending_matches"
     log = _page_log(spark, folder)
-    return _follow(pages, log, partial(_refresh_matches, log), f"{folder}/matches", pace)
+    matches = MergedTable(spark, f"{folder}/matches", log, partial(_refresh_matches, log))
+    return follow(pages, _each_page_once, matches, pace)
 
 
 def _page_ids(decoded: DataFrame, feed: str) -> DataFrame:
@@ -68,23 +72,11 @@ def _page_ids(decoded: DataFrame, feed: str) -> DataFrame:
 
 
 def _page_log(spark: SparkSession, folder: str) -> AppendOnlyTable:
-    return AppendOnlyTable(spark, f"{folder}/pages", ["fetched_at", "page_id", "feed"])
-
-
-def _follow(
-    pages: DataFrame,
-    log: AppendOnlyTable,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    folder: str,
-    pace: Pace,
-) -> DataFrame:
-    result = SnapshotTable(pages.sparkSession, folder)
+    return AppendOnlyTable(spark, f"{folder}/pages", _PAGE_IDENTITY)
 
-    def take_in(batch: DataFrame) -> None:
-        log.append(batch.distinct())
-        result.catch_up(log, merge)
 
-    return run_stream(pages, take_in, result, pace)
+def _each_page_once(pages: DataFrame) -> DataFrame:
+    return drop_copies(pages, _PAGE_IDENTITY)
 
 
 def _sightings(pages: DataFrame) -> DataFrame:
@@ -94,7 +86,7 @@ def _sightings(pages: DataFrame) -> DataFrame:
 def _extend_spells(spells: DataFrame | None, new_pages: DataFrame) -> DataFrame:
     unite = partial(unite_spells, key=["gif_id"], gap=SPELL_GAP)
     pieces = condense_sightings(_sightings(new_pages), ["gif_id"], "fetched_at", SPELL_GAP)
-    return unite(pieces) if spells is None else merge_groups(spells, pieces, ["gif_id"], unite)
+    return merge_groups(spells, pieces, ["gif_id"], unite)
 
 
 def _refresh_matches(
@@ -111,7 +103,7 @@ def _refresh_matches(
     days = Period(first_day, last_day).widened(before=reach, after=reach + 1)
     touched = _sightings(new_pages).select("gif_id").distinct()
     nearby = _sightings(log.read().where(days.contains("fetched_at")))
-    recounted = _confirmed_hits(look_up(nearby, touched, ["gif_id"], "left_semi"))
+    recounted = materialize(_confirmed_hits(look_up(nearby, touched, ["gif_id"], "left_semi")))
     # True counts only grow, so the higher one wins where the recount saw part of a hit's span.
     return upsert(matches, recounted, ["page_id", "gif_id"], ["trending_pages"])
 

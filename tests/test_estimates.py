@@ -71,7 +71,7 @@ def test_frequent_slug_terms(spark, any_dir):
     check_frequent_terms(spark, any_dir)
 
 
-def test_frequent_slug_terms_among_more_words_than_the_sketch_holds(spark, data_dir):
+def test_frequent_slug_terms_among_very_many_rare_words(spark, data_dir):
     records = [{"slug": f"rare{n}-other{n}-common{n % 60}-middling{n % 90}"} for n in range(50_000)]
     records += [{"slug": f"common{n % 30}"} for n in range(10_000)]
     pages = [{"page_id": n, "records": records[n::500]} for n in range(500)]

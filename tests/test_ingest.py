@@ -10,8 +10,9 @@ from pawtally.plans.ingest import duckdb_sql
 from pawtally.plans.ingest.gifs import GifSearchLoader, TrendingLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.plans.ingest.loader import Loader
+from pawtally.presets import NEVER_TRENDED
 from pawtally.sources.report_files import HEADER
-from pawtally.sources.versioned import SnapshotTable
+from pawtally.sources.versioned import MergedTable, SnapshotTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, land, query, sorted_rows
 
@@ -57,7 +58,9 @@ def test_a_later_load_merges_only_what_is_new(spark, data_dir, out_dir):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(Loader, "merge"), (Loader, "_added_between")], ids=["merge", "audit"]
+    ("owner", "step"),
+    [(MergedTable, "catch_up"), (Loader, "_added_between")],
+    ids=["before the merge", "before the audit"],
 )
 def test_a_stopped_refresh_resumes(spark, odd_dir, out_dir, monkeypatch, owner, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -87,6 +90,16 @@ def test_staged_rows_without_a_key_go_to_quarantine(spark, sample_dir, out_dir):
     assert assert_matches_sql(quarantine, sample_dir, keyless) > 0
 
 
+def test_gif_records_are_saved_apart_by_verdict_with_their_raw_times(spark, sample_dir, out_dir):
+    refused = jobs.gif_rejects(spark, sample_dir, out_dir).count()
+    accepted, rejected = (
+        spark.read.parquet(str(folder)) for folder in sorted(Path(out_dir).rglob("verdict=*"))
+    )
+    assert sorted_rows(accepted.select("reasons").distinct()) == [("",)]
+    assert rejected.count() == refused
+    assert (NEVER_TRENDED,) in sorted_rows(rejected.select("raw_time"))
+
+
 def test_a_strict_merge_with_conflicts_writes_nothing(spark, odd_dir, out_dir):
     with pytest.raises(MergeConflictError):
         jobs.gif_stage_merge(spark, odd_dir, out_dir, strict=True)

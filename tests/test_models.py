@@ -8,18 +8,13 @@ import numpy as np
 import pytest
 
 from pawtally import jobs
-from pawtally.plans.lifecycle.duckdb_sql import FIRST_OFFERS
-from pawtally.plans.reports.duckdb_sql import SPECIES_DAYS
+from pawtally.plans.models import duckdb_sql
 from tests.support import land, query, rows_of, sorted_rows
 
 
 def test_the_slug_classifier_is_accurate_on_later_gifs(spark, large_sample_dir):
     scored = sorted_rows(jobs.slug_species_classifier(spark, large_sample_dir))
-    _, held_out = query(
-        large_sample_dir,
-        """SELECT gif_id, min(species) FROM gif_store GROUP BY gif_id
-           HAVING count(*) = 1 AND min(trending_datetime) >= '2021-06-01'""",
-    )
+    _, held_out = query(large_sample_dir, duckdb_sql.HELD_OUT_GIF_SPECIES)
     assert [row[:2] for row in scored] == sorted(held_out)
     assert all((score >= 0.5) == (predicted == "Cat") for _, _, score, predicted in scored)
     assert np.mean([species == predicted for _, species, _, predicted in scored]) >= 0.78
@@ -40,12 +35,12 @@ def test_slug_scores_depend_on_the_slug_alone(spark, data_dir):
 
 def test_the_forecast_beats_the_recent_mean(spark, large_sample_dir):
     forecast = jobs.listing_volume_forecast(spark, large_sample_dir).toPandas()
-    _, recent_means = query(
-        large_sample_dir,
-        """SELECT species, count(*) / 28 FROM listing_store WHERE species IN ('Cat', 'Dog')
-           AND date_published::DATE BETWEEN '2021-06-29' AND '2021-07-26' GROUP BY species""",
-    )
     assert len(forecast) == 56
+    busy_days = forecast.loc[forecast.actual > 0, ["species", "day", "actual"]]
+    _, actual = query(large_sample_dir, duckdb_sql.HELD_OUT_DAILY_LISTINGS)
+    assert sorted(busy_days.itertuples(index=False)) == sorted(actual)
+
+    _, recent_means = query(large_sample_dir, duckdb_sql.MEAN_DAILY_LISTINGS_BEFORE_FORECAST)
     for species, mean in recent_means:
         days = forecast[forecast.species == species]
         assert (days.actual - days.forecast).abs().mean() <= 0.9 * (days.actual - mean).abs().mean()
@@ -65,7 +60,7 @@ def test_the_forecast_repeats_the_weekly_pattern_and_cannot_see_its_period(spark
 def test_the_regression_solves_the_normal_equations(spark, request, source):
     data_dir = request.getfixturevalue(source)
     fitted = {row[:2]: row[2] for row in rows_of(jobs.gif_effect_regression(spark, data_dir))}
-    _, daily = query(data_dir, f"WITH {SPECIES_DAYS} FROM species_days")
+    _, daily = query(data_dir, duckdb_sql.DAILY_LISTINGS_AND_GIFS)
     counts = {(species, day): (listings, gifs) for species, day, listings, gifs in daily}
     days = [date(2021, 1, 1) + timedelta(days=n) for n in range(235)]
     terms = ("intercept", "weekend", "gifs_1", "gifs_2", "gifs_3")
@@ -79,11 +74,7 @@ def test_the_regression_solves_the_normal_equations(spark, request, source):
 
 def test_quick_adoptions_are_ranked_well_on_later_listings(spark, sample_dir):
     scored = sorted_rows(jobs.quick_adoption_model(spark, sample_dir))
-    _, truth = query(
-        sample_dir,
-        f"""SELECT id, (adopted_at <= fetched_at + INTERVAL 14 DAY) IS TRUE FROM ({FIRST_OFFERS})
-            WHERE fetched_at >= '2021-06-01' AND fetched_at < '2021-08-01'""",
-    )
+    _, truth = query(sample_dir, duckdb_sql.HELD_OUT_ADOPTIONS)
     assert [row[:2] for row in scored] == sorted(truth)
     quick = np.array([score for _, soon, score in scored if soon])
     slow = np.array([score for _, soon, score in scored if not soon])
@@ -108,12 +99,7 @@ def test_adopted_soon_means_after_the_offer_and_within_two_weeks(spark, data_dir
 def test_search_centres_lie_close_to_the_listings(spark, request, source):
     data_dir = request.getfixturevalue(source)
     placed = jobs.search_centre_clusters(spark, data_dir).toPandas().sort_values("id")
-    _, located = query(
-        data_dir,
-        """SELECT id, lat, lon FROM listing_feed WHERE id IS NOT NULL
-           QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, record_id DESC) = 1
-               AND abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0)""",
-    )
+    _, located = query(data_dir, duckdb_sql.LISTING_POSITIONS)
     assert list(placed[["id", "lat", "lon"]].itertuples(index=False)) == sorted(located)
 
     centres = placed[["centre_no", "centre_lat", "centre_lon"]].drop_duplicates()

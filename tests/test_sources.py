@@ -16,7 +16,7 @@ from pawtally.sources.catalog import KeyViolationError
 from pawtally.sources.database import Database
 from pawtally.sources.landing import land_json_lines, read_json_lines
 from pawtally.sources.tables import read_table
-from pawtally.sources.versioned import AppendOnlyTable, SnapshotTable
+from pawtally.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable
 from tests.support import frame, land, rows_of, settings, sorted_rows
 
 
@@ -62,6 +62,20 @@ def test_a_replayed_or_overlapping_load_adds_only_new_rows(spark, out_dir):
     assert sorted_rows(table.read(after=2)) == [(6,)]
 
 
+def test_a_merged_table_is_rewritten_only_when_enough_is_waiting(spark, out_dir):
+    loads = AppendOnlyTable(spark, f"{out_dir}/loads", ["id"])
+    table = MergedTable(
+        spark, f"{out_dir}/table", loads, lambda rows, new: new if rows is None else rows.union(new)
+    )
+    states = []
+    for size in (100_000, 101_000, 102_000, 130_000, 130_000):
+        loads.append(spark.range(size))
+        table.catch_up(rewrite_share=0.2)
+        states.append((table.current_version(), table.read().count()))
+        assert table.up_to_date().count() == size
+    assert states == [(1, 100_000)] * 3 + [(4, 130_000)] * 2
+
+
 def test_landed_json_reads_back_exactly(spark, odd_dir, out_dir):
     pages = read_table(spark, odd_dir, GIF_TRENDING_PAGES)
     landed = read_json_lines(spark, land_json_lines(pages, out_dir), GIF_TRENDING_PAGES)

@@ -49,6 +49,17 @@ def test_shuffled_arrival_with_a_crash_and_a_replay(spark, data_dir, out_dir, mo
     assert assert_matches_sql(result, data_dir, STATEMENTS[job]) > 0
 
 
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_batches_that_wait_for_a_rewrite_count_all_the_same(spark, data_dir, out_dir, job):
+    tables = odd_tables(seed=2)
+    streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
+    land(data_dir, **tables)
+    for part in (0, 1):
+        land(data_dir, **{name: rows[part::2] for name, rows in streamed.items()})
+    result = job(spark, data_dir, out_dir, Pace(files_per_batch=1, rewrite_share=100))
+    assert assert_matches_sql(result, data_dir, STATEMENTS[job]) > 0
+
+
 def test_a_restart_reads_only_new_files(spark, data_dir, out_dir, monkeypatch):
     def record(number):
         fixed = {"topic": "cat", "status": "adoptable", "fetched_at": datetime(2021, 4, 1)}
@@ -58,9 +69,11 @@ def test_a_restart_reads_only_new_files(spark, data_dir, out_dir, monkeypatch):
     jobs.stream_listing_ingest(spark, data_dir, out_dir)
 
     batches = []
-    monkeypatch.setattr(
-        ListingLoader, "load", lambda _, batch: batches.append(sorted_rows(batch.select("id")))
-    )
+
+    def note_batch(_loader, batch, **_options):
+        batches.append(sorted_rows(batch.select("id")))
+
+    monkeypatch.setattr(ListingLoader, "load", note_batch)
     jobs.stream_listing_ingest(spark, data_dir, out_dir)
     jobs.stream_listing_ingest(spark, land(data_dir, listing_feed=[record(3)]), out_dir)
     assert batches == [[(3,)]]
