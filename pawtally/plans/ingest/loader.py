@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtally.operators.calendar import count_cells
 from pawtally.operators.columns import stack
 from pawtally.operators.merge import upsert, with_order_columns
+from pawtally.operators.pivot import count_cells
 from pawtally.schemas import Table
 from pawtally.sources.tables import read_table
 from pawtally.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable

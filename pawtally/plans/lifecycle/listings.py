@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pawtally.feeds.listings import RECORD_ORDER, identified, with_city, with_publication_time
 from pawtally.functions.times import day_of
-from pawtally.operators.calendar import count_cells, fill_days
+from pawtally.operators.calendar import fill_days
 from pawtally.operators.history import version_history
+from pawtally.operators.pivot import count_cells
 from pawtally.operators.versions import earliest_per_key
 from pawtally.periods import Period
 from pawtally.presets import ADOPTABLE, COLLECTION_PERIOD, TOPICS

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pawtally.functions.text import ascii_lower, slug_pieces
 from pawtally.functions.times import day_of, midnight
-from pawtally.operators.calendar import count_cells
+from pawtally.operators.pivot import count_cells
 from pawtally.operators.skew import look_up
 from pawtally.presets import TOPICS
 from pawtally.schemas import GIF_STORE, TRENDING_STORE

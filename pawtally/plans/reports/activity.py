@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.functions.times import day_of
-from pawtally.operators.calendar import count_cells, fill_days
+from pawtally.operators.calendar import fill_days
+from pawtally.operators.pivot import count_cells
 from pawtally.periods import Period
 from pawtally.presets import REPORT_SERIES, SPECIES, Series
 from pawtally.schemas import GIF_STORE, LISTING_STORE

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pawtally.functions.text import relabel
 from pawtally.functions.times import day_of, day_text
-from pawtally.operators.calendar import count_cells, fill_days, fill_days_per_group
+from pawtally.operators.calendar import fill_days, fill_days_per_group
+from pawtally.operators.pivot import count_cells
 from pawtally.periods import Period
 from pawtally.plans.reports.activity import (
     countable_events,

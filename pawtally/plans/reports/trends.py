@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawtally.functions.times import month_start, week_start
@@ -74,23 +74,15 @@ def gif_listing_lag_correlation(
     A peak at a positive ``lag_days`` suggests that GIFs lead. The correlation is null where one
     of the series does not vary.
     """
-    days = Window.partitionBy("species").orderBy("day")
-
-    def shifted(lag: int) -> Column:
-        later = F.lead("listings", lag).over(days)
-        return F.struct(F.lit(lag).alias("lag_days"), later.alias("listings"))
-
-    shifts = F.array(*(shifted(lag) for lag in range(-max_lag, max_lag + 1)))
+    around = Window.partitionBy("species").orderBy("day").rowsBetween(-max_lag, max_lag)
     pairs = (
         species_series(read_activity(spark, data_dir), period)
-        .withColumn("shifts", shifts)
-        .select("species", "gifs", F.inline("shifts"))
+        .withColumn("nearby", F.collect_list(F.struct("day", "listings")).over(around))
+        .select("species", "day", "gifs", F.inline("nearby").alias("listing_day", "listings"))
     )
-    listings = F.col("listings")
-    gifs = F.when(listings.isNotNull(), F.col("gifs"))
     # Spark's own corr fails on a constant series in ANSI mode.
-    spread = F.sqrt(F.var_pop(gifs) * F.var_pop(listings))
-    return pairs.groupBy("species", "lag_days").agg(
-        F.count(listings).alias("pair_count"),
-        F.try_divide(F.covar_pop(gifs, listings), spread).alias("correlation"),
+    spread = F.sqrt(F.var_pop("gifs") * F.var_pop("listings"))
+    return pairs.groupBy("species", F.datediff("listing_day", "day").alias("lag_days")).agg(
+        F.count("*").alias("pair_count"),
+        F.try_divide(F.covar_pop("gifs", "listings"), spread).alias("correlation"),
     )

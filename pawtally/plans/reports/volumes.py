@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawtally.functions.times import day_of, day_text
-from pawtally.operators.calendar import count_cells
+from pawtally.operators.pivot import count_cells
 from pawtally.periods import Period
 from pawtally.plans.reports.activity import reported_species
 from pawtally.presets import LONG_RANGE, TOPICS

@@ -43,7 +43,9 @@ def land(data_dir: Path | str, **tables: list[dict]) -> str:
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(rows, _arrow_schema(TABLES[name].ddl))
-        pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+        # Spark ignores the name with an underscore, so a running stream never sees half a file.
+        pq.write_table(content, folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

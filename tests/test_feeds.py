@@ -47,6 +47,23 @@ def test_a_page_without_records_says_why(spark, data_dir):
     ]
 
 
+def test_a_damaged_body_is_readable_exactly_if_it_is_still_a_json_object(spark, data_dir):
+    intact = '{"data":[{"id":"a\\n","slug":null},{"id":12}],"meta":{"tags":[1.5,"\\u00e9",true]}}'
+    cuts = [(intact[:at], intact[at:]) for at in range(len(intact) + 1)]
+    bodies = [head for head, _ in cuts] + [head + tail[1:] for head, tail in cuts]
+    bodies += [head + noise + tail for head, tail in cuts for noise in '{}[]",:\\0 \n']
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    pages = sorted_rows(decoded(spark, data_dir, bodies).select("page_id", "failure"))
+    readable = {bodies[number]: failure != "unreadable" for number, failure in pages}
+    assert readable == {body: is_object(body) for body in bodies}
+
+
 def test_a_misshapen_record_does_not_cost_its_page(spark, data_dir):
     body = '{"data": [{"id": 7, "slug": "caf\\u00e9\\/x"}, "junk", null, {"slug": ""}]}'
     records = raw_records(decoded(spark, data_dir, [body])).select("pos", "gif_id", "slug")

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, the batching and the restarts."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -103,6 +105,28 @@ def test_a_late_file_counts_even_with_an_old_modification_time(spark, data_dir,
     assert sorted_rows(health.select("page_count")) == [(2,)] * 4
 
 
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, data_dir, out_dir):
+    def land_page(number):
+        page = {"page_id": number, "fetched_at": datetime(2021, 4, 1), "records": [{"id": "g"}]}
+        land(data_dir, gif_trending_pages=[page])
+
+    land_page(1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            jobs.stream_trending_spells, spark, data_dir, out_dir, Pace(poll_every="1 second")
+        )
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            land_page(2)
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert sorted_rows(job.result().select("sightings")) == [(2,)]
+
+
 def test_a_stream_may_start_before_any_file_has_landed(spark, data_dir, out_dir):
     land(data_dir, gif_store=[{"gif_id": "g", "species": "Cat"}])
     Path(data_dir, "gif_search_pages.parquet").mkdir()
