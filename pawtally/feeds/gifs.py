@@ -40,9 +40,9 @@ _STRICT_JSON = {
 def decode_search_pages(pages: DataFrame, fields: Sequence[str] = GIF_RECORD_FIELDS) -> DataFrame:
     """Read each page's JSON ``body`` into ``records``, or say in ``failure`` why it has none.
 
-    A failure is ``request_failed`` (no body), ``unreadable`` (not one JSON object), ``no_data``
-    (no data array; ``records`` is null up to here) or ``empty``. Only a failed page keeps its
-    body, as ``raw_content``. Asking for fewer record ``fields`` makes parsing much faster.
+    ``records`` is null after ``request_failed`` (no body), ``unreadable`` (not one JSON object)
+    and ``no_data`` (no data array), and an empty array after ``empty``. Only a failed page keeps
+    its body, as ``raw_content``. Asking for fewer record ``fields`` makes parsing much faster.
     """
     parsed = with_costly_column(pages, "envelope", _parse_in_envelope(F.col("body"), fields))
     values = F.col("envelope.page")
@@ -53,7 +53,7 @@ def decode_search_pages(pages: DataFrame, fields: Sequence[str] = GIF_RECORD_FIE
         .otherwise("unreadable")
     )
     decoded = parsed.withColumn("records", F.when(is_object, F.get(values, 0)["data"]))
-    return _decoded_shape(decoded, failure, F.col("body"))
+    return _with_failure(decoded, failure, F.col("body")).drop("body", "envelope")
 
 
 def decode_trending_pages(pages: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def decode_trending_pages(pages: DataFrame) -> DataFrame:
         }
     )
     failure = F.when(answered, _lack_of_records()).otherwise("request_failed")
-    return _decoded_shape(tagged, failure, F.to_json("delivered"))
+    return _with_failure(tagged, failure, F.to_json("delivered")).drop("error_text", "delivered")
 
 
 def failed_pages(decoded: DataFrame) -> DataFrame:
@@ -134,17 +134,13 @@ def _lack_of_records() -> Column:
     return F.when(records.isNull(), "no_data").when(F.array_size(records) == 0, "empty")
 
 
-def _decoded_shape(pages: DataFrame, failure: Column, raw_content: Column) -> DataFrame:
-    return pages.select(
-        *PAGE_COLUMNS,
-        "records",
-        failure.alias("failure"),
-        F.when(failure.isNotNull(), raw_content).alias("raw_content"),
-    )
+def _with_failure(pages: DataFrame, failure: Column, raw_content: Column) -> DataFrame:
+    kept_content = F.when(failure.isNotNull(), raw_content)
+    return pages.withColumns({"failure": failure, "raw_content": kept_content})
 
 
 def _named(record: Column, position: Column) -> Column:
-    """A feed record under the tables' column names; all fields of a null record are null."""
+    """A feed record under the tables' column names, with the time first for sorting by it."""
     return F.struct(
         record["trending_datetime"].alias("raw_time"),
         position.alias("pos"),

@@ -6,7 +6,12 @@ from pawtally.plans.estimates.sketches import (
     approx_listing_age_quantiles,
     approx_listing_reach,
 )
-from pawtally.plans.ingest.gifs import gif_run_audit, gif_search_ingest, trending_gif_ingest
+from pawtally.plans.ingest.gifs import (
+    gif_quota_waste,
+    gif_run_audit,
+    gif_search_ingest,
+    trending_gif_ingest,
+)
 from pawtally.plans.ingest.landed import gif_records_archive, listing_json_scan
 from pawtally.plans.ingest.listings import listing_ingest, listing_stage_append
 from pawtally.plans.ingest.refresh import full_refresh
@@ -27,6 +32,7 @@ from pawtally.plans.models.volume import gif_effect_regression, listing_volume_f
 from pawtally.plans.quality.gif_feeds import (
     gif_failed_pages,
     gif_page_overlap,
+    gif_refetch_plan,
     gif_rejects,
     gif_repeated_time_loss,
 )
@@ -109,7 +115,9 @@ __all__ = [
     "gif_listing_lag_correlation",
     "gif_listing_response",
     "gif_page_overlap",
+    "gif_quota_waste",
     "gif_records_archive",
+    "gif_refetch_plan",
     "gif_rejects",
     "gif_repeated_time_loss",
     "gif_run_audit",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawtally.workspace import materialize
@@ -39,13 +39,13 @@ def greedy_cover(pairs: DataFrame, option: str, item: str, picks: int) -> DataFr
             break
         chosen.append(best[option])
 
-    # An item is added by the first pick among its options. The window has one row per pick.
+    # An item is added by the first pick among its options, and is covered from that pick on.
     plan = F.lit(chosen).cast(options_type)
-    first_pick = F.get(F.array_intersect(plan, "options"), 0)
+    first_pick = F.array_position(plan, F.get(F.array_intersect(plan, "options"), 0)).cast("int")
+    is_new = F.col("pick_no") == F.col("first_pick")
     return (
-        combinations.where(F.arrays_overlap("options", plan))
-        .groupBy(first_pick.alias(option))
-        .agg(F.sum("items").alias("added"))
-        .select(F.array_position(plan, F.col(option)).cast("int").alias("pick_no"), option, "added")
-        .withColumn("covered", F.sum("added").over(Window.orderBy("pick_no")))
+        combinations.withColumn("first_pick", first_pick)
+        .withColumn("pick_no", F.explode(F.sequence("first_pick", F.lit(len(chosen)))))
+        .groupBy("pick_no", F.element_at(plan, F.col("pick_no")).alias(option))
+        .agg(F.sum(F.when(is_new, F.col("items"))).alias("added"), F.sum("items").alias("covered"))
     )

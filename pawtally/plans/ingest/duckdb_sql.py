@@ -52,6 +52,13 @@ SELECT run_id, topic, count(*) AS pages_used, sum(size)::BIGINT AS stage_added,
            AS final_added
 FROM used GROUP BY run_id, topic"""
 
+GIF_QUOTA_WASTE = f"""
+WITH {_STAGED_WITHIN_QUOTA}
+SELECT topic, fetched_at::DATE AS fetch_day, count(*) AS pages,
+       count(*) FILTER (unused) AS unused_pages, sum(if(unused, size, 0))::BIGINT AS unused_records
+FROM (SELECT *, page_id NOT IN (SELECT page_id FROM used) AS unused FROM requested)
+GROUP BY ALL"""
+
 TRENDING_GIF_INGEST = f"""
 WITH {CHECKED_TRENDING_RECORDS},
 winners AS (

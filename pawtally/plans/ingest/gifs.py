@@ -18,6 +18,7 @@ from pawtally.feeds.gifs import (
     screen_pages,
 )
 from pawtally.functions.text import matches_any, relabel
+from pawtally.functions.times import day_of
 from pawtally.operators.columns import stack
 from pawtally.operators.ranking import within_quota
 from pawtally.operators.validation import NO_FAULTS
@@ -143,11 +144,7 @@ def gif_run_audit(spark: SparkSession, data_dir: str, search: GifSearch = GifSea
     Failed and empty pages count as used. A GIF that is new to the store is credited to the run
     that staged it first.
     """
-    requested = _requested_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), search)
-    screened = screen_pages(decode_search_pages(requested))
-    accepted = F.filter("records", lambda record: record["reasons"] == NO_FAULTS)["gif_id"]
-    pages = screened.select(*_RUN, *PAGE_ORDER, "accepted_count", accepted.alias("gif_ids"))
-    used = _pages_within_quota(materialize(pages.distinct()), search)
+    used = _pages_within_quota(_accepted_ids_per_page(spark, data_dir, search), search)
 
     species = relabel("topic", search.species_by_topic).alias("species")
     staged = used.select(F.explode("gif_ids").alias("gif_id"), species, *_RUN, *PAGE_ORDER)
@@ -165,6 +162,35 @@ def gif_run_audit(spark: SparkSession, data_dir: str, search: GifSearch = GifSea
     )
 
 
+def gif_quota_waste(
+    spark: SparkSession, data_dir: str, search: GifSearch = GifSearch()
+) -> DataFrame:
+    """Count per topic and day the pages and valid records that came after a run's quota was met.
+
+    They were fetched but are never loaded: either the collector stops late or the quota is too low.
+    """
+    pages = _accepted_ids_per_page(spark, data_dir, search)
+    used = _pages_within_quota(pages, search).withColumnRenamed("accepted_count", "used_count")
+    return (
+        stack([pages, used])
+        .groupBy("topic", day_of("fetched_at").alias("fetch_day"))
+        .agg(
+            F.count("accepted_count").alias("pages"),
+            (F.count("accepted_count") - F.count("used_count")).alias("unused_pages"),
+            (F.sum("accepted_count") - F.zeroifnull(F.sum("used_count"))).alias("unused_records"),
+        )
+    )
+
+
+def _accepted_ids_per_page(spark: SparkSession, data_dir: str, search: GifSearch) -> DataFrame:
+    """Each requested page once, with the ``gif_ids`` of the records that it could stage."""
+    requested = _requested_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), search)
+    screened = screen_pages(decode_search_pages(requested))
+    accepted = F.filter("records", lambda record: record["reasons"] == NO_FAULTS)["gif_id"]
+    pages = screened.select(*_RUN, *PAGE_ORDER, "accepted_count", accepted.alias("gif_ids"))
+    return materialize(pages.distinct())
+
+
 def _requested_pages(pages: DataFrame, search: GifSearch) -> DataFrame:
     requested = pages.where(
         F.col("topic").isin(*search.species_by_topic)

@@ -13,7 +13,7 @@ from pawtally.operators.columns import stack
 from pawtally.operators.merge import upsert, with_order_columns
 from pawtally.operators.pivot import count_cells
 from pawtally.schemas import Table
-from pawtally.sources.tables import read_table
+from pawtally.sources.tables import read_table, read_table_or_empty
 from pawtally.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable
 from pawtally.workspace import output_folder
 
@@ -27,7 +27,7 @@ class Loader(ABC):
 
     * ``staging``: every accepted record, once;
     * ``quarantine``: what could not be loaded, with reasons;
-    * ``final``: the keyed table, which starts from the store in the data folder;
+    * ``final``: the keyed table, which starts from the store in the data folder, if any;
     * ``audit``: the rows that each merge added and the final table's size, per topic.
 
     Each step looks at what these tables already hold and does only what is missing. A load can
@@ -99,7 +99,7 @@ class Loader(ABC):
                 log.info("merged into %s: %s", self.store.name, entry.asDict())
 
     def _initial_rows(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, self.store)
+        return read_table_or_empty(self.spark, self.data_dir, self.store)
 
     def _merged(self, current: DataFrame | None, staged: DataFrame) -> DataFrame:
         changes = self.as_changes(staged)

@@ -16,6 +16,14 @@ FROM (SELECT 'search' AS feed, page_id, run_id, page_offset, fetched_at,
       FROM gif_trending_pages)
 WHERE reason IS NOT NULL"""
 
+GIF_REFETCH_PLAN = f"""
+WITH {SEARCH_RECORDS}
+SELECT topic, rating, lang, page_limit, page_offset,
+       max(fetched_at) FILTER (data IS NULL) AS last_tried_at,
+       max(fetched_at) FILTER (data IS NOT NULL) AS last_answered_at
+FROM search_pages GROUP BY topic, rating, lang, page_limit, page_offset
+HAVING last_answered_at IS NULL OR last_tried_at > last_answered_at"""
+
 GIF_REJECTS = f"""
 WITH {CHECKED_SEARCH_RECORDS}
 SELECT page_id, pos, topic, gif_id, reasons FROM checked WHERE reasons <> ''"""

@@ -43,6 +43,20 @@ def gif_failed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return saved.select("feed", "page_id", "run_id", "page_offset", "fetched_at", "reason")
 
 
+def gif_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the search requests whose latest attempt failed, with when they were last answered.
+
+    A failed page needs no action if a later run has fetched the same request; these do. An empty
+    page is an answer, not a failure.
+    """
+    decoded = decode_search_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), ["id"])
+    answered_at = F.when(F.col("records").isNotNull(), F.col("fetched_at"))
+    requests = decoded.groupBy("topic", "rating", "lang", "page_limit", "page_offset").agg(
+        F.max("fetched_at").alias("last_tried_at"), F.max(answered_at).alias("last_answered_at")
+    )
+    return requests.where(~F.col("last_answered_at").eqNullSafe(F.col("last_tried_at")))
+
+
 def gif_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the search records that the GIF tables cannot take, each with all its reasons.
 

@@ -6,12 +6,16 @@ may be a single file or a folder of files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pawtally.schemas import Table
 from pawtally.sources import folders
 from pawtally.sources.landing import JSON_OPTIONS
 
+log = logging.getLogger(__name__)
+
 _OPTIONS_BY_FORMAT = {"parquet": {}, "json": JSON_OPTIONS}
 
 # By default a stream ignores a new file that is dated a week before the newest it has seen.
@@ -24,6 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.load(path, file_format, table.ddl, **_OPTIONS_BY_FORMAT[file_format])
 
 
+def read_table_or_empty(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like `read_table`, for a table that a new installation does not have yet."""
+    try:
+        return read_table(spark, data_dir, table)
+    except FileNotFoundError as absence:
+        log.warning("%s; taking it to be empty", absence)
+        return spark.read.schema(table.ddl).parquet()
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -69,12 +69,21 @@ class AppendOnlyTable(_NumberedWrites):
     def size_in_bytes(self, after: int = 0) -> int:
         return sum(folders.size_in_bytes(self._spark, path) for path in self._loads(after))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add distinct rows as the next load, except those already held; return what was added."""
+    def append(self, rows: DataFrame) -> None:
+        """Add distinct rows as the next load, except those that the table already holds."""
         last_load = self.last_load()
-        if last_load:
-            rows = self._unseen(rows)
-        return self._read([self._write(rows, last_load + 1)])
+        if not last_load:
+            self._write(rows, 1)
+            return
+
+        arrival, held = self._identity[0], self.read()
+        # The bounds travel as text, so that a time never passes through Python's time zone.
+        bounds = rows.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
+        if None in tuple(bounds):
+            return
+        lowest, highest = (F.lit(bound).cast(held.schema[arrival].dataType) for bound in bounds)
+        nearby = held.where(F.col(arrival).between(lowest, highest)).select(self._identity)
+        self._write(rows.join(nearby, self._identity, "left_anti").to(held.schema), last_load + 1)
 
     def _loads(self, after: int, through: int | None = None) -> list[str]:
         return [
@@ -83,14 +92,6 @@ class AppendOnlyTable(_NumberedWrites):
             if number > after and (through is None or number <= through)
         ]
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        arrival, held = self._identity[0], self.read()
-        # The bounds travel as text, so that a time never passes through Python's time zone.
-        bounds = rows.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
-        lowest, highest = (F.lit(bound).cast(held.schema[arrival].dataType) for bound in bounds)
-        nearby = held.where(F.col(arrival).between(lowest, highest)).select(self._identity)
-        return rows.join(nearby, self._identity, "left_anti").to(held.schema)
-
 
 class SnapshotTable(_NumberedWrites):
     """A table that is replaced as a whole. Readers get the newest finished version.

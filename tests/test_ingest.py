@@ -1,5 +1,6 @@
 """What the loads leave behind, and how they behave when repeated, stopped or given more input."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,20 @@ def test_a_gif_load_quarantines_audits_and_can_be_repeated(spark, sample_dir, ou
     assert loader.final.versions() == [1]
 
 
+def test_a_first_run_needs_only_the_feeds_as_json_lines(spark, tmp_path, out_dir):
+    fetch = {"topic": "cat", "fetched_at": "2021-04-03T08:00:00"}
+    body = json.dumps({"data": [{"id": "g", "trending_datetime": "2021-04-02 10:00:00"}]})
+    page = {"page_id": 1, "run_id": 1, "rating": "g", "lang": "en", "page_offset": 0, "body": body}
+    record = {"record_id": 1, "id": 5, "status": "adoptable", "species": "Cat"}
+    published = {"published_at": "2021-04-01T23:30:00-0400"}
+    (tmp_path / "gif_search_pages.json").write_text(json.dumps(fetch | page))
+    (tmp_path / "listing_feed.json").write_text(json.dumps(fetch | record | published))
+
+    report = sorted_rows(jobs.full_refresh(spark, str(tmp_path), out_dir))
+    assert report[:2] == [("2021-04-01", 1, 0, 0, 0), ("2021-04-02", 0, 0, 1, 0)]
+    assert jobs.stream_listing_ingest(spark, str(tmp_path)).count() == 1
+
+
 def test_a_later_load_merges_only_what_is_new(spark, data_dir, out_dir):
     tables = odd_tables()
     pages = tables["gif_trending_pages"]

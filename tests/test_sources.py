@@ -56,8 +56,10 @@ def test_files_of_an_unfinished_load_do_not_count(spark, out_dir):
 
 def test_a_replayed_or_overlapping_load_adds_only_new_rows(spark, out_dir):
     table = AppendOnlyTable(spark, out_dir, ["id"])
-    loads = [(0, 3), (3, 6), (3, 6), (5, 7), (0, 0)]
-    assert [table.append(spark.range(*ids)).count() for ids in loads] == [3, 3, 0, 1, 0]
+    for ids in [(0, 3), (3, 6), (3, 6), (5, 7), (0, 0)]:
+        table.append(spark.range(*ids))
+    sizes = [table.read(after=n, through=n + 1).count() for n in range(table.last_load())]
+    assert sizes == [3, 3, 0, 1]
     assert sorted_rows(table.read()) == [(n,) for n in range(7)]
     assert sorted_rows(table.read(after=2)) == [(6,)]
 
