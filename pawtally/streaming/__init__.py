@@ -3,5 +3,7 @@
 Each keeps a checkpoint and its result under ``out_dir`` and returns the result once it has caught
 up. Run it again with the same ``out_dir`` and it reads only the files that have landed since.
 
-Pages and records can land weeks late and must still count, so no job uses a watermark.
+Pages and records can land weeks late and must still count, so no job can use a watermark, and
+Spark's stream state would never be cleared. The jobs therefore remember in tables: each batch is
+appended to a log, less what the log already holds, and the result is brought up to date from that.
 """

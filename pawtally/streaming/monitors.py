@@ -10,11 +10,12 @@ from pawtally.operators.merge import merge_groups
 from pawtally.plans.searches.listings import match_searches, searchable
 from pawtally.schemas import GIF_SEARCH_PAGES, LISTING_FEED, LISTING_SEARCHES
 from pawtally.sources.tables import read_table, stream_table
-from pawtally.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable
-from pawtally.streaming.runner import Pace, follow, run_stream
+from pawtally.sources.versioned import AppendOnlyTable, MergedTable
+from pawtally.streaming.runner import Pace, follow
 from pawtally.workspace import output_folder
 
 _ALERT_KEY = ("search_id", "id")
+_PERIOD_KEY = ("topic", "period_start")
 
 
 def stream_search_alerts(
@@ -42,30 +43,18 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count the search feed's pages, failures and records over 24 hours, every six hours.
 
-    A page has failed if it has no data array; an empty array is a valid answer. To count a
-    redelivered page once however late it is, the stream's state holds the id of every page.
+    A page has failed if it has no data array; an empty array is a valid answer. A redelivered
+    page counts once, however much later it comes.
     """
-    health = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/fetch_health")
+    folder = f"{output_folder(spark, out_dir)}/fetch_health"
+    counted = AppendOnlyTable(spark, f"{folder}/pages", GIF_SEARCH_PAGES.key)
+    health = MergedTable(spark, f"{folder}/periods", counted, _add_pages)
+
     landed = stream_table(spark, data_dir, GIF_SEARCH_PAGES, pace.files_per_batch)
-    pages = (
-        decode_search_pages(landed, ["id"])
-        .select("page_id", "topic", "fetched_at", F.array_size("records").alias("records"))
-        .dropDuplicates(GIF_SEARCH_PAGES.key)
-    )
-    periods = pages.groupBy("topic", F.window("fetched_at", "24 hours", "6 hours")).agg(
-        F.count("*").alias("page_count"),
-        F.count_if(F.col("records").isNull()).alias("failed_count"),
-        F.zeroifnull(F.sum("records")).alias("record_count"),
+    pages = decode_search_pages(landed, ["id"]).select(
+        "page_id", "topic", "fetched_at", F.array_size("records").alias("records")
     )
-    report = periods.select(
-        "topic",
-        F.col("window.start").alias("period_start"),
-        "page_count",
-        "failed_count",
-        "record_count",
-    )
-    run_stream(report, health.publish, health, pace, output_mode="complete")
-    return health.read()
+    return follow(pages, lambda batch: batch.distinct(), health, pace)
 
 
 def _first_per_alert(matches: DataFrame) -> DataFrame:
@@ -74,3 +63,21 @@ def _first_per_alert(matches: DataFrame) -> DataFrame:
 
 def _add_alerts(alerts: DataFrame | None, raised: DataFrame) -> DataFrame:
     return merge_groups(alerts, raised, _ALERT_KEY, _first_per_alert)
+
+
+def _add_pages(health: DataFrame | None, pages: DataFrame) -> DataFrame:
+    counts = {
+        "page_count": F.lit(1),
+        "failed_count": F.col("records").isNull().cast("int"),
+        "record_count": F.zeroifnull("records"),
+    }
+    additions = pages.withColumn("period", F.window("fetched_at", "24 hours", "6 hours")).select(
+        "topic",
+        F.col("period.start").alias("period_start"),
+        *(value.alias(name) for name, value in counts.items()),
+    )
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_PERIOD_KEY).agg(*(F.sum(name).alias(name) for name in counts))
+
+    return merge_groups(health, additions, _PERIOD_KEY, totals)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pawtally.sources.versioned import MergedTable, SnapshotTable
+from pawtally.sources.versioned import MergedTable
 from pawtally.workspace import scratch_scope
 
 
@@ -43,11 +43,7 @@ def follow(
 
 
 def run_stream(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame], object],
-    result: SnapshotTable,
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, handle_batch: Callable[[DataFrame], None], result: MergedTable, pace: Pace
 ) -> None:
     """Pass each batch to a function that keeps ``result`` current.
 
@@ -61,7 +57,6 @@ def run_stream(
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{result.folder}_checkpoint")
         .trigger(**trigger)
         .start()

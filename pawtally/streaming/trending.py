@@ -1,8 +1,4 @@
-"""Following GIFs through the trending feed.
-
-Both jobs log the ids of each page once and bring their result up to date from the log. Their
-memory is thus tables, not stream state, and a page from any time in the past can still count.
-"""
+"""Following GIFs through the trending feed, from a log of the ids on each page."""
 
 from __future__ import annotations
 
