@@ -64,7 +64,11 @@ class _PageLoader(Loader):
 
 
 class GifSearchLoader(_PageLoader):
-    """Loads search results into the GIF store, tagged with the species that was searched for."""
+    """Loads search results into the GIF store, tagged with the species that was searched for.
+
+    The quota is worked out from the pages landed so far. Staged rows are never taken back, so a
+    run can end up over its quota if one of its early pages lands after it was first loaded.
+    """
 
     name = "gif_search"
     feed = GIF_SEARCH_PAGES

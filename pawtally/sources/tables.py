@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pawtally.schemas import Table
 from pawtally.sources import folders
@@ -34,7 +35,12 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, table: Table) -> Dat
         return read_table(spark, data_dir, table)
     except FileNotFoundError as absence:
         log.warning("%s; taking it to be empty", absence)
-        return spark.read.schema(table.ddl).parquet()
+        return no_rows(spark, table.ddl)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. Unlike ``createDataFrame([])``, reading it starts no Python worker."""
+    return spark.read.schema(schema).parquet()
 
 
 def stream_table(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from pawtally.sources.tables import no_rows
 from pawtally.sources.versioned import MergedTable
 from pawtally.workspace import scratch_scope
 
@@ -48,9 +50,13 @@ def run_stream(
     """Pass each batch to a function that keeps ``result`` current.
 
     After a failure Spark hands over the last batch again, so handling it twice must be harmless.
+    If no file is waiting, the function gets one empty batch, so that it can still create its
+    tables or apply changed settings.
     """
+    had_batch = threading.Event()
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(batch: DataFrame, _batch_id: int | None = None) -> None:
+        had_batch.set()
         with scratch_scope():
             handle_batch(batch)
 
@@ -66,6 +72,5 @@ def run_stream(
     finally:
         query.stop()
 
-    if not result.current_version():
-        # No file has landed yet, so there was no batch to create the table.
-        handle_batch(stream.sparkSession.createDataFrame([], stream.schema))
+    if not had_batch.is_set():
+        on_batch(no_rows(stream.sparkSession, stream.schema))

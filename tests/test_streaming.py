@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from pawtally import jobs
 from pawtally.plans.ingest.listings import ListingLoader
+from pawtally.presets import REPORT_WEEK
 from pawtally.sources.versioned import SnapshotTable
 from pawtally.streaming.runner import Pace
 from tests.odd_tables import odd_tables
@@ -27,8 +28,10 @@ STREAMED_TABLES = {
     jobs.stream_search_trending_matches: ["gif_search_pages", "gif_trending_pages"],
 }
 
+each_stream = pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 
-@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+
+@each_stream
 def test_shuffled_arrival_with_a_crash_and_a_replay(spark, data_dir, out_dir, monkeypatch, job):
     tables = odd_tables(seed=1)
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
@@ -51,7 +54,7 @@ def test_shuffled_arrival_with_a_crash_and_a_replay(spark, data_dir, out_dir, mo
     assert assert_matches_sql(result, data_dir, STATEMENTS[job]) > 0
 
 
-@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+@each_stream
 def test_batches_that_wait_for_a_rewrite_count_all_the_same(spark, data_dir, out_dir, job):
     tables = odd_tables(seed=2)
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
@@ -78,7 +81,12 @@ def test_a_restart_reads_only_new_files(spark, data_dir, out_dir, monkeypatch):
     monkeypatch.setattr(ListingLoader, "load", note_batch)
     jobs.stream_listing_ingest(spark, data_dir, out_dir)
     jobs.stream_listing_ingest(spark, land(data_dir, listing_feed=[record(3)]), out_dir)
-    assert batches == [[(3,)]]
+    assert batches == [[], [(3,)]]
+
+
+def test_a_restart_with_another_period_rewrites_the_report(spark, odd_dir, out_dir):
+    jobs.stream_daily_report(spark, odd_dir, out_dir)
+    assert jobs.stream_daily_report(spark, odd_dir, out_dir, period=REPORT_WEEK).count() == 8
 
 
 def test_a_late_page_unites_two_spells(spark, data_dir, out_dir):
@@ -127,8 +135,17 @@ def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, data_dir, o
     assert sorted_rows(job.result().select("sightings")) == [(2,)]
 
 
-def test_a_stream_may_start_before_any_file_has_landed(spark, data_dir, out_dir):
-    land(data_dir, gif_store=[{"gif_id": "g", "species": "Cat"}])
-    Path(data_dir, "gif_search_pages.parquet").mkdir()
-    store = jobs.stream_gif_search_ingest(spark, data_dir, out_dir)
-    assert sorted_rows(store) == [("g", None, None, "Cat", None)]
+@each_stream
+def test_a_stream_may_start_before_any_file_has_landed(spark, data_dir, out_dir, job):
+    tables = odd_tables()
+    streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
+    land(data_dir, **tables)
+    for name in streamed:
+        Path(data_dir, f"{name}.parquet").mkdir()
+    without_input = job(spark, data_dir, out_dir)
+    # DuckDB cannot read a folder without files.
+    land(data_dir, **dict.fromkeys(streamed, []))
+    assert_matches_sql(without_input, data_dir, STATEMENTS[job])
+
+    land(data_dir, **streamed)
+    assert assert_matches_sql(job(spark, data_dir, out_dir), data_dir, STATEMENTS[job]) > 0
