@@ -11,13 +11,19 @@ from pawtally.sources import folders
 # damaged file, and reading on would lose rows unnoticed.
 JSON_OPTIONS = {"mode": "FAILFAST"}
 
-_MICROSECOND_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_WRITE_OPTIONS = {
+    # Spark's default format would cut times to milliseconds.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # Compressed files are far smaller but cannot be split, so a task starts a new one regularly.
+    "compression": "snappy",
+    "maxRecordsPerFile": "50000",
+}
 
 
 def land_json_lines(rows: DataFrame, landing_dir: str) -> str:
     """Write one delivery into a new folder under ``landing_dir`` and return that folder."""
     folder = folders.unused(landing_dir, "delivery-")
-    rows.write.option("timestampNTZFormat", _MICROSECOND_TIMES).json(folder)
+    rows.write.options(**_WRITE_OPTIONS).json(folder)
     return folder
 
 

@@ -118,20 +118,25 @@ def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, data_dir, o
         page = {"page_id": number, "fetched_at": datetime(2021, 4, 1), "records": [{"id": "g"}]}
         land(data_dir, gif_trending_pages=[page])
 
+    def wait_for_version(number):
+        spells = SnapshotTable(spark, f"{out_dir}/trending_spells/spells")
+        deadline = time.monotonic() + 120
+        while spells.current_version() < number and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
     land_page(1)
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(
             jobs.stream_trending_spells, spark, data_dir, out_dir, Pace(poll_every="1 second")
         )
-        while not (spark.streams.active or job.done()):
-            time.sleep(0.1)
-        (stream,) = spark.streams.active
         try:
-            stream.processAllAvailable()
+            wait_for_version(1)
             land_page(2)
-            stream.processAllAvailable()
+            wait_for_version(2)
         finally:
-            stream.stop()
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
     assert sorted_rows(job.result().select("sightings")) == [(2,)]
 
 
