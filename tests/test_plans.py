@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pawtally import jobs
 from pawtally.feeds.gifs import checked_records, decode_search_pages, screen_pages
+from pawtally.operators.history import version_history
 from pawtally.operators.merge import upsert
 from pawtally.operators.ordered import SLICE, slice_in_order
 from pawtally.operators.skew import broadcast_if_small, look_up, split_off_heavy_keys
@@ -69,9 +70,23 @@ def test_a_small_upsert_does_not_shuffle_the_table(spark):
     assert re.search(r"BroadcastHashJoin .* LeftAnti.*\n.*Range \(0, 10{12}", plan.toString())
 
 
-def test_top_lists_are_trimmed_before_the_shuffle(spark, odd_dir):
-    plan = executed_plan(jobs.top_slug_terms_weekly(spark, odd_dir))
-    assert re.search("WindowGroupLimit .* Partial", plan)
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.top_slug_terms_weekly,
+        jobs.top_cities_monthly,
+        jobs.listing_search_results,
+        jobs.gif_run_audit,
+    ],
+)
+def test_top_lists_and_quotas_are_trimmed_before_the_shuffle(spark, sample_dir, job):
+    assert re.search("WindowGroupLimit .* Partial", executed_plan(job(spark, sample_dir)))
+
+
+def test_the_history_of_ordinary_keys_takes_one_shuffle(spark):
+    rows = spark.range(1000).withColumns({"key": F.col("id") % 100, "value": F.col("id") % 3})
+    plan = executed_plan(version_history(rows, ["key"], ["id"], ["value"]))
+    assert plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
