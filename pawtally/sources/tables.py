@@ -24,6 +24,7 @@ _ANY_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read a table of the data folder; raise ``FileNotFoundError`` if it is not there."""
     file_format = _format_of(spark, data_dir, table)
     path = f"{data_dir}/{table.name}.{file_format}"
     return spark.read.load(path, file_format, table.ddl, **_OPTIONS_BY_FORMAT[file_format])

@@ -1,11 +1,16 @@
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from pawtally import jobs
 from pawtally.cli import main
-from pawtally.sources.versioned import SnapshotTable
-from tests.support import sorted_rows
+from pawtally.operators.merge import MergeConflictError
+from pawtally.schemas import LISTING_STAGE
+from pawtally.sources.database import Database
+from pawtally.sources.tables import read_table
+from pawtally.sources.versioned import AppendOnlyTable, SnapshotTable
+from tests.support import land, sorted_rows
 
 
 def test_the_refresh_takes_folders_and_dates(odd_dir, out_dir, capsys, caplog):
@@ -38,6 +43,28 @@ def test_bad_dates_are_refused_before_anything_is_written(odd_dir, out_dir, date
     assert not Path(out_dir).exists()
 
 
+def test_a_stream_takes_its_pace(spark, data_dir, out_dir):
+    for number in (1, 2):
+        page = {"page_id": number, "topic": "cat", "fetched_at": datetime(2021, 4, 1)}
+        land(data_dir, gif_search_pages=[page])
+    pace = ["--files-per-batch", "1", "--rewrite-share", "100"]
+    main(["stream_fetch_health", "--input", data_dir, "--output", out_dir, *pace])
+    assert AppendOnlyTable(spark, f"{out_dir}/fetch_health/pages", ["page_id"]).last_load() == 2
+    assert SnapshotTable(spark, f"{out_dir}/fetch_health/periods").versions() == [1]
+
+
+def test_the_export_goes_to_the_named_database(spark, odd_dir):
+    database = Database.embedded(spark)
+    main(["database_roundtrip", "--input", odd_dir, "--jdbc-url", database.url])
+    exported = database.read(spark, LISTING_STAGE.name, "stage_id", range(1000))
+    assert exported.count() == read_table(spark, odd_dir, LISTING_STAGE).count()
+
+
+def test_a_merge_can_be_strict(odd_dir):
+    with pytest.raises(MergeConflictError):
+        main(["listing_stage_merge", "--input", odd_dir, "--strict"])
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["--help"])

@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 
 from pawtally import jobs
-from pawtally.operators.merge import MergeConflictError
+from pawtally.operators.merge import MergeConflictError, upsert
 from pawtally.plans.ingest import duckdb_sql
 from pawtally.plans.ingest.gifs import GifSearchLoader, TrendingLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.plans.ingest.loader import Loader
 from pawtally.presets import NEVER_TRENDED
+from pawtally.schemas import LISTING_STORE
 from pawtally.sources.report_files import HEADER
+from pawtally.sources.tables import read_table
 from pawtally.sources.versioned import MergedTable, SnapshotTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, land, query, sorted_rows
@@ -115,6 +117,26 @@ def test_gif_records_are_saved_apart_by_verdict_with_their_raw_times(spark, samp
     assert (NEVER_TRENDED,) in sorted_rows(rejected.select("raw_time"))
 
 
+def test_failed_pages_are_saved_once_with_their_raw_content(spark, data_dir, out_dir):
+    # Made-up failures.
+    search = {"page_id": 1, "body": "<html>down</html>"}
+    trending = {"page_id": 1, "error_text": "timed out"}
+    land(data_dir, gif_search_pages=[search, search], gif_trending_pages=[trending])
+    jobs.gif_failed_pages(spark, data_dir, out_dir)
+    saved = SnapshotTable(spark, f"{out_dir}/gif_failed_pages/quarantine").read()
+    assert sorted_rows(saved.select("feed", "reason", "raw_content")) == [
+        ("search", "unreadable", "<html>down</html>"),
+        ("trending", "request_failed", '{"error_text":"timed out"}'),
+    ]
+
+
+def test_compacted_staging_merges_to_the_same_table(spark, odd_dir):
+    compacted = jobs.listing_stage_compaction(spark, odd_dir).where("id IS NOT NULL")
+    stored = read_table(spark, odd_dir, LISTING_STORE)
+    merged = upsert(stored, compacted, LISTING_STORE.key, ["last_stage_id"])
+    assert sorted_rows(merged) == sorted_rows(jobs.listing_stage_merge(spark, odd_dir))
+
+
 def test_a_strict_merge_with_conflicts_writes_nothing(spark, odd_dir, out_dir):
     with pytest.raises(MergeConflictError):
         jobs.gif_stage_merge(spark, odd_dir, out_dir, strict=True)

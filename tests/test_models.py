@@ -72,6 +72,16 @@ def test_the_regression_solves_the_normal_equations(spark, request, source):
         assert [fitted[species, term] for term in terms] == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_regression_is_null_only_for_the_species_without_a_unique_fit(spark, data_dir):
+    # One cat GIF a day cannot be told from the intercept; the dog GIFs vary.
+    days = [datetime(2020, 12, 1) + timedelta(days=n) for n in range(270)]
+    gifs = [{"species": "Cat", "trending_datetime": day} for day in days]
+    gifs += [{"species": "Dog", "trending_datetime": day} for day in days[::5]]
+    land(data_dir, gif_store=gifs, listing_store=[])
+    fitted = rows_of(jobs.gif_effect_regression(spark, data_dir))
+    assert {(species, value) for species, _, value in fitted} == {("Cat", None), ("Dog", 0.0)}
+
+
 def test_quick_adoptions_are_ranked_well_on_later_listings(spark, sample_dir):
     scored = sorted_rows(jobs.quick_adoption_model(spark, sample_dir))
     _, truth = query(sample_dir, duckdb_sql.HELD_OUT_ADOPTIONS)
@@ -95,6 +105,25 @@ def test_adopted_soon_means_after_the_offer_and_within_two_weeks(spark, data_dir
     assert [soon for _, soon, _ in scored] == [True, False, False, True, True, False]
 
 
+def test_adoption_scores_ignore_what_happened_to_the_scored_listings(spark, data_dir):
+    def records(first_id, count, age, status, day):
+        fields = {"record_id": 0, "age": age, "status": status, "fetched_at": day}
+        return [{"id": first_id + n, **fields} for n in range(count)]
+
+    def scores():
+        return sorted_rows(jobs.quick_adoption_model(spark, data_dir).select("id", "score"))
+
+    march, june, later = datetime(2021, 3, 1), datetime(2021, 6, 5), timedelta(days=2)
+    offers = records(0, 20, "Baby", "adoptable", march) + records(20, 20, None, "adoptable", march)
+    offers += records(40, 1, "Baby", "adoptable", june) + records(41, 1, None, "adoptable", june)
+    land(data_dir, listing_feed=offers + records(5, 17, None, "adopted", march + later))
+    (_, baby), (_, unknown_age) = scores()
+    assert baby > 0.5 > unknown_age
+
+    land(data_dir, listing_feed=records(41, 1, "Baby", "adopted", june + later))
+    assert scores() == [(40, pytest.approx(baby)), (41, pytest.approx(unknown_age))]
+
+
 @pytest.mark.parametrize("source", ["sample_dir", "odd_dir"])
 def test_search_centres_lie_close_to_the_listings(spark, request, source):
     data_dir = request.getfixturevalue(source)

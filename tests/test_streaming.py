@@ -101,6 +101,26 @@ def test_a_late_page_unites_two_spells(spark, data_dir, out_dir):
     assert spells_after(pages[1], pages[2]) == [("g", days[0], days[2], 3)]
 
 
+def test_a_hit_gains_late_trending_pages_and_never_loses_any(spark, data_dir, out_dir):
+    found_at, day = datetime(2021, 4, 10, 12), timedelta(days=1)
+    hit = {"page_id": 1, "topic": "cat", "fetched_at": found_at, "body": '{"data": [{"id": "g"}]}'}
+    land(data_dir, gif_search_pages=[hit])
+
+    def match_after(*days_later):
+        pages = [
+            {"page_id": later, "fetched_at": found_at + later * day, "records": [{"id": "g"}]}
+            for later in days_later
+        ]
+        land(data_dir, gif_trending_pages=pages)
+        matches = jobs.stream_search_trending_matches(spark, data_dir, out_dir)
+        return sorted_rows(matches.select("trending_pages", "first_trending_at"))
+
+    assert match_after(-1, 0) == [(2, found_at - day)]
+    # The recount for this page reaches back to the hit, but not to the day before it.
+    assert match_after(2) == [(2, found_at - day)]
+    assert match_after(1) == [(3, found_at - day)]
+
+
 def test_a_late_file_counts_even_with_an_old_modification_time(spark, data_dir, out_dir):
     page = {"topic": "cat", "fetched_at": datetime(2021, 4, 1)}
     land(data_dir, gif_search_pages=[page | {"page_id": 1}])
