@@ -1,0 +1,42 @@
+"""Giving back the disk that an operator of several passes needs only while it runs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pawtally.workspace import scratch_folder, scratch_scope
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Write an operator's result to the shared folder, then remove the tables it made on the way.
+
+    Every pass ends in such a table, so its shuffle files go as soon as it ends: after the loss of
+    an executor, later passes start again from the table.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        path = f"{scratch_folder(spark)}/rows"
+        with scratch_scope(), _prompt_shuffle_cleanup(spark):
+            result = operator(rows, *args, **kwargs)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
