@@ -6,8 +6,6 @@ ASCII white space, and a null text is an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +32,6 @@ def word_count(text: Column | str) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Inside a lambda, Spark would repeat it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, neither null. Rows without an id are left out."""
     identified = docs.where(F.col("doc_id").isNotNull())

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.llm.documents import WORD, let, one_row_per_id, text_or_empty, without_ids, words_of
+from pawtally.functions.arrays import let
+from pawtally.llm.documents import WORD, one_row_per_id, text_or_empty, without_ids, words_of
 from pawtally.operators.columns import with_costly_column
 from pawtally.workspace import materialize
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.llm.documents import let
+from pawtally.functions.arrays import let
 from pawtally.llm.license_catalog import CATEGORIES, CUES, EQUIVALENT_PHRASES, RULES, SENTENCES
 from pawtally.operators.columns import with_costly_column
 

@@ -1,7 +1,7 @@
 """Near-duplicate documents, by a multi-index Hamming join of b-bit MinHash signatures.
 
 Documents with equal shingle sets are reduced to one before anything is joined. The others meet in
-buckets, one for each key of `SignatureIndex`, and are compared in two rounds:
+buckets, one for each key of `SignatureIndex`, and are compared in two passes:
 
 1. Every member of a bucket is compared with its first member. That takes linear time, and
    connects a group of near copies however large it is.

@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -72,11 +72,6 @@ class Piece(NamedTuple):
     start: int
 
 
-def read_tokenizer(spark: SparkSession, path: str) -> str:
-    """The definition in a `tokenizers` JSON file, on any storage that Spark reads."""
-    return spark.read.text(path, wholetext=True).first().value
-
-
 def pack_sequences(
     docs: DataFrame,
     tokenizer: str,
@@ -84,7 +79,9 @@ def pack_sequences(
     tiers: Tiers = Tiers(),
     pool_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Tokenize each document with the ``tokenizer`` definition, end it with ``end_id`` and pack it.
+    """Tokenize each document, end it with ``end_id`` and pack it.
+
+    ``tokenizer`` is the content of a `tokenizers` JSON file, which travels with the tasks.
 
     Returns one row per sequence: ``sequence_id``, its context size ``tier``, its ``step_id``, its
     ``token_ids`` as little-endian unsigned 32-bit numbers, and its ``pieces`` in order. Only a
@@ -156,7 +153,7 @@ def attention_cost(window: list[Piece]) -> int:
 
 
 def balance_steps(windows: list[list[Piece]], per_step: int) -> list[list[list[Piece]]]:
-    """Deal windows into steps, in each round the costliest window to the cheapest step."""
+    """Deal one window to every step at a time, the costliest window to the cheapest step."""
     complete = len(windows) // per_step
     dealt = sorted(windows[: complete * per_step], key=attention_cost)
     steps, costs = [[] for _ in range(complete)], [0] * complete

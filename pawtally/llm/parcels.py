@@ -73,7 +73,7 @@ def later_sightings(
 
     ``sight`` turns the rows into about ``entries`` sightings, some at a time. Of those that come
     together and share a key, only the first goes to the key's bucket, and speaks for the others.
-    So no bucket grows with the number of times that a key is seen.
+    So however common a key is, its bucket gets only one entry of each such lot.
     """
     buckets = bucket_count(entries)
 

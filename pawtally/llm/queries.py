@@ -7,6 +7,7 @@ audited, or compared with another, without keeping a second copy of the corpus.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pawtally.llm.licenses import scan_licenses
 from pawtally.llm.mixing import plan_mix
 from pawtally.llm.near_duplicates import near_duplicate_groups
 from pawtally.llm.neighbours import nearest_neighbours
-from pawtally.llm.packing import pack_sequences, read_tokenizer
+from pawtally.llm.packing import pack_sequences
 from pawtally.llm.sharding import assign_shards
 from pawtally.llm.substrings import remove_repeated_spans
 from pawtally.operators.columns import with_costly_column
@@ -45,8 +46,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document was packed, with a checksum of the ids that stand there."""
-    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    tokenizer = read_tokenizer(docs.sparkSession, f"{folder}/{TOKENIZER_FILE}")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = Path(folder, TOKENIZER_FILE).read_text(encoding="utf-8")
     pieces = pack_sequences(docs, tokenizer, END_OF_DOCUMENT_ID).select("*", F.inline("pieces"))
     offset, length = (4 * F.col(name).cast("int") for name in ("offset", "length"))
     return pieces.select(
