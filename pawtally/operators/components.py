@@ -55,6 +55,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.select("node", F.col("leader").alias("component"))
 
 
+def add_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Update `connected_components` with more links, contracting only the graph that they span."""
+    leaders = labels.toDF("node", "leader")
+    between = _follow(_follow(links.toDF("a", "b"), "a", leaders), "b", leaders)
+    joined = connected_components(between)
+    relabelled = _follow(labels, "component", joined.toDF("node", "leader"))
+    return relabelled.union(joined.join(labels, "node", "left_anti"))
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops and without null ends."""
     return (
