@@ -1,14 +1,16 @@
 """Near-duplicate documents, by a multi-index Hamming join of b-bit MinHash signatures.
 
 Documents with equal shingle sets are reduced to one before anything is joined. The others meet in
-buckets, one for each key of `SignatureIndex`, and are compared in two passes:
+buckets, one for each key of `SignatureIndex`. A document's followers are the other members of all
+the buckets in which it has the smallest id. They are compared in two passes:
 
-1. Every member of a bucket is compared with its first member. That takes linear time, and
-   connects a group of near copies however large it is.
-2. Where a bucket's other members still belong to several components, the members of different
-   components are compared in blocks.
+1. Every follower is compared with its leader. That takes linear time, and connects a group of near
+   copies however large it is.
+2. Where a leader's followers still belong to several components, those of different components are
+   compared with each other, in blocks.
 
-So every pair within the signature distance is either compared on its full sets or connected anyway.
+So every pair within the signature distance is either compared or connected anyway. A comparison
+ends early if the pair's sketches prove it dissimilar, and otherwise goes on to the full sets.
 """
 
 from __future__ import annotations
@@ -35,12 +37,11 @@ from pawtally.llm.batches import (
 from pawtally.llm.documents import ids_and_texts, one_row_per_id, with_ids, without_ids
 from pawtally.llm.parcels import BUCKET_ENTRIES, Sightings, later_sightings
 from pawtally.llm.scratch import keeps_only_its_result
-from pawtally.llm.signatures import SignatureIndex
-from pawtally.operators.components import connected_components
+from pawtally.llm.signatures import Screen, SignatureIndex, sketch_sets
+from pawtally.operators.components import add_links, connected_components
 from pawtally.operators.skew import look_up
 from pawtally.workspace import materialize
 
-_BUCKET = ["first_doc", "first_pos"]
 _PAIR = "a long, b long"
 _PAIRS_AT_ONCE = 20_000
 
@@ -62,32 +63,33 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Texts of any length are taken
     whole. Rows without an id are left out, and rows that share one count once, with their greatest
-    text. ``block_rows`` bounds the members of a bucket that are held at once, not the result.
+    text. ``block_rows`` bounds the followers that are held at once, not the result.
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
     index = index or SignatureIndex.for_similarity(min_percent / 100)
     texts = one_row_per_id(ids_and_texts(docs))
-    sketches = materialize(
+    sketched = materialize(
         texts.mapInArrow(
             partial(_sketch, width=shingle_words, index=index),
-            "doc_id long, n_shingles long, set_digest binary, signature binary",
+            "doc_id long, n_shingles long, set_digest binary, sketch binary",
         )
     )
     sets = materialize(
-        sketches.where(F.col("n_shingles") > 0)
-        .groupBy("set_digest", "signature")
+        sketched.where(F.col("n_shingles") > 0)
+        .groupBy("set_digest", "sketch")
         .agg(F.min("doc_id").alias("doc_id"))
     )
+    sketches, screen = sets.select("doc_id", "sketch"), Screen(index, min_percent)
     confirm = partial(_confirmed, texts=texts, width=shingle_words, min_percent=min_percent)
-    signatures = sets.select("doc_id", "signature")
 
-    entries = signatures.count() * len(index.key_symbols())
-    members = later_sightings(signatures, partial(_index_keys, index=index), entries)
-    labels = connected_components(confirm(_pairs_with_firsts(members, signatures, index)))
-    missed = materialize(confirm(_pairs_across(members, labels, signatures, index, block_rows)))
+    entries = sketches.count() * len(index.key_symbols())
+    members = later_sightings(sketches, partial(_index_keys, screen=screen), entries)
+    followers = materialize(members.select("first_doc", "doc_id").toDF("a", "b").distinct())
+    labels = connected_components(confirm(_pairs_with_leaders(followers, sketches, screen)))
+    missed = materialize(confirm(_pairs_across(followers, labels, sketches, screen, block_rows)))
     if not missed.isEmpty():
-        labels = connected_components(labels.union(missed))
+        labels = materialize(add_links(labels, missed))
 
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     linked = look_up(labels, smallest, ["component"]).withColumnRenamed("node", "doc_id")
@@ -95,7 +97,7 @@ def near_duplicate_groups(
         "set_digest", F.coalesce("smallest", "doc_id").alias("smallest")
     )
     component_id = F.coalesce("smallest", "doc_id")
-    return sketches.join(per_set, "set_digest", "left").select(
+    return sketched.join(per_set, "set_digest", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -112,69 +114,62 @@ def drop_near_duplicates(
     return without_ids(docs, groups.where(~F.col("kept")))
 
 
-def _pairs_with_firsts(
-    members: DataFrame, signatures: DataFrame, index: SignatureIndex
-) -> DataFrame:
-    """The close pairs of a bucket's first member and another."""
+def _pairs_with_leaders(followers: DataFrame, sketches: DataFrame, screen: Screen) -> DataFrame:
+    """The promising pairs of a leader ``a`` and a follower ``b``."""
 
-    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = index.are_close(_symbols(batch["of_a"], index), _symbols(batch["of_b"], index))
-            yield batch.select(["a", "b"]).filter(close)
+            of_a, of_b = screen.read(batch["of_a"]), screen.read(batch["of_b"])
+            passed, _ = screen.apply(of_a, np.arange(len(batch)), of_b, np.arange(len(batch)))
+            yield batch.select(["a", "b"]).take(passed)
 
-    pairs = members.select(F.col("first_doc").alias("a"), F.col("doc_id").alias("b")).distinct()
-    return _with_both_ends(pairs, signatures).mapInArrow(keep_close, _PAIR)
+    return _with_both_ends(followers, sketches).mapInArrow(keep_promising, _PAIR)
 
 
 def _pairs_across(
-    members: DataFrame,
-    labels: DataFrame,
-    signatures: DataFrame,
-    index: SignatureIndex,
-    block_rows: int,
+    followers: DataFrame, labels: DataFrame, sketches: DataFrame, screen: Screen, block_rows: int
 ) -> DataFrame:
-    """The close pairs of a bucket's later members that lie in different components.
+    """The promising pairs of a leader's followers that lie in different components.
 
-    Members outside the bucket's largest component fill its first blocks, and each of those blocks
-    meets every block. The largest component's own blocks never meet each other.
+    One end of such a pair is a stray: outside the component that most of the followers are in. So
+    each block of strays meets each block of followers, and a connected group never meets itself.
     """
-    labelled = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        *_BUCKET, "doc_id", F.coalesce("component", "doc_id").alias("component")
+    labelled = followers.join(labels.withColumnRenamed("node", "b"), "b", "left").withColumn(
+        "component", F.coalesce("component", "b")
     )
-    mixed_buckets = (
-        labelled.groupBy(*_BUCKET, "component")
+    with_strays = (
+        labelled.groupBy("a", "component")
         .count()
-        .groupBy(*_BUCKET)
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
-        .where(F.col("size") > F.col("largest.count"))
-    )
-    outer_blocks = F.ceil((F.col("size") - F.col("largest.count")) / block_rows)
-    inner_blocks = F.ceil(F.col("largest.count") / block_rows)
-    is_inner = F.col("component") == F.col("largest.component")
-    spread = F.xxhash64("doc_id")
-    block = F.when(is_inner, outer_blocks + F.pmod(spread, inner_blocks)).otherwise(
-        F.pmod(spread, outer_blocks)
+        .groupBy("a")
+        .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
+        .where(F.col("size") > F.col("main.count"))
     )
-    blocks_to_meet = outer_blocks + F.when(is_inner, 0).otherwise(inner_blocks)
+    is_stray = F.col("component") != F.col("main.component")
+    left_blocks = F.ceil((F.col("size") - F.col("main.count")) / block_rows)
+    right_blocks = F.ceil(F.col("size") / block_rows)
+    left, right = (F.pmod(F.xxhash64("b"), blocks) for blocks in (left_blocks, right_blocks))
+    as_follower = F.transform(F.sequence(F.lit(0), left_blocks - 1), lambda i: F.array(i, right))
+    as_stray = F.transform(F.sequence(F.lit(0), right_blocks - 1), lambda j: F.array(left, j))
+    own_meetings = F.when(is_stray, F.array_union(as_follower, as_stray)).otherwise(as_follower)
     placed = (
-        look_up(labelled, mixed_buckets, _BUCKET)
-        .join(signatures, "doc_id")
+        labelled.join(materialize(with_strays), "a")
+        .join(sketches.toDF("b", "sketch"), "b")
         .select(
-            *_BUCKET,
-            F.struct("doc_id", "component", "signature").alias("member"),
-            block.alias("block"),
-            F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)).alias("other"),
+            "a",
+            F.explode(own_meetings).alias("meeting"),
+            F.array(F.when(is_stray, left), right).alias("blocks"),
+            F.struct("b", "component", is_stray.alias("is_stray"), "sketch").alias("member"),
         )
     )
-    low, high = F.least("block", "other"), F.greatest("block", "other")
 
-    def members_of(which: Column) -> Column:
-        return F.collect_list(F.when(F.col("block") == which, F.col("member")))
+    def members_on(side: int) -> Column:
+        is_there = F.col("blocks")[side] == F.col("meeting")[side]
+        return F.collect_list(F.when(is_there, F.col("member")))
 
-    meetings = placed.groupBy(*_BUCKET, low.alias("low"), high.alias("high")).agg(
-        members_of(low).alias("left"), members_of(high).alias("right")
+    meetings = placed.groupBy("a", "meeting").agg(
+        members_on(0).alias("left"), members_on(1).alias("right")
     )
-    return meetings.mapInArrow(partial(_compare_blocks, index=index), _PAIR)
+    return meetings.mapInArrow(partial(_compare_blocks, screen=screen), _PAIR).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -196,7 +191,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
             yield batch.select(["a", "b"]).filter(similar)
 
     pairs = materialize(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     involved = materialize(with_ids(texts, ends).select("doc_id", F.col("text").cast("binary")))
     return _with_both_ends(pairs, involved).mapInArrow(confirm, _PAIR)
 
@@ -224,50 +219,38 @@ def _sketch(
                 "doc_id": chunk["doc_id"],
                 "n_shingles": [len(shingles) for shingles in sets],
                 "set_digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
-                "signature": [row.tobytes() for row in index.sign(sets)],
+                "sketch": [row.tobytes() for row in sketch_sets(sets, index)],
             }
         )
 
 
-def _symbols(signatures: pa.Array, index: SignatureIndex) -> np.ndarray:
-    packed = b"".join(signatures.to_numpy(zero_copy_only=False))
-    return np.frombuffer(packed, np.uint8).reshape(-1, index.symbols)
-
-
-def _index_keys(batches: Iterator[pa.RecordBatch], index: SignatureIndex) -> Iterator[Sightings]:
-    key_numbers = np.arange(len(index.key_symbols()))
+def _index_keys(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[Sightings]:
+    key_numbers = np.arange(len(screen.index.key_symbols()))
     for batch in batches:
         for rows in slabs(np.full(len(batch), len(key_numbers)), BUCKET_ENTRIES):
             doc_id = batch["doc_id"][rows].to_numpy()
-            keys = index.keys(_symbols(batch["signature"][rows], index))
+            keys = screen.index.keys(screen.read(batch["sketch"][rows])["signature"])
             yield keys.ravel(), doc_id.repeat(len(key_numbers)), np.tile(key_numbers, len(doc_id))
 
 
-def _compare_blocks(
-    batches: Iterator[pa.RecordBatch], index: SignatureIndex
-) -> Iterator[pa.RecordBatch]:
-    """Report each close pair once: from the bucket of the first key that it shares."""
-
-    def fields(blocks: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        doc_id, component, signature = blocks.flatten().flatten()
-        return doc_id.to_numpy(), component.to_numpy(), _symbols(signature, index)
+def _compare_blocks(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.RecordBatch]:
+    def fields(blocks: pa.ListArray) -> list[np.ndarray]:
+        *plain, sketch = blocks.flatten().flatten()
+        return [*(field.to_numpy(zero_copy_only=False) for field in plain), screen.read(sketch)]
 
     for batch in batches:
-        left_id, left_component, left_symbols = fields(batch["left"])
-        right_id, right_component, right_symbols = fields(batch["right"])
+        left_id, left_component, _, left_sketches = fields(batch["left"])
+        right_id, right_component, right_is_stray, right_sketches = fields(batch["right"])
         meeting = pc.list_parent_indices(batch["left"]).to_numpy()
         right_sizes = pc.list_value_length(batch["right"]).to_numpy().astype(np.int64)
         first_partner, partners = starts_of(right_sizes)[meeting], right_sizes[meeting]
-        key_number = batch["first_pos"].to_numpy()[meeting]
-        two_blocks = (batch["low"].to_numpy() != batch["high"].to_numpy())[meeting]
 
         for rows in slabs(partners, _PAIRS_AT_ONCE):
             i = np.repeat(np.arange(rows.start, rows.stop), partners[rows])
             j = ranges(first_partner[rows], partners[rows])
-            wanted = left_component[i] != right_component[j]
-            wanted &= two_blocks[i] | (left_id[i] < right_id[j])
-            i, j = i[wanted], j[wanted]
-            close = index.are_close(left_symbols[i], right_symbols[j])
-            i, j = i[close], j[close]
-            here = index.first_shared_key(left_symbols[i], right_symbols[j]) == key_number[i]
-            yield pa.record_batch({"a": left_id[i[here]], "b": right_id[j[here]]})
+            # Two strays meet twice, once from each side.
+            wanted = ~right_is_stray[j] | (left_id[i] < right_id[j])
+            wanted &= left_component[i] != right_component[j]
+            i, j = screen.apply(left_sketches, i[wanted], right_sketches, j[wanted])
+            if len(i):
+                yield pa.record_batch({"a": left_id[i], "b": right_id[j]})

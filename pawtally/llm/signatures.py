@@ -20,6 +20,7 @@ from pawtally.llm.batches import combine, scramble
 _SYMBOLS = 252
 _MAX_MISS_CHANCE = 1e-6
 _MEMBERS_IN_CACHE = 512
+_PARITY_BITS = 2048
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,55 @@ class SignatureIndex:
         return keys
 
     def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(left != right, axis=1) <= self.max_distance
+        distances = (left != right).view(np.uint8).sum(1, np.min_scalar_type(self.symbols))
+        return distances <= self.max_distance
 
-    def first_shared_key(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The number of the first key that each pair of close signatures has in common."""
-        return (left == right)[:, self.key_symbols().T].all(axis=1).argmax(axis=1)
+
+def sketch_sets(sets: list[np.ndarray], index: SignatureIndex) -> np.ndarray:
+    """Each set's ``size``, its ``signature``, and its members' ``parities`` per hash range."""
+    sketches = np.zeros(len(sets), _sketch_type(index))
+    sketches["signature"] = index.sign(sets)
+    for sketch, members in zip(sketches, sets):
+        hash_ranges = (members >> 32).astype(np.int64) % _PARITY_BITS
+        parities = np.bincount(hash_ranges, minlength=_PARITY_BITS).astype(np.uint8) & 1
+        sketch["size"], sketch["parities"] = len(members), np.packbits(parities).view(np.uint64)
+    return sketches
+
+
+@dataclass(frozen=True)
+class Screen:
+    """Picks the pairs of sketches that are close, and not proven less than ``min_percent`` alike.
+
+    The signature distance has to be generous, so texts that merely share a long passage are often
+    close, and all pairs of them would be too many to look up. But sets differ in at least as many
+    members as their sizes do, and as their parities do (Sandes, Teodoro and Melo, "Bitmap filter",
+    Information Systems 2020). Those bounds are exact, so they lose no similar pair.
+    """
+
+    index: SignatureIndex
+    min_percent: int
+
+    def read(self, sketches: pa.Array) -> np.ndarray:
+        packed = b"".join(sketches.to_numpy(zero_copy_only=False))
+        return np.frombuffer(packed, _sketch_type(self.index))
+
+    def apply(
+        self, left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the pairs ``left[i], right[j]`` that pass, by the cheapest test first."""
+
+        def allows(differences: np.ndarray) -> np.ndarray:
+            sizes = left["size"][i] + right["size"][j]
+            return (100 + self.min_percent) * differences <= (100 - self.min_percent) * sizes
+
+        passed = allows(np.abs(left["size"][i] - right["size"][j]))
+        i, j = i[passed], j[passed]
+        passed = self.index.are_close(left["signature"][i], right["signature"][j])
+        i, j = i[passed], j[passed]
+        passed = allows(np.bitwise_count(left["parities"][i] ^ right["parities"][j]).sum(1, int))
+        return i[passed], j[passed]
+
+
+def _sketch_type(index: SignatureIndex) -> np.dtype:
+    parities, signature = ("<u8", _PARITY_BITS // 64), ("u1", (index.symbols,))
+    return np.dtype([("size", "<i8"), ("parities", *parities), ("signature", *signature)])

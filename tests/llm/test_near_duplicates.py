@@ -10,7 +10,7 @@ import pytest
 from pawtally.llm import parcels
 from pawtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pawtally.llm.queries import near_duplicate_documents
-from pawtally.llm.signatures import SignatureIndex
+from pawtally.llm.signatures import Screen, SignatureIndex, sketch_sets
 from tests.llm.corpora import ODD_TEXTS, documents, lower_words_of, prose
 from tests.support import sorted_rows
 
@@ -31,6 +31,15 @@ def groups_by_brute_force(texts: dict[int, str | None], width: int) -> list[tupl
     return [(i, len(sets[i]), min(group[i]), i == min(group[i])) for i in sorted(texts)]
 
 
+def share_passing(union: int, own: int) -> float:
+    """Of random pairs of sets with this union, in which each has ``own`` members to itself."""
+    screen, draw, rows = Screen(SignatureIndex(), 80), np.random.default_rng(0), np.arange(100)
+    unions = draw.integers(0, 2**64, (len(rows), union), np.uint64)
+    left = sketch_sets(list(unions[:, own:]), screen.index)
+    right = sketch_sets(list(unions[:, :-own]), screen.index)
+    return len(screen.apply(left, rows, right, rows)[0]) / len(rows)
+
+
 def test_the_sample_is_grouped_as_by_brute_force(spark, sample_dir, sample_texts):
     expected = groups_by_brute_force(sample_texts, 2)
     assert sorted_rows(near_duplicate_documents(spark, sample_dir)) == expected
@@ -77,7 +86,15 @@ def test_signatures_within_the_distance_share_a_key(index):
         row[draw.permutation(np.concatenate(places))[: index.max_distance]] ^= 1
     shared = index.keys(left) == index.keys(right)
     assert index.are_close(left, right).all() and shared.any(axis=1).all()
-    assert (shared.argmax(axis=1) == index.first_shared_key(left, right)).all()
+
+
+@pytest.mark.parametrize("union", [10, 200, 20_000])
+def test_the_screen_loses_no_pair_at_the_threshold(union):
+    assert share_passing(union, own=union // 10) == 1
+
+
+def test_the_screen_stops_close_pairs_that_only_share_a_passage():
+    assert share_passing(union=200, own=25) < 0.02
 
 
 @pytest.mark.parametrize("union", [10, 1000])
