@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +11,9 @@ from pawtally.functions.text import ascii_lower, slug_pieces
 from pawtally.functions.times import day_of, midnight
 from pawtally.operators.pivot import count_cells
 from pawtally.operators.skew import look_up
+from pawtally.operators.themes import assign_themes
 from pawtally.presets import TOPICS
-from pawtally.schemas import GIF_STORE, TRENDING_STORE
+from pawtally.schemas import GIF_CATALOG, GIF_STORE, TRENDING_STORE
 from pawtally.sources.tables import read_table
 from pawtally.workspace import materialize
 
@@ -26,10 +24,6 @@ _SMOOTHING = 2
 
 # A word names a species, not a theme, if this share of its uses is under one of the two.
 _SPECIES_WORD_SHARE = 0.7
-_THEME_VOCABULARY = 20_000
-_THEME_LABEL_WORDS = 5
-_THEME_STEPS = 10
-_SLUGS_PER_STEP = 5_000
 
 
 def slug_species_classifier(
@@ -76,33 +70,42 @@ def score_slugs(gifs: DataFrame, training: DataFrame) -> DataFrame:
     return evidence.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("cat_score"))
 
 
-def slug_theme_discovery(
-    spark: SparkSession, data_dir: str, theme_count: int = 8, seed: int = 1
-) -> DataFrame:
+def slug_theme_discovery(spark: SparkSession, data_dir: str, theme_count: int = 16) -> DataFrame:
     """Discover themes in the slugs other than cat and dog, and count each theme's GIFs per day.
 
-    Words that give the species away are set aside, and a topic model (latent Dirichlet
-    allocation) is fitted to the rest. A GIF counts once, under its likeliest theme, on the day it
-    first trended. ``theme`` shows the theme's leading words; GIFs without any word of the
-    vocabulary count under theme 0.
+    Words that give the species away are set aside, and all others that two GIFs share are used. A
+    GIF counts once, under its likeliest theme, on the day it first trended. ``theme`` shows the
+    theme's leading words; GIFs that fit no theme count under theme 0.
     """
     stored = read_table(spark, data_dir, GIF_STORE).union(
         read_table(spark, data_dir, TRENDING_STORE)
     )
-    vocabulary = _theme_vocabulary(stored)
+    return _daily_themes(stored, theme_count)
+
+
+def catalog_subjects(spark: SparkSession, data_dir: str, theme_count: int = 16) -> DataFrame:
+    """Discover the subjects of all trending GIFs, pets or not, and count their GIFs per day.
+
+    This is `slug_theme_discovery` for the catalog, which no keyword rule has filtered. It shows
+    which subjects are worth a search of their own, and when they are busy.
+    """
+    catalog = read_table(spark, data_dir, GIF_CATALOG).where(F.col("gif_id").isNotNull())
+    return _daily_themes(catalog.withColumn("species", F.lit(None).cast("string")), theme_count)
+
+
+def _daily_themes(stored: DataFrame, theme_count: int) -> DataFrame:
     gifs = stored.groupBy("gif_id").agg(
         F.max("slug").alias("slug"), F.min(day_of("trending_datetime")).alias("day")
     )
-
-    if vocabulary:
-        themed, labels = _assign_themes(gifs, vocabulary, theme_count, seed)
-    else:
-        themed, labels = gifs.withColumn("theme_no", F.lit(0)), []
-
-    theme = F.lit(["(none)", *labels])[F.col("theme_no")]
-    return themed.groupBy("theme_no", theme.alias("theme"), "day").agg(
-        F.count("*").alias("gif_count")
+    uses = gifs.select("gif_id", "day", F.posexplode_outer(_words()).alias("pos", "word"))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("is_known"), F.struct("pos", "word"))))
+    slugs = (
+        look_up(uses, _theme_vocabulary(stored), ["word"], "left")
+        .groupBy("gif_id", "day")
+        .agg(in_order["word"].alias("words"))
     )
+    themed = assign_themes(materialize(slugs), theme_count)
+    return themed.groupBy("theme_no", "theme", "day").agg(F.count("*").alias("gif_count"))
 
 
 def _words() -> Column:
@@ -119,11 +122,10 @@ def _labelled_gifs(store: DataFrame) -> DataFrame:
     )
 
 
-def _theme_vocabulary(stored: DataFrame) -> list[str]:
-    """The commonest words that several GIFs use and that do not lean towards one species."""
+def _theme_vocabulary(stored: DataFrame) -> DataFrame:
+    """All words that several GIFs use and that do not lean towards one species."""
     uses = stored.select("gif_id", "species", F.explode(_words()).alias("word"))
     words = uses.groupBy("word").agg(
-        F.count("*").alias("uses"),
         F.count_if(F.col("species") == "Cat").alias("cats"),
         F.count_if(F.col("species") == "Dog").alias("dogs"),
         (F.min(F.xxhash64("gif_id")) != F.max(F.xxhash64("gif_id"))).alias("shared"),
@@ -132,26 +134,4 @@ def _theme_vocabulary(stored: DataFrame) -> list[str]:
     neutral = words.where(
         F.col("shared") & (lean < _SPECIES_WORD_SHARE) & ~F.col("word").isin(*TOPICS)
     )
-    commonest = neutral.orderBy(F.desc("uses"), "word").select("word").take(_THEME_VOCABULARY)
-    return [row.word for row in commonest]
-
-
-def _assign_themes(
-    gifs: DataFrame, vocabulary: list[str], theme_count: int, seed: int
-) -> tuple[DataFrame, list[str]]:
-    """Each GIF's ``day`` and ``theme_no``, and the leading words of the themes from 1 on."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    corpus = materialize(
-        vectorizer.transform(gifs.withColumn("words", _words())).select("day", "features")
-    )
-    # The steps of online learning together cover the corpus once; a small one, several times.
-    share = min(1.0, max(1 / _THEME_STEPS, _SLUGS_PER_STEP / corpus.count()))
-    learning = {"maxIter": _THEME_STEPS, "subsamplingRate": share, "learningOffset": 1.0}
-    model = LDA(k=theme_count, seed=seed, **learning).fit(corpus)
-
-    themes = sorted(model.describeTopics(_THEME_LABEL_WORDS).take(theme_count))
-    labels = [" ".join(vocabulary[index] for index in theme.termIndices) for theme in themes]
-    mixes = model.transform(corpus).withColumn("mix", vector_to_array("topicDistribution"))
-    strongest = F.array_max("mix")
-    theme_no = F.when(strongest > 0, F.array_position("mix", strongest)).otherwise(0)
-    return mixes.select("day", theme_no.cast("int").alias("theme_no")), labels
+    return neutral.select("word", F.lit(True).alias("is_known"))

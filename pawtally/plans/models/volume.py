@@ -23,15 +23,19 @@ LEVEL_HISTORY_DAYS = 56
 
 
 def listing_volume_forecast(
-    spark: SparkSession, data_dir: str, period: Period = FORECAST_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FORECAST_PERIOD,
+    weekday_history_days: int = WEEKDAY_HISTORY_DAYS,
+    level_history_days: int = LEVEL_HISTORY_DAYS,
 ) -> DataFrame:
     """Forecast each species' daily listings for a period, and show what happened beside it.
 
-    A forecast is the weekday's usual volume over the half year before the period, scaled by how
-    the last eight weeks compare with their usual volumes. Both are medians, so that a day without
-    data or a one-off rush does not carry over.
+    A forecast is the weekday's usual volume in the ``weekday_history_days`` before the period,
+    scaled by how the last ``level_history_days`` compare with their usual volumes. Both are
+    medians, so that a day without data or a one-off rush does not carry over.
     """
-    history = period.widened(before=WEEKDAY_HISTORY_DAYS)
+    history = period.widened(before=weekday_history_days)
     counts = (
         read_table(spark, data_dir, LISTING_STORE)
         .where(history.contains("date_published"))
@@ -40,7 +44,7 @@ def listing_volume_forecast(
     )
 
     is_past = F.col("day") < period.start
-    is_recent = is_past & (F.col("day") >= period.start - timedelta(days=LEVEL_HISTORY_DAYS))
+    is_recent = is_past & (F.col("day") >= period.start - timedelta(days=level_history_days))
     usual = F.median(F.when(is_past, F.col("actual")))
     level = F.median(F.when(is_recent, F.try_divide("actual", "usual")))
     return (

@@ -142,6 +142,17 @@ GIF_STORE = Table(
 
 TRENDING_STORE = Table(name="trending_store", key=("gif_id",), types=GIF_STORE.types)
 
+GIF_CATALOG = Table(
+    name="gif_catalog",
+    key=("entry_id",),
+    types={
+        "entry_id": "bigint",
+        "gif_id": "string",
+        "slug": "string",
+        "trending_datetime": "timestamp_ntz",
+    },
+)
+
 REPORT_LINES = Table(
     name="report_lines",
     key=("file_id", "line_no"),
@@ -187,6 +198,7 @@ INPUT_TABLES = (
     LISTING_STORE,
     GIF_STORE,
     TRENDING_STORE,
+    GIF_CATALOG,
     REPORT_LINES,
     LISTING_SEARCHES,
 )

@@ -161,6 +161,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "trending_store": _keyed([draw.gif() for _ in range(25)], "gif_id"),
         "report_lines": [line for file_id in range(3) for line in draw.report_file(file_id)],
         "listing_searches": [draw.search(n) for n in range(40)],
+        "gif_catalog": [{"entry_id": n} | draw.gif() for n in range(90)],
     }
 
 

@@ -161,6 +161,32 @@ def test_planted_themes_are_found_and_species_words_are_not(spark, data_dir):
     }
 
 
+def test_a_theme_of_the_rarest_words_is_found_among_many_gifs_and_words(spark, data_dir):
+    """Each of 22,000 everyday words is used ten times, and each of the theme's words eight."""
+    words = [f"w{n}" for n in range(22_000)] * 10
+    random.Random(5).shuffle(words)
+    slugs = ["-".join(words[at : at + 4]) for at in range(0, len(words), 4)]
+    slugs += ["comet-orbit-nebula"] * 8
+    store = [{"gif_id": str(n), "slug": slug} for n, slug in enumerate(slugs)]
+    land(data_dir, gif_store=[], trending_store=store)
+    volumes = sorted_rows(jobs.slug_theme_discovery(spark, data_dir, theme_count=1))
+    assert volumes == [(0, "(none)", None, 55_000), (1, "comet nebula orbit", None, 8)]
+
+
+def test_subjects_of_unequal_size_are_told_apart_despite_everyday_words(spark, data_dir):
+    """Subject n trends on day n, which shows where its GIFs were counted."""
+    rng, catalog = random.Random(4), []
+    for n in range(3000):
+        (subject,) = rng.choices(range(1, 5), [8, 4, 2, 1])
+        own = rng.choices([f"s{subject}w{i}" for i in range(12)], range(12, 0, -1), k=3)
+        words = rng.sample([*own, rng.choice(["funny", "cute"]), f"rare{n}"], 5)
+        gif = {"gif_id": str(n), "trending_datetime": datetime(2021, 4, subject)}
+        catalog.append(gif | {"entry_id": n, "slug": "-".join(words)})
+    volumes = rows_of(jobs.catalog_subjects(spark, land(data_dir, gif_catalog=catalog), 6))
+    right = [n for _, theme, day, n in volumes if theme.count(f"s{day.day}w") == 5]
+    assert len(right) == 4 and sum(right) > 0.98 * len(catalog)
+
+
 def test_every_gif_counts_under_exactly_one_theme(spark, odd_dir):
     volumes = rows_of(jobs.slug_theme_discovery(spark, odd_dir))
     _, ids = query(odd_dir, "SELECT gif_id FROM gif_store UNION SELECT gif_id FROM trending_store")
@@ -172,6 +198,7 @@ def test_every_gif_counts_under_exactly_one_theme(spark, odd_dir):
     [
         (jobs.slug_species_classifier, []),
         (jobs.slug_theme_discovery, []),
+        (jobs.catalog_subjects, []),
         (jobs.quick_adoption_model, []),
         (jobs.search_centre_clusters, []),
         (jobs.listing_volume_forecast, [0.0] * 56),
