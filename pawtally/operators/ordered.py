@@ -19,6 +19,7 @@ from pawtally.operators.skew import shuffle_partitions
 from pawtally.workspace import materialize
 
 SLICE = "slice_no"
+_PLACE = "key_and_slice"
 
 
 @dataclass(frozen=True)
@@ -65,10 +66,12 @@ def one_task_per_slice(sliced: DataFrame) -> DataFrame:
 def with_running(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **totals: Running
 ) -> DataFrame:
-    """Add the named running aggregates, per non-null ``key`` or, without one, over all rows."""
+    """Add the named running aggregates, per ``key``, null too, or else over all rows."""
     sliced = materialize(slice_in_order(rows, key, order))
     # A slice takes a carry only for a key that a cut divides: at most two rows per slice.
-    carries = F.broadcast(_carries(sliced, key, totals))
+    # Inside a struct, a null key joins like any other.
+    place = F.struct(*key, SLICE)
+    carries = _carries(sliced, key, totals).withColumn(_PLACE, place).drop(*key, SLICE)
     in_slice = Window.partitionBy(*key, SLICE)
     results = [
         total.combine(
@@ -77,7 +80,7 @@ def with_running(
         ).alias(name)
         for name, total in totals.items()
     ]
-    with_carries = sliced.join(carries, [*key, SLICE], "left")
+    with_carries = sliced.withColumn(_PLACE, place).join(F.broadcast(carries), _PLACE, "left")
     return one_task_per_slice(with_carries).select(*rows.columns, *results)
 
 

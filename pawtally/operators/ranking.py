@@ -7,27 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pawtally.functions.times import day_of
 from pawtally.operators.ordered import sum_so_far, with_running
 from pawtally.operators.skew import look_up
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+def longest_short_list(rows: DataFrame) -> int:
+    """Up to this length, Spark trims a top list in every task before the shuffle."""
+    return int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)) - 1
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1 in the column ``rank``.
 
     For a short list, Spark trims every group in every task before the shuffle. It does not for a
-    long one, which is therefore numbered in slices. No task ever gets a whole large group.
+    long one, which is therefore numbered in slices. No task ever gets a whole large group, and the
+    result is the same either way: ranks are 64-bit, and null is a group like any other.
     """
-    if count < int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    if count <= longest_short_list(rows):
         in_order = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) <= count)
+        top = rows.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) <= count)
+        return top.withColumn(rank, F.col(rank).cast("long"))
     numbered = with_running(rows, group, order, **{rank: sum_so_far(F.lit(1))})
     return numbered.where(F.col(rank) <= count)
 
 
+def newest_days(rows: DataFrame, group: Sequence[str], time: str, wanted: str) -> DataFrame:
+    """The rows of as many of each group's newest days as it takes to have its ``wanted`` rows."""
+    key = [*group, "day"]
+    dated = rows.withColumn("day", day_of(time))
+    since = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("day")))
+    days = dated.groupBy(*key, wanted).count().withColumn("newer", since - F.col("count"))
+    needed = days.where(F.col("newer") < F.col(wanted)).select(key)
+    return look_up(dated, needed, key, "left_semi").select(rows.columns)
+
+
 def page_slice(
     rows: DataFrame, order: Sequence[Column | str], limit: int, offset: int = 0
 ) -> DataFrame:

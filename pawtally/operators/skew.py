@@ -41,9 +41,9 @@ def split_off_heavy_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame
     The second is ``None`` if there are no such keys. There must be fewer of them than partitions,
     which bounds the list that is fetched here.
     """
-    average_partition = rows.count() / shuffle_partitions(rows)
     fingerprint = F.xxhash64(*key)
     sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
+    average_partition = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows)
     heavy = [row.fingerprint for row in sizes.where(F.col("count") > average_partition).collect()]
     if not heavy:
         return rows, None

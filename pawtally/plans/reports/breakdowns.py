@@ -60,7 +60,8 @@ def top_cities_monthly(spark: SparkSession, data_dir: str, count: int = 10) -> D
     compared = monthly.withColumn("previous_listings", previous)
 
     top = top_per_group(compared, _TOPIC_MONTH, [F.desc("listings"), "city"], count, "city_rank")
-    return top.select(*_TOPIC_MONTH, "city_rank", "city", "listings", "previous_listings")
+    rank = F.col("city_rank").cast("int")
+    return top.select(*_TOPIC_MONTH, rank, "city", "listings", "previous_listings")
 
 
 def top_slug_terms_weekly(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -74,7 +75,7 @@ def top_slug_terms_weekly(spark: SparkSession, data_dir: str, count: int = 10) -
         .agg(F.count("*").alias("gif_count"))
     )
     top = top_per_group(counts, group, [F.desc("gif_count"), "term"], count, "term_rank")
-    return top.select(*group, "term_rank", "term", "gif_count")
+    return top.select(*group, F.col("term_rank").cast("int"), "term", "gif_count")
 
 
 def gif_listing_response(

@@ -2,7 +2,7 @@
 
 from pawtally.feeds.duckdb_sql import LISTING_RECORDS, SEARCH_RECORDS, TRENDING_TIME
 
-_ASCII_CASES = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+ASCII_CASES = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
 GIF_SEARCH_RESULTS = f"""
 WITH {SEARCH_RECORDS},
@@ -16,7 +16,7 @@ numbered AS (
     SELECT *, row_number() OVER (PARTITION BY term
                                  ORDER BY trending_datetime DESC NULLS LAST, gif_id) - 1 AS number
     FROM (SELECT *, unnest(['cat', 'dog']) AS term FROM latest)
-    WHERE contains(translate(slug, {_ASCII_CASES}), term)
+    WHERE contains(translate(slug, {ASCII_CASES}), term)
 )
 SELECT term, (number // 100 * 100)::INT AS page_offset, (number % 100)::INT AS pos,
        gif_id, slug, trending_datetime
@@ -36,8 +36,8 @@ matches AS (
                + cos(radians(areas.lat)) * cos(radians(placed.lat))
                  * sin(radians(placed.lon - areas.lon) / 2) ^ 2))) AS distance_miles
     FROM placed JOIN areas
-      ON translate(placed.animal_type, {_ASCII_CASES})
-         = translate(areas.animal_type, {_ASCII_CASES})
+      ON translate(placed.animal_type, {ASCII_CASES})
+         = translate(areas.animal_type, {ASCII_CASES})
      AND placed.status = areas.status
     WHERE date_published >= after_date AND date_published < before_date AND distance_miles <= miles
 )"""

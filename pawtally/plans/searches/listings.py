@@ -9,11 +9,13 @@ from pawtally.feeds.listings import RECORD_ORDER, identified, with_publication_t
 from pawtally.functions.text import ascii_lower
 from pawtally.functions.times import day_of
 from pawtally.operators.cover import greedy_cover
-from pawtally.operators.ranking import top_per_group
+from pawtally.operators.ordered import sum_so_far, with_running
+from pawtally.operators.ranking import longest_short_list, newest_days, top_per_group
 from pawtally.operators.spatial import join_within_radius
 from pawtally.operators.versions import latest_per_key
 from pawtally.schemas import LISTING_FEED, LISTING_SEARCHES
 from pawtally.sources.tables import read_table
+from pawtally.workspace import materialize
 
 
 def searchable(feed: DataFrame) -> DataFrame:
@@ -26,7 +28,8 @@ def searchable(feed: DataFrame) -> DataFrame:
 def match_searches(records: DataFrame, searches: DataFrame) -> DataFrame:
     """One row for each `searchable` record and each saved search that it satisfies.
 
-    The row has the columns of both, plus ``date_published`` and ``distance_miles``.
+    The row has the columns of both, plus ``date_published`` and ``distance_miles``. Its
+    ``animal_type`` is in lower case.
     """
     areas = searches.withColumnsRenamed({"lat": "centre_lat", "lon": "centre_lon"})
     nearby = join_within_radius(
@@ -43,7 +46,8 @@ def match_searches(records: DataFrame, searches: DataFrame) -> DataFrame:
 def listing_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved search with the pages it asks for, newest listings first.
 
-    Only a listing's most recently fetched record counts.
+    Only a listing's most recently fetched record counts. Each search is trimmed by its own length:
+    a short one in every task, a long one to the days that it needs before it is put in order.
     """
     page_size = F.col("page_size")
     searches = (
@@ -51,14 +55,25 @@ def listing_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((page_size > 0) & (F.col("page_count") > 0))
         .withColumn("wanted", page_size.cast("long") * F.col("page_count"))
     )
-    (most_wanted,) = searches.agg(F.zeroifnull(F.max("wanted"))).first()
+    records = latest_per_key(
+        searchable(read_table(spark, data_dir, LISTING_FEED)), ["id"], RECORD_ORDER
+    )
+
+    def matches_of(some_searches: DataFrame) -> DataFrame:
+        return match_searches(records, some_searches).select(
+            "search_id", "page_size", "wanted", "id", "date_published", "distance_miles"
+        )
 
-    records = searchable(read_table(spark, data_dir, LISTING_FEED))
-    matches = match_searches(latest_per_key(records, ["id"], RECORD_ORDER), searches).select(
-        "search_id", "page_size", "wanted", "id", "date_published", "distance_miles"
+    search, newest_first = ["search_id"], [F.desc("date_published"), "id"]
+    short_list = longest_short_list(searches)
+    is_short = F.col("wanted") <= short_list
+    ranked = top_per_group(
+        matches_of(searches.where(is_short)), search, newest_first, short_list, "rank"
     )
-    newest_first = [F.desc("date_published"), "id"]
-    ranked = top_per_group(matches, ["search_id"], newest_first, most_wanted, "rank")
+    if not searches.where(~is_short).isEmpty():
+        matches = materialize(matches_of(searches.where(~is_short)))
+        needed = newest_days(matches, search, "date_published", "wanted")
+        ranked = ranked.union(with_running(needed, search, newest_first, rank=sum_so_far(F.lit(1))))
 
     offset = F.col("rank") - 1
     return ranked.where(F.col("rank") <= F.col("wanted")).select(
