@@ -6,6 +6,7 @@ only look within a page, so nothing here shuffles, and all of it works on stream
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,16 +45,14 @@ def decode_search_pages(pages: DataFrame, fields: Sequence[str] = GIF_RECORD_FIE
     and ``no_data`` (no data array), and an empty array after ``empty``. Only a failed page keeps
     its body, as ``raw_content``. Asking for fewer record ``fields`` makes parsing much faster.
     """
-    parsed = with_costly_column(pages, "envelope", _parse_in_envelope(F.col("body"), fields))
-    values = F.col("envelope.page")
-    is_object = F.col("envelope.whole") & (F.array_size(values) == 1) & F.get(values, 0).isNotNull()
+    parsed = with_costly_column(pages, "response", _parse_response(F.col("body"), fields))
     failure = (
         F.when(F.col("body").isNull(), "request_failed")
-        .when(is_object, _lack_of_records())
+        .when(F.col("response").isNotNull(), _lack_of_records())
         .otherwise("unreadable")
     )
-    decoded = parsed.withColumn("records", F.when(is_object, F.get(values, 0)["data"]))
-    return _with_failure(decoded, failure, F.col("body")).drop("body", "envelope")
+    decoded = parsed.withColumn("records", F.col("response.data"))
+    return _with_failure(decoded, failure, F.col("body")).drop("body", "response")
 
 
 def decode_trending_pages(pages: DataFrame) -> DataFrame:
@@ -112,21 +111,51 @@ def checked_records(screened: DataFrame) -> Checked:
     return Checked(accepted.drop("raw_time"), rejected.drop("trending_datetime"))
 
 
-def _parse_in_envelope(body: Column, fields: Sequence[str]) -> Column:
-    """Parse a body inside ``{"page": [...], "whole": true}``.
+def _parse_response(body: Column, fields: Sequence[str]) -> Column:
+    """A struct with the body's ``data``, or null unless the whole body is one JSON object.
 
-    Spark's parsers stop after the first JSON value; the envelope shows whether anything followed
-    it. A body that does not fit the declared types is read again by the slower, untyped parser,
-    so that a misshapen record becomes a null one and does not take the rest of its page along.
+    Spark's parser stops after the first JSON value. So the body is read as the middle of an array,
+    between two marks that it cannot know. If it does not fit the declared types, it is checked
+    without them and read record by record, so that a misshapen record does not cost its page.
     """
-    envelope = f"page: array<struct<data: {text_records(fields)}>>, whole: boolean"
-    wrapped = F.concat(F.lit('{"page":['), body, F.lit('],"whole":true}'))
-    declared = F.from_json(wrapped, f"struct<{envelope}, misfit: string>", _STRICT_JSON)
-    untyped = F.try_parse_json(wrapped).try_cast(f"struct<{envelope}>")
-    return let(
-        declared,
-        lambda read: F.when(read["misfit"].isNull(), read.dropFields("misfit")).otherwise(untyped),
-    )
+    secret = uuid.uuid4().hex
+    mark = f'{{"mark":"{secret}"}}'
+    wrapped = F.concat(F.lit(f'{{"page":[{mark},'), body, F.lit(f",{mark}]}}"))
+
+    def read_as(element: str) -> Column:
+        return F.from_json(wrapped, f"page array<{element}>, misfit string", _STRICT_JSON)
+
+    def middle(page: Column, marks: Column, expected: str) -> Column:
+        is_marked = (F.get(marks, 0) == expected) & (F.get(marks, 2) == expected)
+        return F.when(is_marked & (F.array_size(page) == 3), F.get(page, 1))
+
+    def record_by_record(untyped: Column) -> Column:
+        is_value = untyped.misfit.isNull() & middle(untyped.page, untyped.page, mark).isNotNull()
+        data = _parse_each_record(body, fields).alias("data")
+        return F.when(is_value & body.rlike(r"\A\s*\{"), F.struct(data))
+
+    def response(typed: Column) -> Column:
+        fitting = middle(typed.page, typed.page.mark, secret).dropFields("mark")
+        misfitting = let(read_as("string"), record_by_record)
+        return F.when(typed.misfit.isNull(), fitting).otherwise(misfitting)
+
+    return let(read_as(f"struct<data: {text_records(fields)}, mark: string>"), response)
+
+
+def _parse_each_record(body: Column, fields: Sequence[str]) -> Column:
+    """The records of a valid body's data array, with a null for each that is no object."""
+
+    def elements(text: Column) -> Column:
+        return F.from_json(text, "data array<string>")["data"]
+
+    def record(text: Column, shape: Column) -> Column:
+        parsed = F.from_json(text, ", ".join(f"{field} string" for field in fields))
+        return F.when(F.json_object_keys(shape).isNotNull(), parsed)
+
+    # A text that spells out an object comes out of the array looking like one. Without its
+    # escaped quotes it no longer does.
+    shapes = elements(F.regexp_replace(body, r'\\(?:["\\]|u0022)', "_"))
+    return F.zip_with(elements(body), shapes, record)
 
 
 def _lack_of_records() -> Column:

@@ -37,6 +37,12 @@ def test_a_page_without_records_says_why(spark, data_dir):
         '{"data": [{"id": "a"},]}': "unreadable",
         '{"data": [{"id": "a"}], "score": NaN}': "unreadable",
         '{"data": [{"id": "line\nbreak"}]}': "unreadable",
+        '{"data":[{"id":"b"}]}],"x":[1': "unreadable",
+        '{"data":[{"id":"a"}]}],"whole":true} junk': "unreadable",
+        '{}],"page":[{},{"data":[{"id":"a"}]}': "unreadable",
+        '"{\\"data\\":[{}]}"': "unreadable",
+        '{"data":[{"id":"c"},"junk"],"meta":1,"meta":2}': None,
+        '{"data":{"a":1,"a":2}}': "no_data",
         '{"meta": {"status": 429}}': "no_data",
         '{"data": {"id": "a"}}': "no_data",
         '{"data": []}': "empty",
@@ -64,6 +70,13 @@ def test_a_damaged_body_is_readable_exactly_if_it_is_still_a_json_object(spark,
     assert readable == {body: is_object(body) for body in bodies}
 
 
+def test_records_beside_a_misshapen_one_are_read_by_the_same_rules(spark, data_dir):
+    long_id, spelt_out = "1" * 40, json.dumps('{"id": "no record"}')
+    body = f'{{"data":[{{"id":{long_id}}},"junk",{spelt_out},[{{"id":"x"}}]],"meta":1,"meta":2}}'
+    records = raw_records(decoded(spark, data_dir, [body])).select("pos", "gif_id")
+    assert sorted_rows(records) == [(0, long_id), (1, None), (2, None), (3, None)]
+
+
 def test_a_misshapen_record_does_not_cost_its_page(spark, data_dir):
     body = '{"data": [{"id": 7, "slug": "caf\\u00e9\\/x"}, "junk", null, {"slug": ""}]}'
     records = raw_records(decoded(spark, data_dir, [body])).select("pos", "gif_id", "slug")

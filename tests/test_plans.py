@@ -59,7 +59,8 @@ def test_the_report_reads_two_columns_and_filters_in_the_scan(spark, sample_dir)
 def test_a_page_is_parsed_once_and_screened_without_a_shuffle(spark, odd_dir):
     pages = decode_search_pages(read_table(spark, odd_dir, GIF_SEARCH_PAGES))
     plan = executed_plan(checked_records(screen_pages(pages)).accepted)
-    assert plan.count("from_json") == plan.count("sort_array") == 1
+    typed_parses = plan.count("from_json(StructField(page,ArrayType(StructType")
+    assert typed_parses == plan.count("sort_array") == 1
     assert "Exchange" not in plan
 
 
