@@ -44,16 +44,16 @@ def upsert(
     changed_keys = changes.select(key).distinct()
     matched = target.join(changed_keys, key, "left_semi")
     if keep:
-        contenders = stack([changes, matched])
+        # The stored row has a null here, so it comes first even against a change that is older.
+        contenders = stack([changes.withColumn("is_change", F.lit(True)), matched])
     elif order[0] in target.columns:
         contenders = stack([changes, matched.where(F.col(order[0]).isNotNull())])
     else:
         contenders = changes
 
-    rank = F.struct(*order)
     winners = contenders.groupBy(key).agg(
-        F.max_by(F.struct(*updated), rank).alias("newest"),
-        *(F.min_by(column, rank).alias(column) for column in keep),
+        F.max_by(F.struct(*updated), F.struct(*order)).alias("newest"),
+        *(F.min_by(column, F.struct("is_change", *order)).alias(column) for column in keep),
     )
     untouched = target.join(changed_keys, key, "left_anti")
     return untouched.unionByName(winners.select(*key, *keep, "newest.*")).select(target.columns)
@@ -80,6 +80,17 @@ def merge_groups(
     return target.join(keys, list(key), "left_anti").unionByName(redone).select(target.columns)
 
 
+def net_changes(before: DataFrame | None, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of ``columns`` whose number of rows differs, with the ``change`` in it."""
+    sides = [(after, 1)] if before is None else [(after, 1), (before, -1)]
+    return (
+        stack(rows.select(*columns, F.lit(sign).alias("change")) for rows, sign in sides)
+        .groupBy(*columns)
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+    )
+
+
 def preview_upsert(
     target: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

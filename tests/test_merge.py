@@ -52,6 +52,13 @@ def test_a_late_change_does_not_replace_a_newer_one(target, changes):
     assert sorted_rows(table)[0] == ("g1", "v2", "Dog", 1)
 
 
+def test_a_late_change_does_not_set_a_kept_column_either(target, changes):
+    table = with_order_columns(target, changes, ["sequence"])
+    for batch in ("sequence = 1", "sequence = 0"):
+        table = upsert(table, changes.where(batch), ["id"], ["sequence"], keep=["species"])
+    assert sorted_rows(table)[0] == ("g1", "v2", "Cat", 1)
+
+
 def test_the_preview_names_each_action(spark, target, changes):
     same = frame(spark, CHANGES, [("g1", "old", "Cat", 9)])
     assert sorted_rows(preview_upsert(target, changes.union(same), ["id"], ["sequence"])) == [
