@@ -6,12 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from pawtally import jobs
 from pawtally.periods import Period
+from pawtally.presets import Area, species_of
 from pawtally.session import build_session
 from pawtally.sources.database import Database
 from pawtally.sources.versioned import publish
@@ -66,13 +68,14 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     if "pace" in parameters:
         add("--files-per-batch", type=int, metavar="N", help="default: all waiting files")
         add("--poll-every", metavar="INTERVAL", help="keep running, e.g. '1 hour'")
-        add(
-            "--rewrite-share",
-            type=float,
-            default=0.0,
-            metavar="SHARE",
-            help="rewrite the result only when waiting batches reach this share of its size",
-        )
+    if "search" in parameters:
+        add("--gif-topics", nargs="+", metavar="TOPIC", help="search terms (default: cat dog)")
+        add("--rating", help="content rating of the searches")
+        add("--lang", help="language of the searches")
+    if "request" in parameters:
+        add("--listing-topics", nargs="+", metavar="TOPIC", help="animal types (default: cat dog)")
+        add("--published", nargs=2, metavar=("FROM", "BEFORE"), help="days of the listings to load")
+        add("--near", nargs=3, type=float, metavar=("LAT", "LON", "MILES"), help="area to load")
     if "database" in parameters:
         add("--jdbc-url", metavar="URL", help="default: an embedded database (local runs only)")
 
@@ -90,9 +93,26 @@ def _job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
     if "strict" in parameters:
         options["strict"] = arguments.strict
     if "pace" in parameters:
-        options["pace"] = Pace(
-            arguments.files_per_batch, arguments.poll_every, arguments.rewrite_share
+        options["pace"] = Pace(arguments.files_per_batch, arguments.poll_every)
+    if "search" in parameters:
+        options["search"] = _with_given(
+            parameters["search"].default,
+            species_by_topic={topic: species_of(topic) for topic in arguments.gif_topics or ()},
+            rating=arguments.rating,
+            lang=arguments.lang,
+        )
+    if "request" in parameters:
+        options["request"] = _with_given(
+            parameters["request"].default,
+            topics=tuple(arguments.listing_topics or ()),
+            published=arguments.published and Period.parse(*arguments.published),
+            area=arguments.near and Area(*arguments.near),
         )
     if "database" in parameters and arguments.jdbc_url:
         options["database"] = Database(arguments.jdbc_url)
     return options
+
+
+def _with_given(defaults: Any, **values: Any) -> Any:
+    """A job's default settings, changed only where the command line gives a value."""
+    return replace(defaults, **{name: value for name, value in values.items() if value})

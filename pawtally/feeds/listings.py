@@ -1,6 +1,6 @@
 """Listing records: from the nested feed to the flat, typed columns of the listing tables.
 
-Nothing here shuffles, and all of it works on streams too.
+Nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pawtally.operators.validation import (
 )
 from pawtally.presets import LISTING_TEXT_LIMITS
 from pawtally.schemas import LISTING_DETAILS
+from pawtally.workspace import materialize
 
 LISTING_COLUMNS = ("id", *LISTING_DETAILS)
 RECORD_ORDER = ("fetched_at", "record_id")
@@ -46,6 +47,15 @@ def identified(records: DataFrame) -> DataFrame:
 
 def check_listings(records: DataFrame) -> Checked:
     """Validate feed records: accepted ones come back flattened, rejected ones as they came."""
+    return _split(_with_reasons(records), records.columns)
+
+
+def check_listings_once(records: DataFrame) -> Checked:
+    """Like `check_listings`, for reading both results: they come from one scratch table."""
+    return _split(materialize(_with_reasons(records)), records.columns)
+
+
+def _with_reasons(records: DataFrame) -> DataFrame:
     too_long_labels = {
         f"long_{column}": too_long(F.col(column), limit)
         for column, limit in LISTING_TEXT_LIMITS.items()
@@ -57,5 +67,9 @@ def check_listings(records: DataFrame) -> Checked:
             "bad_time": unreadable(F.col("published_at"), F.col("date_published")),
         }
     )
-    accepted, rejected = split_by_reasons(flatten(records).withColumn("reasons", reasons))
-    return Checked(accepted, rejected.select(*records.columns, "reasons"))
+    return flatten(records).withColumn("reasons", reasons)
+
+
+def _split(checked: DataFrame, raw_columns: list[str]) -> Checked:
+    accepted, rejected = split_by_reasons(checked)
+    return Checked(accepted, rejected.select(*raw_columns, "reasons"))

@@ -13,8 +13,8 @@ from pawtally.plans.ingest.gifs import (
     trending_gif_ingest,
 )
 from pawtally.plans.ingest.landed import gif_records_archive, listing_json_scan
-from pawtally.plans.ingest.listings import listing_ingest, listing_stage_append
-from pawtally.plans.ingest.refresh import full_refresh
+from pawtally.plans.ingest.listings import listing_ingest, listing_stage_append, saved_search_ingest
+from pawtally.plans.ingest.refresh import full_refresh, scheduled_collection
 from pawtally.plans.lifecycle.adoptions import adoption_survival, listing_days_to_adoption
 from pawtally.plans.lifecycle.identities import (
     animal_daily_volume,
@@ -27,7 +27,11 @@ from pawtally.plans.lifecycle.listings import (
     report_completeness,
 )
 from pawtally.plans.models.listings import quick_adoption_model, search_centre_clusters
-from pawtally.plans.models.slugs import slug_species_classifier, slug_theme_discovery
+from pawtally.plans.models.slugs import (
+    catalog_subjects,
+    slug_species_classifier,
+    slug_theme_discovery,
+)
 from pawtally.plans.models.volume import gif_effect_regression, listing_volume_forecast
 from pawtally.plans.quality.gif_feeds import (
     gif_failed_pages,
@@ -41,6 +45,7 @@ from pawtally.plans.quality.listing_feed import (
     listing_late_pulls,
     listing_rejects,
 )
+from pawtally.plans.quality.reconciliation import load_reconciliation
 from pawtally.plans.quality.stores import city_spellings, report_gaps, stale_listings
 from pawtally.plans.reports.breakdowns import (
     gif_listing_response,
@@ -55,6 +60,8 @@ from pawtally.plans.reports.daily import (
     daily_stats_long,
     report_undercount,
 )
+from pawtally.plans.reports.dashboard import dashboard_extract
+from pawtally.plans.reports.history import report_folder_history
 from pawtally.plans.reports.restatement import report_restatement
 from pawtally.plans.reports.trends import (
     gif_listing_lag_correlation,
@@ -85,11 +92,12 @@ from pawtally.plans.staging.merges import (
 )
 from pawtally.plans.staging.upkeep import listing_stage_compaction, stage_conflicts
 from pawtally.streaming.ingest import (
-    stream_daily_report,
     stream_gif_search_ingest,
     stream_listing_ingest,
+    stream_trending_ingest,
 )
 from pawtally.streaming.monitors import stream_fetch_health, stream_search_alerts
+from pawtally.streaming.report import stream_daily_report
 from pawtally.streaming.trending import stream_search_trending_matches, stream_trending_spells
 
 __all__ = [
@@ -100,11 +108,13 @@ __all__ = [
     "approx_frequent_slug_terms",
     "approx_listing_age_quantiles",
     "approx_listing_reach",
+    "catalog_subjects",
     "chart_series",
     "city_daily_report",
     "city_spellings",
     "daily_report",
     "daily_stats_long",
+    "dashboard_extract",
     "database_roundtrip",
     "full_refresh",
     "gif_alias_groups",
@@ -142,14 +152,18 @@ __all__ = [
     "listing_stage_compaction",
     "listing_stage_merge",
     "listing_volume_forecast",
+    "load_reconciliation",
     "quick_adoption_model",
     "relisting_groups",
     "report_completeness",
     "report_csv_import",
     "report_day_groups",
+    "report_folder_history",
     "report_gaps",
     "report_restatement",
     "report_undercount",
+    "saved_search_ingest",
+    "scheduled_collection",
     "search_area_daily_volume",
     "search_centre_clusters",
     "search_cover_plan",
@@ -165,6 +179,7 @@ __all__ = [
     "stream_listing_ingest",
     "stream_search_alerts",
     "stream_search_trending_matches",
+    "stream_trending_ingest",
     "stream_trending_spells",
     "top_cities_monthly",
     "top_slug_terms_weekly",

@@ -37,6 +37,9 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends on {self.end}, before its start on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start} up to {self.end}"
+
     @classmethod
     def parse(cls, start: date | str, end: date | str) -> Period:
         return cls(parse_day(start), parse_day(end))
@@ -53,6 +56,9 @@ class Period:
         """This period with extra days at either end."""
         return Period(self.start - timedelta(days=before), self.end + timedelta(days=after))
 
+    def covers(self, other: Period) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
     def contains(self, column: str) -> Column:
         """Whether a date or wall-clock time lies in the period; Parquet scans can apply this."""
         return (F.col(column) >= midnight(self.start)) & (F.col(column) < midnight(self.end))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pawtally.feeds.gifs import decode_trending_pages, raw_records
+from pawtally.feeds.gifs import decode_trending_pages
 from pawtally.feeds.listings import identified, with_publication_time
 from pawtally.functions.text import slug_terms
 from pawtally.functions.times import day_of, month_start, seconds_between
+from pawtally.operators.versions import drop_copies
 from pawtally.plans.reports.activity import read_activity, reported_species
 from pawtally.presets import ADOPTABLE
 from pawtally.schemas import GIF_TRENDING_PAGES, LISTING_FEED
@@ -92,10 +93,12 @@ def approx_frequent_slug_terms(
     listed. The counts are in fact exact. Tasks add up their own words before the shuffle, which
     scales further than a frequent-items sketch, whose parts would all meet in one task.
     """
-    landed = read_table(spark, data_dir, GIF_TRENDING_PAGES)
-    records = raw_records(decode_trending_pages(landed.dropDuplicates(GIF_TRENDING_PAGES.key)))
+    pages = decode_trending_pages(read_table(spark, data_dir, GIF_TRENDING_PAGES))
+    slugs = pages.select("page_id", F.arrays_zip("records.id", "records.slug").alias("gifs"))
     counts = (
-        records.select(F.explode(slug_terms("slug", "gif_id")).alias("term"))
+        drop_copies(slugs, GIF_TRENDING_PAGES.key)
+        .select(F.inline("gifs"))
+        .select(F.explode(slug_terms("slug", "id")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("count_estimate"))
     )

@@ -9,6 +9,7 @@ from pawtally.feeds.duckdb_sql import (
     TRENDING_TIME,
 )
 from pawtally.plans.reports.duckdb_sql import activity, report
+from pawtally.plans.searches.duckdb_sql import ASCII_CASES, SEARCH_MATCHES
 from pawtally.plans.staging.duckdb_sql import (
     EXCLUDE_RULE,
     INTO_GIF_STORE,
@@ -17,7 +18,7 @@ from pawtally.plans.staging.duckdb_sql import (
     SEARCHED_SPECIES,
 )
 
-_STAGED_WITHIN_QUOTA = f"""
+STAGED_WITHIN_QUOTA = f"""
 {CHECKED_SEARCH_RECORDS},
 accepted AS (FROM checked WHERE reasons = ''),
 requested AS (
@@ -34,7 +35,7 @@ used AS (
 staged AS (SELECT *, {SEARCHED_SPECIES} AS species FROM accepted SEMI JOIN used USING (page_id))"""
 
 GIF_SEARCH_INGEST = f"""
-WITH {_STAGED_WITHIN_QUOTA},
+WITH {STAGED_WITHIN_QUOTA},
 winners AS (
     FROM staged
     QUALIFY row_number() OVER (PARTITION BY gif_id, species
@@ -42,7 +43,7 @@ winners AS (
 ) {INTO_GIF_STORE}"""
 
 GIF_RUN_AUDIT = f"""
-WITH {_STAGED_WITHIN_QUOTA},
+WITH {STAGED_WITHIN_QUOTA},
 added AS (
     FROM staged ANTI JOIN gif_store USING (gif_id, species)
     QUALIFY row_number() OVER (PARTITION BY gif_id, species ORDER BY fetched_at, page_id) = 1
@@ -53,7 +54,7 @@ SELECT run_id, topic, count(*) AS pages_used, sum(size)::BIGINT AS stage_added,
 FROM used GROUP BY run_id, topic"""
 
 GIF_QUOTA_WASTE = f"""
-WITH {_STAGED_WITHIN_QUOTA}
+WITH {STAGED_WITHIN_QUOTA}
 SELECT topic, fetched_at::DATE AS fetch_day, count(*) AS pages,
        count(*) FILTER (unused) AS unused_pages, sum(if(unused, size, 0))::BIGINT AS unused_records
 FROM (SELECT *, page_id NOT IN (SELECT page_id FROM used) AS unused FROM requested)
@@ -102,3 +103,11 @@ SELECT feed, page_id, pos, topic, gif_id, slug, gif_url, raw_time,
 FROM (SELECT 'search' AS feed, * FROM search_records
       UNION ALL BY NAME
       SELECT 'trending' AS feed, * FROM trending_records)"""
+
+SAVED_SEARCH_INGEST = f"""
+WITH {SEARCH_MATCHES},
+winners AS (
+    FROM (SELECT * REPLACE (translate(animal_type, {ASCII_CASES}) AS topic)
+          FROM listings SEMI JOIN matches USING (record_id) WHERE reasons = '')
+    QUALIFY row_number() OVER (PARTITION BY id, topic ORDER BY fetched_at DESC, record_id DESC) = 1
+) {INTO_LISTING_STORE}"""

@@ -21,14 +21,14 @@ from pawtally.functions.text import matches_any, relabel
 from pawtally.functions.times import day_of
 from pawtally.operators.columns import stack
 from pawtally.operators.ranking import within_quota
+from pawtally.operators.skew import look_up
 from pawtally.operators.validation import NO_FAULTS
-from pawtally.operators.versions import earliest_per_key
+from pawtally.operators.versions import drop_copies, earliest_per_key
 from pawtally.plans.ingest.loader import Loader
 from pawtally.presets import EXCLUDE_RULES, TRENDING_TOPIC, GifSearch
 from pawtally.schemas import GIF_SEARCH_PAGES, GIF_STORE, GIF_TRENDING_PAGES, TRENDING_STORE
 from pawtally.sources.tables import read_table
-from pawtally.sources.versioned import AppendOnlyTable
-from pawtally.workspace import materialize, run_together, scratch_scope
+from pawtally.workspace import materialize, run_together
 
 _RUN = ("run_id", "topic")
 
@@ -41,7 +41,7 @@ class _PageLoader(Loader):
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         super().__init__(spark, data_dir, out_dir)
-        self.failures = AppendOnlyTable(spark, f"{self.folder}/quarantine/pages", self.feed.key)
+        self.failures = self.open_log("quarantine/pages", self.feed.key)
 
     @abstractmethod
     def decode(self, pages: DataFrame) -> DataFrame:
@@ -51,23 +51,23 @@ class _PageLoader(Loader):
         return screened
 
     def stage(self, requested: DataFrame) -> None:
-        pages = self.decode(requested.dropDuplicates(self.feed.key))
-        with scratch_scope():
-            screened = materialize(screen_pages(pages))
-            staged = checked_records(self.pages_to_stage(screened)).accepted
-            run_together(
-                self.spark,
-                lambda: self.staging.append(staged),
-                lambda: self.rejects.append(checked_records(screened).rejected),
-                lambda: self.failures.append(failed_pages(screened)),
-            )
+        # Copies are dropped after decoding, so that no raw body of a good page is shuffled.
+        screened = materialize(drop_copies(screen_pages(self.decode(requested)), self.feed.key))
+        staged = checked_records(self.pages_to_stage(screened)).accepted
+        run_together(
+            self.spark,
+            lambda: self.staging.append(staged),
+            lambda: self.rejects.append(checked_records(screened).rejected),
+            lambda: self.failures.append(failed_pages(screened)),
+        )
 
 
 class GifSearchLoader(_PageLoader):
     """Loads search results into the GIF store, tagged with the species that was searched for.
 
-    The quota is worked out from the pages landed so far. Staged rows are never taken back, so a
-    run can end up over its quota if one of its early pages lands after it was first loaded.
+    An early page that lands late can push staged pages of its run out of the quota. Those are
+    listed in the table ``withdrawn`` and their records taken out of the final table again, so the
+    result is always that of one load of all the pages.
     """
 
     name = "gif_search"
@@ -83,6 +83,10 @@ class GifSearchLoader(_PageLoader):
     ) -> None:
         super().__init__(spark, data_dir, out_dir)
         self.search = search
+        self.withdrawn = self.open_log("withdrawn", self.feed.key)
+
+    def settings(self) -> str:
+        return repr(self.search)
 
     def requested(self, landed: DataFrame) -> DataFrame:
         return _requested_pages(landed, self.search)
@@ -91,14 +95,44 @@ class GifSearchLoader(_PageLoader):
         return decode_search_pages(pages)
 
     def pages_to_stage(self, screened: DataFrame) -> DataFrame:
-        return _pages_within_quota(screened, self.search)
+        if self.search.quota is None or not self.staging.last_load():
+            return _pages_within_quota(screened, self.search)
+        earlier = self._staged_pages_of(screened)
+        used = _pages_within_quota(
+            screened.select(earlier.columns).union(earlier).distinct(), self.search
+        )
+        return screened.join(materialize(used), "page_id", "left_semi")
+
+    def withdraw(self, waiting: DataFrame, version: int) -> DataFrame | None:
+        if self.search.quota is None:
+            return None
+        pages = self._staged_pages_of(waiting)
+        over_quota = pages.join(_pages_within_quota(pages, self.search), "page_id", "left_anti")
+        self.withdrawn.append(materialize(over_quota.withColumn("version", F.lit(version))))
+        fallen = self.withdrawn.read().where(F.col("version") == version)
+        if fallen.isEmpty():
+            return None
+        return self.staging.read_around(fallen, "page_id").join(fallen, "page_id", "left_semi")
+
+    def staged(self) -> DataFrame:
+        if not self.withdrawn.last_load():
+            return self.staging.read()
+        return self.staging.read().join(self.withdrawn.read(), "page_id", "left_anti")
+
+    def _staged_pages_of(self, runs: DataFrame) -> DataFrame:
+        """The sizes of all pages ever staged for these runs.
+
+        More pages can only move a run's cut-off forward, so those beyond it never matter again.
+        """
+        records = self.staging.read_around(runs, "run_id")
+        pages = records.groupBy(*_RUN, *PAGE_ORDER).agg(F.count("*").alias("accepted_count"))
+        return look_up(pages, runs.select(*_RUN).distinct(), _RUN, "left_semi")
 
     def as_changes(self, staged: DataFrame) -> DataFrame:
         return staged.withColumn("species", relabel("topic", self.search.species_by_topic))
 
     def stored_topic(self) -> Column:
-        topics = {species: topic for topic, species in self.search.species_by_topic.items()}
-        return relabel("species", topics)
+        return relabel("species", self.search.topic_by_species)
 
 
 class TrendingLoader(_PageLoader):
@@ -148,7 +182,7 @@ def gif_run_audit(spark: SparkSession, data_dir: str, search: GifSearch = GifSea
     Failed and empty pages count as used. A GIF that is new to the store is credited to the run
     that staged it first.
     """
-    used = _pages_within_quota(_accepted_ids_per_page(spark, data_dir, search), search)
+    used = used_pages(spark, data_dir, search)
 
     species = relabel("topic", search.species_by_topic).alias("species")
     staged = used.select(F.explode("gif_ids").alias("gif_id"), species, *_RUN, *PAGE_ORDER)
@@ -186,6 +220,11 @@ def gif_quota_waste(
     )
 
 
+def used_pages(spark: SparkSession, data_dir: str, search: GifSearch) -> DataFrame:
+    """The pages that a load of the whole feed takes, with the ``gif_ids`` that it stages."""
+    return _pages_within_quota(_accepted_ids_per_page(spark, data_dir, search), search)
+
+
 def _accepted_ids_per_page(spark: SparkSession, data_dir: str, search: GifSearch) -> DataFrame:
     """Each requested page once, with the ``gif_ids`` of the records that it could stage."""
     requested = _requested_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), search)

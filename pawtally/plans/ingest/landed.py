@@ -11,6 +11,7 @@ from pawtally.feeds.gifs import decode_search_pages, decode_trending_pages, raw_
 from pawtally.feeds.listings import LISTING_COLUMNS, flatten
 from pawtally.functions.times import parse_trending_time
 from pawtally.operators.columns import stack
+from pawtally.operators.versions import drop_copies
 from pawtally.schemas import GIF_SEARCH_PAGES, GIF_TRENDING_PAGES, LISTING_FEED, Table
 from pawtally.sources.landing import land_json_lines, read_json_lines
 from pawtally.sources.tables import read_table
@@ -37,9 +38,9 @@ def gif_records_archive(
     out_dir = output_folder(spark, out_dir)
 
     def archive(feed: str, table: Table, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        pages = _through_landing(spark, data_dir, out_dir, table).dropDuplicates(table.key)
+        pages = decode(_through_landing(spark, data_dir, out_dir, table)).drop("raw_content")
         topic = F.col("topic") if "topic" in table.types else F.lit(None).cast("string")
-        records = raw_records(decode(pages)).select(
+        records = raw_records(drop_copies(pages, table.key)).select(
             F.lit(feed).alias("feed"),
             "page_id",
             "pos",

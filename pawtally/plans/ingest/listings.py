@@ -5,25 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtally.feeds.listings import LISTING_COLUMNS, RECORD_ORDER, check_listings
+from pawtally.feeds.listings import LISTING_COLUMNS, RECORD_ORDER, check_listings_once
+from pawtally.functions.geo import great_circle_miles, is_position
 from pawtally.operators.versions import drop_copies
 from pawtally.plans.ingest.loader import Loader
+from pawtally.plans.searches.listings import match_searches
 from pawtally.presets import ListingRequest
-from pawtally.schemas import LISTING_FEED, LISTING_STAGE, LISTING_STORE
+from pawtally.schemas import LISTING_FEED, LISTING_SEARCHES, LISTING_STAGE, LISTING_STORE
+from pawtally.sources.deliveries import FileLog
 from pawtally.sources.tables import read_table
 from pawtally.sources.versioned import AppendOnlyTable
-from pawtally.workspace import output_folder, run_together
+from pawtally.workspace import output_folder, run_together, scratch_scope
 
 
-class ListingLoader(Loader):
-    """Loads listings into the listing store, under the topic that they were requested for."""
+class _RecordLoader(Loader):
+    """Validates listing records once, and stages those of the valid ones that are `wanted`."""
 
-    name = "listings"
     feed = LISTING_FEED
     store = LISTING_STORE
     identity = LISTING_FEED.key
     order = RECORD_ORDER
 
+    def wanted(self, accepted: DataFrame) -> DataFrame:
+        """The valid records to stage. They may come more than once."""
+        return accepted
+
+    def stage(self, requested: DataFrame) -> None:
+        accepted, rejected = check_listings_once(requested)
+        staged = self.wanted(accepted).select(*self.order, "pull_id", "topic", *LISTING_COLUMNS)
+        run_together(
+            self.spark,
+            lambda: self.staging.append(drop_copies(staged, self.identity)),
+            lambda: self.rejects.append(drop_copies(rejected, self.identity)),
+        )
+
+
+class ListingLoader(_RecordLoader):
+    """Loads listings into the listing store, under the topic that they were requested for."""
+
+    name = "listings"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -34,21 +55,47 @@ class ListingLoader(Loader):
         super().__init__(spark, data_dir, out_dir)
         self.request = request
 
+    def settings(self) -> str:
+        return repr(self.request)
+
     def requested(self, landed: DataFrame) -> DataFrame:
-        return landed.where(
-            F.col("topic").isin(*self.request.topics) & (F.col("status") == self.request.status)
-        )
+        return requested_records(landed, self.request)
 
-    def stage(self, requested: DataFrame) -> None:
-        accepted, rejected = check_listings(requested)
-        if self.request.published:
-            accepted = accepted.where(self.request.published.contains("date_published"))
-        staged = accepted.select(*self.order, "pull_id", "topic", *LISTING_COLUMNS)
-        run_together(
-            self.spark,
-            lambda: self.staging.append(drop_copies(staged, self.identity)),
-            lambda: self.rejects.append(drop_copies(rejected, self.identity)),
-        )
+    def wanted(self, accepted: DataFrame) -> DataFrame:
+        return published_as_requested(accepted, self.request)
+
+
+class SavedSearchLoader(_RecordLoader):
+    """Loads the listings that any saved search matches, under their animal type as the topic."""
+
+    name = "saved_searches"
+
+    def settings(self) -> str:
+        digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
+        return str(self._searches().agg(digest).first()[0])
+
+    def wanted(self, accepted: DataFrame) -> DataFrame:
+        return match_searches(accepted, self._searches()).withColumn("topic", F.col("animal_type"))
+
+    def _searches(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, LISTING_SEARCHES)
+
+
+def requested_records(landed: DataFrame, request: ListingRequest) -> DataFrame:
+    """The feed's records of the requested topics, status and area."""
+    records = landed.where(
+        F.col("topic").isin(*request.topics) & (F.col("status") == request.status)
+    )
+    if request.area is None:
+        return records
+    lat, lon = F.col("lat"), F.col("lon")
+    distance = great_circle_miles(F.lit(request.area.lat), F.lit(request.area.lon), lat, lon)
+    return records.where(is_position(lat, lon) & (distance <= request.area.miles))
+
+
+def published_as_requested(accepted: DataFrame, request: ListingRequest) -> DataFrame:
+    period = request.published
+    return accepted.where(period.contains("date_published")) if period else accepted
 
 
 def listing_ingest(
@@ -64,27 +111,47 @@ def listing_ingest(
     return ListingLoader(spark, data_dir, out_dir, request).run()
 
 
+def saved_search_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the listings that the saved searches ask for and return the listing store.
+
+    A record is staged once, however many searches match its type, status, dates and place. A
+    listing's last matching record stays stored even if a later one no longer matches.
+    """
+    return SavedSearchLoader(spark, data_dir, out_dir).run()
+
+
 def listing_stage_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Gather the existing staged listings and every valid feed record in one staging table.
 
-    Each of the two is appended as a load of its own. ``origin`` and ``row_id`` trace a row to
-    its source, which is also how a repeated load is kept from adding it again.
+    The new files of each are appended as a load of their own. ``origin`` and ``row_id`` trace a
+    row to its source, which is also how a repeated load is kept from adding it again.
     """
     folder = f"{output_folder(spark, out_dir)}/listing_stage_append"
+    files = FileLog(spark, f"{folder}/files")
     staging = AppendOnlyTable(spark, f"{folder}/staging", ["row_id", "origin"])
     rejects = AppendOnlyTable(spark, f"{folder}/quarantine", LISTING_FEED.key)
-    earlier = read_table(spark, data_dir, LISTING_STAGE)
-    accepted, rejected = check_listings(read_table(spark, data_dir, LISTING_FEED))
 
-    run_together(
-        spark,
-        lambda: staging.append(_traced(earlier, "stage", "stage_id", "batch_id")),
-        lambda: rejects.append(drop_copies(rejected, LISTING_FEED.key)),
-    )
-    records = accepted.select("record_id", "pull_id", "topic", *LISTING_COLUMNS)
-    staging.append(_traced(drop_copies(records, LISTING_FEED.key), "feed", "record_id", "pull_id"))
+    def append_staged(earlier: DataFrame) -> None:
+        staging.append(_traced(earlier, "stage", "stage_id", "batch_id"))
+
+    def append_landed(landed: DataFrame) -> None:
+        accepted, rejected = check_listings_once(landed)
+        records = _traced(accepted, "feed", "record_id", "pull_id")
+        run_together(
+            spark,
+            lambda: staging.append(drop_copies(records, ["row_id"])),
+            lambda: rejects.append(drop_copies(rejected, LISTING_FEED.key)),
+        )
+
+    with scratch_scope():
+        files.load_new_files(data_dir, LISTING_STAGE, "", append_staged)
+        files.load_new_files(data_dir, LISTING_FEED, "", append_landed)
+    staging.compact()
+    rejects.compact()
     return staging.read()
 
 

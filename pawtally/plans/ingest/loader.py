@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.operators.columns import stack
-from pawtally.operators.merge import upsert, with_order_columns
-from pawtally.operators.pivot import count_cells
+from pawtally.operators.merge import net_changes, upsert, with_order_columns
 from pawtally.schemas import Table
-from pawtally.sources.tables import read_table, read_table_or_empty
-from pawtally.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable
-from pawtally.workspace import output_folder
+from pawtally.sources import folders
+from pawtally.sources.deliveries import FileLog
+from pawtally.sources.tables import read_table_or_empty, table_bytes
+from pawtally.sources.versioned import AppendOnlyTable, BucketedTable
+from pawtally.workspace import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +27,11 @@ class Loader(ABC):
 
     Under ``<out_dir>/<name>`` it keeps:
 
+    * ``files``: the feed files that it has read;
     * ``staging``: every accepted record, once;
     * ``quarantine``: what could not be loaded, with reasons;
     * ``final``: the keyed table, which starts from the store in the data folder, if any;
-    * ``audit``: the rows that each merge added and the final table's size, per topic.
+    * ``audit``: what each merge added and changed and the tables' sizes, per topic.
 
     Each step looks at what these tables already hold and does only what is missing. A load can
     therefore be repeated, or stopped at any point and started again, with the same or more input.
@@ -47,19 +50,38 @@ class Loader(ABC):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = f"{output_folder(spark, out_dir)}/{self.name}"
-        self.staging = AppendOnlyTable(spark, f"{self.folder}/staging", self.identity)
-        self.rejects = AppendOnlyTable(spark, f"{self.folder}/quarantine/records", self.identity)
-        self.final = MergedTable(spark, f"{self.folder}/final", self.staging, self._merged)
-        self.audit = SnapshotTable(spark, f"{self.folder}/audit")
+        self.files = FileLog(spark, f"{self.folder}/files")
+        self.final = BucketedTable(spark, f"{self.folder}/final", self.store.key[0])
+        self._logs: list[AppendOnlyTable] = []
+        self.staging = self.open_log("staging", self.identity)
+        self.rejects = self.open_log("quarantine/records", self.identity)
+        self.audit = self.open_log("audit", ["version"])
+
+    def open_log(self, name: str, identity: Sequence[str]) -> AppendOnlyTable:
+        """One of this loader's append-only tables, which are compacted after each merge."""
+        self._logs.append(AppendOnlyTable(self.spark, f"{self.folder}/{name}", identity))
+        return self._logs[-1]
 
     @abstractmethod
     def stage(self, requested: DataFrame) -> None:
         """Append the new, valid records to staging and put the invalid ones in quarantine."""
 
+    def settings(self) -> str:
+        """What decides which records are staged. When it changes, old files are read again."""
+        return ""
+
     def requested(self, landed: DataFrame) -> DataFrame:
         """The part of the feed that this loader takes. A plain filter, so it suits streams."""
         return landed
 
+    def withdraw(self, waiting: DataFrame, version: int) -> DataFrame | None:
+        """Take back the staged records that the waiting ones displace, and return them, if any."""
+        return None
+
+    def staged(self) -> DataFrame:
+        """The staged records that have not been taken back."""
+        return self.staging.read()
+
     def as_changes(self, staged: DataFrame) -> DataFrame:
         """The staged records to merge, with all columns of the final table."""
         return staged
@@ -69,52 +91,102 @@ class Loader(ABC):
         return F.col("topic")
 
     def run(self) -> DataFrame:
-        """Load everything that has landed and return the final table."""
-        self.load(self.requested(read_table(self.spark, self.data_dir, self.feed)))
+        """Load the files that have landed since the last run, and return the final table."""
+        self.files.load_new_files(
+            self.data_dir, self.feed, self.settings(), lambda rows: self.load(self.requested(rows))
+        )
         return self.table()
 
-    def load(self, requested: DataFrame, rewrite_share: float = 0.0) -> None:
+    def load(self, requested: DataFrame) -> None:
         """Take one delivery, or one batch of a stream, through all the steps."""
-        # An earlier load may have stopped between its merge and its audit.
-        self.record_audit()
-        self.stage(requested)
-        self.final.catch_up(rewrite_share)
-        self.record_audit()
+        with scratch_scope():
+            # An earlier load may have stopped between staging and merge.
+            self.merge()
+            self.stage(requested)
+            self.merge()
+        for table in self._logs:
+            table.compact()
 
     def table(self) -> DataFrame:
         """The final table, without the columns that say how new each row is."""
-        return self.final.up_to_date().select(self.store.columns)
+        return self.final.read().select(self.store.columns)
 
-    def record_audit(self) -> None:
-        """Save and log what the last merge added, unless that has been done."""
-        *earlier, version = [0, *self.final.versions()]
-        if version == self.audit.current_version():
+    def merge(self) -> None:
+        """Merge the staged loads that are waiting into the buckets that they touch, and audit."""
+        merged, version = self.final.version(), self.staging.last_load()
+        if merged == version:
             return
-        entries = self._added_between(earlier[-1], version)
-        if self.audit.current_version():
-            entries = self.audit.read().union(entries)
-        saved = self.audit.publish(entries, version)
-        if log.isEnabledFor(logging.INFO):
-            for entry in saved.where(F.col("version") == version).toLocalIterator():
-                log.info("merged into %s: %s", self.store.name, entry.asDict())
+        waiting = self.staging.read(after=merged)
+        withdrawn = self.withdraw(waiting, version) if merged else None
+        moves = waiting.withColumn("stage_added", F.lit(1))
+        if withdrawn is not None:
+            moves = stack([moves, withdrawn.withColumn("stage_added", F.lit(-1))])
+        self.final.update(
+            version,
+            partial(self._merged, waiting=waiting, withdrawn=withdrawn),
+            keys=self.as_changes(moves),
+            on_change=partial(self._record_audit, moves=moves, version=version),
+            first_size=0 if merged else self._first_size(),
+        )
 
     def _initial_rows(self) -> DataFrame:
         return read_table_or_empty(self.spark, self.data_dir, self.store)
 
-    def _merged(self, current: DataFrame | None, staged: DataFrame) -> DataFrame:
-        changes = self.as_changes(staged)
+    def _first_size(self) -> int:
+        staged = folders.size_in_bytes(self.spark, self.staging.folder)
+        return staged + table_bytes(self.spark, self.data_dir, self.store)
+
+    def _merged(
+        self, current: DataFrame | None, waiting: DataFrame, withdrawn: DataFrame | None = None
+    ) -> DataFrame:
+        key, changes = list(self.store.key), self.as_changes(waiting)
         if current is None:
             current = with_order_columns(self._initial_rows(), changes, self.order)
-        return upsert(current, changes, self.store.key, self.order, keep=self.keep)
-
-    def _added_between(self, previous: int, version: int) -> DataFrame:
-        before = self.final.read(previous) if previous else self._initial_rows()
-        counted = {
-            "stage_added": self.staging.read(after=previous, through=version).select("topic"),
-            "rows_before": before.select(self.stored_topic().alias("topic")),
-            "rows_after": self.final.read(version).select(self.stored_topic().alias("topic")),
-        }
-        rows = stack(topics.withColumn("measure", F.lit(name)) for name, topics in counted.items())
-        counts = count_cells(rows, ["topic"], {name: F.col("measure") == name for name in counted})
-        final_added = F.col("rows_after") - F.col("rows_before")
-        return counts.select(F.lit(version).alias("version"), "*", final_added.alias("final_added"))
+        elif withdrawn is not None:
+            # These keys start again from the store, and replay what is still staged for them.
+            undone = self.as_changes(withdrawn).select(key).distinct()
+            restored = self._initial_rows().join(undone, key, "left_semi")
+            replayed = self.as_changes(self.staged()).join(undone, key, "left_semi")
+            others = current.join(undone, key, "left_anti").select(current.columns)
+            current, changes = stack([others, restored]), stack([changes, materialize(replayed)])
+        return upsert(current, changes, key, self.order, keep=self.keep)
+
+    def _record_audit(
+        self, before: DataFrame | None, after: DataFrame, moves: DataFrame, version: int
+    ) -> None:
+        """Compare only the merged keys' rows, and carry the sizes on from the last audit."""
+        key, topic = list(self.store.key), self.stored_topic().alias("topic")
+        if before is None:
+            before = self._initial_rows()
+            sizes = {"rows_after": F.lit(1), "staged_rows": F.lit(0)}
+            carried = before.select(topic).withColumns(sizes)
+        else:
+            keys = self.as_changes(moves).select(key).distinct()
+            before, after = (rows.join(keys, key, "left_semi") for rows in (before, after))
+            last_entries = self.audit.read().where(F.col("version") == self.final.version())
+            carried = last_entries.select("topic", "rows_after", "staged_rows")
+        changed_keys = (
+            net_changes(before, after, self.store.columns)
+            .groupBy(key)
+            .agg(F.sum("change").alias("final_added"))
+            .select(topic, "final_added")
+        )
+
+        def total(name: str) -> Column:
+            return F.zeroifnull(F.sum(name))
+
+        self.audit.append(
+            stack([carried, moves.select("topic", "stage_added"), changed_keys])
+            .groupBy(F.lit(version).alias("version"), "topic")
+            .agg(
+                total("stage_added").alias("stage_added"),
+                (total("staged_rows") + total("stage_added")).alias("staged_rows"),
+                total("rows_after").alias("rows_before"),
+                (total("rows_after") + total("final_added")).alias("rows_after"),
+                total("final_added").alias("final_added"),
+                F.count("final_added").alias("changed_keys"),
+            )
+        )
+        if log.isEnabledFor(logging.INFO):
+            for entry in self.audit.read().where(F.col("version") == version).toLocalIterator():
+                log.info("merged into %s: %s", self.store.name, entry.asDict())

@@ -1,39 +1,116 @@
-"""The whole daily run, from landed feeds to the report and its chart."""
+"""Whole runs, from the landed feeds to the reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Iterable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pawtally.operators.columns import stack
 from pawtally.periods import Period
 from pawtally.plans.ingest.gifs import GifSearchLoader
 from pawtally.plans.ingest.listings import ListingLoader
+from pawtally.plans.ingest.loader import Loader
 from pawtally.plans.reports.activity import combine_activity
 from pawtally.plans.reports.charts import chart_geometry
 from pawtally.plans.reports.daily import build_report
-from pawtally.presets import REPORT_WEEK
+from pawtally.presets import (
+    COLLECTION_PERIOD,
+    REPORT_WEEK,
+    GifSearch,
+    ListingRequest,
+    report_series,
+)
 from pawtally.sources.report_files import read_report_csv, write_report_csv
-from pawtally.sources.versioned import publish
+from pawtally.sources.versioned import AppendOnlyTable, publish
 from pawtally.workspace import output_folder, run_together
 
+log = logging.getLogger(__name__)
+
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = REPORT_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period = REPORT_WEEK,
+    search: GifSearch = GifSearch(),
+    request: ListingRequest = ListingRequest(),
 ) -> DataFrame:
     """Load GIFs and listings, then rebuild the daily report and its chart data.
 
-    Returns the report as read from its CSV file. Give the report's dates as
-    ``Period.parse(start, end)``, which refuses unreadable or reversed ones before anything is
-    written. After a stop, run the job again with the same ``out_dir``: the loaders carry on from
-    what they had finished.
+    Returns the report as read from its CSV file, with a column for each topic that ``search`` and
+    ``request`` collect. Give dates as ``Period.parse(start, end)``, which refuses unreadable or
+    reversed ones before anything is written. After a stop, run the job again with the same
+    ``out_dir``: the loaders carry on from what they had finished.
     """
     out_dir = output_folder(spark, out_dir)
+    if request.published and not request.published.covers(period):
+        log.warning("reporting on %s, but loading only listings of %s", period, request.published)
 
     listings, gifs = run_together(
         spark,
-        ListingLoader(spark, data_dir, out_dir).run,
-        GifSearchLoader(spark, data_dir, out_dir).run,
+        ListingLoader(spark, data_dir, out_dir, request).run,
+        GifSearchLoader(spark, data_dir, out_dir, search).run,
     )
-    report = build_report(combine_activity(listings, gifs), period)
-    saved = read_report_csv(spark, write_report_csv(report, out_dir))
-    publish(chart_geometry(saved), f"{out_dir}/chart_data")
+    series = report_series(search, request)
+    report = build_report(combine_activity(listings, gifs), period, series)
+    saved = read_report_csv(spark, write_report_csv(report, out_dir), series)
+    lines = [name for name, (source, _) in series.items() if source == "listing"]
+    bars = [name for name in reversed(series) if name not in lines]
+    publish(chart_geometry(saved, lines, bars), f"{out_dir}/chart_data")
     return saved
+
+
+def scheduled_collection(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    search: GifSearch = GifSearch(),
+    request: ListingRequest = ListingRequest(),
+) -> DataFrame:
+    """Do one run of a recurring collection, and return the figures of all its runs so far.
+
+    Call it on a schedule with the same ``out_dir``. Each run loads what has newly landed, reports
+    on the requested dates, and saves for each source and topic the ``staged_rows`` and
+    ``final_rows`` that there now are, and the ``changed_keys`` of its merges.
+    """
+    out_dir = output_folder(spark, out_dir)
+    full_refresh(spark, data_dir, out_dir, request.published or COLLECTION_PERIOD, search, request)
+
+    runs = AppendOnlyTable(spark, f"{out_dir}/runs", ["run_no", "source", "topic"])
+    accounted = {}
+    if runs.last_load():
+        accounted = dict(runs.read().groupBy("source").agg(F.max("version")).collect())
+    sources = {
+        "gif": (GifSearchLoader(spark, data_dir, out_dir, search), search.species_by_topic),
+        "listing": (ListingLoader(spark, data_dir, out_dir, request), request.topics),
+    }
+    figures = stack(
+        _figures(loader, topics, accounted.get(source, 0)).select(
+            F.lit(runs.last_load() + 1).alias("run_no"), F.lit(source).alias("source"), "*"
+        )
+        for source, (loader, topics) in sources.items()
+    )
+    runs.append(figures)
+    runs.compact()
+    return runs.read().drop("version")
+
+
+def _figures(loader: Loader, topics: Iterable[str], accounted: int) -> DataFrame:
+    """Each topic's sizes, and its changes after the version ``accounted``, from the audit alone."""
+    version = loader.final.version()
+    one_row = loader.spark.range(1, numPartitions=1)
+    blanks = one_row.select(F.explode(F.lit(list(topics))).alias("topic"))
+    entries = stack([blanks, loader.audit.read().where(F.col("topic").isin(*topics))])
+
+    def total(name: str, after: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("version") > after, F.col(name))))
+
+    return entries.groupBy("topic").agg(
+        total("staged_rows", version - 1).alias("staged_rows"),
+        total("rows_after", version - 1).alias("final_rows"),
+        total("changed_keys", accounted).alias("changed_keys"),
+        F.lit(version).alias("version"),
+    )

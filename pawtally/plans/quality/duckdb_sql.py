@@ -1,6 +1,7 @@
 """What the feed checks return, in DuckDB's SQL."""
 
 from pawtally.feeds.duckdb_sql import CHECKED_SEARCH_RECORDS, LISTING_RECORDS, SEARCH_RECORDS
+from pawtally.plans.ingest.duckdb_sql import STAGED_WITHIN_QUOTA
 from pawtally.plans.reports.duckdb_sql import VOLUME_TREND_AND_SPIKES
 
 GIF_FAILED_PAGES = f"""
@@ -22,7 +23,7 @@ SELECT topic, rating, lang, page_limit, page_offset,
        max(fetched_at) FILTER (data IS NULL) AS last_tried_at,
        max(fetched_at) FILTER (data IS NOT NULL) AS last_answered_at
 FROM search_pages GROUP BY topic, rating, lang, page_limit, page_offset
-HAVING last_answered_at IS NULL OR last_tried_at > last_answered_at"""
+HAVING last(data IS NULL ORDER BY fetched_at, page_id)"""
 
 GIF_REJECTS = f"""
 WITH {CHECKED_SEARCH_RECORDS}
@@ -95,3 +96,22 @@ SELECT city, first(city) OVER (PARTITION BY plain ORDER BY listings DESC, city)
 FROM (SELECT city, lower(trim(regexp_replace(city, '\s+', ' ', 'g'))) AS plain, count(*) AS listings
       FROM listing_store GROUP BY ALL)
 WHERE plain <> '' QUALIFY city <> usual_city"""
+
+LOAD_RECONCILIATION = f"""
+WITH {STAGED_WITHIN_QUOTA}, {LISTING_RECORDS},
+sightings(source, topic, record_key, place, fetched_at) AS (
+    SELECT 'listing', topic, id::VARCHAR, 'feed', fetched_at FROM listings
+    WHERE status = 'adoptable' AND reasons = ''
+      AND date_published::DATE BETWEEN '2021-01-01' AND '2021-08-23'
+    UNION ALL SELECT 'listing', topic, id::VARCHAR, 'stage', NULL FROM listing_stage
+    UNION ALL SELECT 'listing', topic, id::VARCHAR, 'store', NULL FROM listing_store
+    UNION ALL SELECT 'gif', topic, gif_id, 'feed', fetched_at FROM staged
+    UNION ALL SELECT 'gif', topic, gif_id, 'stage', NULL FROM gif_stage
+    UNION ALL SELECT 'gif', lower(species), gif_id, 'store', NULL FROM gif_store
+              WHERE species IN ('Cat', 'Dog')
+)
+SELECT source, topic, record_key, bool_or(place = 'feed') AS due,
+       bool_or(place = 'stage') AS staged, bool_or(place = 'store') AS stored,
+       max(fetched_at) AS last_due_at
+FROM sightings WHERE topic IN ('cat', 'dog') AND record_key IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT place) < 3"""

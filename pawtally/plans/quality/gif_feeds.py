@@ -18,7 +18,7 @@ from pawtally.functions.arrays import without_repeats
 from pawtally.functions.times import day_of
 from pawtally.operators.columns import stack
 from pawtally.operators.validation import NO_FAULTS
-from pawtally.operators.versions import earliest_per_key
+from pawtally.operators.versions import drop_copies, earliest_per_key
 from pawtally.presets import NEVER_TRENDED
 from pawtally.schemas import GIF_SEARCH_PAGES, GIF_TRENDING_PAGES
 from pawtally.sources.tables import read_table
@@ -47,14 +47,16 @@ def gif_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the search requests whose latest attempt failed, with when they were last answered.
 
     A failed page needs no action if a later run has fetched the same request; these do. An empty
-    page is an answer, not a failure.
+    page is an answer, not a failure. Of attempts at the same time, the last to land is the latest.
     """
     decoded = decode_search_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), ["id"])
-    answered_at = F.when(F.col("records").isNotNull(), F.col("fetched_at"))
+    attempt = F.struct(*PAGE_ORDER)
     requests = decoded.groupBy("topic", "rating", "lang", "page_limit", "page_offset").agg(
-        F.max("fetched_at").alias("last_tried_at"), F.max(answered_at).alias("last_answered_at")
+        F.max(attempt).alias("last_tried_at"),
+        F.max(F.when(F.col("records").isNotNull(), attempt)).alias("last_answered_at"),
     )
-    return requests.where(~F.col("last_answered_at").eqNullSafe(F.col("last_tried_at")))
+    times = {name: F.col(name)["fetched_at"] for name in ("last_tried_at", "last_answered_at")}
+    return requests.where(~F.equal_null(*times)).withColumns(times)
 
 
 def gif_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,8 +65,9 @@ def gif_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Accepted and rejected records are saved apart, the rejected ones with their raw values.
     """
     folder = f"{output_folder(spark, out_dir)}/gif_rejects"
-    pages = read_table(spark, data_dir, GIF_SEARCH_PAGES).dropDuplicates(GIF_SEARCH_PAGES.key)
-    records = screened_records(screen_pages(decode_search_pages(pages)))
+    decoded = decode_search_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES))
+    pages = drop_copies(decoded.drop("raw_content"), GIF_SEARCH_PAGES.key)
+    records = screened_records(screen_pages(pages))
     verdict = F.when(F.col("reasons") == NO_FAULTS, "accepted").otherwise("rejected")
     # One write fills both folders, so that the pages are parsed only once.
     saved = publish(records.withColumn("verdict", verdict), folder, partition_by=["verdict"])

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtally.feeds.listings import LISTING_COLUMNS, RECORD_ORDER, check_listings, with_city
+from pawtally.feeds.listings import LISTING_COLUMNS, RECORD_ORDER, check_listings_once, with_city
 from pawtally.functions.times import month_start, seconds_between
 from pawtally.operators.ordered import max_so_far, with_running
 from pawtally.operators.validation import Checked
@@ -25,7 +25,7 @@ def listing_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Accepted and rejected records are saved apart, the rejected ones with their raw values.
     """
-    accepted, rejected = check_listings(read_table(spark, data_dir, LISTING_FEED))
+    accepted, rejected = check_listings_once(read_table(spark, data_dir, LISTING_FEED))
     typed = accepted.select(*RECORD_ORDER, "topic", *LISTING_COLUMNS)
     saved = publish_checked(
         Checked(drop_copies(typed, LISTING_FEED.key), drop_copies(rejected, LISTING_FEED.key)),

@@ -5,7 +5,7 @@ The reports count moments, not rows: a litter of kittens listed in the same seco
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.functions.times import day_of
@@ -49,6 +49,14 @@ def countable_events(
     return (activity.distinct() if distinct else activity).withColumn("day", day_of("moment"))
 
 
+def series_cells(series: Series) -> dict[str, Column]:
+    """For each series, whether a row belongs to it."""
+    return {
+        name: (F.col("source") == source) & (F.col("species") == species)
+        for name, (source, species) in series.items()
+    }
+
+
 def daily_series(
     activity: DataFrame,
     period: Period | None = None,
@@ -56,12 +64,8 @@ def daily_series(
     distinct: bool = True,
 ) -> DataFrame:
     """The report's series as columns, for each ``day`` that has activity of their species."""
-    cells = {
-        name: (F.col("source") == source) & (F.col("species") == species)
-        for name, (source, species) in series.items()
-    }
     relevant = activity.where(F.col("species").isin([species for _, species in series.values()]))
-    return count_cells(countable_events(relevant, period, distinct), ["day"], cells)
+    return count_cells(countable_events(relevant, period, distinct), ["day"], series_cells(series))
 
 
 def series_volumes(activity: DataFrame, period: Period) -> DataFrame:

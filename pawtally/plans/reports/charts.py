@@ -63,19 +63,19 @@ def report_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     If a file has a day twice, the later line wins. Lines that are neither a header nor valid go
     to quarantine, as ``bad_line`` or ``bad_date``.
     """
-    parsed = parse_report_lines(read_table(spark, data_dir, REPORT_LINES))
-    lines = with_costly_column(parsed, "day", parse_report_date(F.col("date")))
+    valid, invalid = check_report_lines(read_table(spark, data_dir, REPORT_LINES))
+    entries = valid.select("file_id", "date", "line_no", *REPORT_SERIES)
+    checked = Checked(latest_per_key(entries, ["file_id", "date"], ["line_no"]), invalid)
+    return publish_checked(checked, f"{output_folder(spark, out_dir)}/report_csv_import").accepted
 
-    valid = lines.where(F.col("day").isNotNull()).select(
-        "file_id", F.col("day").alias("date"), "line_no", *REPORT_SERIES
-    )
+
+def check_report_lines(lines: DataFrame) -> Checked:
+    """Valid lines with their ``date`` and counts, and all others but headers with ``reasons``."""
+    parsed = with_costly_column(parse_report_lines(lines), "day", parse_report_date(F.col("date")))
+    valid = parsed.where(F.col("day").isNotNull()).withColumn("date", F.col("day")).drop("day")
+    invalid = parsed.where(F.col("day").isNull() & ~F.col("line_text").eqNullSafe(HEADER))
     reasons = F.when(F.col("date").isNull(), "bad_line").otherwise("bad_date")
-    invalid = lines.where(F.col("day").isNull() & ~F.col("line_text").eqNullSafe(HEADER))
-    checked = Checked(
-        latest_per_key(valid, ["file_id", "date"], ["line_no"]),
-        invalid.select(*REPORT_LINES.columns, reasons.alias("reasons")),
-    )
-    return publish_checked(checked, f"{output_folder(spark, out_dir)}/report_csv_import").accepted
+    return Checked(valid, invalid.select(*lines.columns, reasons.alias("reasons")))
 
 
 def report_day_groups(spark: SparkSession, data_dir: str, period: Period = LONG_RANGE) -> DataFrame:

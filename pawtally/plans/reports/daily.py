@@ -15,6 +15,7 @@ from pawtally.plans.reports.activity import (
     daily_series,
     read_activity,
     reported_species,
+    series_cells,
 )
 from pawtally.presets import LONG_RANGE, REPORT_SERIES, REPORT_WEEK, SEARCH_TYPE_BY_SOURCE, Series
 from pawtally.schemas import LISTING_STORE
@@ -43,6 +44,17 @@ def build_report(
     return report.select(day_text("day").alias("date"), *series)
 
 
+def report_from_counts(counts: DataFrame, period: Period) -> DataFrame:
+    """Like `build_report`, from rows that add a ``count`` to a day, source and species."""
+    totals = (
+        F.sum(F.when(is_counted, F.col("count"))).alias(name)
+        for name, is_counted in series_cells(REPORT_SERIES).items()
+    )
+    daily = counts.where(period.contains("day")).groupBy("day").agg(*totals)
+    report = fill_days(daily, period.widened(after=1))
+    return report.select(day_text("day").alias("date"), *REPORT_SERIES)
+
+
 def daily_report(
     spark: SparkSession,
     data_dir: str,
@@ -80,7 +92,7 @@ def city_daily_report(
 ) -> DataFrame:
     """Write the listing side of the daily report for every city with listings, and return it.
 
-    It replaces an earlier city report in ``out_dir`` as that table's current version.
+    It replaces an earlier city report in ``out_dir``.
     """
     listings = reported_species(read_table(spark, data_dir, LISTING_STORE))
     activity = listings.select("city", "species", F.col("date_published").alias("moment"))

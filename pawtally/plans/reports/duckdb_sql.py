@@ -251,3 +251,21 @@ FROM ((WITH {activity()} SELECT *, false AS merged FROM activity)
       UNION ALL
       (WITH {activity("merged_listings", "merged_gifs")} SELECT *, true FROM activity))
 WHERE species IN ('Cat', 'Dog') GROUP BY day, source, species HAVING old_count <> new_count"""
+
+DASHBOARD_EXTRACT = """
+WITH latest AS (
+    SELECT id, status, lat, lon FROM listing_feed
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, record_id DESC) = 1
+),
+stored AS (
+    SELECT *, 'listing' AS source, id::VARCHAR AS record_key, date_published AS event_time
+    FROM listing_store LEFT JOIN latest USING (id)
+    UNION ALL BY NAME
+    SELECT *, 'gif' AS source, gif_id AS record_key, trending_datetime AS event_time FROM gif_store
+)
+SELECT source, record_key, topic, species, event_time, event_time::DATE AS day,
+       age, gender, city, status, lat, lon, slug, gif_url,
+       if(species IN ('Cat', 'Dog') AND event_time IS NOT NULL AND row_number() OVER (
+              PARTITION BY source, species, event_time ORDER BY record_key, topic) = 1, 1, 0)
+           AS report_weight
+FROM stored"""

@@ -11,7 +11,7 @@ from pawtally.plans.reports.activity import combine_activity, countable_events,
 from pawtally.plans.staging.merges import STAGE_ORDER, searched_gifs
 from pawtally.schemas import GIF_STAGE, GIF_STORE, LISTING_STAGE, LISTING_STORE
 from pawtally.sources.tables import read_table
-from pawtally.sources.versioned import SnapshotTable
+from pawtally.sources.versioned import publish
 from pawtally.workspace import output_folder
 
 _CELL = ["day", "source", "species"]
@@ -20,15 +20,15 @@ _CELL = ["day", "source", "species"]
 def report_restatement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the daily counts before and after staging is merged, and list those that changed.
 
-    Both versions stay in the ``daily_counts`` table. A day whose rows all moved elsewhere remains
+    Both versions stay under ``daily_counts``. A day whose rows all moved elsewhere remains
     in the new one with a count of 0, so that its old count is visibly taken back.
     """
     listings = read_table(spark, data_dir, LISTING_STORE).select(
         *LISTING_STORE.key, "species", "date_published"
     )
     gifs = read_table(spark, data_dir, GIF_STORE).select(*GIF_STORE.key, "trending_datetime")
-    saved = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/daily_counts")
-    old = saved.publish(_daily_counts(listings, gifs))
+    folder = f"{output_folder(spark, out_dir)}/daily_counts"
+    old = publish(_daily_counts(listings, gifs), f"{folder}/as_first_counted")
 
     staged_listings = require_key(read_table(spark, data_dir, LISTING_STAGE), "id").accepted
     staged_gifs = require_key(read_table(spark, data_dir, GIF_STAGE), "gif_id").accepted
@@ -37,7 +37,8 @@ def report_restatement(spark: SparkSession, data_dir: str, out_dir: str | None =
         upsert(gifs, searched_gifs(staged_gifs), GIF_STORE.key, STAGE_ORDER),
     )
     emptied = old.withColumn("count", F.lit(0))
-    new = saved.publish(recounted.union(emptied).groupBy(_CELL).agg(F.max("count").alias("count")))
+    restated = recounted.union(emptied).groupBy(_CELL).agg(F.max("count").alias("count"))
+    new = publish(restated, f"{folder}/restated")
 
     return (
         new.withColumnRenamed("count", "new_count")

@@ -64,11 +64,37 @@ class GifSearch:
     max_offset: int | None = 5000
     quota: int | None = 200
 
+    @property
+    def topic_by_species(self) -> dict[str, str]:
+        return {species: topic for topic, species in self.species_by_topic.items()}
+
+
+@dataclass(frozen=True)
+class Area:
+    """Everything within some miles of a position, given in degrees."""
+
+    lat: float
+    lon: float
+    miles: float = 50
+
 
 @dataclass(frozen=True)
 class ListingRequest:
-    """The listings to load. Without ``published``, any publication time will do, even none."""
+    """The listings to load. Without ``published`` or ``area``, any will do, even none at all."""
 
     topics: tuple[str, ...] = TOPICS
     status: str = ADOPTABLE
     published: Period | None = COLLECTION_PERIOD
+    area: Area | None = None
+
+
+def species_of(topic: str) -> str:
+    """How the services label what they return for a topic."""
+    return topic.capitalize()
+
+
+def report_series(search: GifSearch, request: ListingRequest) -> dict[str, tuple[str, str]]:
+    """A report column for each topic that is collected; by default those of `REPORT_SERIES`."""
+    listings = {f"{topic}_adoption": ("listing", species_of(topic)) for topic in request.topics}
+    gifs = {f"{topic}_post": ("gif", label) for topic, label in search.species_by_topic.items()}
+    return listings | gifs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -10,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path or URI."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -29,22 +31,35 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def literally(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern."""
-    file_system, glob = resolve(spark, f"{folder}/{pattern}")
+    file_system, glob = resolve(spark, f"{literally(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write one file's content to ``target``, also from one file system to another."""
-    delete_source, overwrite = False, True
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *resolve(spark, source),
-        *resolve(spark, target),
-        delete_source,
-        overwrite,
-        spark._jsc.hadoopConfiguration(),
-    )
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use, on the same file system."""
+    file_system, new = resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(resolve(spark, source)[1], new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target`` another file's content. It is copied beside it first, so never half there."""
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    file_system, beside = resolve(spark, unused(posixpath.dirname(target), "_draft-"))
+    hadoop.FileUtil.copy(*resolve(spark, source), file_system, beside, False, settings)
+
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(file_system.getUri(), settings)
+    files.rename(beside, resolve(spark, target)[1], overwrite)
 
 
 def unused(parent: str, prefix: str) -> str:

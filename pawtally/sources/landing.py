@@ -14,14 +14,15 @@ JSON_OPTIONS = {"mode": "FAILFAST"}
 _WRITE_OPTIONS = {
     # Spark's default format would cut times to milliseconds.
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    # Compressed files are far smaller but cannot be split, so a task starts a new one regularly.
     "compression": "snappy",
-    "maxRecordsPerFile": "50000",
 }
 
 
 def land_json_lines(rows: DataFrame, landing_dir: str) -> str:
-    """Write one delivery into a new folder under ``landing_dir`` and return that folder."""
+    """Write one delivery into a new folder under ``landing_dir`` and return that folder.
+
+    A compressed file cannot be split. Each holds what one task wrote, so one task can read it.
+    """
     folder = folders.unused(landing_dir, "delivery-")
     rows.write.options(**_WRITE_OPTIONS).json(folder)
     return folder

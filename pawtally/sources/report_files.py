@@ -33,7 +33,7 @@ def write_report_csv(report: DataFrame, out_dir: str) -> str:
     ordered = report.coalesce(1).sortWithinPartitions("date")
     ordered.write.csv(draft, header=True)
     (file,) = folders.matching(spark, draft, "part-*")
-    folders.copy_file(spark, file, report_path(out_dir))
+    folders.replace_file(spark, file, report_path(out_dir))
     return report_path(out_dir)
 
 
@@ -45,6 +45,25 @@ def read_report_csv(
     return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line_text`` of the CSV files in a folder, with its ``file`` name and ``line_order``.
+
+    ``file_id`` is the last number in the name, or null. A large file is read by several tasks.
+    """
+    lines = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]")
+    # Spark gives the name as part of a URI, where a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    number = F.regexp_extract(name, r"((?:\A-)?\d+)\D*\z", 1)
+    # Within one split of a file, the ids grow from line to line.
+    order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
+    return lines.select(
+        name.alias("file"),
+        number.try_cast("long").alias("file_id"),
+        order.alias("line_order"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def parse_report_lines(lines: DataFrame) -> DataFrame:
     """Add the report's declared columns to rows of ``line_text``; null unless it is a data line.
 

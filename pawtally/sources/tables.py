@@ -7,8 +7,10 @@ may be a single file or a folder of files.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pawtally.schemas import Table
@@ -39,6 +41,29 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, table: Table) -> Dat
         return no_rows(spark, table.ddl)
 
 
+def table_bytes(spark: SparkSession, data_dir: str, table: Table) -> int:
+    """The size of a table's files; 0 if it is not there."""
+    paths = folders.matching(spark, data_dir, f"{table.name}.{{{','.join(_OPTIONS_BY_FORMAT)}}}")
+    return sum(folders.size_in_bytes(spark, path) for path in paths)
+
+
+def list_files(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of the files that a table has right now."""
+    path = f"{data_dir}/{table.name}.{_format_of(spark, data_dir, table)}"
+    modified_at = F.unix_millis("modificationTime").alias("modified_at")
+    return spark.read.load(path, "binaryFile").select("path", "length", modified_at)
+
+
+def read_files(spark: SparkSession, data_dir: str, table: Table, paths: Sequence[str]) -> DataFrame:
+    """Read some of the files that `list_files` gave."""
+    if not paths:
+        return no_rows(spark, table.ddl)
+    file_format = _format_of(spark, data_dir, table)
+    patterns = [folders.literally(path) for path in paths]
+    options = {**_OPTIONS_BY_FORMAT[file_format], "basePath": data_dir}
+    return spark.read.load(patterns, file_format, table.ddl, **options)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. Unlike ``createDataFrame([])``, reading it starts no Python worker."""
     return spark.read.schema(schema).parquet()

@@ -1,175 +1,267 @@
-"""Parquet tables that a stopped or repeated job cannot damage.
+"""Plain Parquet tables that a stopped or repeated job cannot damage.
 
-Each write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS``
-marker there. Nothing that an earlier run wrote is ever overwritten or removed. A table takes one
-writer at a time.
+Rows are first written to a draft folder, whose name hides it from readers, and then moved into
+place. What they replace is removed only if the same writer made it. Anything older is kept in a
+``_replaced`` folder, which no job reads and the folder's owner may clear at any time. A table
+takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pawtally.sources import folders
 
 
-class _NumberedWrites:
-    """The finished writes under a folder, laid out as ``<label>=<number>/attempt=<id>``."""
+class _Folder:
+    """A folder whose subfolders are only ever moved into and out of place."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, label: str, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self._spark = spark
-        self._label = label
-        self._partition_by = partition_by
+        self._own: set[str] = set()
         self._schema: StructType | None = None
 
-    def _finished(self) -> dict[int, str]:
-        markers = folders.matching(self._spark, self.folder, f"{self._label}=*/attempt=*/_SUCCESS")
-        paths = sorted(marker.removesuffix("/_SUCCESS") for marker in markers)
-        return {int(path.split("/")[-2].removeprefix(f"{self._label}=")): path for path in paths}
+    def _names(self, pattern: str) -> list[str]:
+        return [posixpath.basename(p) for p in folders.matching(self._spark, self.folder, pattern)]
 
-    def _write(self, rows: DataFrame, number: int) -> str:
-        path = folders.unused(f"{self.folder}/{self._label}={number}", "attempt=")
-        writer = rows.write.partitionBy(*self._partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        self._schema = rows.schema
+    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        path = folders.unused(f"{self.folder}/_drafts", "")
+        rows.write.partitionBy(*partition_by).parquet(path)
         return path
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            raise FileNotFoundError(f"{self.folder} holds no such finished {self._label}")
+    def _install(self, draft: str, name: str) -> None:
+        self._retire(name)
+        folders.move(self._spark, draft, f"{self.folder}/{name}")
+
+    def _retire(self, name: str) -> None:
+        file_system, path = folders.resolve(self._spark, f"{self.folder}/{name}")
+        if name in self._own:
+            self._own.remove(name)
+            file_system.delete(path, True)
+        elif file_system.exists(path):
+            kept = folders.unused(f"{self.folder}/_replaced", f"{name.strip('_')}-")
+            folders.move(self._spark, f"{self.folder}/{name}", kept)
+
+    def _read(self, *paths: str) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*paths)
+        rows = reader.option("recursiveFileLookup", True).parquet(*paths)
+        self._schema = rows.schema
+        return rows
+
 
+def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table in ``folder`` by ``rows``, which may derive from it, and read it back."""
+    parent, name = posixpath.split(folder)
+    home = _Folder(rows.sparkSession, parent or ".")
+    home._install(home._draft(rows, partition_by), name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-class AppendOnlyTable(_NumberedWrites):
+
+class AppendOnlyTable(_Folder):
     """A table that grows by numbered loads and holds each row once, such as staging.
 
     ``identity`` names the columns that tell rows apart. The first should grow with arrival, as a
-    record number or a fetch time does, because it is used to skip the files of older loads.
+    record number or a fetch time does, because it is used to skip the files of older loads. A
+    subfolder ``loads=<first>-<last>`` holds one load or, after `compact`, several.
     """
 
+    COMPACTED_TOGETHER = 16
+
     def __init__(self, spark: SparkSession, folder: str, identity: Sequence[str]) -> None:
-        super().__init__(spark, folder, "load")
+        super().__init__(spark, folder)
         self._identity = list(identity)
 
     def last_load(self) -> int:
-        """The number of the newest finished load, or 0."""
-        return max(self._finished(), default=0)
-
-    def read(self, after: int = 0, through: int | None = None) -> DataFrame:
-        """The rows of all loads, or of those in a range of numbers."""
-        return self._read(self._loads(after, through))
-
-    def size_in_bytes(self, after: int = 0) -> int:
-        return sum(folders.size_in_bytes(self._spark, path) for path in self._loads(after))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add distinct rows as the next load, except those that the table already holds."""
-        last_load = self.last_load()
-        if not last_load:
-            self._write(rows, 1)
-            return
-
-        arrival, held = self._identity[0], self.read()
+        """The number of the newest load, or 0."""
+        return max((loads[-1] for loads in self._groups()), default=0)
+
+    def read(self, after: int = 0) -> DataFrame:
+        """The rows of all loads, or of those after one that is not compacted with later ones."""
+        names = [self._name(loads) for loads in self._groups() if loads[-1] > after]
+        if not names:
+            raise FileNotFoundError(f"{self.folder} holds no load after {after}")
+        return self._read(*(f"{self.folder}/{name}" for name in names))
+
+    def read_around(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows within the range that ``column`` has in other rows. Other files are skipped."""
+        held = self.read()
         # The bounds travel as text, so that a time never passes through Python's time zone.
-        bounds = rows.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
-        if None in tuple(bounds):
-            return
-        lowest, highest = (F.lit(bound).cast(held.schema[arrival].dataType) for bound in bounds)
-        nearby = held.where(F.col(arrival).between(lowest, highest)).select(self._identity)
-        self._write(rows.join(nearby, self._identity, "left_anti").to(held.schema), last_load + 1)
-
-    def _loads(self, after: int, through: int | None = None) -> list[str]:
-        return [
-            path
-            for number, path in self._finished().items()
-            if number > after and (through is None or number <= through)
-        ]
-
+        bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        lowest, highest = (F.lit(bound).cast(held.schema[column].dataType) for bound in bounds)
+        return held.where(F.col(column).between(lowest, highest))
 
-class SnapshotTable(_NumberedWrites):
-    """A table that is replaced as a whole. Readers get the newest finished version.
-
-    A stream publishes after every batch, so of the versions that one instance writes, only the
-    last `KEPT_VERSIONS` stay.
+    def append(self, rows: DataFrame) -> None:
+        """Add as the next load those of these distinct rows that are new, if there are any.
+
+        The first load may be empty; it gives the table its columns. Later ones read the first
+        identity column twice, so materialize rows that are costly to compute.
+        """
+        number = self.last_load() + 1
+        if number > 1:
+            nearby = self.read_around(rows, self._identity[0])
+            rows = rows.join(nearby, self._identity, "left_anti").to(nearby.schema)
+        draft, self._schema = self._draft(rows), rows.schema
+        if number > 1 and self._read(draft).isEmpty():
+            file_system, path = folders.resolve(self._spark, draft)
+            file_system.delete(path, True)
+        else:
+            self._add(draft, range(number, number + 1))
+
+    def compact(self) -> None:
+        """Rewrite the newest subfolders as one, for as long as enough of them are equally small.
+
+        A table of n loads so keeps about log n subfolders, and writes a row about log n times.
+        """
+        while True:
+            groups = self._groups()
+            alike = [loads for loads in groups if len(loads) <= len(groups[-1])]
+            if len(alike) < self.COMPACTED_TOGETHER:
+                return
+            united = range(alike[0].start, alike[-1].stop)
+            self._add(self._draft(self.read(after=united.start - 1).hint("rebalance")), united)
+
+    def _add(self, draft: str, loads: range) -> None:
+        self._install(draft, self._name(loads))
+        self._own.add(self._name(loads))
+        for name in set(self._names("loads=*")) - set(map(self._name, self._groups())):
+            self._retire(name)
+
+    def _groups(self) -> list[range]:
+        """The subfolders' loads in order, without those that a compacted subfolder holds too."""
+        bounds = (map(int, name.split("=")[1].split("-")) for name in self._names("loads=*"))
+        groups: list[range] = []
+        for first, last in sorted(map(tuple, bounds), key=lambda pair: (pair[0], -pair[1])):
+            if not groups or first >= groups[-1].stop:
+                groups.append(range(first, last + 1))
+        return groups
+
+    @staticmethod
+    def _name(loads: range) -> str:
+        return f"loads={loads[0]}-{loads[-1]}"
+
+
+class BucketedTable(_Folder):
+    """A table partitioned by a hash of one column, so that an update rewrites only some buckets.
+
+    An update counts once its draft is renamed to ``_version-<number>-<buckets>``. Its buckets are
+    then moved out of that folder one by one; after a stop, the next writer moves the rest.
+    The buckets are doubled in number whenever they have outgrown `BUCKET_BYTES`.
     """
 
-    KEPT_VERSIONS = 3
-
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, folder, "version", partition_by)
-        self._own_versions: list[str] = []
-
-    def versions(self) -> list[int]:
-        return sorted(self._finished())
-
-    def current_version(self) -> int:
-        """The number of the newest finished version, or 0."""
-        return max(self._finished(), default=0)
+    MIN_BUCKETS = 8
+    BUCKET_BYTES = 64 << 20
 
-    def read(self, version: int | None = None) -> DataFrame:
-        finished = self._finished()
-        version = version or max(finished, default=0)
-        return self._read([finished[version]] if version in finished else [])
-
-    def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Write a new version, which may be derived from the current one, and read it back."""
-        path = self._write(rows, version or self.current_version() + 1)
-        self._own_versions.append(path)
-        if len(self._own_versions) > self.KEPT_VERSIONS:
-            file_system, oldest = folders.resolve(self._spark, self._own_versions.pop(0))
-            file_system.delete(oldest, True)
-        return self._read([path])
+    def __init__(self, spark: SparkSession, folder: str, bucket_by: str) -> None:
+        super().__init__(spark, folder)
+        self._bucket_by = bucket_by
 
+    def version(self) -> int:
+        """The number of the last update, or 0."""
+        self._finish_update()
+        return self._state()[0]
 
-class MergedTable(SnapshotTable):
-    """A table that follows the loads of an append-only ``source``.
+    def read(self) -> DataFrame:
+        self._finish_update()
+        return self._read(self.folder)
 
-    ``merge`` takes the table's rows, or ``None`` the first time, and the rows of the loads that it
-    does not have yet, and returns the new table. A version bears the number of the last load in
-    it. So a job that stopped after a load finds it waiting, and no load is ever merged twice.
+    def update(
+        self,
+        version: int,
+        change: Callable[[DataFrame | None], DataFrame],
+        keys: DataFrame,
+        on_change: Callable[[DataFrame | None, DataFrame], None] | None = None,
+        first_size: int = 0,
+    ) -> None:
+        """Replace the rows of the buckets that hold ``keys`` by what ``change`` makes of them.
+
+        The first time, it gets ``None`` and gives the whole table, of about ``first_size`` bytes.
+        ``on_change`` sees those buckets before and after, ahead of the update taking effect, so
+        after a stop it is called again. A version that the table already has is ignored.
+        """
+        current, buckets = self._state()
+        if version <= current:
+            return
+        if current:
+            table = self.read()
+            touched = [row[0] for row in keys.select(self._bucket(buckets)).distinct().collect()]
+            paths = [f"{self.folder}/bucket={bucket}" for bucket in touched]
+            size = buckets * folders.size_in_bytes(self._spark, f"{self.folder}/bucket=0")
+            before = table if size > buckets * self.BUCKET_BYTES else self._read(*paths)
+        else:
+            size, before, touched = first_size, None, range(buckets)
+        while size > buckets * self.BUCKET_BYTES:
+            buckets *= 2
+            touched = range(buckets)
+
+        draft = self._draft_buckets(change(before), buckets, touched)
+        if on_change:
+            on_change(before, self._read(draft))
+        marker = f"_version-{version}-{buckets}"
+        self._install(draft, marker)
+        self._finish_update()
+        self._own.update([marker, *(f"bucket={bucket}" for bucket in touched)])
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(buckets))
+
+    def _draft_buckets(self, rows: DataFrame, buckets: int, touched: Sequence[int]) -> str:
+        """A folder for every touched bucket. Bucket 0 always has a file, to hold the columns."""
+        bucketed = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        draft, self._schema = self._draft(bucketed, ["bucket"]), rows.schema
+        if 0 in touched and not folders.exists(self._spark, f"{draft}/bucket=0"):
+            self._read().write.parquet(f"{draft}/bucket=0")
+        for bucket in touched:
+            file_system, path = folders.resolve(self._spark, f"{draft}/bucket={bucket}")
+            file_system.mkdirs(path)
+        return draft
+
+    def _state(self) -> tuple[int, int]:
+        states = (tuple(map(int, name.split("-")[1:])) for name in self._names("_version-*"))
+        return max(states, default=(0, self.MIN_BUCKETS))
+
+    def _finish_update(self) -> None:
+        marker = "_version-{}-{}".format(*self._state())
+        for name in self._names(f"{marker}/bucket=*"):
+            self._install(f"{self.folder}/{marker}/{name}", name)
+        for name in set(self._names("_version-*")) - {marker}:
+            self._retire(name)
+
+
+class MergedTable(BucketedTable):
+    """A bucketed table that follows the loads of an append-only ``source``.
+
+    ``merge`` takes some of the table's rows, or ``None`` the first time, and the rows of the loads
+    that it does not have yet. ``keys`` derives from those the values of ``bucket_by`` that they can
+    change. A version bears the number of the last load in it. So a job that stopped after a load
+    finds it waiting, and no load is ever merged twice.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
         folder: str,
         source: AppendOnlyTable,
         merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+        bucket_by: str,
+        keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(source._spark, folder, bucket_by)
         self.source = source
         self._merge = merge
-
-    def catch_up(self, rewrite_share: float = 0.0) -> None:
-        """Write a version with the waiting loads, once they are that share of the table's size."""
-        if not self.current_version():
-            self.publish(self._merge(None, self.source.read()), self.source.last_load())
-        elif self._has_waiting_rows() and self._waiting_share() >= rewrite_share:
-            self.publish(self._with_waiting_rows(), self.source.last_load())
-
-    def up_to_date(self) -> DataFrame:
-        """The table with every load in it; any that are still waiting are merged as it is read."""
-        return self._with_waiting_rows() if self._has_waiting_rows() else self.read()
-
-    def _has_waiting_rows(self) -> bool:
-        merged = self.current_version()
-        return merged < self.source.last_load() and not self.source.read(after=merged).isEmpty()
-
-    def _with_waiting_rows(self) -> DataFrame:
-        return self._merge(self.read(), self.source.read(after=self.current_version()))
-
-    def _waiting_share(self) -> float:
-        merged, path = max(self._finished().items())
-        return self.source.size_in_bytes(after=merged) / folders.size_in_bytes(self._spark, path)
-
-
-def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the next version of the table in ``folder`` and read them back."""
-    return SnapshotTable(rows.sparkSession, folder, partition_by).publish(rows)
+        self._keys = keys
+
+    def catch_up(self) -> None:
+        """Merge the waiting loads."""
+        merged, last_load = self.version(), self.source.last_load()
+        if merged < last_load:
+            waiting = self.source.read(after=merged)
+            size = 0 if merged else folders.size_in_bytes(self._spark, self.source.folder)
+            self.update(
+                last_load, lambda rows: self._merge(rows, waiting), self._keys(waiting), None, size
+            )
+            self.source.compact()

@@ -1,113 +1,61 @@
-"""Keeping the final tables and the daily report current as data lands."""
+"""Keeping the final tables current as data lands."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pawtally.operators.merge import upsert, with_order_columns
-from pawtally.periods import Period
-from pawtally.plans.ingest.gifs import GifSearchLoader
+from pawtally.plans.ingest.gifs import GifSearchLoader, TrendingLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.plans.ingest.loader import Loader
-from pawtally.plans.reports.daily import build_report
-from pawtally.plans.staging.merges import STAGE_ORDER, searched_gifs
-from pawtally.presets import LONG_RANGE, GifSearch, ListingRequest
-from pawtally.schemas import GIF_STAGE, GIF_STORE, LISTING_STAGE, LISTING_STORE
-from pawtally.sources.report_files import read_report_csv, report_path, write_report_csv
-from pawtally.sources.tables import read_table, stream_table
-from pawtally.sources.versioned import AppendOnlyTable, MergedTable
+from pawtally.presets import GifSearch, ListingRequest
+from pawtally.sources.tables import stream_table
 from pawtally.streaming.runner import Pace, run_stream
-from pawtally.workspace import output_folder
-
-_ACTIVITY_KEY = ("record_key", "source", "filed_under")
 
 
 def stream_gif_search_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    search: GifSearch = GifSearch(max_offset=None, quota=None),
 ) -> DataFrame:
     """Clean, stage and merge GIF search pages as they land, and return the GIF store.
 
-    There is no quota, because a run's pages may land in any order. A late page never replaces
-    what a newer one said.
+    By default there is no quota. A late page never replaces what a newer one said.
     """
-    unlimited = GifSearch(max_offset=None, quota=None)
-    return follow_feed(GifSearchLoader(spark, data_dir, out_dir, unlimited), pace)
+    return follow_feed(GifSearchLoader(spark, data_dir, out_dir, search), pace)
 
 
 def stream_listing_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Validate, stage and merge adoptable listings of any date as they land; return the store.
-
-    A late record never replaces what a newer one said.
-    """
-    any_date = ListingRequest(published=None)
-    return follow_feed(ListingLoader(spark, data_dir, out_dir, any_date), pace)
-
-
-def follow_feed(loader: Loader, pace: Pace = Pace()) -> DataFrame:
-    """Feed any loader from a stream of its feed's files, and return its final table."""
-    landed = stream_table(loader.spark, loader.data_dir, loader.feed, pace.files_per_batch)
-    load = partial(loader.load, rewrite_share=pace.rewrite_share)
-    run_stream(loader.requested(landed), load, loader.final, pace)
-    return loader.table()
-
-
-def stream_daily_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     pace: Pace = Pace(),
-    period: Period = LONG_RANGE,
+    request: ListingRequest = ListingRequest(published=None),
 ) -> DataFrame:
-    """Rewrite the daily report after each batch of staged listings and GIFs, and return it.
+    """Validate, stage and merge adoptable listings of any date as they land; return the store.
 
-    A staged row can move a listing or GIF to another day, so counts cannot just be added up. The
-    job keeps the current species and time of every stored row, and counts again from those.
+    A late record never replaces what a newer one said.
     """
-    folder = f"{output_folder(spark, out_dir)}/stream_daily_report"
-    arrived = AppendOnlyTable(spark, f"{folder}/arrived", [*STAGE_ORDER, "source"])
-
-    def merge(current: DataFrame | None, changes: DataFrame) -> DataFrame:
-        if current is None:
-            stores = (read_table(spark, data_dir, store) for store in (LISTING_STORE, GIF_STORE))
-            current = with_order_columns(_keyed_activity(*stores), changes, STAGE_ORDER)
-        return upsert(current, changes, _ACTIVITY_KEY, STAGE_ORDER)
-
-    activity = MergedTable(spark, f"{folder}/activity", arrived, merge)
+    return follow_feed(ListingLoader(spark, data_dir, out_dir, request), pace)
 
-    def refresh(batch: DataFrame) -> None:
-        arrived.append(batch)
-        activity.catch_up(pace.rewrite_share)
-        current = activity.up_to_date().select("source", "species", "moment")
-        write_report_csv(build_report(current, period), folder)
 
-    staged = _keyed_activity(
-        stream_table(spark, data_dir, LISTING_STAGE, pace.files_per_batch),
-        searched_gifs(stream_table(spark, data_dir, GIF_STAGE, pace.files_per_batch)),
-        *STAGE_ORDER,
-    )
-    run_stream(staged, refresh, activity, pace)
-    return read_report_csv(spark, report_path(folder))
+def stream_trending_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Clean and stage trending pages as they land, and merge their pet GIFs into the shared table.
 
+    The audit has the table's size after each batch. A late page never replaces what a newer one
+    said, and a stored GIF keeps its species.
+    """
+    return follow_feed(TrendingLoader(spark, data_dir, out_dir), pace)
 
-def _keyed_activity(listings: DataFrame, gifs: DataFrame, *extra: str) -> DataFrame:
-    """What the report needs of each listing and GIF, under a key that suits both."""
 
-    def aligned(rows: DataFrame, source: str, key: tuple[str, ...], time: str) -> DataFrame:
-        id_column, filed_under = key
-        return rows.where(F.col(id_column).isNotNull()).select(
-            F.col(id_column).cast("string").alias("record_key"),
-            F.lit(source).alias("source"),
-            F.col(filed_under).alias("filed_under"),
-            "species",
-            F.col(time).alias("moment"),
-            *extra,
-        )
+def follow_feed(loader: Loader, pace: Pace = Pace()) -> DataFrame:
+    """Feed any loader from a stream of its feed's files, and return its final table.
 
-    return aligned(listings, "listing", LISTING_STORE.key, "date_published").union(
-        aligned(gifs, "gif", GIF_STORE.key, "trending_datetime")
-    )
+    Settings that change between two starts apply only to the files that land afterwards.
+    """
+    landed = stream_table(loader.spark, loader.data_dir, loader.feed, pace.files_per_batch)
+    run_stream(loader.requested(landed), loader.load, loader.final, pace)
+    return loader.table()

@@ -28,7 +28,7 @@ def stream_search_alerts(
     """
     folder = f"{output_folder(spark, out_dir)}/search_alerts"
     raised = AppendOnlyTable(spark, f"{folder}/raised", ["first_matched_at", *_ALERT_KEY])
-    alerts = MergedTable(spark, f"{folder}/alerts", raised, _add_alerts)
+    alerts = MergedTable(f"{folder}/alerts", raised, _add_alerts, bucket_by="id")
 
     def raise_alerts(records: DataFrame) -> DataFrame:
         matches = match_searches(records, read_table(spark, data_dir, LISTING_SEARCHES))
@@ -48,7 +48,7 @@ def stream_fetch_health(
     """
     folder = f"{output_folder(spark, out_dir)}/fetch_health"
     counted = AppendOnlyTable(spark, f"{folder}/pages", GIF_SEARCH_PAGES.key)
-    health = MergedTable(spark, f"{folder}/periods", counted, _add_pages)
+    health = MergedTable(f"{folder}/periods", counted, _add_pages, bucket_by="topic")
 
     landed = stream_table(spark, data_dir, GIF_SEARCH_PAGES, pace.files_per_batch)
     pages = decode_search_pages(landed, ["id"]).select(

@@ -9,26 +9,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pawtally.sources.tables import no_rows
-from pawtally.sources.versioned import MergedTable
-from pawtally.workspace import scratch_scope
+from pawtally.sources.versioned import BucketedTable, MergedTable
+from pawtally.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input and how often it rewrites its result.
+    """How a stream takes its input.
 
     By default it takes all waiting files in one batch and stops. With ``poll_every``, such as
     ``"1 hour"``, it keeps running until it is stopped.
-
-    By default each batch is merged into a new version of the result. For a result far larger than
-    a batch, set ``rewrite_share`` to, say, 0.1: batches are then only appended, and merged on
-    reading, until they add up to a tenth of the result. What is written then grows with the input
-    instead of with the number of batches.
     """
 
     files_per_batch: int | None = None
     poll_every: str | None = None
-    rewrite_share: float = 0.0
 
 
 def follow(
@@ -37,15 +31,15 @@ def follow(
     """Append each prepared batch to the table's source and merge it; then return the table."""
 
     def take_in(batch: DataFrame) -> None:
-        table.source.append(prepare(batch))
-        table.catch_up(pace.rewrite_share)
+        table.source.append(materialize(prepare(batch)))
+        table.catch_up()
 
     run_stream(stream, take_in, table, pace)
-    return table.up_to_date()
+    return table.read()
 
 
 def run_stream(
-    stream: DataFrame, handle_batch: Callable[[DataFrame], None], result: MergedTable, pace: Pace
+    stream: DataFrame, handle_batch: Callable[[DataFrame], None], result: BucketedTable, pace: Pace
 ) -> None:
     """Pass each batch to a function that keeps ``result`` current.
 

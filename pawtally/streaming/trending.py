@@ -39,7 +39,8 @@ def stream_trending_spells(
     landed = stream_table(spark, data_dir, GIF_TRENDING_PAGES, pace.files_per_batch)
     pages = _page_ids(decode_trending_pages(landed), "trending")
     folder = f"{output_folder(spark, out_dir)}/trending_spells"
-    spells = MergedTable(spark, f"{folder}/spells", _page_log(spark, folder), _extend_spells)
+    log = _page_log(spark, folder)
+    spells = MergedTable(f"{folder}/spells", log, _extend_spells, "gif_id", _sightings)
     return follow(pages, _each_page_once, spells, pace)
 
 
@@ -57,7 +58,8 @@ def stream_search_trending_matches(
     )
     folder = f"{output_folder(spark, out_dir)}/search_trending_matches"
     log = _page_log(spark, folder)
-    matches = MergedTable(spark, f"{folder}/matches", log, partial(_refresh_matches, log))
+    refresh = partial(_refresh_matches, log)
+    matches = MergedTable(f"{folder}/matches", log, refresh, "gif_id", _sightings)
     return follow(pages, _each_page_once, matches, pace)
 
 

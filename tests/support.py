@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -75,8 +76,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     """Check that a result has the statement's columns and rows; return the number of rows."""
     columns, expected = query(data_dir, sql)
     assert result.columns == columns
+    nearly = partial(pytest.approx, rel=1e-9, abs=1e-6, nan_ok=True)
     tolerant = [
-        tuple(pytest.approx(v, rel=1e-9, abs=1e-6) if isinstance(v, float) else v for v in row)
+        tuple(nearly(value) if isinstance(value, float) else value for value in row)
         for row in sorted_rows(expected)
     ]
     assert sorted_rows(result) == tolerant

@@ -9,7 +9,8 @@ from pawtally.operators.merge import MergeConflictError
 from pawtally.schemas import LISTING_STAGE
 from pawtally.sources.database import Database
 from pawtally.sources.tables import read_table
-from pawtally.sources.versioned import AppendOnlyTable, SnapshotTable
+from pawtally.sources.versioned import AppendOnlyTable
+from tests.samples import listing_record, search_page
 from tests.support import land, sorted_rows
 
 
@@ -25,7 +26,7 @@ def test_the_refresh_takes_folders_and_dates(odd_dir, out_dir, capsys, caplog):
 
 def test_a_job_that_writes_nothing_itself_is_saved_under_its_name(spark, odd_dir, out_dir):
     main(["gif_daily_volume", "--input", odd_dir, "--output", out_dir])
-    saved = SnapshotTable(spark, f"{out_dir}/gif_daily_volume").read()
+    saved = spark.read.parquet(f"{out_dir}/gif_daily_volume")
     assert sorted_rows(saved) == sorted_rows(jobs.gif_daily_volume(spark, odd_dir))
 
 
@@ -47,10 +48,23 @@ def test_a_stream_takes_its_pace(spark, data_dir, out_dir):
     for number in (1, 2):
         page = {"page_id": number, "topic": "cat", "fetched_at": datetime(2021, 4, 1)}
         land(data_dir, gif_search_pages=[page])
-    pace = ["--files-per-batch", "1", "--rewrite-share", "100"]
+    pace = ["--files-per-batch", "1"]
     main(["stream_fetch_health", "--input", data_dir, "--output", out_dir, *pace])
     assert AppendOnlyTable(spark, f"{out_dir}/fetch_health/pages", ["page_id"]).last_load() == 2
-    assert SnapshotTable(spark, f"{out_dir}/fetch_health/periods").versions() == [1]
+    periods = spark.read.parquet(f"{out_dir}/fetch_health/periods")
+    assert sorted_rows(periods.select("page_count")) == [(2,)] * 4
+
+
+def test_the_refresh_takes_the_collections_settings(data_dir, out_dir):
+    birds = [listing_record(n, topic="bird", species="Bird", lat=40.0 + n) for n in range(2)]
+    birds[1]["published_at"] = "2021-04-02T13:00:00"
+    page = search_page(1, "ab", topic="funny", rating="pg", lang="es")
+    land(data_dir, listing_feed=birds, gif_search_pages=[page])
+    choices = """--gif-topics funny --rating pg --lang es --listing-topics bird
+        --published 2021-04-01 2021-04-08 --near 40 -75 50"""
+    main(["full_refresh", "--input", data_dir, "--output", out_dir, *choices.split()])
+    lines = Path(out_dir, "daily_report.csv").read_text().splitlines()
+    assert (lines[0], lines[2]) == ("date,bird_adoption,funny_post", "2021-04-02,1,2")
 
 
 def test_the_export_goes_to_the_named_database(spark, odd_dir):

@@ -15,7 +15,7 @@ from pawtally.presets import NEVER_TRENDED
 from pawtally.schemas import LISTING_STORE
 from pawtally.sources.report_files import HEADER
 from pawtally.sources.tables import read_table
-from pawtally.sources.versioned import MergedTable, SnapshotTable
+from pawtally.sources.versioned import BucketedTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, land, query, sorted_rows
 
@@ -24,7 +24,7 @@ class Stopped(Exception):
     pass
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stopped
 
 
@@ -42,7 +42,7 @@ def test_a_gif_load_quarantines_audits_and_can_be_repeated(spark, sample_dir, ou
 
     jobs.gif_search_ingest(spark, sample_dir, out_dir)
     assert [sorted_rows(table.read()) for table in tables] == contents
-    assert loader.final.versions() == [1]
+    assert loader.final.version() == loader.staging.last_load() == 1
 
 
 def test_a_first_run_needs_only_the_feeds_as_json_lines(spark, tmp_path, out_dir):
@@ -76,8 +76,8 @@ def test_a_later_load_merges_only_what_is_new(spark, data_dir, out_dir):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(MergedTable, "catch_up"), (Loader, "_added_between")],
-    ids=["before the merge", "before the audit"],
+    [(BucketedTable, "update"), (Loader, "_record_audit"), (BucketedTable, "_install")],
+    ids=["before the merge", "before the audit", "after the audit"],
 )
 def test_a_stopped_refresh_resumes(spark, odd_dir, out_dir, monkeypatch, owner, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -91,7 +91,7 @@ def test_a_stopped_refresh_resumes(spark, odd_dir, out_dir, monkeypatch, owner,
     assert_matches_sql(listings.table(), odd_dir, duckdb_sql.LISTING_INGEST)
     assert sorted_rows(listings.staging.read()) == staged
     assert sum(row.stage_added for row in listings.audit.read().collect()) == len(staged)
-    assert SnapshotTable(spark, f"{out_dir}/chart_data").read().count() == 4 * days
+    assert spark.read.parquet(f"{out_dir}/chart_data").count() == 4 * days
 
 
 def test_replaying_the_stage_append_neither_repeats_nor_removes_rows(spark, odd_dir, out_dir):
@@ -102,7 +102,7 @@ def test_replaying_the_stage_append_neither_repeats_nor_removes_rows(spark, odd_
 
 def test_staged_rows_without_a_key_go_to_quarantine(spark, sample_dir, out_dir):
     jobs.listing_stage_merge(spark, sample_dir, out_dir)
-    quarantine = SnapshotTable(spark, f"{out_dir}/listing_stage_merge/quarantine").read()
+    quarantine = spark.read.parquet(f"{out_dir}/listing_stage_merge/quarantine")
     keyless = "SELECT *, 'null_id' AS reasons FROM listing_stage WHERE id IS NULL"
     assert assert_matches_sql(quarantine, sample_dir, keyless) > 0
 
@@ -123,7 +123,7 @@ def test_failed_pages_are_saved_once_with_their_raw_content(spark, data_dir, out
     trending = {"page_id": 1, "error_text": "timed out"}
     land(data_dir, gif_search_pages=[search, search], gif_trending_pages=[trending])
     jobs.gif_failed_pages(spark, data_dir, out_dir)
-    saved = SnapshotTable(spark, f"{out_dir}/gif_failed_pages/quarantine").read()
+    saved = spark.read.parquet(f"{out_dir}/gif_failed_pages/quarantine")
     assert sorted_rows(saved.select("feed", "reason", "raw_content")) == [
         ("search", "unreadable", "<html>down</html>"),
         ("trending", "request_failed", '{"error_text":"timed out"}'),
@@ -148,5 +148,5 @@ def test_invalid_report_lines_go_to_quarantine_but_headers_do_not(spark, data_di
     texts = [HEADER, "4/1/21,1,2,3,4", "sum,1,2,3,4", None]
     lines = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     assert jobs.report_csv_import(spark, land(data_dir, report_lines=lines), out_dir).count() == 1
-    quarantine = SnapshotTable(spark, f"{out_dir}/report_csv_import/quarantine").read()
+    quarantine = spark.read.parquet(f"{out_dir}/report_csv_import/quarantine")
     assert sorted_rows(quarantine) == [(1, 3, "sum,1,2,3,4", "bad_date"), (1, 4, None, "bad_line")]

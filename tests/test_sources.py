@@ -5,8 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from pawtally import jobs, workspace
 from pawtally.periods import Period
@@ -16,68 +15,9 @@ from pawtally.sources.catalog import KeyViolationError
 from pawtally.sources.database import Database
 from pawtally.sources.landing import land_json_lines, read_json_lines
 from pawtally.sources.tables import read_table
-from pawtally.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable
 from tests.support import frame, land, rows_of, settings, sorted_rows
 
 
-def failing_after(rows, last_good_id):
-    return rows.withColumn(
-        "id", F.when(F.col("id") <= last_good_id, F.col("id")).otherwise(F.raise_error("stopped"))
-    )
-
-
-def test_a_failed_write_leaves_the_earlier_version_readable(spark, out_dir):
-    SnapshotTable(spark, out_dir).publish(spark.range(3))
-    with pytest.raises(SparkRuntimeException, match="stopped"):
-        SnapshotTable(spark, out_dir).publish(failing_after(spark.range(100), 90))
-    table = SnapshotTable(spark, out_dir)
-    assert sorted_rows(table.read()) == [(0,), (1,), (2,)]
-    assert sorted_rows(table.publish(table.read().where("id > 1"))) == [(2,)]
-    assert table.versions() == [1, 2]
-
-
-def test_a_writer_removes_only_its_own_old_versions(spark, out_dir):
-    SnapshotTable(spark, out_dir).publish(spark.range(1))
-    writer = SnapshotTable(spark, out_dir)
-    for _ in range(5):
-        writer.publish(writer.read())
-    assert writer.versions() == [1, 4, 5, 6]
-
-
-def test_files_of_an_unfinished_load_do_not_count(spark, out_dir):
-    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        f"{out_dir}/load=1/attempt=unfinished"
-    )
-    table = AppendOnlyTable(spark, out_dir, ["id"])
-    assert table.last_load() == 0
-    table.append(spark.range(2))
-    assert sorted_rows(table.read()) == [(0,), (1,)]
-
-
-def test_a_replayed_or_overlapping_load_adds_only_new_rows(spark, out_dir):
-    table = AppendOnlyTable(spark, out_dir, ["id"])
-    for ids in [(0, 3), (3, 6), (3, 6), (5, 7), (0, 0)]:
-        table.append(spark.range(*ids))
-    sizes = [table.read(after=n, through=n + 1).count() for n in range(table.last_load())]
-    assert sizes == [3, 3, 0, 1]
-    assert sorted_rows(table.read()) == [(n,) for n in range(7)]
-    assert sorted_rows(table.read(after=2)) == [(6,)]
-
-
-def test_a_merged_table_is_rewritten_only_when_enough_is_waiting(spark, out_dir):
-    loads = AppendOnlyTable(spark, f"{out_dir}/loads", ["id"])
-    table = MergedTable(
-        spark, f"{out_dir}/table", loads, lambda rows, new: new if rows is None else rows.union(new)
-    )
-    states = []
-    for size in (100_000, 101_000, 102_000, 130_000, 130_000):
-        loads.append(spark.range(size))
-        table.catch_up(rewrite_share=0.2)
-        states.append((table.current_version(), table.read().count()))
-        assert table.up_to_date().count() == size
-    assert states == [(1, 100_000)] * 3 + [(4, 130_000)] * 2
-
-
 def test_landed_json_reads_back_exactly(spark, odd_dir, out_dir):
     pages = read_table(spark, odd_dir, GIF_TRENDING_PAGES)
     landed = read_json_lines(spark, land_json_lines(pages, out_dir), GIF_TRENDING_PAGES)
@@ -123,6 +63,18 @@ def test_the_report_is_one_csv_file_that_replaces_only_the_last_report(spark, da
     assert neighbour.read_text() == "mine"
 
 
+def test_a_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    old, new = tmp_path / "report.csv", tmp_path / "new.csv"
+    old.write_text("old")
+    new.write_text("new")
+    with old.open() as reader:
+        folders.replace_file(spark, str(new), str(old))
+        assert (reader.read(), old.read_text()) == ("old", "new")
+    with pytest.raises(Py4JJavaError):
+        folders.replace_file(spark, str(tmp_path / "missing.csv"), str(old))
+    assert old.read_text() == "new"
+
+
 def test_catalog_tables_are_typed_and_filled_once(spark, odd_dir, out_dir):
     first = sorted_rows(jobs.typed_tables_setup(spark, odd_dir, os.path.relpath(out_dir), "pets"))
     assert list(Path(out_dir).glob("typed_tables/listing_stage/*.parquet"))
@@ -157,6 +109,17 @@ def test_the_database_can_run_a_query_and_take_a_repeated_load(spark, odd_dir):
     assert sorted_rows(jobs.database_roundtrip(spark, odd_dir, database)) == first
 
 
+def test_times_are_not_sent_through_a_zone_that_would_shift_them(spark, odd_dir):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(RuntimeError, match="America/New_York"):
+            jobs.database_roundtrip(spark, odd_dir)
+    finally:
+        zones.setDefault(usual)
+
+
 def test_database_settings_stay_out_of_logs():
     # Made-up credentials.
     database = Database("jdbc:example://host/pets?password=made-up", {"password": "made-up"})

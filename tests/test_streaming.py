@@ -3,24 +3,28 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pawtally import jobs
+from pawtally.periods import Period
+from pawtally.plans.ingest.gifs import TrendingLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.presets import REPORT_WEEK
-from pawtally.sources.versioned import SnapshotTable
+from pawtally.sources.versioned import BucketedTable
 from pawtally.streaming.runner import Pace
 from tests.odd_tables import odd_tables
+from tests.samples import stored_listing
 from tests.support import assert_matches_sql, land, sorted_rows
 from tests.test_jobs_match_sql import STATEMENTS
 
 STREAMED_TABLES = {
     jobs.stream_gif_search_ingest: ["gif_search_pages"],
     jobs.stream_listing_ingest: ["listing_feed"],
+    jobs.stream_trending_ingest: ["gif_trending_pages"],
     jobs.stream_daily_report: ["listing_stage", "gif_stage"],
     jobs.stream_search_alerts: ["listing_feed"],
     jobs.stream_fetch_health: ["gif_search_pages"],
@@ -38,14 +42,14 @@ def test_shuffled_arrival_with_a_crash_and_a_replay(spark, data_dir, out_dir, mo
     land(data_dir, **tables, **{name: rows[0::3] for name, rows in streamed.items()})
 
     # The first batch writes its result, but dies before Spark records it as done.
-    publish = SnapshotTable.publish
+    update = BucketedTable.update
 
-    def publish_and_crash(*arguments):
-        publish(*arguments)
+    def update_and_crash(*arguments, **options):
+        update(*arguments, **options)
         raise OSError("crashed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(SnapshotTable, "publish", publish_and_crash)
+        patch.setattr(BucketedTable, "update", update_and_crash)
         job(spark, data_dir, out_dir)
 
     for part in (1, 2):
@@ -54,15 +58,36 @@ def test_shuffled_arrival_with_a_crash_and_a_replay(spark, data_dir, out_dir, mo
     assert assert_matches_sql(result, data_dir, STATEMENTS[job]) > 0
 
 
-@each_stream
-def test_batches_that_wait_for_a_rewrite_count_all_the_same(spark, data_dir, out_dir, job):
-    tables = odd_tables(seed=2)
-    streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
-    land(data_dir, **tables)
-    for part in (0, 1):
-        land(data_dir, **{name: rows[part::2] for name, rows in streamed.items()})
-    result = job(spark, data_dir, out_dir, Pace(files_per_batch=1, rewrite_share=100))
-    assert assert_matches_sql(result, data_dir, STATEMENTS[job]) > 0
+def test_the_final_table_and_its_size_are_complete_after_every_batch(
+    spark, data_dir, out_dir, monkeypatch
+):
+    for number in range(3):
+        gif = {"id": f"g{number}", "slug": "cat"}
+        page = {"page_id": number, "fetched_at": datetime(2021, 4, 1), "records": [gif]}
+        land(data_dir, gif_trending_pages=[page])
+    sizes, load = [], TrendingLoader.load
+
+    def load_and_look(loader, batch):
+        load(loader, batch)
+        sizes.append(spark.read.parquet(loader.final.folder).count())
+
+    monkeypatch.setattr(TrendingLoader, "load", load_and_look)
+    jobs.stream_trending_ingest(spark, data_dir, out_dir, Pace(files_per_batch=1))
+    audit = spark.read.parquet(f"{out_dir}/gif_trending/audit").orderBy("version")
+    assert sizes == [row.rows_after for row in audit.collect()] == [1, 2, 3]
+
+
+def test_a_corrected_row_takes_its_count_back_unless_another_shares_it(spark, data_dir, out_dir):
+    land(data_dir, listing_store=[stored_listing(1), stored_listing(2)], gif_store=[], gif_stage=[])
+    days = Period(date(2021, 4, 2), date(2021, 4, 4))
+
+    def cats_after(moved):
+        land(data_dir, listing_stage=[stored_listing(moved, days=1, stage_id=moved)])
+        report = jobs.stream_daily_report(spark, data_dir, out_dir, period=days)
+        return [row[1] for row in sorted_rows(report)]
+
+    assert cats_after(1) == [1, 1, 0]
+    assert cats_after(2) == [0, 1, 0]
 
 
 def test_a_restart_reads_only_new_files(spark, data_dir, out_dir, monkeypatch):
@@ -75,7 +100,7 @@ def test_a_restart_reads_only_new_files(spark, data_dir, out_dir, monkeypatch):
 
     batches = []
 
-    def note_batch(_loader, batch, **_options):
+    def note_batch(_loader, batch):
         batches.append(sorted_rows(batch.select("id")))
 
     monkeypatch.setattr(ListingLoader, "load", note_batch)
@@ -139,9 +164,9 @@ def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, data_dir, o
         land(data_dir, gif_trending_pages=[page])
 
     def wait_for_version(number):
-        spells = SnapshotTable(spark, f"{out_dir}/trending_spells/spells")
+        marker = Path(out_dir, f"trending_spells/spells/_version-{number}-8")
         deadline = time.monotonic() + 120
-        while spells.current_version() < number and not job.done() and time.monotonic() < deadline:
+        while not marker.exists() and not job.done() and time.monotonic() < deadline:
             time.sleep(0.2)
 
     land_page(1)
