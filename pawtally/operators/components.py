@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pawtally.operators.kernels import nominate_leaders
 from pawtally.operators.skew import look_up
-from pawtally.workspace import materialize
+from pawtally.workspace import keeps_only_its_result, materialize
 
 
 def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
     return alone.unionByName(look_up(linked, groups, ["component"]).drop("component"))
 
 
+@keeps_only_its_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with a member of its ``component``."""
     edges = materialize(_simple_edges(links.toDF("a", "b")))

@@ -140,6 +140,18 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     assert folders.exists(spark, outside) and not folders.exists(spark, inside)
 
 
+def test_an_operator_can_give_back_all_its_tables_but_its_result(spark):
+    passes = []
+
+    @workspace.keeps_only_its_result
+    def two_passes(rows):
+        passes.append(workspace.materialize(rows))
+        return passes[0].where("id > 0")
+
+    assert sorted_rows(two_passes(spark.range(2))) == [(1,)]
+    assert not any(folders.exists(spark, file) for file in passes[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder_and_its_database():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
