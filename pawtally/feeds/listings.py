@@ -5,12 +5,15 @@ Nothing here shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawtally.functions.times import parse_publication_time
 from pawtally.operators.columns import with_costly_column
 from pawtally.operators.validation import (
+    NO_FAULTS,
     Checked,
     list_faults,
     split_by_reasons,
@@ -23,6 +26,7 @@ from pawtally.workspace import materialize
 
 LISTING_COLUMNS = ("id", *LISTING_DETAILS)
 RECORD_ORDER = ("fetched_at", "record_id")
+STAGED_COLUMNS = (*RECORD_ORDER, "pull_id", "topic", *LISTING_COLUMNS)
 
 
 def with_city(records: DataFrame) -> DataFrame:
@@ -47,12 +51,19 @@ def identified(records: DataFrame) -> DataFrame:
 
 def check_listings(records: DataFrame) -> Checked:
     """Validate feed records: accepted ones come back flattened, rejected ones as they came."""
-    return _split(_with_reasons(records), records.columns)
+    accepted, rejected = split_by_reasons(_with_reasons(records))
+    return Checked(accepted, rejected.select(*records.columns, "reasons"))
+
 
+def check_listings_once(records: DataFrame, extra_columns: Sequence[str] = ()) -> Checked:
+    """Like `check_listings`, for reading both results: they come from one scratch table.
 
-def check_listings_once(records: DataFrame) -> Checked:
-    """Like `check_listings`, for reading both results: they come from one scratch table."""
-    return _split(materialize(_with_reasons(records)), records.columns)
+    Accepted records keep only the `STAGED_COLUMNS` and the extra ones.
+    """
+    raw = F.when(F.col("reasons") != NO_FAULTS, F.struct(*records.columns)).alias("raw")
+    checked = _with_reasons(records).select(*STAGED_COLUMNS, *extra_columns, "reasons", raw)
+    accepted, rejected = split_by_reasons(materialize(checked))
+    return Checked(accepted.drop("raw"), rejected.select("raw.*", "reasons"))
 
 
 def _with_reasons(records: DataFrame) -> DataFrame:
@@ -68,8 +79,3 @@ def _with_reasons(records: DataFrame) -> DataFrame:
         }
     )
     return flatten(records).withColumn("reasons", reasons)
-
-
-def _split(checked: DataFrame, raw_columns: list[str]) -> Checked:
-    accepted, rejected = split_by_reasons(checked)
-    return Checked(accepted, rejected.select(*raw_columns, "reasons"))

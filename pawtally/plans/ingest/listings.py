@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtally.feeds.listings import LISTING_COLUMNS, RECORD_ORDER, check_listings_once
+from pawtally.feeds.listings import (
+    LISTING_COLUMNS,
+    RECORD_ORDER,
+    STAGED_COLUMNS,
+    check_listings_once,
+)
 from pawtally.functions.geo import great_circle_miles, is_position
 from pawtally.operators.versions import drop_copies
 from pawtally.plans.ingest.loader import Loader
-from pawtally.plans.searches.listings import match_searches
+from pawtally.plans.searches.listings import SEARCHED_COLUMNS, match_searches
 from pawtally.presets import ListingRequest
 from pawtally.schemas import LISTING_FEED, LISTING_SEARCHES, LISTING_STAGE, LISTING_STORE
 from pawtally.sources.deliveries import FileLog
@@ -25,14 +30,16 @@ class _RecordLoader(Loader):
     store = LISTING_STORE
     identity = LISTING_FEED.key
     order = RECORD_ORDER
+    # Feed columns that are not staged, but that `wanted` looks at.
+    wanted_by: tuple[str, ...] = ()
 
     def wanted(self, accepted: DataFrame) -> DataFrame:
         """The valid records to stage. They may come more than once."""
         return accepted
 
     def stage(self, requested: DataFrame) -> None:
-        accepted, rejected = check_listings_once(requested)
-        staged = self.wanted(accepted).select(*self.order, "pull_id", "topic", *LISTING_COLUMNS)
+        accepted, rejected = check_listings_once(requested, self.wanted_by)
+        staged = self.wanted(accepted).select(*STAGED_COLUMNS)
         run_together(
             self.spark,
             lambda: self.staging.append(drop_copies(staged, self.identity)),
@@ -69,6 +76,7 @@ class SavedSearchLoader(_RecordLoader):
     """Loads the listings that any saved search matches, under their animal type as the topic."""
 
     name = "saved_searches"
+    wanted_by = SEARCHED_COLUMNS
 
     def settings(self) -> str:
         digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))

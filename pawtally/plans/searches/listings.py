@@ -17,12 +17,12 @@ from pawtally.schemas import LISTING_FEED, LISTING_SEARCHES
 from pawtally.sources.tables import read_table
 from pawtally.workspace import materialize
 
+SEARCHED_COLUMNS = ("animal_type", "status", "published_at", "lat", "lon")
+
 
 def searchable(feed: DataFrame) -> DataFrame:
     """The feed's records that have an id, cut to what a search looks at."""
-    return identified(feed).select(
-        "id", *RECORD_ORDER, "animal_type", "status", "published_at", "lat", "lon"
-    )
+    return identified(feed).select("id", *RECORD_ORDER, *SEARCHED_COLUMNS)
 
 
 def match_searches(records: DataFrame, searches: DataFrame) -> DataFrame:
