@@ -25,29 +25,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from pawtally.llm.batches import CHUNK_BYTES, chunks, combine, hash_words, run_starts, starts_of
 from pawtally.llm.bloom import LogFrequencyCode
 from pawtally.llm.documents import corpus_bytes, ids_and_texts, one_row_per_id
-from pawtally.llm.parcels import (
-    bucket_count,
-    bucket_of,
-    in_even_groups,
-    pack,
-    parcel_schema,
-    unpack,
-)
-from pawtally.llm.scratch import keeps_only_its_result
+from pawtally.llm.parcels import Route, bucket_count, bucket_of, in_even_groups, unpack
+from pawtally.workspace import keeps_only_its_result
 
 MAX_BROADCAST_BYTES = 192 << 20
 
 _BYTES_PER_DISTINCT_NGRAM = 8
 _END = 1
 
-_COUNTS = parcel_schema(key=pa.int64(), count=pa.int32())
-_QUESTIONS = parcel_schema(key=pa.int64(), group=pa.int32())
-_ANSWERS = parcel_schema(key=pa.int64(), level=pa.int32(), word_count=pa.int64())
+_COUNTS = dict(key=pa.int64(), count=pa.int32())
+_QUESTIONS = dict(key=pa.int64(), group=pa.int32())
+_ANSWERS = dict(key=pa.int64(), level=pa.int32(), word_count=pa.int64())
 _SHARDS = "shard int, bits binary, words binary, word_counts binary, tokens long, vocabulary long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -121,12 +113,14 @@ def score_documents(
 
 @keeps_only_its_result
 def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -> DataFrame:
+    route = Route(_COUNTS, shard_count)
+
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             keys = np.sort(_ngram_keys(chunk["text"], settings.order)[0], axis=None)
             starts = run_starts(keys)
             keys, counts = keys[starts], np.diff(starts, append=len(keys)).astype(np.int32)
-            yield pack(_COUNTS, bucket_of(keys, shard_count), key=keys.view(np.int64), count=counts)
+            yield route.pack(bucket_of(keys, shard_count), key=keys.view(np.int64), count=counts)
 
     def build_shard(parcels: pa.Table) -> pa.Table:
         keys, counts = _in_key_order(parcels, "count")
@@ -143,8 +137,8 @@ def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -
         }
         return pa.Table.from_pylist([shard])
 
-    parcels = texts.mapInArrow(count_ngrams, from_arrow_schema(_COUNTS))
-    return in_even_groups(parcels, "bucket", shard_count).applyInArrow(build_shard, _SHARDS)
+    parcels = texts.mapInArrow(count_ngrams, route.schema)
+    return route.deliver(parcels).applyInArrow(build_shard, _SHARDS)
 
 
 class _Shards(NamedTuple):
@@ -199,18 +193,19 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
     settings, shard_count = model.settings, model.shard_count
     groups = max(1, ceil(corpus_bytes(texts) / CHUNK_BYTES))
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
+    to_shards, to_groups = Route(_QUESTIONS, shard_count), Route(_ANSWERS, groups)
 
     def ask(members: pa.Table) -> pa.Table:
         keys = np.sort(_ngram_keys(members["text"].combine_chunks(), settings.order)[0], axis=None)
         keys = keys[run_starts(keys)]
         asker = np.full(len(keys), members["group"][0].as_py(), np.int32)
         shard = bucket_of(keys, shard_count)
-        return pa.table(pack(_QUESTIONS, shard, key=keys.view(np.int64), group=asker))
+        return pa.table(to_shards.pack(shard, key=keys.view(np.int64), group=asker))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         keys, asker = _in_key_order(questions, "group")
         levels, counts = _Shards.load(shard, shard_count).look_up(settings.code, keys)
-        parcels = pack(_ANSWERS, asker, key=keys.view(np.int64), level=levels, word_count=counts)
+        parcels = to_groups.pack(asker, key=keys.view(np.int64), level=levels, word_count=counts)
         return pa.table(parcels)
 
     def score_group(members: pa.Table, answers: pa.Table) -> pa.Table:
@@ -218,13 +213,13 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
         doc_id, text = (members[name].combine_chunks() for name in ("doc_id", "text"))
         return pa.table(score(doc_id, text, lambda asked: (levels, counts)))
 
-    questions = grouped.groupBy("group").applyInArrow(ask, from_arrow_schema(_QUESTIONS))
+    questions = in_even_groups(grouped, "group", groups).applyInArrow(ask, to_shards.schema)
     answers = (
-        questions.groupBy("bucket")
-        .cogroup(model.shards.groupBy("shard"))
-        .applyInArrow(answer, from_arrow_schema(_ANSWERS))
+        to_shards.deliver(questions)
+        .cogroup(in_even_groups(model.shards, "shard", shard_count))
+        .applyInArrow(answer, to_groups.schema)
     )
-    answered = grouped.groupBy("group").cogroup(answers.groupBy("bucket"))
+    answered = in_even_groups(grouped, "group", groups).cogroup(to_groups.deliver(answers))
     return answered.applyInArrow(score_group, _SCORES)
 
 

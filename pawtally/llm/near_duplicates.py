@@ -36,11 +36,10 @@ from pawtally.llm.batches import (
 )
 from pawtally.llm.documents import ids_and_texts, one_row_per_id, with_ids, without_ids
 from pawtally.llm.parcels import BUCKET_ENTRIES, Sightings, later_sightings
-from pawtally.llm.scratch import keeps_only_its_result
 from pawtally.llm.signatures import Screen, SignatureIndex, sketch_sets
 from pawtally.operators.components import add_links, connected_components
 from pawtally.operators.skew import look_up
-from pawtally.workspace import materialize
+from pawtally.workspace import keeps_only_its_result, materialize
 
 _PAIR = "a long, b long"
 _PAIRS_AT_ONCE = 20_000
@@ -83,11 +82,9 @@ def near_duplicate_groups(
     sketches, screen = sets.select("doc_id", "sketch"), Screen(index, min_percent)
     confirm = partial(_confirmed, texts=texts, width=shingle_words, min_percent=min_percent)
 
-    entries = sketches.count() * len(index.key_symbols())
-    members = later_sightings(sketches, partial(_index_keys, screen=screen), entries)
-    followers = materialize(members.select("first_doc", "doc_id").toDF("a", "b").distinct())
+    followers = materialize(_followers(sketches, screen))
     labels = connected_components(confirm(_pairs_with_leaders(followers, sketches, screen)))
-    missed = materialize(confirm(_pairs_across(followers, labels, sketches, screen, block_rows)))
+    missed = materialize(confirm(_pairs_across(followers, labels, screen, block_rows)))
     if not missed.isEmpty():
         labels = materialize(add_links(labels, missed))
 
@@ -114,59 +111,67 @@ def drop_near_duplicates(
     return without_ids(docs, groups.where(~F.col("kept")))
 
 
+def _followers(sketches: DataFrame, screen: Screen) -> DataFrame:
+    """The sketches that follow others, with their ``leaders``: at most one for each key."""
+    entries = sketches.count() * len(screen.index.key_symbols())
+    members = later_sightings(sketches, partial(_index_keys, screen=screen), entries)
+    leaders = members.groupBy("doc_id").agg(F.collect_set("first_doc").alias("leaders"))
+    return sketches.join(leaders, "doc_id")
+
+
 def _pairs_with_leaders(followers: DataFrame, sketches: DataFrame, screen: Screen) -> DataFrame:
     """The promising pairs of a leader ``a`` and a follower ``b``."""
 
     def keep_promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of_a, of_b = screen.read(batch["of_a"]), screen.read(batch["of_b"])
+            of_a, of_b = screen.read(batch["of_a"]), screen.read(batch["sketch"])
             passed, _ = screen.apply(of_a, np.arange(len(batch)), of_b, np.arange(len(batch)))
             yield batch.select(["a", "b"]).take(passed)
 
-    return _with_both_ends(followers, sketches).mapInArrow(keep_promising, _PAIR)
+    pairs = followers.select(F.explode("leaders").alias("a"), F.col("doc_id").alias("b"), "sketch")
+    return pairs.join(sketches.toDF("a", "of_a"), "a").mapInArrow(keep_promising, _PAIR)
 
 
 def _pairs_across(
-    followers: DataFrame, labels: DataFrame, sketches: DataFrame, screen: Screen, block_rows: int
+    followers: DataFrame, labels: DataFrame, screen: Screen, block_rows: int
 ) -> DataFrame:
     """The promising pairs of a leader's followers that lie in different components.
 
     One end of such a pair is a stray: outside the component that most of the followers are in. So
     each block of strays meets each block of followers, and a connected group never meets itself.
     """
-    labelled = followers.join(labels.withColumnRenamed("node", "b"), "b", "left").withColumn(
-        "component", F.coalesce("component", "b")
+    labelled = followers.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        F.explode("leaders").alias("leader"),
+        F.coalesce("component", "doc_id").alias("component"),
+        "doc_id",
+        "sketch",
     )
     with_strays = (
-        labelled.groupBy("a", "component")
+        labelled.groupBy("leader", "component")
         .count()
-        .groupBy("a")
+        .groupBy("leader")
         .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
         .where(F.col("size") > F.col("main.count"))
     )
     is_stray = F.col("component") != F.col("main.component")
     left_blocks = F.ceil((F.col("size") - F.col("main.count")) / block_rows)
     right_blocks = F.ceil(F.col("size") / block_rows)
-    left, right = (F.pmod(F.xxhash64("b"), blocks) for blocks in (left_blocks, right_blocks))
+    left, right = (F.pmod(F.xxhash64("doc_id"), blocks) for blocks in (left_blocks, right_blocks))
     as_follower = F.transform(F.sequence(F.lit(0), left_blocks - 1), lambda i: F.array(i, right))
     as_stray = F.transform(F.sequence(F.lit(0), right_blocks - 1), lambda j: F.array(left, j))
     own_meetings = F.when(is_stray, F.array_union(as_follower, as_stray)).otherwise(as_follower)
-    placed = (
-        labelled.join(materialize(with_strays), "a")
-        .join(sketches.toDF("b", "sketch"), "b")
-        .select(
-            "a",
-            F.explode(own_meetings).alias("meeting"),
-            F.array(F.when(is_stray, left), right).alias("blocks"),
-            F.struct("b", "component", is_stray.alias("is_stray"), "sketch").alias("member"),
-        )
+    placed = labelled.join(materialize(with_strays), "leader").select(
+        "leader",
+        F.explode(own_meetings).alias("meeting"),
+        F.array(F.when(is_stray, left), right).alias("blocks"),
+        F.struct("doc_id", "component", is_stray.alias("is_stray"), "sketch").alias("member"),
     )
 
     def members_on(side: int) -> Column:
         is_there = F.col("blocks")[side] == F.col("meeting")[side]
         return F.collect_list(F.when(is_there, F.col("member")))
 
-    meetings = placed.groupBy("a", "meeting").agg(
+    meetings = placed.groupBy("leader", "meeting").agg(
         members_on(0).alias("left"), members_on(1).alias("right")
     )
     return meetings.mapInArrow(partial(_compare_blocks, screen=screen), _PAIR).distinct()
@@ -193,12 +198,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
     pairs = materialize(pairs)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     involved = materialize(with_ids(texts, ends).select("doc_id", F.col("text").cast("binary")))
-    return _with_both_ends(pairs, involved).mapInArrow(confirm, _PAIR)
-
-
-def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``of_a`` and ``of_b``. Many pairs share an ``a``, so its value is not shuffled again."""
-    return pairs.join(values.toDF("b", "of_b"), "b").join(values.toDF("a", "of_a"), "a")
+    # Many pairs share an ``a``, so its text is joined last and not shuffled with each of them.
+    with_texts = pairs.join(involved.toDF("b", "of_b"), "b").join(involved.toDF("a", "of_a"), "a")
+    return with_texts.mapInArrow(confirm, _PAIR)
 
 
 def _sketch(

@@ -2,12 +2,15 @@
 
 As rows, such entries would cost several times their size. So a task sorts its entries by bucket
 and sends one row of arrays, a parcel, to each bucket. There are as many buckets as it takes for
-each to fit in memory.
+each to fit in memory. Where those are so many that parcels would be nearly empty, entries travel
+by way of a hub for each range of buckets, which packs them anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import compress
 from math import ceil
 
 import numpy as np
@@ -16,21 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from pawtally.llm.batches import combine, run_starts, starts_of
 from pawtally.operators.skew import shuffle_partitions
 from pawtally.workspace import materialize
 
 BUCKET_ENTRIES = 1_000_000
+MAX_FAN_OUT = 8192
 
 # Unsigned 64-bit keys, with the document and the position in it where each was seen.
 Sightings = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def parcel_schema(**fields: pa.DataType) -> pa.Schema:
-    return pa.schema({"bucket": pa.int32(), **{n: pa.list_(kind) for n, kind in fields.items()}})
-
-
 def bucket_count(entries: float) -> int:
     return max(1, ceil(entries / BUCKET_ENTRIES))
 
@@ -40,20 +41,63 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (((keys >> 32) * np.uint64(buckets)) >> 32).astype(np.min_scalar_type(buckets))
 
 
-def pack(schema: pa.Schema, bucket: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each bucket that gets entries. Fields that are not given are null."""
-    order = np.argsort(bucket, kind="stable")
-    starts = run_starts(bucket[order])
-    offsets = pa.array(np.append(starts, len(order)), pa.int32())
-    columns = {field.name: pa.nulls(len(starts), field.type) for field in schema}
-    columns["bucket"] = pa.array(bucket[order[starts]].astype(np.int32))
-    for name, values in fields.items():
-        columns[name] = pa.ListArray.from_arrays(offsets, values[order])
-    return pa.record_batch(columns, schema=schema)
-
-
-def unpack(parcels: pa.Table, *names: str) -> list[np.ndarray]:
-    return [pc.list_flatten(parcels[name]).to_numpy() for name in names]
+@dataclass(frozen=True)
+class Route:
+    """The way that entries with these ``fields`` take to one of so many ``buckets``."""
+
+    fields: Mapping[str, pa.DataType]
+    buckets: int
+
+    @property
+    def schema(self) -> StructType:
+        return from_arrow_schema(self._arrow_schema)
+
+    def pack(self, bucket: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+        """The parcels that take entries towards their buckets. Fields not given are null."""
+        if self._buckets_per_hub == 1:
+            return self._parcels(bucket, fields)
+        hub = bucket // self._buckets_per_hub
+        return self._parcels(hub, fields | {"to": bucket.astype(np.int32)})
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Bring the parcels of each bucket together."""
+        if self._buckets_per_hub > 1:
+            # A hub is shared among as many tasks as it has buckets.
+            sender = F.pmod(F.xxhash64("to"), F.lit(self._buckets_per_hub))
+            at_hubs = parcels.repartition("bucket", sender).sortWithinPartitions("bucket")
+            parcels = at_hubs.mapInArrow(self._repack, self.schema)
+        return in_even_groups(parcels, "bucket", self.buckets)
+
+    @property
+    def _buckets_per_hub(self) -> int:
+        return ceil(self.buckets / MAX_FAN_OUT)
+
+    @property
+    def _arrow_schema(self) -> pa.Schema:
+        lists = {name: pa.list_(kind) for name, kind in {**self.fields, "to": pa.int32()}.items()}
+        return pa.schema({"bucket": pa.int32(), **lists})
+
+    def _parcels(self, address: np.ndarray, fields: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+        order = np.argsort(address, kind="stable")
+        starts = run_starts(address[order])
+        offsets = pa.array(np.append(starts, len(order)), pa.int32())
+        columns = {field.name: pa.nulls(len(starts), field.type) for field in self._arrow_schema}
+        columns["bucket"] = pa.array(address[order[starts]].astype(np.int32))
+        for name, values in fields.items():
+            columns[name] = pa.ListArray.from_arrays(offsets, values[order])
+        return pa.record_batch(columns, schema=self._arrow_schema)
+
+    def _repack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = np.column_stack([batch[name].is_valid() for name in self.fields])
+            for pattern in np.unique(given, axis=0):
+                names = list(compress(self.fields, pattern))
+                bucket, *values = unpack(batch.filter((given == pattern).all(axis=1)), "to", *names)
+                yield self._parcels(bucket, dict(zip(names, values)))
+
+
+def unpack(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(parcels[name]).to_numpy(zero_copy_only=False) for name in names]
 
 
 def in_even_groups(rows: DataFrame, column: str, groups: int) -> GroupedData:
@@ -62,7 +106,7 @@ def in_even_groups(rows: DataFrame, column: str, groups: int) -> GroupedData:
 
 
 _PLACES = dict(doc_id=pa.int64(), pos=pa.int32(), first_doc=pa.int64(), first_pos=pa.int32())
-_SIGHTINGS = parcel_schema(key=pa.int64(), speaks_for_others=pa.bool_(), **_PLACES)
+_SIGHTINGS = dict(key=pa.int64(), speaks_for_others=pa.bool_(), **_PLACES)
 _REPEATS = pa.schema({**_PLACES, "speaks_for_others": pa.bool_(), "is_final": pa.bool_()})
 
 
@@ -75,18 +119,14 @@ def later_sightings(
     together and share a key, only the first goes to the key's bucket, and speaks for the others.
     So however common a key is, its bucket gets only one entry of each such lot.
     """
-    buckets = bucket_count(entries)
+    route = Route(_SIGHTINGS, bucket_count(entries))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sightings in sight(batches):
-            yield from _parcel_sightings(*sightings, buckets)
+            yield from _parcel_sightings(*sightings, route)
 
-    parcels = rows.mapInArrow(send, from_arrow_schema(_SIGHTINGS))
-    repeats = materialize(
-        in_even_groups(parcels, "bucket", buckets).applyInArrow(
-            _find_repeats, from_arrow_schema(_REPEATS)
-        )
-    )
+    buckets = route.deliver(rows.mapInArrow(send, route.schema))
+    repeats = materialize(buckets.applyInArrow(_find_repeats, from_arrow_schema(_REPEATS)))
     overtaken_speakers = repeats.where("speaks_for_others").select(
         F.col("doc_id").alias("first_doc"),
         F.col("pos").alias("first_pos"),
@@ -102,20 +142,19 @@ def later_sightings(
 
 
 def _parcel_sightings(
-    key: np.ndarray, doc_id: np.ndarray, pos: np.ndarray, buckets: int
+    key: np.ndarray, doc_id: np.ndarray, pos: np.ndarray, route: Route
 ) -> Iterator[pa.RecordBatch]:
     places, later, repeated = _with_firsts(key, doc_id, pos.astype(np.int32))
     first = ~later
-    yield pack(
-        _SIGHTINGS,
-        bucket_of(key[first], buckets),
+    yield route.pack(
+        bucket_of(key[first], route.buckets),
         key=key[first].view(np.int64),
         doc_id=doc_id[first],
         pos=places["pos"][first],
         speaks_for_others=repeated[first],
     )
-    anywhere = bucket_of(combine(doc_id[later].view(np.uint64), 1), buckets)
-    yield pack(_SIGHTINGS, anywhere, **{name: values[later] for name, values in places.items()})
+    anywhere = bucket_of(combine(doc_id[later].view(np.uint64), 1), route.buckets)
+    yield route.pack(anywhere, **{name: values[later] for name, values in places.items()})
 
 
 def _find_repeats(parcels: pa.Table) -> pa.Table:

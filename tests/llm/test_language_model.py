@@ -60,9 +60,11 @@ def test_the_sample_scores_nearly_as_with_exact_counts(spark, sample_dir, sample
     assert_scores(found, scores_by_hand(training, sample_texts), 0.02)
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize("fan_out", [2, 1000])
+def test_a_model_too_large_to_broadcast_scores_the_same(spark, as_if_large, monkeypatch, fan_out):
     """Fine levels and a roomy filter make the counts exact, so the smoothing is checked too."""
     monkeypatch.setattr(parcels, "BUCKET_ENTRIES", 200)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr("pawtally.llm.language_model.CHUNK_BYTES", 1000)
     texts = [prose(seed, seed % 20, vocabulary=12) for seed in range(60)] + ["never seen"]
     docs = documents(spark, texts).repartition(3)

@@ -42,8 +42,9 @@ def test_the_sample_is_cut_as_by_brute_force(spark, sample_dir, sample_texts):
     assert sorted_rows(deduplicated_passages(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize("window", [1, 6])
-def test_a_graph_full_of_branches_and_cycles(spark, as_if_large, monkeypatch, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 1000), (6, 1000), (6, 3)])
+def test_a_graph_full_of_branches_and_cycles(spark, as_if_large, monkeypatch, window, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(parcels, "BUCKET_ENTRIES", 100)
     texts = [prose(seed, seed % 40, vocabulary=3) for seed in range(60)]
     cut = remove_repeated_spans(documents(spark, texts).repartition(5), window)
