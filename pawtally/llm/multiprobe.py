@@ -9,6 +9,7 @@ boundaries crossed (Lv et al., "Multi-probe LSH", VLDB 2007).
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from math import inf, sqrt
 
 import numpy as np
 
@@ -16,8 +17,7 @@ from pawtally.llm.batches import combine
 
 _SLOT_LIMIT = 2.0**62
 _STEPS = np.array([0, -1, 1])
-_WIDTH_GROWTH = 1.15
-_TRIAL_QUERIES = 100
+_WIDTH_PRECISION = 1.05
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,9 @@ class HashTables:
 
     dimension: int
     width: float = 1.0
-    tables: int = 6
-    projections: int = 12
-    probes: int = 256
+    tables: int = 8
+    projections: int = 14
+    probes: int = 512
     seed: int = 0
 
     def buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
@@ -60,30 +60,31 @@ class HashTables:
             names = combine(np.take_along_axis(names, extended, 1), slot[:, None] + _STEPS[step])
         return names
 
-    def fitted_to(self, sample: np.ndarray, k: int, recall: float) -> HashTables:
-        """These tables with about the narrowest slots that reach ``recall`` within a sample.
+    def fitted_to(self, queries: np.ndarray, nearest: np.ndarray, recall: float) -> HashTables:
+        """These tables with about the narrowest slots that give these queries this ``recall``.
 
-        Neighbours in a sample are farther apart than in the whole table, so this errs on the side
-        of recall.
+        ``nearest`` holds a matrix of true neighbours for each query.
         """
-        k = min(k, len(sample) - 1)
-        if k < 1:
-            return self
-        queries = sample[:_TRIAL_QUERIES]
-        distances = np.array([np.linalg.norm(sample - query, axis=1) for query in queries])
-        np.fill_diagonal(distances, np.inf)
-        nearest = np.argsort(distances, axis=1)[:, :k]
-        reach = np.take_along_axis(distances, nearest, axis=1)
+        reach = np.linalg.norm(nearest - queries[:, None], axis=2)
         reach = reach[(reach > 0) & np.isfinite(reach)]
-        tables = replace(self, width=float(np.median(reach)) if len(reach) else 1.0)
-        while tables._share_found(queries, sample, nearest) < recall and np.isfinite(tables.width):
-            tables = replace(tables, width=tables.width * _WIDTH_GROWTH)
-        return tables
+        if not len(reach):
+            return self
+
+        def suffices(width: float) -> bool:
+            return replace(self, width=width)._share_found(queries, nearest) >= recall
+
+        narrow = wide = float(np.quantile(reach, recall))
+        while not suffices(wide):
+            narrow, wide = wide, 2 * wide
+        while narrow * _WIDTH_PRECISION < wide < inf:
+            middle = sqrt(narrow) * sqrt(wide)
+            narrow, wide = (narrow, middle) if suffices(middle) else (middle, wide)
+        return replace(self, width=wide)
 
-    def _share_found(self, queries: np.ndarray, sample: np.ndarray, wanted: np.ndarray) -> float:
-        found = np.zeros(wanted.shape, bool)
+    def _share_found(self, queries: np.ndarray, nearest: np.ndarray) -> float:
+        found = np.zeros(nearest.shape[:2], bool)
         for table in range(self.tables):
-            homes = self.buckets(sample, table)[wanted]
+            homes = self.buckets(np.concatenate(nearest), table).reshape(found.shape)
             visited = self.probe_sequence(queries, table)
             found |= (homes[:, :, None] == visited[:, None, :]).any(axis=2)
         return found.mean()

@@ -39,7 +39,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     recall: float = 0.95,
-    sample_rows: int = 5000,
+    sample_queries: int = 100,
     cell_rows: int = 20_000,
     tables: HashTables | None = None,
 ) -> DataFrame:
@@ -47,13 +47,15 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact distance ``score``; ties go to the smaller id. Unless
-    ``tables`` are given, their slot width is fitted to reach ``recall`` on at most ``sample_rows``
-    vectors. All vectors are indexed. A query whose probes find too few is compared with all.
+    ``tables`` are given, their slot width is fitted to reach ``recall`` against brute force for at
+    most ``sample_queries``. A query whose probes find too few is compared with all vectors.
 
     Vectors that are null, empty or zero, hold a null or non-finite number, or do not have the
     commonest length take no part. Rows without an id are left out, and rows that share one count
     once. If either input is empty, so is the result.
     """
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("a search needs a positive k, and a recall above 0 and at most 1")
     vectors = _usable(vectors)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.agg(F.max(F.struct("count", "length"))).first()[0]
@@ -62,8 +64,9 @@ def nearest_neighbours(
         rows.where(F.size("embedding") == dimension) for rows in (vectors, _usable(queries))
     )
     if tables is None:
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
-        tables = HashTables(dimension).fitted_to(_matrix(sample, dimension), k, recall)
+        sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
+        exact = materialize(_search(vectors, sample, count, exhaustive(dimension), k, cell_rows))
+        tables = _fit_tables(exact, sample, vectors, dimension, recall)
 
     found = materialize(_search(vectors, queries, count, tables, k, cell_rows))
     satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
@@ -97,6 +100,24 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.forall("embedding", is_finite) & F.exists("embedding", lambda x: x != 0))
 
 
+def _fit_tables(
+    exact: DataFrame, sample: DataFrame, vectors: DataFrame, dimension: int, recall: float
+) -> HashTables:
+    """Fit to the sample's neighbours in the whole table, which are nearer the larger it is.
+
+    The sample's size times k bounds what is broadcast and fetched.
+    """
+    wanted = F.broadcast(exact.join(sample.toDF("query_id", "query"), "query_id"))
+    pairs, tables = vectors.join(wanted, "vec_id").toArrow(), HashTables(dimension)
+    if not len(pairs):
+        return tables
+    pairs = pairs.sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    firsts = run_starts(pairs["query_id"].to_numpy())
+    ranks = np.arange(np.diff(firsts, append=len(pairs)).min())
+    queries, nearest = _matrix(pairs, dimension, "query"), _matrix(pairs, dimension)
+    return tables.fitted_to(queries[firsts], nearest[firsts[:, None] + ranks], recall)
+
+
 def _search(
     vectors: DataFrame, queries: DataFrame, count: int, tables: HashTables, k: int, cell_rows: int
 ) -> DataFrame:
@@ -131,8 +152,8 @@ def _search(
     return nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().astype(float).reshape(-1, dimension)
+def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int, name: str = "embedding") -> np.ndarray:
+    return pc.list_flatten(rows[name]).to_numpy().astype(float).reshape(-1, dimension)
 
 
 def _index(

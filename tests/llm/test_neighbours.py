@@ -9,7 +9,7 @@ import pytest
 from pawtally.llm.batches import combine
 from pawtally.llm.multiprobe import HashTables
 from pawtally.llm.neighbours import exhaustive, measure_recall, nearest_neighbours
-from pawtally.llm.queries import embedding_neighbours
+from pawtally.llm.queries import embedding_neighbours, read_corpus_table
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, sorted_rows
 
@@ -43,6 +43,14 @@ def test_recall_and_exact_scores_on_the_sample(spark, large_sample_dir):
     assert len(hits) >= 0.9 * len(exact)
 
 
+def test_recall_holds_for_queries_outside_the_fitted_sample(spark, large_sample_dir):
+    vectors = read_corpus_table(spark, large_sample_dir, "embeddings")
+    queries = vectors.where("vec_id % 4 = 0")
+    found = nearest_neighbours(vectors, queries, sample_queries=50)
+    exact = nearest_neighbours(vectors, queries, tables=exhaustive(64))
+    assert 0.9 <= measure_recall(found, exact) < 1
+
+
 def test_a_third_of_the_rows_in_one_bucket(spark, as_if_large):
     draw = np.random.default_rng(0)
     vectors = {i: draw.normal(size=8) if i % 3 else np.ones(8) for i in range(900)}
@@ -85,7 +93,8 @@ def test_probes_come_in_the_order_of_their_scores():
 def test_probes_pass_over_most_of_a_clustered_table():
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(100, 32))[np.arange(3000) % 100] + draw.normal(0, 0.1, (3000, 32))
-    tables = HashTables(32).fitted_to(vectors, 10, 0.95)
+    same_cluster = vectors[100:1100].reshape(10, 100, 32).swapaxes(0, 1)
+    tables = HashTables(32).fitted_to(vectors[:100], same_cluster, 0.95)
     met = [
         np.isin(tables.buckets(vectors, table), tables.probe_sequence(vectors[:1], table))
         for table in range(tables.tables)
