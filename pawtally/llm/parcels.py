@@ -63,7 +63,7 @@ class Route:
         """Bring the parcels of each bucket together."""
         if self._buckets_per_hub > 1:
             # A hub is shared among as many tasks as it has buckets.
-            sender = F.pmod(F.xxhash64("to"), F.lit(self._buckets_per_hub))
+            sender = F.spark_partition_id() % self._buckets_per_hub
             at_hubs = parcels.repartition("bucket", sender).sortWithinPartitions("bucket")
             parcels = at_hubs.mapInArrow(self._repack, self.schema)
         return in_even_groups(parcels, "bucket", self.buckets)
@@ -125,7 +125,8 @@ def later_sightings(
         for sightings in sight(batches):
             yield from _parcel_sightings(*sightings, route)
 
-    buckets = route.deliver(rows.mapInArrow(send, route.schema))
+    # A task that is run again must choose the same speakers, so its rows need a fixed order.
+    buckets = route.deliver(rows.sortWithinPartitions("doc_id").mapInArrow(send, route.schema))
     repeats = materialize(buckets.applyInArrow(_find_repeats, from_arrow_schema(_REPEATS)))
     overtaken_speakers = repeats.where("speaks_for_others").select(
         F.col("doc_id").alias("first_doc"),
