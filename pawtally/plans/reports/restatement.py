@@ -28,7 +28,7 @@ def report_restatement(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     gifs = read_table(spark, data_dir, GIF_STORE).select(*GIF_STORE.key, "trending_datetime")
     folder = f"{output_folder(spark, out_dir)}/daily_counts"
-    old = publish(_daily_counts(listings, gifs), f"{folder}/as_first_counted")
+    old = publish(_daily_counts(listings, gifs), f"{folder}/original")
 
     staged_listings = require_key(read_table(spark, data_dir, LISTING_STAGE), "id").accepted
     staged_gifs = require_key(read_table(spark, data_dir, GIF_STAGE), "gif_id").accepted

@@ -10,7 +10,6 @@ from pawtally.plans.reports.activity import read_activity
 from pawtally.plans.reports.charts import chart_geometry
 from pawtally.plans.reports.daily import build_report
 from pawtally.schemas import DAILY_REPORT
-from pawtally.sources.versioned import SnapshotTable
 from tests.support import frame, land, rows_of, sorted_rows
 
 FIRST_OF_APRIL = Period.parse("2021-04-01", "2021-04-02")
@@ -84,6 +83,6 @@ def test_a_restatement_saves_a_zero_for_an_emptied_day(spark, data_dir, out_dir)
         (date(2021, 4, 1), "listing", "Cat", 1, 0),
         (date(2021, 4, 2), "listing", "Cat", 0, 1),
     ]
-    saved = SnapshotTable(spark, f"{out_dir}/daily_counts")
-    counts = [[row[-1] for row in sorted_rows(saved.read(version))] for version in saved.versions()]
+    saved = (spark.read.parquet(f"{out_dir}/daily_counts/{n}") for n in ("original", "restated"))
+    counts = [[row[-1] for row in sorted_rows(version)] for version in saved]
     assert counts == [[1, 1], [0, 1, 1]]
