@@ -226,10 +226,14 @@ class BucketedTable(_Folder):
         return max(states, default=(0, self.MIN_BUCKETS))
 
     def _finish_update(self) -> None:
+        markers = set(self._names("_version-*"))
+        if not markers & self._own:
+            # Another writer has been here since, and may have replaced any bucket.
+            self._own.clear()
         marker = "_version-{}-{}".format(*self._state())
         for name in self._names(f"{marker}/bucket=*"):
             self._install(f"{self.folder}/{marker}/{name}", name)
-        for name in set(self._names("_version-*")) - {marker}:
+        for name in markers - {marker}:
             self._retire(name)
 
 

@@ -41,16 +41,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or else a new one in the shared folder."""
-    return out_dir or folders.unused(shared_folder(spark), "pawtally-output-")
+    """The caller's output folder, or else a new one that lasts as long as the application."""
+    return out_dir or _passing_folder(spark, "pawtally-output-", None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that lasts as long as the application or the enclosing `scratch_scope`."""
-    folder = folders.unused(shared_folder(spark), "pawtally-scratch-")
+    return _passing_folder(spark, "pawtally-scratch-", _scratch_scope.get())
+
+
+def _passing_folder(spark: SparkSession, prefix: str, scope: ExitStack | None) -> str:
+    folder = folders.unused(shared_folder(spark), prefix)
     file_system, path = folders.resolve(spark, folder)
     file_system.mkdirs(path)
-    if scope := _scratch_scope.get():
+    if scope:
         scope.callback(file_system.delete, path, True)
     else:
         file_system.deleteOnExit(path)
