@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pawtally.llm.batches import CHUNK_BYTES, chunks, combine, hash_words, run_starts, starts_of
 from pawtally.llm.bloom import LogFrequencyCode
 from pawtally.llm.documents import corpus_bytes, ids_and_texts, one_row_per_id
-from pawtally.llm.parcels import Route, bucket_count, bucket_of, in_even_groups, unpack
+from pawtally.llm.parcels import Route, bucket_count, bucket_of, deliver, in_even_groups, unpack
 from pawtally.workspace import keeps_only_its_result
 
 MAX_BROADCAST_BYTES = 192 << 20
@@ -138,7 +138,7 @@ def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -
         return pa.Table.from_pylist([shard])
 
     parcels = texts.mapInArrow(count_ngrams, route.schema)
-    return route.deliver(parcels).applyInArrow(build_shard, _SHARDS)
+    return deliver(parcels, route).applyInArrow(build_shard, _SHARDS)
 
 
 class _Shards(NamedTuple):
@@ -215,11 +215,11 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
 
     questions = in_even_groups(grouped, "group", groups).applyInArrow(ask, to_shards.schema)
     answers = (
-        to_shards.deliver(questions)
+        deliver(questions, to_shards)
         .cogroup(in_even_groups(model.shards, "shard", shard_count))
         .applyInArrow(answer, to_groups.schema)
     )
-    answered = in_even_groups(grouped, "group", groups).cogroup(to_groups.deliver(answers))
+    answered = in_even_groups(grouped, "group", groups).cogroup(deliver(answers, to_groups))
     return answered.applyInArrow(score_group, _SCORES)
 
 

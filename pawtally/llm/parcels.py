@@ -52,25 +52,25 @@ class Route:
     def schema(self) -> StructType:
         return from_arrow_schema(self._arrow_schema)
 
+    @property
+    def buckets_per_hub(self) -> int:
+        return ceil(self.buckets / MAX_FAN_OUT)
+
     def pack(self, bucket: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
         """The parcels that take entries towards their buckets. Fields not given are null."""
-        if self._buckets_per_hub == 1:
+        if self.buckets_per_hub == 1:
             return self._parcels(bucket, fields)
-        hub = bucket // self._buckets_per_hub
+        hub = bucket // self.buckets_per_hub
         return self._parcels(hub, fields | {"to": bucket.astype(np.int32)})
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Bring the parcels of each bucket together."""
-        if self._buckets_per_hub > 1:
-            # A hub is shared among as many tasks as it has buckets.
-            sender = F.spark_partition_id() % self._buckets_per_hub
-            at_hubs = parcels.repartition("bucket", sender).sortWithinPartitions("bucket")
-            parcels = at_hubs.mapInArrow(self._repack, self.schema)
-        return in_even_groups(parcels, "bucket", self.buckets)
-
-    @property
-    def _buckets_per_hub(self) -> int:
-        return ceil(self.buckets / MAX_FAN_OUT)
+    def repack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn the parcels that reach a hub into parcels for its buckets."""
+        for batch in batches:
+            given = np.column_stack([batch[name].is_valid() for name in self.fields])
+            for pattern in np.unique(given, axis=0):
+                names = list(compress(self.fields, pattern))
+                bucket, *values = unpack(batch.filter((given == pattern).all(axis=1)), "to", *names)
+                yield self._parcels(bucket, dict(zip(names, values)))
 
     @property
     def _arrow_schema(self) -> pa.Schema:
@@ -87,13 +87,15 @@ class Route:
             columns[name] = pa.ListArray.from_arrays(offsets, values[order])
         return pa.record_batch(columns, schema=self._arrow_schema)
 
-    def _repack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            given = np.column_stack([batch[name].is_valid() for name in self.fields])
-            for pattern in np.unique(given, axis=0):
-                names = list(compress(self.fields, pattern))
-                bucket, *values = unpack(batch.filter((given == pattern).all(axis=1)), "to", *names)
-                yield self._parcels(bucket, dict(zip(names, values)))
+
+def deliver(parcels: DataFrame, route: Route) -> GroupedData:
+    """Bring the parcels of each bucket together."""
+    if route.buckets_per_hub > 1:
+        # A hub is shared among as many tasks as it has buckets.
+        sender = F.spark_partition_id() % route.buckets_per_hub
+        at_hubs = parcels.repartition("bucket", sender).sortWithinPartitions("bucket")
+        parcels = at_hubs.mapInArrow(route.repack, route.schema)
+    return in_even_groups(parcels, "bucket", route.buckets)
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -126,7 +128,7 @@ def later_sightings(
             yield from _parcel_sightings(*sightings, route)
 
     # A task that is run again must choose the same speakers, so its rows need a fixed order.
-    buckets = route.deliver(rows.sortWithinPartitions("doc_id").mapInArrow(send, route.schema))
+    buckets = deliver(rows.sortWithinPartitions("doc_id").mapInArrow(send, route.schema), route)
     repeats = materialize(buckets.applyInArrow(_find_repeats, from_arrow_schema(_REPEATS)))
     overtaken_speakers = repeats.where("speaks_for_others").select(
         F.col("doc_id").alias("first_doc"),

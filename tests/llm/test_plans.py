@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 import re
-import subprocess
-import sys
+from io import BytesIO
 from pathlib import Path
 
 import pytest
-from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrameWriter
 
 from pawtally.llm import queries
-from pawtally.llm.signatures import SignatureIndex
 
 
 def conversation_digests(spark, data_dir):
@@ -59,13 +58,31 @@ def test_texts_are_shuffled_at_most_once(plans_of, job, shuffles):
     assert plans_of(job).count("Exchange") == shuffles
 
 
-def test_task_code_runs_where_this_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).sign([]).shape)"
-    worker = subprocess.run(
-        [sys.executable, "-I", "-c", script],
-        input=cloudpickle.dumps(SignatureIndex()),
-        capture_output=True,
-        cwd=tmp_path,
-        check=True,
-    )
-    assert worker.stdout.strip() == b"(0, 252)"
+class BareWorker(pickle.Unpickler):
+    """Loads task code as an executor does that has neither this library nor any broadcast."""
+
+    def find_class(self, module, name):
+        assert not module.startswith("pawtally"), f"tasks would import {module}.{name}"
+        return int if module.endswith("broadcast") else super().find_class(module, name)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.packed_documents,
+        queries.embedding_neighbours,
+        queries.near_duplicate_documents,
+        queries.document_likelihoods,
+        queries.deduplicated_passages,
+    ],
+)
+def test_task_code_takes_batches_and_needs_no_installed_library(plans_of, monkeypatch, job):
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def note_and_dump(serializer, command):
+        sent.append(dumps(serializer, command))
+        return sent[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", note_and_dump)
+    assert not re.search("BatchEvalPython|Cartesian|NestedLoop", plans_of(job))
+    assert [BareWorker(BytesIO(command)).load() for command in sent]
