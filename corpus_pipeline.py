@@ -4,8 +4,8 @@ Every stage is written to the shared folder and read back, so the next one start
 the loss of an executor never repeats an earlier stage.
 
 Null and empty texts go in the first stage, as do rows without an id; rows that share an id count
-once. Texts of any length are taken whole. Columns other than `DOCUMENT_COLUMNS` are dropped, and
-those other than the text may be null. An empty table stays empty throughout.
+once. Texts of any length are taken whole. Other columns may be null, and extra ones pass through
+to the last stage under any name. An empty table stays empty throughout.
 """
 
 from __future__ import annotations
@@ -21,33 +21,30 @@ from pawtally.llm.queries import packed_pieces, read_corpus_table, weighted_mix
 from pawtally.llm.substrings import remove_repeated_spans
 from pawtally.workspace import materialize
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repetitive, or come from a mostly failing source."""
-    return drop_rejected(docs.select(DOCUMENT_COLUMNS))
+    return drop_rejected(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep that with the smallest id."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of a passage, and drop documents that lose every word."""
-    was_cut = F.col("n_removed") > 0
-    return (
-        remove_repeated_spans(docs.select(DOCUMENT_COLUMNS))
-        .where(~was_cut | F.col("text").rlike(WORD))
-        .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
-        .select(DOCUMENT_COLUMNS)
-    )
+    # The other columns travel in a struct, where none can be mistaken for the operator's count.
+    without_text = F.struct("*").withField("text", F.lit("")).alias("document")
+    cut = remove_repeated_spans(docs.select("doc_id", "text", without_text))
+    was_cut, text = F.col("n_removed") > 0, F.col("text")
+    n_chars = F.when(was_cut, F.length(text)).otherwise(F.col("document.n_chars"))
+    document = F.col("document").withField("text", text).withField("n_chars", n_chars)
+    return cut.where(~was_cut | text.rlike(WORD)).select(document.alias("kept")).select("kept.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out or take them twice, under the same id, to meet the source weights."""
-    docs = docs.select(DOCUMENT_COLUMNS)
     return apply_mix(docs, weighted_mix(docs))
 
 
