@@ -45,9 +45,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert_packs(pieces, {(i, copy): left[i] for i, n in copies.items() for copy in range(n)})
 
 
-def test_odd_rows_and_clashing_columns(spark, odd_docs, data_dir):
-    odd_docs.write.parquet(f"{data_dir}/documents.parquet")
-    packed = {piece.doc_id for piece in corpus_pipeline.run(spark, data_dir).collect()}
+def test_odd_rows_and_clashing_columns(spark, odd_docs):
+    docs = odd_docs
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == odd_docs.dtypes
+        assert {(row.n_removed, row.kept) for row in docs.collect()} == {("extra", "extra")}
+        docs = materialize(stage(spark, docs, "unused"))
+    packed = {piece.doc_id for piece in docs.collect()}
     assert packed and not packed & {None, 0, 1, 2, 3, 10}
 
 
