@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import re
+from array import array
+from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +16,23 @@ import tokenizers
 from pawtally.llm.batches import split_words
 
 _REMEMBERED_WORDS = 1_000_000
+
+# A plain word is Latin-1 letters, none of which combines with another, and perhaps punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+
 _SPACING_PROBE = " One,  two\n\n3\t4\x0b5\x0cé\r\n's "
+_PLAIN_PROBES = [*_LETTERS, _LETTERS + _MARKS, "Été.", "camelCase,"]
 
 
 class Encoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
-    A tokenizer that drops white space gives a text the ids of its words, one after another. With
-    such a tokenizer each distinct word is encoded only once, which is many times faster.
+    Two shortcuts make that many times faster. Each is taken only if it gives the tokenizer's own
+    ids on a probe. A tokenizer that drops white space gives a text the ids of its words, so each
+    distinct word is encoded once. And plain words can be normalised letter by letter and handed
+    straight to its model, which skips the costly tracking of offsets.
     """
 
     def __init__(self, definition: str) -> None:
@@ -29,37 +41,65 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, word_by_word = self._ids([_SPACING_PROBE]), self._ids(_SPACING_PROBE.split())
-        self._drops_spacing = whole.flatten() == word_by_word.flatten()
+        self._model = self._tokenizer.model
+        self._spelling = {ord(c): self._as_model_input(c) for c in _LETTERS + _MARKS}
+        self._mark_ids = lru_cache(maxsize=1000)(self._model_ids)
+
+        word_by_word = [id_ for word in _SPACING_PROBE.split() for id_ in self._text_ids(word)]
+        self._drops_spacing = self._text_ids(_SPACING_PROBE) == word_by_word
+        takes_plain_words = all(self._quick_ids(w) == self._text_ids(w) for w in _PLAIN_PROBES)
+        self._word_ids = self._quick_ids if takes_plain_words else self._text_ids
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the number of ids of each text."""
         if not self._drops_spacing:
-            ids = self._ids(texts.to_pylist())
+            ids = _as_lists(map(self._text_ids, texts.to_pylist()))
             return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy())
         words, counts = split_words(texts.cast(pa.large_string()))
-        ids = self._ids_of_words(words.dictionary).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         ends = ids.offsets.to_numpy()[np.cumsum(counts)]
         return ids.flatten().to_numpy(), np.diff(ends, prepend=0)
 
-    def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        if len(self._known_words) > _REMEMBERED_WORDS:
             self._forget_words()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
         is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        new = words.filter(is_new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ids(new.to_pylist())])
-        return self._word_ids.take(places)
+        places[is_new] = len(self._known_words) + np.arange(is_new.sum())
+        new_words = words.filter(is_new)
+        new_ids = _as_lists(map(self._word_ids, new_words.to_numpy(zero_copy_only=False)))
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(places)
 
     def _forget_words(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), self._ids([])
-
-    def _ids(self, texts: list[str], at_once: int = 1000) -> pa.Array:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(texts[i : i + at_once], add_special_tokens=False)
-            for i in range(0, len(texts), at_once)
-        )
-        return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), _as_lists([])
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _quick_ids(self, word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return self._model_ids(plain[1]) + self._mark_ids(plain[2])
+        return self._text_ids(word)
+
+    def _model_ids(self, piece: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(piece.translate(self._spelling))]
+
+    def _as_model_input(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
+
+
+def _as_lists(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = array("I"), array("q", [0])
+    for id_list in id_lists:
+        ids.fromlist(id_list)
+        bounds.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.array(bounds), np.array(ids))
