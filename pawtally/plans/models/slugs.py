@@ -83,7 +83,7 @@ def slug_theme_discovery(spark: SparkSession, data_dir: str, theme_count: int =
     return _daily_themes(stored, theme_count)
 
 
-def catalog_subjects(spark: SparkSession, data_dir: str, theme_count: int = 16) -> DataFrame:
+def catalog_subjects(spark: SparkSession, data_dir: str, theme_count: int = 24) -> DataFrame:
     """Discover the subjects of all trending GIFs, pets or not, and count their GIFs per day.
 
     This is `slug_theme_discovery` for the catalog, which no keyword rule has filtered. It shows
