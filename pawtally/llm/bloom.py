@@ -52,31 +52,27 @@ class LogFrequencyCode:
         """The 64-bit words of a shard that holds these counts of distinct keys."""
         levels = self.quantise(counts)
         words = np.zeros(max(1, ceil(levels.sum() * self.bits_per_insertion / 64)), np.uint64)
-        place, bits = _probe(np.repeat(keys, levels), ranges(1, levels), np.uint64(len(words)))
+        place, bits = _probe(np.repeat(keys, levels), ranges(1, levels), len(words))
         np.bitwise_or.at(words, place, bits)
         return words
 
-    def read(
-        self, words: np.ndarray, keys: np.ndarray, shard_start: np.ndarray, shard_size: np.ndarray
-    ) -> np.ndarray:
-        """The level of each key, whose shard is ``shard_size`` words from ``shard_start`` on."""
+    def read(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The level of each key in a shard."""
         levels, asked = np.zeros(len(keys), np.int32), np.arange(len(keys))
         for level in range(1, len(self.thresholds()) + 1):
-            place, bits = _probe(keys[asked], level, shard_size[asked].astype(np.uint64))
-            asked = asked[words[shard_start[asked] + place] & bits == bits]
+            place, bits = _probe(keys[asked], level, len(words))
+            asked = asked[words[place] & bits == bits]
             if not len(asked):
                 break
             levels[asked] = level
         return levels
 
 
-def _probe(
-    keys: np.ndarray, level: np.ndarray | int, size: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _probe(keys: np.ndarray, level: np.ndarray | int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word, and the bits in it, that stand for each key at a level."""
     hashes = combine(keys, level)
     picks, bits = scramble(hashes), np.zeros(len(keys), np.uint64)
     for _ in range(_BITS_PER_PROBE):
         bits |= np.uint64(1) << (picks & 63)
         picks >>= 6
-    return (((hashes >> 32) * size) >> 32).astype(np.int64), bits
+    return (((hashes >> 32) * np.uint64(size)) >> 32).astype(np.int64), bits

@@ -14,11 +14,12 @@ groups of documents send it their distinct n-grams instead. The scores are the s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from pawtally.workspace import keeps_only_its_result
 
 MAX_BROADCAST_BYTES = 192 << 20
 
+_LOT_BYTES = 8 << 20
 _BYTES_PER_DISTINCT_NGRAM = 8
 _END = 1
 
@@ -41,6 +43,7 @@ _COUNTS = dict(key=pa.int64(), count=pa.int32())
 _QUESTIONS = dict(key=pa.int64(), group=pa.int32())
 _ANSWERS = dict(key=pa.int64(), level=pa.int32(), word_count=pa.int64())
 _SHARDS = "shard int, bits binary, words binary, word_counts binary, tokens long, vocabulary long"
+_ARRAYS = ("bits", "words", "word_counts")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 # From sorted keys to their levels in the filter and, for words, their exact counts.
@@ -88,7 +91,7 @@ def train_language_model(
     ngrams = corpus_bytes(texts) * max(settings.order - 1, 1) / _BYTES_PER_DISTINCT_NGRAM
     shard_count = bucket_count(ngrams)
     shards = _build_shards(texts, shard_count, settings)
-    size = sum(F.length(name).cast("long") for name in ("bits", "words", "word_counts"))
+    size = sum(F.length(name).cast("long") for name in _ARRAYS)
     totals = shards.agg(F.sum("tokens"), F.sum("vocabulary"), F.sum(size)).first()
     return LanguageModel(shards, shard_count, settings, *(total or 0 for total in totals))
 
@@ -127,12 +130,13 @@ def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -
         starts = run_starts(keys)
         keys, counts = keys[starts], np.add.reduceat(counts.astype(np.int64), starts)
         is_word = _is_word(keys)
+        tokens = counts[is_word].sum()
         shard = {
             "shard": parcels["bucket"][0],
             "bits": settings.code.build(keys, counts).tobytes(),
             "words": keys[is_word].tobytes(),
-            "word_counts": counts[is_word].tobytes(),
-            "tokens": counts[is_word].sum(),
+            "word_counts": counts[is_word].astype(np.min_scalar_type(tokens)).tobytes(),
+            "tokens": tokens,
             "vocabulary": is_word.sum(),
         }
         return pa.Table.from_pylist([shard])
@@ -141,53 +145,53 @@ def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -
     return deliver(parcels, route).applyInArrow(build_shard, _SHARDS)
 
 
-class _Shards(NamedTuple):
-    """Some or all of a model's shards, in memory."""
+def _look_up(
+    shards: Mapping[int, Mapping], shard_count: int, code: LogFrequencyCode, keys: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A `LookUp` in rows of the shard table. A shard that training left empty has no row."""
+    levels, counts = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int64)
+    shard_of = bucket_of(keys, shard_count)
+    for start, end in pairwise([*run_starts(shard_of), len(keys)]):
+        if shard := shards.get(shard_of[start]):
+            levels[start:end] = code.read(np.frombuffer(shard["bits"], np.uint64), keys[start:end])
+            asked = start + np.flatnonzero(_is_word(keys[start:end]))
+            counts[asked] = _exact_counts(shard, keys[asked])
+    return levels, counts
 
-    starts: np.ndarray
-    sizes: np.ndarray
-    bits: np.ndarray
-    words: np.ndarray
-    word_counts: np.ndarray
 
-    @classmethod
-    def load(cls, rows: pa.Table, shard_count: int) -> _Shards:
-        numbers = rows["shard"].to_numpy()
-        order = np.argsort(numbers)
-
-        def joined(name: str, kind: type) -> np.ndarray:
-            """After a zero, on which the keys of absent shards and unknown words land."""
-            parts = (np.frombuffer(rows[name][i].as_buffer(), kind) for i in order)
-            return np.concatenate([np.zeros(1, kind), *parts])
-
-        lengths = pc.binary_length(rows["bits"]).to_numpy()[order].astype(np.int64) // 8
-        starts, sizes = np.zeros(shard_count, np.int64), np.ones(shard_count, np.int64)
-        starts[numbers[order]], sizes[numbers[order]] = 1 + starts_of(lengths), lengths
-        bits, words = joined("bits", np.uint64), joined("words", np.uint64)
-        return cls(starts, sizes, bits, words, joined("word_counts", np.int64))
-
-    def look_up(self, code: LogFrequencyCode, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shard = bucket_of(keys, len(self.starts))
-        levels = code.read(self.bits, keys, self.starts[shard], self.sizes[shard])
-        is_word, counts = _is_word(keys), np.zeros(len(keys), np.int64)
-        place = np.searchsorted(self.words, keys[is_word], side="right") - 1
-        counts[is_word] = np.where(self.words[place] == keys[is_word], self.word_counts[place], 0)
-        return levels, counts
+def _exact_counts(shard: Mapping, asked: np.ndarray) -> np.ndarray:
+    words = np.frombuffer(shard["words"], np.uint64)
+    if not len(words):
+        return np.zeros(len(asked))
+    counts = np.frombuffer(shard["word_counts"], np.min_scalar_type(shard["tokens"]))
+    place = np.searchsorted(words, asked) % len(words)
+    return np.where(words[place] == asked, counts[place], 0)
 
 
 def _score_with_broadcast(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
-    # Plain arrays, which executors can unpickle without this package.
-    arrays = tuple(_Shards.load(model.shards.toArrow(), model.shard_count))
-    shared, code = texts.sparkSession.sparkContext.broadcast(arrays), model.settings.code
+    shard_count, code = model.shard_count, model.settings.code
+    lots = list(map(texts.sparkSession.sparkContext.broadcast, _lots_of_shards(model)))
 
     def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = partial(_Shards(*shared.value).look_up, code)
+        look_up = partial(_look_up, ChainMap(*(lot.value for lot in lots)), shard_count, code)
         for chunk in chunks(batches):
             yield score(chunk["doc_id"], chunk["text"], look_up)
 
     return texts.mapInArrow(score_chunks, _SCORES)
 
 
+def _lots_of_shards(model: LanguageModel) -> Iterator[dict[int, dict]]:
+    """A few shards at a time, so that only the executors ever hold the whole model."""
+    lot, size = {}, 0
+    for row in model.shards.toLocalIterator():
+        lot[row.shard] = row.asDict()
+        size += sum(len(row[name]) for name in _ARRAYS)
+        if size >= _LOT_BYTES:
+            yield lot
+            lot, size = {}, 0
+    yield lot
+
+
 def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
     """A group asks for each n-gram once, so a frequent one does not overload its shard."""
     settings, shard_count = model.settings, model.shard_count
@@ -204,7 +208,8 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         keys, asker = _in_key_order(questions, "group")
-        levels, counts = _Shards.load(shard, shard_count).look_up(settings.code, keys)
+        held = {row["shard"]: row for row in shard.to_pylist()}
+        levels, counts = _look_up(held, shard_count, settings.code, keys)
         parcels = to_groups.pack(asker, key=keys.view(np.int64), level=levels, word_count=counts)
         return pa.table(parcels)
 

@@ -97,7 +97,7 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     keys = draw.integers(0, 2**64, 100_000, np.uint64)
     counts = np.append(draw.zipf(2, 50_000), np.zeros(50_000, np.int64))
     words = code.build(keys[:50_000], counts[:50_000])
-    levels = code.read(words, keys, np.zeros(len(keys), int), np.full(len(keys), len(words)))
+    levels = code.read(words, keys)
     assert (levels >= code.quantise(counts)).all()
     assert (levels > code.quantise(counts)).mean() < 0.006
     assert code.typical_counts(code.quantise(counts)) == pytest.approx(counts, rel=0.23)
