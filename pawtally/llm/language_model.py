@@ -14,16 +14,16 @@ groups of documents send it their distinct n-grams instead. The scores are the s
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,16 +146,16 @@ def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -
 
 
 def _look_up(
-    shards: Mapping[int, Mapping], shard_count: int, code: LogFrequencyCode, keys: np.ndarray
+    shards: Iterable[Mapping], shard_count: int, code: LogFrequencyCode, keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """A `LookUp` in rows of the shard table. A shard that training left empty has no row."""
     levels, counts = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int64)
-    shard_of = bucket_of(keys, shard_count)
-    for start, end in pairwise([*run_starts(shard_of), len(keys)]):
-        if shard := shards.get(shard_of[start]):
-            levels[start:end] = code.read(np.frombuffer(shard["bits"], np.uint64), keys[start:end])
-            asked = start + np.flatnonzero(_is_word(keys[start:end]))
-            counts[asked] = _exact_counts(shard, keys[asked])
+    bounds = np.searchsorted(bucket_of(keys, shard_count), np.arange(shard_count + 1))
+    for shard in shards:
+        start, end = bounds[shard["shard"]], bounds[shard["shard"] + 1]
+        levels[start:end] = code.read(np.frombuffer(shard["bits"], np.uint64), keys[start:end])
+        asked = start + np.flatnonzero(_is_word(keys[start:end]))
+        counts[asked] = _exact_counts(shard, keys[asked])
     return levels, counts
 
 
@@ -173,22 +173,29 @@ def _score_with_broadcast(texts: DataFrame, model: LanguageModel, score: Callabl
     lots = list(map(texts.sparkSession.sparkContext.broadcast, _lots_of_shards(model)))
 
     def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = partial(_look_up, ChainMap(*(lot.value for lot in lots)), shard_count, code)
         for chunk in chunks(batches):
+            shards = chain.from_iterable(map(_read_anew, lots))
+            look_up = partial(_look_up, shards, shard_count, code)
             yield score(chunk["doc_id"], chunk["text"], look_up)
 
     return texts.mapInArrow(score_chunks, _SCORES)
 
 
-def _lots_of_shards(model: LanguageModel) -> Iterator[dict[int, dict]]:
-    """A few shards at a time, so that only the executors ever hold the whole model."""
-    lot, size = {}, 0
+def _read_anew(lot: Broadcast) -> list[dict]:
+    """Read the executor's one file of a broadcast. ``value`` would keep a copy in every worker."""
+    path = getattr(lot, "_path", None)
+    return lot.load_from_path(path) if path else lot.value
+
+
+def _lots_of_shards(model: LanguageModel) -> Iterator[list[dict]]:
+    """A few shards at a time, so that no Python process ever holds the whole model."""
+    lot, size = [], 0
     for row in model.shards.toLocalIterator():
-        lot[row.shard] = row.asDict()
+        lot.append(row.asDict())
         size += sum(len(row[name]) for name in _ARRAYS)
         if size >= _LOT_BYTES:
             yield lot
-            lot, size = {}, 0
+            lot, size = [], 0
     yield lot
 
 
@@ -208,8 +215,7 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         keys, asker = _in_key_order(questions, "group")
-        held = {row["shard"]: row for row in shard.to_pylist()}
-        levels, counts = _look_up(held, shard_count, settings.code, keys)
+        levels, counts = _look_up(shard.to_pylist(), shard_count, settings.code, keys)
         parcels = to_groups.pack(asker, key=keys.view(np.int64), level=levels, word_count=counts)
         return pa.table(parcels)
 
