@@ -157,11 +157,15 @@ def _pairs_across(
     left_blocks = F.ceil((F.col("size") - F.col("main.count")) / block_rows)
     right_blocks = F.ceil(F.col("size") / block_rows)
     left, right = (F.pmod(F.xxhash64("doc_id"), blocks) for blocks in (left_blocks, right_blocks))
-    as_follower = F.transform(F.sequence(F.lit(0), left_blocks - 1), lambda i: F.array(i, right))
-    as_stray = F.transform(F.sequence(F.lit(0), right_blocks - 1), lambda j: F.array(left, j))
+
+    def meeting(i: Column, j: Column) -> Column:
+        """One value. Were the leader a key of its own, its meetings would stay in one task."""
+        return F.array(i, j, "leader")
+
+    as_follower = F.transform(F.sequence(F.lit(0), left_blocks - 1), lambda i: meeting(i, right))
+    as_stray = F.transform(F.sequence(F.lit(0), right_blocks - 1), lambda j: meeting(left, j))
     own_meetings = F.when(is_stray, F.array_union(as_follower, as_stray)).otherwise(as_follower)
     placed = labelled.join(materialize(with_strays), "leader").select(
-        "leader",
         F.explode(own_meetings).alias("meeting"),
         F.array(F.when(is_stray, left), right).alias("blocks"),
         F.struct("doc_id", "component", is_stray.alias("is_stray"), "sketch").alias("member"),
@@ -171,7 +175,7 @@ def _pairs_across(
         is_there = F.col("blocks")[side] == F.col("meeting")[side]
         return F.collect_list(F.when(is_there, F.col("member")))
 
-    meetings = placed.groupBy("leader", "meeting").agg(
+    meetings = placed.groupBy("meeting").agg(
         members_on(0).alias("left"), members_on(1).alias("right")
     )
     return meetings.mapInArrow(partial(_compare_blocks, screen=screen), _PAIR).distinct()
