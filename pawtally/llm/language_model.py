@@ -27,10 +27,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.llm.batches import CHUNK_BYTES, chunks, combine, hash_words, run_starts, starts_of
+from pawtally.llm.batches import (
+    CHUNK_BYTES,
+    chunks,
+    combine,
+    hash_words,
+    ranges,
+    run_starts,
+    starts_of,
+)
 from pawtally.llm.bloom import LogFrequencyCode
 from pawtally.llm.documents import corpus_bytes, ids_and_texts, one_row_per_id
-from pawtally.llm.parcels import Route, bucket_count, bucket_of, deliver, in_even_groups, unpack
+from pawtally.llm.parcels import (
+    Addressed,
+    Entries,
+    Route,
+    bucket_count,
+    bucket_of,
+    dealt_evenly,
+    deliver,
+    in_even_groups,
+    through_hubs,
+    unpack,
+)
+from pawtally.operators.columns import stack
 from pawtally.workspace import keeps_only_its_result
 
 MAX_BROADCAST_BYTES = 192 << 20
@@ -38,6 +58,7 @@ MAX_BROADCAST_BYTES = 192 << 20
 _LOT_BYTES = 8 << 20
 _BYTES_PER_DISTINCT_NGRAM = 8
 _END = 1
+_MOST_PER_ENTRY = 2**31 - 1
 
 _COUNTS = dict(key=pa.int64(), count=pa.int32())
 _QUESTIONS = dict(key=pa.int64(), group=pa.int32())
@@ -114,9 +135,23 @@ def score_documents(
     return _score_with_shuffle(texts, model, score)
 
 
+def counting_route(shard_count: int) -> Route:
+    """Hubs add up each n-gram's counts. A sum too large for one entry is sent on as several."""
+
+    def add_up(entries: Entries) -> Iterator[Addressed]:
+        keys, place = np.unique(entries["key"], return_inverse=True)
+        sums = np.bincount(place, entries["count"]).astype(np.int64)
+        parts = (sums - 1) // _MOST_PER_ENTRY + 1
+        keys, left = keys.repeat(parts), sums.repeat(parts) - ranges(0, parts) * _MOST_PER_ENTRY
+        counts = np.minimum(left, _MOST_PER_ENTRY).astype(np.int32)
+        yield bucket_of(keys.view(np.uint64), shard_count), {"key": keys, "count": counts}
+
+    return Route(_COUNTS, shard_count, add_up)
+
+
 @keeps_only_its_result
 def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -> DataFrame:
-    route = Route(_COUNTS, shard_count)
+    route = counting_route(shard_count)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -150,9 +185,9 @@ def _look_up(
 ) -> tuple[np.ndarray, np.ndarray]:
     """A `LookUp` in rows of the shard table. A shard that training left empty has no row."""
     levels, counts = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int64)
-    bounds = np.searchsorted(bucket_of(keys, shard_count), np.arange(shard_count + 1))
+    homes = bucket_of(keys, shard_count).astype(np.int64)
     for shard in shards:
-        start, end = bounds[shard["shard"]], bounds[shard["shard"] + 1]
+        start, end = np.searchsorted(homes, [shard["shard"], shard["shard"] + 1])
         levels[start:end] = code.read(np.frombuffer(shard["bits"], np.uint64), keys[start:end])
         asked = start + np.flatnonzero(_is_word(keys[start:end]))
         counts[asked] = _exact_counts(shard, keys[asked])
@@ -200,7 +235,10 @@ def _lots_of_shards(model: LanguageModel) -> Iterator[list[dict]]:
 
 
 def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
-    """A group asks for each n-gram once, so a frequent one does not overload its shard."""
+    """A group asks for each n-gram once, and a shard answers its questions a batch at a time.
+
+    So no task holds all the questions about a frequent n-gram.
+    """
     settings, shard_count = model.settings, model.shard_count
     groups = max(1, ceil(corpus_bytes(texts) / CHUNK_BYTES))
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
@@ -213,11 +251,14 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
         shard = bucket_of(keys, shard_count)
         return pa.table(to_shards.pack(shard, key=keys.view(np.int64), group=asker))
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, asker = _in_key_order(questions, "group")
-        levels, counts = _look_up(shard.to_pylist(), shard_count, settings.code, keys)
-        parcels = to_groups.pack(asker, key=keys.view(np.int64), level=levels, word_count=counts)
-        return pa.table(parcels)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = []
+        for batch in batches:
+            # A shard comes ahead of its questions, which may run on into later batches.
+            shards = shards[-1:] + batch.filter(batch["shard"].is_valid()).to_pylist()
+            keys, asker = _in_key_order(batch, "group")
+            levels, counts = _look_up(shards, shard_count, settings.code, keys)
+            yield to_groups.pack(asker, key=keys.view(np.int64), level=levels, word_count=counts)
 
     def score_group(members: pa.Table, answers: pa.Table) -> pa.Table:
         _, levels, counts = _in_key_order(answers, "level", "word_count")
@@ -225,16 +266,17 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
         return pa.table(score(doc_id, text, lambda asked: (levels, counts)))
 
     questions = in_even_groups(grouped, "group", groups).applyInArrow(ask, to_shards.schema)
+    shards = model.shards.withColumn("bucket", F.col("shard"))
     answers = (
-        deliver(questions, to_shards)
-        .cogroup(in_even_groups(model.shards, "shard", shard_count))
-        .applyInArrow(answer, to_groups.schema)
+        dealt_evenly(stack([shards, through_hubs(questions, to_shards)]), "bucket", shard_count)
+        .sortWithinPartitions("bucket", F.col("shard").isNull())
+        .mapInArrow(answer, to_groups.schema)
     )
     answered = in_even_groups(grouped, "group", groups).cogroup(deliver(answers, to_groups))
     return answered.applyInArrow(score_group, _SCORES)
 
 
-def _in_key_order(parcels: pa.Table, *names: str) -> list[np.ndarray]:
+def _in_key_order(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     keys, *others = unpack(parcels, "key", *names)
     order = np.argsort(keys.view(np.uint64))
     return [values[order] for values in (keys.view(np.uint64), *others)]

@@ -3,13 +3,15 @@
 As rows, such entries would cost several times their size. So a task sorts its entries by bucket
 and sends one row of arrays, a parcel, to each bucket. There are as many buckets as it takes for
 each to fit in memory. Where those are so many that parcels would be nearly empty, entries travel
-by way of a hub for each range of buckets, which packs them anew.
+by way of a hub for each range of buckets, which packs them anew. A hub also condenses what
+thousands of senders say about one key, so that a key found all over the corpus fills no bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 from math import ceil
 
@@ -31,6 +33,10 @@ MAX_FAN_OUT = 8192
 # Unsigned 64-bit keys, with the document and the position in it where each was seen.
 Sightings = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# Entries as one array for each field, and such entries with the bucket that each goes to.
+Entries = dict[str, np.ndarray]
+Addressed = tuple[np.ndarray, Entries]
+
 
 def bucket_count(entries: float) -> int:
     return max(1, ceil(entries / BUCKET_ENTRIES))
@@ -43,10 +49,14 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Route:
-    """The way that entries with these ``fields`` take to one of so many ``buckets``."""
+    """The way that entries with these ``fields`` take to one of so many ``buckets``.
+
+    A hub passes the entries that have a ``key`` to ``condense``, and sends on what that returns.
+    """
 
     fields: Mapping[str, pa.DataType]
     buckets: int
+    condense: Callable[[Entries], Iterable[Addressed]] | None = None
 
     @property
     def schema(self) -> StructType:
@@ -56,9 +66,13 @@ class Route:
     def buckets_per_hub(self) -> int:
         return ceil(self.buckets / MAX_FAN_OUT)
 
+    @property
+    def has_hubs(self) -> bool:
+        return self.buckets_per_hub > 1
+
     def pack(self, bucket: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
         """The parcels that take entries towards their buckets. Fields not given are null."""
-        if self.buckets_per_hub == 1:
+        if not self.has_hubs:
             return self._parcels(bucket, fields)
         hub = bucket // self.buckets_per_hub
         return self._parcels(hub, fields | {"to": bucket.astype(np.int32)})
@@ -70,14 +84,18 @@ class Route:
             for pattern in np.unique(given, axis=0):
                 names = list(compress(self.fields, pattern))
                 bucket, *values = unpack(batch.filter((given == pattern).all(axis=1)), "to", *names)
-                yield self._parcels(bucket, dict(zip(names, values)))
+                entries = dict(zip(names, values))
+                if self.condense and "key" in entries:
+                    yield from (self._parcels(*lot) for lot in self.condense(entries))
+                else:
+                    yield self._parcels(bucket, entries)
 
     @property
     def _arrow_schema(self) -> pa.Schema:
         lists = {name: pa.list_(kind) for name, kind in {**self.fields, "to": pa.int32()}.items()}
         return pa.schema({"bucket": pa.int32(), **lists})
 
-    def _parcels(self, address: np.ndarray, fields: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    def _parcels(self, address: np.ndarray, fields: Entries) -> pa.RecordBatch:
         order = np.argsort(address, kind="stable")
         starts = run_starts(address[order])
         offsets = pa.array(np.append(starts, len(order)), pa.int32())
@@ -90,12 +108,18 @@ class Route:
 
 def deliver(parcels: DataFrame, route: Route) -> GroupedData:
     """Bring the parcels of each bucket together."""
-    if route.buckets_per_hub > 1:
-        # A hub is shared among as many tasks as it has buckets.
-        sender = F.spark_partition_id() % route.buckets_per_hub
-        at_hubs = parcels.repartition("bucket", sender).sortWithinPartitions("bucket")
-        parcels = at_hubs.mapInArrow(route.repack, route.schema)
-    return in_even_groups(parcels, "bucket", route.buckets)
+    return in_even_groups(through_hubs(parcels, route), "bucket", route.buckets)
+
+
+def through_hubs(parcels: DataFrame, route: Route) -> DataFrame:
+    """Address the parcels to their buckets, where the route first sends them to hubs."""
+    if not route.has_hubs:
+        return parcels
+    # A hub is shared among as many tasks as it has buckets.
+    sender = F.spark_partition_id() % route.buckets_per_hub
+    # A task that is run again must condense the same parcels together.
+    at_hubs = parcels.repartition("bucket", sender).sortWithinPartitions("bucket", *route.fields)
+    return at_hubs.mapInArrow(route.repack, route.schema)
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -103,13 +127,18 @@ def unpack(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 
 def in_even_groups(rows: DataFrame, column: str, groups: int) -> GroupedData:
-    """Group by a number below ``groups``. Hashing it would give some tasks more than others."""
-    return rows.repartitionById(min(groups, shuffle_partitions(rows)), column).groupBy(column)
+    return dealt_evenly(rows, column, groups).groupBy(column)
+
+
+def dealt_evenly(rows: DataFrame, column: str, groups: int) -> DataFrame:
+    """Place by a number below ``groups``. Hashing it would give some tasks more than others."""
+    return rows.repartitionById(min(groups, shuffle_partitions(rows)), column)
 
 
+_SPEAKS = "speaks_for_others"
 _PLACES = dict(doc_id=pa.int64(), pos=pa.int32(), first_doc=pa.int64(), first_pos=pa.int32())
-_SIGHTINGS = dict(key=pa.int64(), speaks_for_others=pa.bool_(), **_PLACES)
-_REPEATS = pa.schema({**_PLACES, "speaks_for_others": pa.bool_(), "is_final": pa.bool_()})
+_SIGHTINGS = {"key": pa.int64(), _SPEAKS: pa.bool_(), **_PLACES}
+_REPEATS = pa.schema({**_PLACES, _SPEAKS: pa.bool_(), "is_final": pa.bool_()})
 
 
 def later_sightings(
@@ -118,56 +147,67 @@ def later_sightings(
     """Every ``(doc_id, pos)`` whose key was seen earlier, with its ``(first_doc, first_pos)``.
 
     ``sight`` turns the rows into about ``entries`` sightings, some at a time. Of those that come
-    together and share a key, only the first goes to the key's bucket, and speaks for the others.
-    So however common a key is, its bucket gets only one entry of each such lot.
+    together and share a key, only the first goes towards the key's bucket, and speaks for the
+    others. The same happens to the speakers that meet at a hub. So however common a key is, its
+    bucket gets only one entry of each such lot.
     """
-    route = Route(_SIGHTINGS, bucket_count(entries))
+    route = sighting_route(bucket_count(entries))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sightings in sight(batches):
-            yield from _parcel_sightings(*sightings, route)
+        for key, doc_id, pos in sight(batches):
+            seen = {"key": key.view(np.int64), "doc_id": doc_id, "pos": pos.astype(np.int32)}
+            for bucket, lot in route.condense(seen | {_SPEAKS: np.zeros(len(key), bool)}):
+                yield route.pack(bucket, **lot)
 
     # A task that is run again must choose the same speakers, so its rows need a fixed order.
     buckets = deliver(rows.sortWithinPartitions("doc_id").mapInArrow(send, route.schema), route)
     repeats = materialize(buckets.applyInArrow(_find_repeats, from_arrow_schema(_REPEATS)))
-    overtaken_speakers = repeats.where("speaks_for_others").select(
+    settled, spoken_for = repeats.where("is_final"), repeats.where(~F.col("is_final"))
+    if route.has_hubs:
+        settled = _settle(spoken_for.where(_SPEAKS), settled)
+    return _settle(spoken_for.where(~F.col(_SPEAKS)), settled).select(*_PLACES)
+
+
+def sighting_route(buckets: int) -> Route:
+    return Route(_SIGHTINGS, buckets, partial(_choose_speakers, buckets=buckets))
+
+
+def _settle(spoken_for: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add to the settled repeats those whose speaker is among them, or is the first of its key."""
+    overtaken_speakers = settled.where(_SPEAKS).select(
         F.col("doc_id").alias("first_doc"),
         F.col("pos").alias("first_pos"),
         F.struct("first_doc", "first_pos").alias("earlier"),
     )
-    spoken_for = (
-        repeats.where(~F.col("is_final"))
-        .join(overtaken_speakers, ["first_doc", "first_pos"], "left")
+    followed = (
+        spoken_for.join(overtaken_speakers, ["first_doc", "first_pos"], "left")
         .withColumns({n: F.coalesce(f"earlier.{n}", n) for n in ("first_doc", "first_pos")})
-        .select(*_PLACES)
-    )
-    return repeats.where("is_final").select(*_PLACES).unionByName(materialize(spoken_for))
-
-
-def _parcel_sightings(
-    key: np.ndarray, doc_id: np.ndarray, pos: np.ndarray, route: Route
-) -> Iterator[pa.RecordBatch]:
-    places, later, repeated = _with_firsts(key, doc_id, pos.astype(np.int32))
-    first = ~later
-    yield route.pack(
-        bucket_of(key[first], route.buckets),
-        key=key[first].view(np.int64),
-        doc_id=doc_id[first],
-        pos=places["pos"][first],
-        speaks_for_others=repeated[first],
+        .select(*_PLACES, _SPEAKS)
     )
-    anywhere = bucket_of(combine(doc_id[later].view(np.uint64), 1), route.buckets)
-    yield route.pack(anywhere, **{name: values[later] for name, values in places.items()})
+    return settled.select(followed.columns).union(materialize(followed))
+
+
+def _choose_speakers(seen: Entries, buckets: int) -> Iterator[Addressed]:
+    """Each key's first sighting goes to the key's bucket, and the others are spread evenly."""
+    places, later, repeated = _with_firsts(seen["key"], seen["doc_id"], seen["pos"])
+    speakers = _only(seen | {_SPEAKS: seen[_SPEAKS] | repeated}, ~later)
+    yield bucket_of(speakers["key"].view(np.uint64), buckets), speakers
+    others = _only(places | {_SPEAKS: seen[_SPEAKS]}, later)
+    yield bucket_of(combine(others["doc_id"].view(np.uint64), 1), buckets), others
+
+
+def _only(entries: Entries, wanted: np.ndarray) -> Entries:
+    return {name: values[wanted] for name, values in entries.items()}
 
 
 def _find_repeats(parcels: pa.Table) -> pa.Table:
     keyed = parcels["key"].is_valid()
-    *sightings, speaks = unpack(parcels.filter(keyed), "key", "doc_id", "pos", "speaks_for_others")
+    *sightings, speaks = unpack(parcels.filter(keyed), "key", "doc_id", "pos", _SPEAKS)
     places, later, _ = _with_firsts(*sightings)
     final = [values[later] for values in (*places.values(), speaks, later)]
 
-    passing = unpack(parcels.filter(pc.invert(keyed)), *_PLACES)
-    passing += [np.zeros(len(passing[0]), bool)] * 2
+    passing = unpack(parcels.filter(pc.invert(keyed)), *_PLACES, _SPEAKS)
+    passing.append(np.zeros(len(passing[0]), bool))
     return pa.concat_tables(pa.table(columns, schema=_REPEATS) for columns in (final, passing))
 
 

@@ -13,7 +13,7 @@ from pawtally.llm.bloom import LogFrequencyCode
 from pawtally.llm.language_model import ModelSettings, score_documents, train_language_model
 from pawtally.llm.queries import document_likelihoods
 from tests.llm.corpora import ODD_TEXTS, documents, lower_words_of, prose
-from tests.support import sorted_rows
+from tests.support import settings, sorted_rows
 
 END = None
 
@@ -72,7 +72,8 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, as_if_large, monk
     model = train_language_model(docs.where("doc_id < 50"), exact)
     broadcast = sorted_rows(score_documents(docs, model))
     assert model.shard_count > 1
-    assert sorted_rows(score_documents(docs, model, max_broadcast_bytes=0)) == broadcast
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert sorted_rows(score_documents(docs, model, max_broadcast_bytes=0)) == broadcast
     assert_scores(broadcast, scores_by_hand(texts[:50], dict(enumerate(texts)), 3), 1e-9)
 
 
