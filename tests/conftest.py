@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # Thousands of generated classes fill the default code cache, which stops compilation.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.ui.retainedExecutions": "10",
