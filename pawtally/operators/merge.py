@@ -91,6 +91,25 @@ def net_changes(before: DataFrame | None, after: DataFrame, columns: Sequence[st
     )
 
 
+def changed_keys(
+    before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The keys whose ``columns`` differ, with the rows ``added``: 1, 0 for an update, or -1.
+
+    Each side has one row per key. Only a 64-bit digest of that row is shuffled.
+    """
+    sides = [(after, 1), (before, -1)]
+    # The hash skips nulls, so it has to be told where they are.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    return (
+        stack(rows.select(*columns, F.lit(sign).alias("sign")) for rows, sign in sides)
+        .groupBy(*key)
+        .agg(F.sum("sign").alias("added"), F.bit_xor(digest).alias("difference"))
+        .where((F.col("added") != 0) | (F.col("difference") != 0))
+        .drop("difference")
+    )
+
+
 def preview_upsert(
     target: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

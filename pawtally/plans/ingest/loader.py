@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.operators.columns import stack
-from pawtally.operators.merge import net_changes, upsert, with_order_columns
+from pawtally.operators.merge import changed_keys, upsert, with_order_columns
 from pawtally.schemas import Table
 from pawtally.sources import folders
 from pawtally.sources.deliveries import FileLog
@@ -165,18 +165,15 @@ class Loader(ABC):
             before, after = (rows.join(keys, key, "left_semi") for rows in (before, after))
             last_entries = self.audit.read().where(F.col("version") == self.final.version())
             carried = last_entries.select("topic", "rows_after", "staged_rows")
-        changed_keys = (
-            net_changes(before, after, self.store.columns)
-            .groupBy(key)
-            .agg(F.sum("change").alias("final_added"))
-            .select(topic, "final_added")
+        changes = changed_keys(before, after, key, self.store.columns).select(
+            topic, F.col("added").alias("final_added")
         )
 
         def total(name: str) -> Column:
             return F.zeroifnull(F.sum(name))
 
-        self.audit.append(
-            stack([carried, moves.select("topic", "stage_added"), changed_keys])
+        entries = (
+            stack([carried, moves.select("topic", "stage_added"), changes])
             .groupBy(F.lit(version).alias("version"), "topic")
             .agg(
                 total("stage_added").alias("stage_added"),
@@ -187,6 +184,7 @@ class Loader(ABC):
                 F.count("final_added").alias("changed_keys"),
             )
         )
+        self.audit.append(entries, may_repeat=F.col("version") == version)
         if log.isEnabledFor(logging.INFO):
             for entry in self.audit.read().where(F.col("version") == version).toLocalIterator():
                 log.info("merged into %s: %s", self.store.name, entry.asDict())

@@ -34,5 +34,5 @@ class FileLog(AppendOnlyTable):
         paths = [row.path for row in files.select("path").collect()]
         if paths or not has_loaded:
             load(read_files(self._spark, data_dir, feed, paths))
-            self.append(files)
+            self.append(files, may_repeat=F.lit(False))
             self.compact()

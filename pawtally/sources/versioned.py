@@ -90,21 +90,22 @@ class AppendOnlyTable(_Folder):
 
     def read_around(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows within the range that ``column`` has in other rows. Other files are skipped."""
-        held = self.read()
-        # The bounds travel as text, so that a time never passes through Python's time zone.
-        bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        lowest, highest = (F.lit(bound).cast(held.schema[column].dataType) for bound in bounds)
-        return held.where(F.col(column).between(lowest, highest))
+        return self.read().where(_range_of(rows, column)[0])
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, may_repeat: Column | None = None) -> None:
         """Add as the next load those of these distinct rows that are new, if there are any.
 
-        The first load may be empty; it gives the table its columns. Later ones read the first
-        identity column twice, so materialize rows that are costly to compute.
+        The first load may be empty; it gives the table its columns. Later ones are compared with
+        the held rows that they ``may_repeat``. By default those are the rows in the same range of
+        the first identity column, which takes a second pass, so materialize costly rows.
         """
         number = self.last_load() + 1
         if number > 1:
-            nearby = self.read_around(rows, self._identity[0])
+            if may_repeat is None:
+                may_repeat, count = _range_of(rows, self._identity[0])
+                if not count:
+                    return
+            nearby = self.read().where(may_repeat)
             rows = rows.join(nearby, self._identity, "left_anti").to(nearby.schema)
         draft, self._schema = self._draft(rows), rows.schema
         if number > 1 and self._read(draft).isEmpty():
@@ -146,6 +147,15 @@ class AppendOnlyTable(_Folder):
         return f"loads={loads[0]}-{loads[-1]}"
 
 
+def _range_of(rows: DataFrame, column: str) -> tuple[Column, int]:
+    """The condition of lying between the rows' least and greatest ``column``, and their number."""
+    # The bounds travel as text, so that a time never passes through Python's time zone.
+    as_text = (bound(column).cast("string") for bound in (F.min, F.max))
+    *bounds, count = rows.agg(*as_text, F.count("*")).first()
+    lowest, highest = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
+    return F.col(column).between(lowest, highest), count
+
+
 class BucketedTable(_Folder):
     """A table partitioned by a hash of one column, so that an update rewrites only some buckets.
 

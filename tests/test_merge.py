@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pawtally.operators.merge import MergeConflictError, preview_upsert, upsert, with_order_columns
+from pawtally.operators.merge import MergeConflictError, changed_keys, preview_upsert, upsert, with_order_columns
 from tests.support import frame, sorted_rows
 
 STORED = "id string, slug string, species string"
@@ -85,3 +85,12 @@ def test_merging_at_once_or_twice_equals_merging_row_by_row(spark, stored, incom
     for _ in range(2):
         table = upsert(table, batch, ["id"], ["sequence"], keep=["species"])
         assert sorted_rows(table) == sorted_rows((key, *row) for key, row in expected.items())
+
+
+def test_changed_keys_notice_a_moved_null_but_not_a_wider_type(spark):
+    stored = [(1, "x", None), (2, "x", None), (3, None, None), (4, "x", "y")]
+    merged = [(1, "x", None), (2, None, "x"), (4, "y", "x"), (5, None, None)]
+    before = frame(spark, "id int, a string, b string", stored)
+    after = frame(spark, "id long, a string, b string", merged)
+    changes = changed_keys(before, after, ["id"], after.columns)
+    assert sorted_rows(changes) == [(2, 0), (3, -1), (4, 0), (5, 1)]

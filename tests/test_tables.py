@@ -71,6 +71,21 @@ def test_a_replayed_load_adds_no_load_and_an_overlapping_one_only_new_rows(spark
     assert sorted_rows(table.read()) == [(n,) for n in range(7)]
 
 
+def test_a_load_without_rows_writes_nothing(spark, out_dir, monkeypatch):
+    table = AppendOnlyTable(spark, out_dir, ["id"])
+    table.append(spark.range(3))
+    monkeypatch.setattr(table, "_draft", pytest.fail)
+    table.append(spark.range(3).where("id > 5"))
+    assert table.last_load() == 1
+
+
+def test_a_load_is_compared_with_the_rows_that_it_may_repeat(spark, out_dir):
+    table = AppendOnlyTable(spark, out_dir, ["id"])
+    for ids in [(0, 3), (2, 4), (2, 4)]:
+        table.append(spark.range(*ids), may_repeat=F.col("id") >= 2)
+    assert (table.last_load(), ids_in(spark, out_dir)) == (2, [0, 1, 2, 3])
+
+
 def test_small_loads_are_compacted(spark, out_dir, monkeypatch):
     monkeypatch.setattr(AppendOnlyTable, "COMPACTED_TOGETHER", 2)
     for number in range(7):
