@@ -2,7 +2,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pawtally.operators.merge import MergeConflictError, changed_keys, preview_upsert, upsert, with_order_columns
+from pawtally.operators.merge import (
+    MergeConflictError,
+    changed_keys,
+    preview_upsert,
+    upsert,
+    with_order_columns,
+)
 from tests.support import frame, sorted_rows
 
 STORED = "id string, slug string, species string"
