@@ -7,7 +7,7 @@ result depends on one executor staying alive.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawtally.sources import folders
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -92,7 +92,7 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         path = f"{scratch_folder(spark)}/rows"
-        with scratch_scope(), _prompt_shuffle_cleanup(spark):
+        with scratch_scope(), session_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
             result = operator(rows, *args, **kwargs)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
@@ -101,13 +101,13 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
 
 
 @contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the actions that a block runs."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
