@@ -12,7 +12,8 @@ import xxhash
 
 from pawtally.llm.documents import ROW_BYTES
 
-CHUNK_BYTES = 4 << 20
+# The arrays made from a chunk take about fifteen times its size.
+CHUNK_BYTES = 1 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -42,11 +43,11 @@ def slabs(costs: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(bounds))
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches down to about `CHUNK_BYTES` of ``text``, never inside a text."""
+def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches down to about ``size`` bytes of ``text``, never inside a text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
-        yield from (batch[rows] for rows in slabs(sizes, CHUNK_BYTES))
+        yield from (batch[rows] for rows in slabs(sizes, size))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

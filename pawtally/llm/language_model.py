@@ -27,15 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.llm.batches import (
-    CHUNK_BYTES,
-    chunks,
-    combine,
-    hash_words,
-    ranges,
-    run_starts,
-    starts_of,
-)
+from pawtally.llm.batches import chunks, combine, hash_words, ranges, run_starts, starts_of
 from pawtally.llm.bloom import LogFrequencyCode
 from pawtally.llm.documents import corpus_bytes, ids_and_texts, one_row_per_id
 from pawtally.llm.parcels import (
@@ -54,6 +46,7 @@ from pawtally.operators.columns import stack
 from pawtally.workspace import keeps_only_its_result
 
 MAX_BROADCAST_BYTES = 192 << 20
+CHUNK_BYTES = 4 << 20
 
 _LOT_BYTES = 8 << 20
 _BYTES_PER_DISTINCT_NGRAM = 8
@@ -154,7 +147,7 @@ def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -
     route = counting_route(shard_count)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES):
             keys = np.sort(_ngram_keys(chunk["text"], settings.order)[0], axis=None)
             starts = run_starts(keys)
             keys, counts = keys[starts], np.diff(starts, append=len(keys)).astype(np.int32)
@@ -208,7 +201,7 @@ def _score_with_broadcast(texts: DataFrame, model: LanguageModel, score: Callabl
     lots = list(map(texts.sparkSession.sparkContext.broadcast, _lots_of_shards(model)))
 
     def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES):
             shards = chain.from_iterable(map(_read_anew, lots))
             look_up = partial(_look_up, shards, shard_count, code)
             yield score(chunk["doc_id"], chunk["text"], look_up)

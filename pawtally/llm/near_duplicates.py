@@ -35,17 +35,19 @@ from pawtally.llm.batches import (
     starts_of,
 )
 from pawtally.llm.documents import ids_and_texts, one_row_per_id, with_ids, without_ids
-from pawtally.llm.parcels import BUCKET_ENTRIES, Sightings, later_sightings
+from pawtally.llm.memory import in_small_batches, map_batches
+from pawtally.llm.parcels import Sightings, later_sightings
 from pawtally.llm.signatures import Screen, SignatureIndex, sketch_sets
 from pawtally.operators.components import add_links, connected_components
 from pawtally.operators.skew import look_up
-from pawtally.workspace import keeps_only_its_result, materialize
+from pawtally.workspace import materialize
 
 _PAIR = "a long, b long"
 _PAIRS_AT_ONCE = 20_000
+_KEYS_AT_ONCE = 250_000
 
 
-@keeps_only_its_result
+@in_small_batches
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -69,7 +71,8 @@ def near_duplicate_groups(
     index = index or SignatureIndex.for_similarity(min_percent / 100)
     texts = one_row_per_id(ids_and_texts(docs))
     sketched = materialize(
-        texts.mapInArrow(
+        map_batches(
+            texts,
             partial(_sketch, width=shingle_words, index=index),
             "doc_id long, n_shingles long, set_digest binary, sketch binary",
         )
@@ -129,7 +132,7 @@ def _pairs_with_leaders(followers: DataFrame, sketches: DataFrame, screen: Scree
             yield batch.select(["a", "b"]).take(passed)
 
     pairs = followers.select(F.explode("leaders").alias("a"), F.col("doc_id").alias("b"), "sketch")
-    return pairs.join(sketches.toDF("a", "of_a"), "a").mapInArrow(keep_promising, _PAIR)
+    return map_batches(pairs.join(sketches.toDF("a", "of_a"), "a"), keep_promising, _PAIR)
 
 
 def _pairs_across(
@@ -178,7 +181,7 @@ def _pairs_across(
     meetings = placed.groupBy("meeting").agg(
         members_on(0).alias("left"), members_on(1).alias("right")
     )
-    return meetings.mapInArrow(partial(_compare_blocks, screen=screen), _PAIR).distinct()
+    return map_batches(meetings, partial(_compare_blocks, screen=screen), _PAIR).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -204,7 +207,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int)
     involved = materialize(with_ids(texts, ends).select("doc_id", F.col("text").cast("binary")))
     # Many pairs share an ``a``, so its text is joined last and not shuffled with each of them.
     with_texts = pairs.join(involved.toDF("b", "of_b"), "b").join(involved.toDF("a", "of_a"), "a")
-    return with_texts.mapInArrow(confirm, _PAIR)
+    return map_batches(with_texts, confirm, _PAIR)
 
 
 def _sketch(
@@ -233,7 +236,7 @@ def _sketch(
 def _index_keys(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[Sightings]:
     key_numbers = np.arange(len(screen.index.key_symbols()))
     for batch in batches:
-        for rows in slabs(np.full(len(batch), len(key_numbers)), BUCKET_ENTRIES):
+        for rows in slabs(np.full(len(batch), len(key_numbers)), _KEYS_AT_ONCE):
             doc_id = batch["doc_id"][rows].to_numpy()
             keys = screen.index.keys(screen.read(batch["sketch"][rows])["signature"])
             yield keys.ravel(), doc_id.repeat(len(key_numbers)), np.tile(key_numbers, len(doc_id))

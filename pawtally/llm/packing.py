@@ -28,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pawtally.llm.batches import CHUNK_BYTES, starts_of
+from pawtally.llm.batches import starts_of
 from pawtally.llm.documents import corpus_bytes, has_repeated_ids, ids_and_texts
 from pawtally.llm.parcels import in_even_groups
 from pawtally.llm.tokenizing import Encoder
 
+POOL_BYTES = 4 << 20
+
 _PIECE_FIELDS = ("doc_id", "copy", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
     {
@@ -77,7 +79,7 @@ def pack_sequences(
     tokenizer: str,
     end_id: int,
     tiers: Tiers = Tiers(),
-    pool_bytes: int = CHUNK_BYTES,
+    pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
     """Tokenize each document, end it with ``end_id`` and pack it.
 
@@ -90,7 +92,7 @@ def pack_sequences(
 
     A null or empty text is just the end id, and a long one spans as many sequences as it needs.
     Ties in length go by ``doc_id``. Repeated rows are all packed, and numbered by ``copy``. Rows
-    without an id are left out, and other columns are ignored.
+    without an id are left out, other columns are ignored, and an empty table gives no sequence.
     """
     texts = ids_and_texts(docs)
     pools = max(1, ceil(corpus_bytes(texts) / pool_bytes))

@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from pawtally.llm.batches import combine, run_starts, starts_of
+from pawtally.llm.memory import map_batches, release_freed_memory
 from pawtally.operators.skew import shuffle_partitions
 from pawtally.workspace import materialize
 
@@ -119,7 +120,7 @@ def through_hubs(parcels: DataFrame, route: Route) -> DataFrame:
     sender = F.spark_partition_id() % route.buckets_per_hub
     # A task that is run again must condense the same parcels together.
     at_hubs = parcels.repartition("bucket", sender).sortWithinPartitions("bucket", *route.fields)
-    return at_hubs.mapInArrow(route.repack, route.schema)
+    return map_batches(at_hubs, route.repack, route.schema)
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -159,9 +160,14 @@ def later_sightings(
             for bucket, lot in route.condense(seen | {_SPEAKS: np.zeros(len(key), bool)}):
                 yield route.pack(bucket, **lot)
 
+    def receive(parcels: pa.Table) -> pa.Table:
+        found = _find_repeats(parcels)
+        release_freed_memory()
+        return found
+
     # A task that is run again must choose the same speakers, so its rows need a fixed order.
-    buckets = deliver(rows.sortWithinPartitions("doc_id").mapInArrow(send, route.schema), route)
-    repeats = materialize(buckets.applyInArrow(_find_repeats, from_arrow_schema(_REPEATS)))
+    buckets = deliver(map_batches(rows.sortWithinPartitions("doc_id"), send, route.schema), route)
+    repeats = materialize(buckets.applyInArrow(receive, from_arrow_schema(_REPEATS)))
     settled, spoken_for = repeats.where("is_final"), repeats.where(~F.col("is_final"))
     if route.has_hubs:
         settled = _settle(spoken_for.where(_SPEAKS), settled)

@@ -30,10 +30,11 @@ from pawtally.llm.documents import (
     with_ids,
     words_of,
 )
+from pawtally.llm.memory import in_small_batches
 from pawtally.llm.parcels import Sightings, later_sightings
 from pawtally.operators.columns import with_costly_column
 from pawtally.operators.skew import look_up
-from pawtally.workspace import keeps_only_its_result, materialize
+from pawtally.workspace import materialize
 
 WINDOW_WORDS = 20
 
@@ -50,7 +51,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
 
     Null and empty texts and those shorter than the window stay as they are. Texts of any length
     are taken whole. Rows without an id are left out, and rows that share one count once, with
-    their greatest text.
+    their greatest text. An empty table stays empty.
     """
     docs = one_row_per_id(docs)
     # A document has at most one span for each of its words.
@@ -80,7 +81,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return _repeated_spans(one_row_per_id(ids_and_texts(docs)), window)
 
 
-@keeps_only_its_result
+@in_small_batches
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
