@@ -9,20 +9,23 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.llm.chat import ChatTemplate, format_conversations, text_under_loss
 from pawtally.llm.documents import text_or_empty, words_of
 from pawtally.llm.host_rules import judge_documents
+from pawtally.llm.jaccard_join import jaccard_components
 from pawtally.llm.language_model import score_documents, train_language_model
 from pawtally.llm.licenses import scan_licenses
+from pawtally.llm.manifest import PLACE, build_manifest, document_leaf
 from pawtally.llm.mixing import plan_mix
 from pawtally.llm.near_duplicates import near_duplicate_groups
 from pawtally.llm.neighbours import nearest_neighbours
 from pawtally.llm.packing import pack_sequences
 from pawtally.llm.sharding import assign_shards
 from pawtally.llm.substrings import remove_repeated_spans
+from pawtally.llm.whitening import fit_whitening, identity_error, whiten
 from pawtally.operators.columns import with_costly_column
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -174,3 +177,54 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group, exactly, the documents that share 80% of their five-word runs, also through others."""
+    return jaccard_components(read_corpus_table(spark, data_dir))
+
+
+def checked_copy(docs: DataFrame) -> DataFrame:
+    """Build the documents' manifest, and check each one's ``copied_text`` against its root."""
+    siblings = F.replace(F.array_join("proof", ""), F.lit(PLACE))
+    return build_manifest(docs, claimed=document_leaf("copied_text")).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """Whiten quantised embeddings, and list each one's value on each component.
+
+    ``deviation`` is the squared distance from the mean times the square of ``n``, the number of
+    vectors. That is a whole number; it is exact, or null if it does not fit in 64 bits.
+    """
+    whitening = fit_whitening(vectors)
+    rows, n = whiten(vectors, whitening), F.lit(whitening.count).cast("long")
+    totals = rows.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col")).collect()
+    sums = F.lit([total for _, total in sorted(totals)]).cast("array<long>")
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+
+    def square(entry: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(n, F.coalesce(entry, F.lit(0))), total)
+        return F.try_multiply(gap, gap)
+
+    deviation = F.aggregate(F.zip_with("embedding", sums, square), F.lit(0).cast("long"), F.try_add)
+    return (
+        rows.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("pos", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "pos").alias("explained"),
+            F.lit(identity_error(vectors, whitening)).alias("identity_error"),
+        )
+    )
