@@ -6,13 +6,13 @@ only look within a page, so nothing here shuffles, and all of it works on stream
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawtally.functions.arrays import let, without_repeats
+from pawtally.functions.json_text import is_json_object, parse_object
 from pawtally.functions.times import parse_trending_time
 from pawtally.operators.columns import with_costly_column
 from pawtally.operators.validation import (
@@ -31,12 +31,6 @@ PAGE_ORDER = ("fetched_at", "page_id")
 RECORD_IDENTITY = ("page_id", "pos")
 RECORD_ORDER = (*PAGE_ORDER, "pos")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
-
 
 def decode_search_pages(pages: DataFrame, fields: Sequence[str] = GIF_RECORD_FIELDS) -> DataFrame:
     """Read each page's JSON ``body`` into ``records``, or say in ``failure`` why it has none.
@@ -100,46 +94,26 @@ def screen_pages(decoded: DataFrame) -> DataFrame:
     return screened.withColumn("accepted_count", F.zeroifnull(F.array_size(accepted)))
 
 
-def screened_records(screened: DataFrame) -> DataFrame:
+def screened_records(screened: DataFrame, *page_columns: str) -> DataFrame:
     """One row per record of screened pages, with both forms of its time and its ``reasons``."""
-    return screened.select(*PAGE_COLUMNS, F.inline("records"))
+    return screened.select(*PAGE_COLUMNS, *page_columns, F.inline("records"))
 
 
-def checked_records(screened: DataFrame) -> Checked:
+def checked_records(screened: DataFrame, *page_columns: str) -> Checked:
     """The records of screened pages: accepted ones typed, rejected ones as they came."""
-    accepted, rejected = split_by_reasons(screened_records(screened))
+    accepted, rejected = split_by_reasons(screened_records(screened, *page_columns))
     return Checked(accepted.drop("raw_time"), rejected.drop("trending_datetime"))
 
 
 def _parse_response(body: Column, fields: Sequence[str]) -> Column:
     """A struct with the body's ``data``, or null unless the whole body is one JSON object.
 
-    Spark's parser stops after the first JSON value. So the body is read as the middle of an array,
-    between two marks that it cannot know. If it does not fit the declared types, it is checked
-    without them and read record by record, so that a misshapen record does not cost its page.
+    A body that does not fit the declared types is read record by record, so that a misshapen record
+    does not cost its page.
     """
-    secret = uuid.uuid4().hex
-    mark = f'{{"mark":"{secret}"}}'
-    wrapped = F.concat(F.lit(f'{{"page":[{mark},'), body, F.lit(f",{mark}]}}"))
-
-    def read_as(element: str) -> Column:
-        return F.from_json(wrapped, f"page array<{element}>, misfit string", _STRICT_JSON)
-
-    def middle(page: Column, marks: Column, expected: str) -> Column:
-        is_marked = (F.get(marks, 0) == expected) & (F.get(marks, 2) == expected)
-        return F.when(is_marked & (F.array_size(page) == 3), F.get(page, 1))
-
-    def record_by_record(untyped: Column) -> Column:
-        is_value = untyped.misfit.isNull() & middle(untyped.page, untyped.page, mark).isNotNull()
-        data = _parse_each_record(body, fields).alias("data")
-        return F.when(is_value & body.rlike(r"\A\s*\{"), F.struct(data))
-
-    def response(typed: Column) -> Column:
-        fitting = middle(typed.page, typed.page.mark, secret).dropFields("mark")
-        misfitting = let(read_as("string"), record_by_record)
-        return F.when(typed.misfit.isNull(), fitting).otherwise(misfitting)
-
-    return let(read_as(f"struct<data: {text_records(fields)}, mark: string>"), response)
+    record_by_record = F.struct(_parse_each_record(body, fields).alias("data"))
+    fitting = parse_object(body, f"data {text_records(fields)}")
+    return F.coalesce(fitting, F.when(is_json_object(body), record_by_record))
 
 
 def _parse_each_record(body: Column, fields: Sequence[str]) -> Column:

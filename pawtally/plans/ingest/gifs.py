@@ -38,6 +38,8 @@ class _PageLoader(Loader):
 
     identity = RECORD_IDENTITY
     order = RECORD_ORDER
+    # GIF ids are random, but the GIFs that a delivery fetches again mostly trended lately.
+    filed_by = ("trending_datetime",)
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         super().__init__(spark, data_dir, out_dir)
@@ -89,16 +91,16 @@ class GifSearchLoader(_PageLoader):
         return repr(self.search)
 
     def requested(self, landed: DataFrame) -> DataFrame:
-        return _requested_pages(landed, self.search)
+        return landed.where(is_requested(self.search))
 
     def decode(self, pages: DataFrame) -> DataFrame:
         return decode_search_pages(pages)
 
     def pages_to_stage(self, screened: DataFrame) -> DataFrame:
         if self.search.quota is None or not self.staging.last_load():
-            return _pages_within_quota(screened, self.search)
+            return pages_within_quota(screened, self.search)
         earlier = self._staged_pages_of(screened)
-        used = _pages_within_quota(
+        used = pages_within_quota(
             screened.select(earlier.columns).union(earlier).distinct(), self.search
         )
         return screened.join(materialize(used), "page_id", "left_semi")
@@ -107,7 +109,7 @@ class GifSearchLoader(_PageLoader):
         if self.search.quota is None:
             return None
         pages = self._staged_pages_of(waiting)
-        over_quota = pages.join(_pages_within_quota(pages, self.search), "page_id", "left_anti")
+        over_quota = pages.join(pages_within_quota(pages, self.search), "page_id", "left_anti")
         self.withdrawn.append(materialize(over_quota.withColumn("version", F.lit(version))))
         fallen = self.withdrawn.read().where(F.col("version") == version)
         if fallen.isEmpty():
@@ -208,7 +210,7 @@ def gif_quota_waste(
     They were fetched but are never loaded: either the collector stops late or the quota is too low.
     """
     pages = _accepted_ids_per_page(spark, data_dir, search)
-    used = _pages_within_quota(pages, search).withColumnRenamed("accepted_count", "used_count")
+    used = pages_within_quota(pages, search).withColumnRenamed("accepted_count", "used_count")
     return (
         stack([pages, used])
         .groupBy("topic", day_of("fetched_at").alias("fetch_day"))
@@ -222,30 +224,32 @@ def gif_quota_waste(
 
 def used_pages(spark: SparkSession, data_dir: str, search: GifSearch) -> DataFrame:
     """The pages that a load of the whole feed takes, with the ``gif_ids`` that it stages."""
-    return _pages_within_quota(_accepted_ids_per_page(spark, data_dir, search), search)
+    return pages_within_quota(_accepted_ids_per_page(spark, data_dir, search), search)
 
 
 def _accepted_ids_per_page(spark: SparkSession, data_dir: str, search: GifSearch) -> DataFrame:
     """Each requested page once, with the ``gif_ids`` of the records that it could stage."""
-    requested = _requested_pages(read_table(spark, data_dir, GIF_SEARCH_PAGES), search)
+    requested = read_table(spark, data_dir, GIF_SEARCH_PAGES).where(is_requested(search))
     screened = screen_pages(decode_search_pages(requested))
     accepted = F.filter("records", lambda record: record["reasons"] == NO_FAULTS)["gif_id"]
     pages = screened.select(*_RUN, *PAGE_ORDER, "accepted_count", accepted.alias("gif_ids"))
     return materialize(pages.distinct())
 
 
-def _requested_pages(pages: DataFrame, search: GifSearch) -> DataFrame:
-    requested = pages.where(
+def is_requested(search: GifSearch) -> Column:
+    """Whether a page answers one of the searches, within their offset limit."""
+    matches = (
         F.col("topic").isin(*search.species_by_topic)
         & (F.col("rating") == search.rating)
         & (F.col("lang") == search.lang)
     )
     if search.max_offset is None:
-        return requested
-    return requested.where(F.col("page_offset") < search.max_offset)
+        return matches
+    return matches & (F.col("page_offset") < search.max_offset)
 
 
-def _pages_within_quota(screened: DataFrame, search: GifSearch) -> DataFrame:
+def pages_within_quota(screened: DataFrame, search: GifSearch) -> DataFrame:
+    """The distinct pages that their runs take, going by each one's ``accepted_count``."""
     if search.quota is None:
         return screened
     return within_quota(screened, _RUN, PAGE_ORDER, "accepted_count", search.quota)

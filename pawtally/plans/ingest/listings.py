@@ -18,6 +18,7 @@ from pawtally.plans.searches.listings import SEARCHED_COLUMNS, match_searches
 from pawtally.presets import ListingRequest
 from pawtally.schemas import LISTING_FEED, LISTING_SEARCHES, LISTING_STAGE, LISTING_STORE
 from pawtally.sources.deliveries import FileLog
+from pawtally.sources.landing import intact_rows
 from pawtally.sources.tables import read_table
 from pawtally.sources.versioned import AppendOnlyTable
 from pawtally.workspace import output_folder, run_together, scratch_scope
@@ -147,7 +148,7 @@ def listing_stage_append(
         staging.append(_traced(earlier, "stage", "stage_id", "batch_id"))
 
     def append_landed(landed: DataFrame) -> None:
-        accepted, rejected = check_listings_once(landed)
+        accepted, rejected = check_listings_once(intact_rows(landed))
         records = _traced(accepted, "feed", "record_id", "pull_id")
         run_together(
             spark,
@@ -156,8 +157,8 @@ def listing_stage_append(
         )
 
     with scratch_scope():
-        files.load_new_files(data_dir, LISTING_STAGE, "", append_staged)
-        files.load_new_files(data_dir, LISTING_FEED, "", append_landed)
+        files.load_new_files(data_dir, LISTING_STAGE, append_staged)
+        files.load_new_files(data_dir, LISTING_FEED, append_landed)
     staging.compact()
     rejects.compact()
     return staging.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
@@ -15,19 +16,23 @@ from pawtally.operators.merge import changed_keys, upsert, with_order_columns
 from pawtally.schemas import Table
 from pawtally.sources import folders
 from pawtally.sources.deliveries import FileLog
+from pawtally.sources.landing import LINE, damaged_lines, intact_rows, line_counts
 from pawtally.sources.tables import read_table_or_empty, table_bytes
-from pawtally.sources.versioned import AppendOnlyTable, BucketedTable
-from pawtally.workspace import materialize, output_folder, scratch_scope
+from pawtally.sources.versioned import AppendOnlyTable, KeyedTable, set_aside
+from pawtally.workspace import materialize, output_folder, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
+TABLE_FIGURES = ("staged_rows", "final_rows", "changed_keys")
+
 
 class Loader(ABC):
     """Loads one feed into one final table, in batch or batch by batch from a stream.
 
     Under ``<out_dir>/<name>`` it keeps:
 
-    * ``files``: the feed files that it has read;
+    * ``settings.txt``: the settings that all of this was built under;
+    * ``files``: the feed files that it has read, and in ``lines`` the line counts of JSON ones;
     * ``staging``: every accepted record, once;
     * ``quarantine``: what could not be loaded, with reasons;
     * ``final``: the keyed table, which starts from the store in the data folder, if any;
@@ -45,16 +50,21 @@ class Loader(ABC):
     order: Sequence[str]
     # Columns of the final table that an update leaves alone.
     keep: Sequence[str] = ()
+    # What the final table's files are ranges of, ahead of its key.
+    filed_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.folder = f"{output_folder(spark, out_dir)}/{self.name}"
         self.files = FileLog(spark, f"{self.folder}/files")
-        self.final = BucketedTable(spark, f"{self.folder}/final", self.store.key[0])
+        self.final = KeyedTable(spark, f"{self.folder}/final", self.store.key, self.filed_by)
+        self._settings_file = f"{self.folder}/settings.txt"
         self._logs: list[AppendOnlyTable] = []
         self.staging = self.open_log("staging", self.identity)
         self.rejects = self.open_log("quarantine/records", self.identity)
+        self.damaged = self.open_log("quarantine/lines", ["file", "raw_line"])
+        self.lines = self.open_log("lines", ["modified_at", "file"])
         self.audit = self.open_log("audit", ["version"])
 
     def open_log(self, name: str, identity: Sequence[str]) -> AppendOnlyTable:
@@ -67,11 +77,11 @@ class Loader(ABC):
         """Append the new, valid records to staging and put the invalid ones in quarantine."""
 
     def settings(self) -> str:
-        """What decides which records are staged. When it changes, old files are read again."""
+        """What decides which records are staged."""
         return ""
 
     def requested(self, landed: DataFrame) -> DataFrame:
-        """The part of the feed that this loader takes. A plain filter, so it suits streams."""
+        """The part of the feed that this loader takes."""
         return landed
 
     def withdraw(self, waiting: DataFrame, version: int) -> DataFrame | None:
@@ -92,17 +102,37 @@ class Loader(ABC):
 
     def run(self) -> DataFrame:
         """Load the files that have landed since the last run, and return the final table."""
-        self.files.load_new_files(
-            self.data_dir, self.feed, self.settings(), lambda rows: self.load(self.requested(rows))
-        )
+        self.adopt_settings()
+        self.load_new_input()
         return self.table()
 
-    def load(self, requested: DataFrame) -> None:
+    def adopt_settings(self) -> None:
+        """Start afresh if the tables were built under other settings, and set those tables aside.
+
+        Carrying on would keep records that are no longer wanted, and miss those that now are.
+        """
+        settings = self.settings()
+        if folders.exists(self.spark, self._settings_file):
+            _, saved = folders.read_note(self.spark, self._settings_file).split("\n", 1)
+            if saved == settings:
+                return
+            log.warning("rebuilding %s from the feed: it was built for %s", self.folder, saved)
+            set_aside(self.spark, self.folder)
+        folders.write_note(self.spark, self._settings_file, f"{uuid.uuid4().hex}\n{settings}")
+
+    def build(self) -> str:
+        """A name for the present tables, which changes whenever they are started afresh."""
+        return folders.read_note(self.spark, self._settings_file).split("\n", 1)[0]
+
+    def load_new_input(self) -> None:
+        self.files.load_new_files(self.data_dir, self.feed, self.load)
+
+    def load(self, landed: DataFrame) -> None:
         """Take one delivery, or one batch of a stream, through all the steps."""
         with scratch_scope():
             # An earlier load may have stopped between staging and merge.
             self.merge()
-            self.stage(requested)
+            self.stage(self.requested(self._without_damage(landed)))
             self.merge()
         for table in self._logs:
             table.compact()
@@ -111,8 +141,18 @@ class Loader(ABC):
         """The final table, without the columns that say how new each row is."""
         return self.final.read().select(self.store.columns)
 
+    def table_figures(self) -> DataFrame:
+        """Rows, from the audit alone, that add up to each ``topic``'s `TABLE_FIGURES` so far."""
+        is_last = F.col("version") == self.final.version()
+        return self.audit.read().select(
+            "topic",
+            F.col("stage_added").alias("staged_rows"),
+            F.when(is_last, F.col("rows_after")).alias("final_rows"),
+            "changed_keys",
+        )
+
     def merge(self) -> None:
-        """Merge the staged loads that are waiting into the buckets that they touch, and audit."""
+        """Merge the staged loads that are waiting into the files that they touch, and audit."""
         merged, version = self.final.version(), self.staging.last_load()
         if merged == version:
             return
@@ -126,15 +166,26 @@ class Loader(ABC):
             partial(self._merged, waiting=waiting, withdrawn=withdrawn),
             keys=self.as_changes(moves),
             on_change=partial(self._record_audit, moves=moves, version=version),
-            first_size=0 if merged else self._first_size(),
+            added_bytes=self.staging.size_in_bytes(merged) + (0 if merged else self._store_bytes()),
+        )
+
+    def _without_damage(self, landed: DataFrame) -> DataFrame:
+        """Put a delivery's damaged lines in quarantine, and return its other rows."""
+        if LINE not in landed.columns:
+            return landed
+        parsed = materialize(landed)
+        run_together(
+            self.spark,
+            lambda: self.damaged.append(damaged_lines(parsed)),
+            lambda: self.lines.append(line_counts(parsed)),
         )
+        return intact_rows(parsed)
 
     def _initial_rows(self) -> DataFrame:
         return read_table_or_empty(self.spark, self.data_dir, self.store)
 
-    def _first_size(self) -> int:
-        staged = folders.size_in_bytes(self.spark, self.staging.folder)
-        return staged + table_bytes(self.spark, self.data_dir, self.store)
+    def _store_bytes(self) -> int:
+        return table_bytes(self.spark, self.data_dir, self.store)
 
     def _merged(
         self, current: DataFrame | None, waiting: DataFrame, withdrawn: DataFrame | None = None

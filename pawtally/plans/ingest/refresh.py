@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.operators.columns import stack
 from pawtally.periods import Period
 from pawtally.plans.ingest.gifs import GifSearchLoader
+from pawtally.plans.ingest.ledger import record_run
 from pawtally.plans.ingest.listings import ListingLoader
-from pawtally.plans.ingest.loader import Loader
+from pawtally.plans.ingest.loader import TABLE_FIGURES, Loader
 from pawtally.plans.reports.activity import combine_activity
 from pawtally.plans.reports.charts import chart_geometry
 from pawtally.plans.reports.daily import build_report
@@ -24,7 +25,7 @@ from pawtally.presets import (
     report_series,
 )
 from pawtally.sources.report_files import read_report_csv, write_report_csv
-from pawtally.sources.versioned import AppendOnlyTable, publish
+from pawtally.sources.versioned import publish
 from pawtally.workspace import output_folder, run_together
 
 log = logging.getLogger(__name__)
@@ -79,38 +80,19 @@ def scheduled_collection(
     out_dir = output_folder(spark, out_dir)
     full_refresh(spark, data_dir, out_dir, request.published or COLLECTION_PERIOD, search, request)
 
-    runs = AppendOnlyTable(spark, f"{out_dir}/runs", ["run_no", "source", "topic"])
-    accounted = {}
-    if runs.last_load():
-        accounted = dict(runs.read().groupBy("source").agg(F.max("version")).collect())
-    sources = {
-        "gif": (GifSearchLoader(spark, data_dir, out_dir, search), search.species_by_topic),
-        "listing": (ListingLoader(spark, data_dir, out_dir, request), request.topics),
-    }
-    figures = stack(
-        _figures(loader, topics, accounted.get(source, 0)).select(
-            F.lit(runs.last_load() + 1).alias("run_no"), F.lit(source).alias("source"), "*"
-        )
-        for source, (loader, topics) in sources.items()
+    gifs = GifSearchLoader(spark, data_dir, out_dir, search)
+    listings = ListingLoader(spark, data_dir, out_dir, request)
+    totals = _totals("gif", gifs, search.species_by_topic).union(
+        _totals("listing", listings, request.topics)
     )
-    runs.append(figures)
-    runs.compact()
-    return runs.read().drop("version")
+    return record_run(totals, f"{out_dir}/runs", ["source", "topic"], ["changed_keys"])
 
 
-def _figures(loader: Loader, topics: Iterable[str], accounted: int) -> DataFrame:
-    """Each topic's sizes, and its changes after the version ``accounted``, from the audit alone."""
-    version = loader.final.version()
+def _totals(source: str, loader: Loader, topics: Iterable[str]) -> DataFrame:
     one_row = loader.spark.range(1, numPartitions=1)
     blanks = one_row.select(F.explode(F.lit(list(topics))).alias("topic"))
-    entries = stack([blanks, loader.audit.read().where(F.col("topic").isin(*topics))])
-
-    def total(name: str, after: int) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("version") > after, F.col(name))))
-
-    return entries.groupBy("topic").agg(
-        total("staged_rows", version - 1).alias("staged_rows"),
-        total("rows_after", version - 1).alias("final_rows"),
-        total("changed_keys", accounted).alias("changed_keys"),
-        F.lit(version).alias("version"),
+    entries = stack([blanks, loader.table_figures().where(F.col("topic").isin(*topics))])
+    return entries.groupBy(F.lit(source).alias("source"), "topic").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in TABLE_FIGURES),
+        F.lit(loader.build()).alias("build"),
     )

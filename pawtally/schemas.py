@@ -189,10 +189,10 @@ DAILY_REPORT = Table(
     },
 )
 
+FEEDS = (LISTING_FEED, GIF_SEARCH_PAGES, GIF_TRENDING_PAGES)
+
 INPUT_TABLES = (
-    LISTING_FEED,
-    GIF_SEARCH_PAGES,
-    GIF_TRENDING_PAGES,
+    *FEEDS,
     LISTING_STAGE,
     GIF_STAGE,
     LISTING_STORE,

@@ -8,31 +8,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.schemas import Table
-from pawtally.sources.tables import list_files, read_files
+from pawtally.sources.tables import describe_files, list_files, read_files
 from pawtally.sources.versioned import AppendOnlyTable
 
-_FILE_IDENTITY = ["modified_at", "path", "length", "settings"]
+Load = Callable[[DataFrame], None]
+
+_FILE_IDENTITY = ["modified_at", "path", "length"]
 
 
 class FileLog(AppendOnlyTable):
-    """The loaded files. One that was rewritten, or loaded under other settings, counts as new."""
+    """The loaded files. One that was rewritten counts as new.
+
+    Files are noted once their ``load`` has returned, so after a stop the same ones come again.
+    Without new files it is not called, except the first time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, _FILE_IDENTITY)
 
-    def load_new_files(
-        self, data_dir: str, feed: Table, settings: str, load: Callable[[DataFrame], None]
-    ) -> None:
-        """Pass the rows of the new files to ``load``, and note the files once it has returned.
-
-        After a stop the same rows come again. Without new files ``load`` is not called, except
-        the first time. Only paths are fetched here, as they are for any scan.
-        """
-        files = list_files(self._spark, data_dir, feed).withColumn("settings", F.lit(settings))
-        if has_loaded := self.last_load():
-            files = files.join(self.read(), _FILE_IDENTITY, "left_anti")
-        paths = [row.path for row in files.select("path").collect()]
-        if paths or not has_loaded:
+    def load_new_files(self, data_dir: str, feed: Table, load: Load) -> None:
+        """Pass on the rows of a table's new files. Only paths are fetched, as for any scan."""
+        new = self._unread(list_files(self._spark, data_dir, feed))
+        paths = [row.path for row in new.select("path").collect()]
+        if paths or not self.last_load():
             load(read_files(self._spark, data_dir, feed, paths))
-            self.append(files, may_repeat=F.lit(False))
-            self.compact()
+            self._note(new)
+
+    def load_new_contents(self, scan: DataFrame, load: Load) -> None:
+        """Pass on the new ones of a scan's whole files. None older than those is opened."""
+        new = self._unread(describe_files(scan))
+        if self.last_load():
+            (oldest,) = new.agg(F.min("modified_at")).first()
+            if oldest is None:
+                return
+            recent = scan.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest)))
+            scan = recent.join(new.select("path"), "path", "left_semi")
+        load(scan)
+        self._note(new)
+
+    def _unread(self, files: DataFrame) -> DataFrame:
+        return files.join(self.read(), _FILE_IDENTITY, "left_anti") if self.last_load() else files
+
+    def _note(self, files: DataFrame) -> None:
+        self.append(files, may_repeat=F.lit(False))
+        self.compact()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,8 +40,33 @@ def literally(path: str) -> str:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern."""
+    return [status.getPath().toString() for status in _statuses(spark, folder, pattern)]
+
+
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The `matching` files with their sizes in bytes."""
+    statuses = _statuses(spark, folder, pattern)
+    return {status.getPath().toString(): status.getLen() for status in statuses}
+
+
+def _statuses(spark: SparkSession, folder: str, pattern: str) -> Iterable[JavaObject]:
     file_system, glob = resolve(spark, f"{literally(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+    return file_system.globStatus(glob) or ()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that is not there yet. It appears whole or not at all."""
+    draft = unused(posixpath.dirname(path), "_draft-")
+    file_system, hadoop_path = resolve(spark, draft)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

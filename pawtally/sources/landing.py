@@ -1,21 +1,29 @@
-"""JSON files as the collectors land them: one page or record per line."""
+"""JSON files as the collectors land them: one page or record per line.
+
+A failed request still lands as a well-formed line. One that does not parse was damaged on its way,
+typically cut short. None of it is used, and its neighbours are not affected.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pawtally.functions.json_text import is_json_object, parse_object
+from pawtally.operators.columns import with_costly_column
 from pawtally.schemas import Table
 from pawtally.sources import folders
 
-# A failed request still lands as a well-formed line, so a line that does not parse means a
-# damaged file, and reading on would lose rows unnoticed.
-JSON_OPTIONS = {"mode": "FAILFAST"}
+# The struct that says where a parsed row came from and whether it is damaged.
+LINE = "landed_line"
+
+# Spark's default format would cut times to milliseconds.
+_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_WRITE_OPTIONS = {
-    # Spark's default format would cut times to milliseconds.
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "compression": "snappy",
-}
+
+def json_line() -> Column:
+    """A whole row as the line that a collector lands for it."""
+    return F.to_json(F.struct("*"), _TIME_FORMAT)
 
 
 def land_json_lines(rows: DataFrame, landing_dir: str) -> str:
@@ -24,9 +32,67 @@ def land_json_lines(rows: DataFrame, landing_dir: str) -> str:
     A compressed file cannot be split. Each holds what one task wrote, so one task can read it.
     """
     folder = folders.unused(landing_dir, "delivery-")
-    rows.write.options(**_WRITE_OPTIONS).json(folder)
+    rows.write.options(compression="snappy", **_TIME_FORMAT).json(folder)
     return folder
 
 
 def read_json_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).options(**JSON_OPTIONS).json(folder)
+    """The rows of a folder's intact lines."""
+    return intact_rows(parse_lines(spark.read.text(folder), table))
+
+
+def parse_lines(scan: DataFrame, table: Table) -> DataFrame:
+    """Turn a scan of text files, in batch or as a stream, into a table's columns and `LINE`.
+
+    That has the line's ``file`` and its ``modified_at``. A damaged line has null columns, its
+    ``raw_line`` and its ``damage``: ``not_json`` unless it is exactly one JSON object, and else
+    ``wrong_type``. Spark's own JSON scan would keep the first of two objects that run together.
+    """
+    line = F.col("value")
+    # Non-finite numbers are valid only in quotes, which the typed parser cannot tell.
+    is_doubtful = line.contains("NaN") | line.contains("Inf") | line.contains("INF")
+    is_readable = F.is_valid_utf8(line) & (~is_doubtful | is_json_object(line))
+    located = scan.select(
+        line,
+        decoded_path("_metadata.file_path").alias("file"),
+        F.unix_millis("_metadata.file_modification_time").alias("modified_at"),
+    )
+    row = F.when(is_readable, parse_object(line, table.ddl, non_finite=True))
+    is_damaged = F.col("row").isNull()
+    damage = F.when(F.is_valid_utf8(line) & is_json_object(line), "wrong_type")
+    return with_costly_column(located, "row", row).select(
+        "row.*",
+        F.struct(
+            "file",
+            "modified_at",
+            F.when(is_damaged, F.make_valid_utf8(line)).alias("raw_line"),
+            F.when(is_damaged, damage.otherwise("not_json")).alias("damage"),
+        ).alias(LINE),
+    )
+
+
+def intact_rows(landed: DataFrame) -> DataFrame:
+    """The undamaged rows, without `LINE`. Rows that did not land as lines are all intact."""
+    if LINE not in landed.columns:
+        return landed
+    return landed.where(F.col(LINE).damage.isNull()).drop(LINE)
+
+
+def damaged_lines(parsed: DataFrame) -> DataFrame:
+    """Each ``file``'s distinct damaged lines, with their ``damage`` and number of ``copies``."""
+    damaged = parsed.select(f"{LINE}.*").where(F.col("damage").isNotNull())
+    return damaged.groupBy("file", "raw_line", "damage").agg(F.count("*").alias("copies"))
+
+
+def line_counts(parsed: DataFrame) -> DataFrame:
+    """Each file's ``line_count`` and ``damaged_lines``."""
+    return (
+        parsed.select(f"{LINE}.*")
+        .groupBy("modified_at", "file")
+        .agg(F.count("*").alias("line_count"), F.count("damage").alias("damaged_lines"))
+    )
+
+
+def decoded_path(uri: str) -> Column:
+    """Spark gives a file's path and name as parts of a URI, where a plus sign is not a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -2,6 +2,9 @@
 
 A data folder holds each table as ``NAME.parquet`` or, for JSON lines, as ``NAME.json``. Either
 may be a single file or a folder of files.
+
+A feed's damaged lines stay in its files for good, so jobs read past them, and the loaders put them
+in quarantine. In any other table a damaged line is an error.
 """
 
 from __future__ import annotations
@@ -9,17 +12,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from pawtally.schemas import Table
+from pawtally.schemas import FEEDS, Table
 from pawtally.sources import folders
-from pawtally.sources.landing import JSON_OPTIONS
+from pawtally.sources.landing import intact_rows, parse_lines
 
 log = logging.getLogger(__name__)
 
-_OPTIONS_BY_FORMAT = {"parquet": {}, "json": JSON_OPTIONS}
+_OPTIONS_BY_FORMAT = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
 # By default a stream ignores a new file that is dated a week before the newest it has seen.
 _ANY_AGE = "36500d"
@@ -29,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table of the data folder; raise ``FileNotFoundError`` if it is not there."""
     file_format = _format_of(spark, data_dir, table)
     path = f"{data_dir}/{table.name}.{file_format}"
-    return spark.read.load(path, file_format, table.ddl, **_OPTIONS_BY_FORMAT[file_format])
+    return intact_rows(_scan(spark.read, path, file_format, table))
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -48,20 +52,23 @@ def table_bytes(spark: SparkSession, data_dir: str, table: Table) -> int:
 
 
 def list_files(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The ``path``, ``length`` and ``modified_at`` of the files that a table has right now."""
+    """`describe_files` for the files that a table has right now."""
     path = f"{data_dir}/{table.name}.{_format_of(spark, data_dir, table)}"
-    modified_at = F.unix_millis("modificationTime").alias("modified_at")
-    return spark.read.load(path, "binaryFile").select("path", "length", modified_at)
+    return describe_files(spark.read.load(path, "binaryFile"))
+
+
+def describe_files(scan: DataFrame) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of a scan's files, which are not opened."""
+    return scan.select("path", "length", F.unix_millis("modificationTime").alias("modified_at"))
 
 
 def read_files(spark: SparkSession, data_dir: str, table: Table, paths: Sequence[str]) -> DataFrame:
-    """Read some of the files that `list_files` gave."""
+    """Read some of the files that `list_files` gave. A feed's lines come as by `parse_lines`."""
     if not paths:
         return no_rows(spark, table.ddl)
-    file_format = _format_of(spark, data_dir, table)
     patterns = [folders.literally(path) for path in paths]
-    options = {**_OPTIONS_BY_FORMAT[file_format], "basePath": data_dir}
-    return spark.read.load(patterns, file_format, table.ddl, **options)
+    reader = spark.read.option("basePath", data_dir)
+    return _scan(reader, patterns, _format_of(spark, data_dir, table), table)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -69,17 +76,35 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet()
 
 
-def stream_table(
+def stream_files(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as they arrive, by default all waiting files in one batch."""
+    """Like `read_files` for files as they arrive, by default all waiting ones in one batch."""
     file_format = _format_of(spark, data_dir, table)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{data_dir}/{{{table.name}}}.{file_format}"
-    reader = spark.readStream.options(maxFileAge=_ANY_AGE, **_OPTIONS_BY_FORMAT[file_format])
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(pattern, file_format, table.ddl)
+    return _scan(reader, pattern, file_format, table)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """The intact rows of `stream_files`."""
+    return intact_rows(stream_files(spark, data_dir, table, files_per_batch))
+
+
+def _scan(
+    reader: DataFrameReader | DataStreamReader,
+    path: str | list[str],
+    file_format: str,
+    table: Table,
+) -> DataFrame:
+    if file_format == "json" and table in FEEDS:
+        return parse_lines(reader.load(path, "text"), table)
+    return reader.load(path, file_format, table.ddl, **_OPTIONS_BY_FORMAT[file_format])
 
 
 def _format_of(spark: SparkSession, data_dir: str, table: Table) -> str:

@@ -8,8 +8,11 @@ takes one writer at a time.
 
 from __future__ import annotations
 
+import operator
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +44,8 @@ class _Folder:
 
     def _retire(self, name: str) -> None:
         file_system, path = folders.resolve(self._spark, f"{self.folder}/{name}")
-        if name in self._own:
-            self._own.remove(name)
+        if name in self._own or posixpath.dirname(name) in self._own:
+            self._own.discard(name)
             file_system.delete(path, True)
         elif file_system.exists(path):
             kept = folders.unused(f"{self.folder}/_replaced", f"{name.strip('_')}-")
@@ -57,10 +60,20 @@ class _Folder:
 
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table in ``folder`` by ``rows``, which may derive from it, and read it back."""
+    _replace(rows, folder, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _replace(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     parent, name = posixpath.split(folder)
     home = _Folder(rows.sparkSession, parent or ".")
     home._install(home._draft(rows, partition_by), name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Move a folder into the ``_replaced`` folder beside it."""
+    parent, name = posixpath.split(folder)
+    _Folder(spark, parent or ".")._retire(name)
 
 
 class AppendOnlyTable(_Folder):
@@ -83,10 +96,14 @@ class AppendOnlyTable(_Folder):
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows of all loads, or of those after one that is not compacted with later ones."""
-        names = [self._name(loads) for loads in self._groups() if loads[-1] > after]
-        if not names:
+        paths = self._paths(after)
+        if not paths:
             raise FileNotFoundError(f"{self.folder} holds no load after {after}")
-        return self._read(*(f"{self.folder}/{name}" for name in names))
+        return self._read(*paths)
+
+    def size_in_bytes(self, after: int = 0) -> int:
+        """The size of what `read` reads."""
+        return sum(folders.size_in_bytes(self._spark, path) for path in self._paths(after))
 
     def read_around(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows within the range that ``column`` has in other rows. Other files are skipped."""
@@ -142,6 +159,10 @@ class AppendOnlyTable(_Folder):
                 groups.append(range(first, last + 1))
         return groups
 
+    def _paths(self, after: int) -> list[str]:
+        later = (loads for loads in self._groups() if loads[-1] > after)
+        return [f"{self.folder}/{self._name(loads)}" for loads in later]
+
     @staticmethod
     def _name(loads: range) -> str:
         return f"loads={loads[0]}-{loads[-1]}"
@@ -156,25 +177,102 @@ def _range_of(rows: DataFrame, column: str) -> tuple[Column, int]:
     return F.col(column).between(lowest, highest), count
 
 
-class BucketedTable(_Folder):
-    """A table partitioned by a hash of one column, so that an update rewrites only some buckets.
+class _UpdatedFolder(_Folder):
+    """A folder in which an update replaces several parts: all of them or none.
 
-    An update counts once its draft is renamed to ``_version-<number>-<buckets>``. Its buckets are
-    then moved out of that folder one by one; after a stop, the next writer moves the rest.
-    The buckets are doubled in number whenever they have outgrown `BUCKET_BYTES`.
+    An update counts once its draft is renamed to ``_pending``. The parts are then moved one by one;
+    after a stop, whoever opens the table next moves the rest.
     """
 
-    MIN_BUCKETS = 8
-    BUCKET_BYTES = 64 << 20
+    _PENDING, _OBSOLETE = "_pending", "_obsolete"
+
+    def _swap_in(self, draft: str, obsolete: Iterable[str]) -> None:
+        """Put the draft's subfolders in place, and take the ``obsolete`` relative paths away."""
+        folders.write_note(self._spark, f"{draft}/{self._OBSOLETE}", "\n".join(obsolete))
+        self._install(draft, self._PENDING)
+        self._own.add(self._PENDING)
+        self._finish_update()
+
+    def _finish_update(self) -> None:
+        pending = f"{self.folder}/{self._PENDING}"
+        if not folders.exists(self._spark, f"{pending}/{self._OBSOLETE}"):
+            return
+        for name in folders.read_note(self._spark, f"{pending}/{self._OBSOLETE}").splitlines():
+            self._retire(name)
+        for name in self._names(f"{self._PENDING}/*=*"):
+            self._install(f"{pending}/{name}", name)
+            if self._PENDING in self._own:
+                self._own.add(name)
+        self._retire(self._PENDING)
 
-    def __init__(self, spark: SparkSession, folder: str, bucket_by: str) -> None:
+
+class PartitionedTable(_UpdatedFolder):
+    """A table with a subfolder for each value of a date or number ``column``, given as text."""
+
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, column: str) -> None:
         super().__init__(spark, folder)
-        self._bucket_by = bucket_by
+        self._ddl = ddl
+        self._column = column
+
+    def exists(self) -> bool:
+        return folders.exists(self._spark, self.folder)
+
+    def create(self, rows: DataFrame) -> None:
+        _replace(rows, self.folder, [self._column])
+        self._own.update(self._names("*=*"))
+
+    def read(self) -> DataFrame:
+        self._finish_update()
+        return self._spark.read.schema(self._ddl).parquet(self.folder)
+
+    def read_partitions(self, values: Iterable[str | None]) -> DataFrame:
+        """Some partitions' rows. A filter on `read` would first list the files of all the others."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.folder} holds no table")
+        self._finish_update()
+        paths = (f"{self.folder}/{self._name(value)}" for value in values)
+        reader = self._spark.read.schema(self._ddl).option("basePath", self.folder)
+        return reader.parquet(*(path for path in paths if folders.exists(self._spark, path)))
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[str | None]) -> None:
+        """Make ``rows`` all that these partitions hold. One that gets none of them disappears."""
+        draft = self._draft(rows, [self._column])
+        filled = map(posixpath.basename, folders.matching(self._spark, draft, "*=*"))
+        self._swap_in(draft, set(map(self._name, values)).difference(filled))
+
+    def _name(self, value: str | None) -> str:
+        return f"{self._column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+class KeyedTable(_UpdatedFolder):
+    """A table in files of sorted ranges, of which an update rewrites only those that hold its keys.
+
+    The ranges are those of the ``key``, or first of ``order`` where neighbouring keys have nothing
+    to do with each other. Either way, rows that tend to change together share few files. An update
+    writes its files to a new subfolder ``version=<number>``, and new keys touch no old file.
+    """
+
+    # A table is cut into this many files, as far as the two sizes allow.
+    FILES = 32
+    MIN_FILE_BYTES, MAX_FILE_BYTES = 192 << 10, 64 << 20
+
+    # Once this many files are much too small, the next update takes them in.
+    SCRAPS = 8
+
+    # Up to this many keys are named to the scan, which then skips the ranges that have none.
+    NAMED_KEYS = 500
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], order: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, folder)
+        self._key = list(key)
+        self._order = [*order, *key]
 
     def version(self) -> int:
         """The number of the last update, or 0."""
         self._finish_update()
-        return self._state()[0]
+        return max((int(name.split("=")[1]) for name in self._names("version=*")), default=0)
 
     def read(self) -> DataFrame:
         self._finish_update()
@@ -186,72 +284,68 @@ class BucketedTable(_Folder):
         change: Callable[[DataFrame | None], DataFrame],
         keys: DataFrame,
         on_change: Callable[[DataFrame | None, DataFrame], None] | None = None,
-        first_size: int = 0,
+        added_bytes: int = 0,
     ) -> None:
-        """Replace the rows of the buckets that hold ``keys`` by what ``change`` makes of them.
+        """Replace the rows of the files that hold ``keys`` by what ``change`` makes of them.
 
-        The first time, it gets ``None`` and gives the whole table, of about ``first_size`` bytes.
-        ``on_change`` sees those buckets before and after, ahead of the update taking effect, so
+        The first time, it gets ``None`` and gives the whole table. It adds about ``added_bytes``.
+        ``on_change`` sees those rows before and after, ahead of the update taking effect, so
         after a stop it is called again. A version that the table already has is ignored.
         """
-        current, buckets = self._state()
+        current = self.version()
         if version <= current:
             return
+        sizes = self._file_sizes()
+        even_share = (sum(sizes.values()) + added_bytes) / self.FILES
+        file_bytes = min(max(even_share, self.MIN_FILE_BYTES), self.MAX_FILE_BYTES)
+        before, replaced = None, set()
         if current:
-            table = self.read()
-            touched = [row[0] for row in keys.select(self._bucket(buckets)).distinct().collect()]
-            paths = [f"{self.folder}/bucket={bucket}" for bucket in touched]
-            size = buckets * folders.size_in_bytes(self._spark, f"{self.folder}/bucket=0")
-            before = table if size > buckets * self.BUCKET_BYTES else self._read(*paths)
-        else:
-            size, before, touched = first_size, None, range(buckets)
-        while size > buckets * self.BUCKET_BYTES:
-            buckets *= 2
-            touched = range(buckets)
+            replaced = self._files_holding(keys) | self._scraps(sizes, file_bytes)
+            before = self._read(*(f"{self.folder}/{file}" for file in replaced))
 
-        draft = self._draft_buckets(change(before), buckets, touched)
+        files = ceil((sum(sizes[file] for file in replaced) + added_bytes) / file_bytes)
+        rows = change(before).repartitionByRange(max(files, 1), *self._order)
+        draft = folders.unused(f"{self.folder}/_drafts", "")
+        rows.sortWithinPartitions(self._order).write.parquet(f"{draft}/version={version}")
+        self._schema = rows.schema
         if on_change:
             on_change(before, self._read(draft))
-        marker = f"_version-{version}-{buckets}"
-        self._install(draft, marker)
-        self._finish_update()
-        self._own.update([marker, *(f"bucket={bucket}" for bucket in touched)])
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self._bucket_by), F.lit(buckets))
-
-    def _draft_buckets(self, rows: DataFrame, buckets: int, touched: Sequence[int]) -> str:
-        """A folder for every touched bucket. Bucket 0 always has a file, to hold the columns."""
-        bucketed = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
-        draft, self._schema = self._draft(bucketed, ["bucket"]), rows.schema
-        if 0 in touched and not folders.exists(self._spark, f"{draft}/bucket=0"):
-            self._read().write.parquet(f"{draft}/bucket=0")
-        for bucket in touched:
-            file_system, path = folders.resolve(self._spark, f"{draft}/bucket={bucket}")
-            file_system.mkdirs(path)
-        return draft
-
-    def _state(self) -> tuple[int, int]:
-        states = (tuple(map(int, name.split("-")[1:])) for name in self._names("_version-*"))
-        return max(states, default=(0, self.MIN_BUCKETS))
 
-    def _finish_update(self) -> None:
-        markers = set(self._names("_version-*"))
-        if not markers & self._own:
-            # Another writer has been here since, and may have replaced any bucket.
-            self._own.clear()
-        marker = "_version-{}-{}".format(*self._state())
-        for name in self._names(f"{marker}/bucket=*"):
-            self._install(f"{self.folder}/{marker}/{name}", name)
-        for name in markers - {marker}:
-            self._retire(name)
+        in_use = {posixpath.dirname(file) for file in sizes.keys() - replaced}
+        homes = {file: posixpath.dirname(file) for file in replaced}
+        self._swap_in(draft, {file if home in in_use else home for file, home in homes.items()})
+
+    def _file_sizes(self) -> dict[str, int]:
+        sizes = folders.file_sizes(self._spark, self.folder, "version=*/part-*")
+        return {"/".join(path.split("/")[-2:]): size for path, size in sizes.items()}
+
+    def _files_holding(self, keys: DataFrame) -> set[str]:
+        """Found from the key columns alone, so a file is not rewritten for a key that it lacks."""
+        rows, first = self.read(), self._key[0]
+        named = keys.select(F.col(first).cast("string")).distinct().take(self.NAMED_KEYS + 1)
+        if len(named) <= self.NAMED_KEYS:
+            values = [F.lit(text).cast(rows.schema[first].dataType) for (text,) in named]
+            rows = rows.where(_is_one_of(first, values))
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("held_in")
+        holding = rows.select(*self._key, file).join(keys.select(self._key).distinct(), self._key)
+        return {row.held_in for row in holding.select("held_in").distinct().collect()}
+
+    def _scraps(self, sizes: dict[str, int], file_bytes: float) -> set[str]:
+        small = sorted((file for file in sizes if sizes[file] < file_bytes / 8), key=sizes.get)
+        return set(small[: self.SCRAPS]) if len(small) >= self.SCRAPS else set()
+
+
+def _is_one_of(column: str, values: Sequence[Column]) -> Column:
+    """In lists of ten: of a longer one, Parquet's statistics would see only the two ends."""
+    lists = (F.col(column).isin(values[at : at + 10]) for at in range(0, len(values), 10))
+    return reduce(operator.or_, lists, F.lit(False))
 
 
-class MergedTable(BucketedTable):
-    """A bucketed table that follows the loads of an append-only ``source``.
+class MergedTable(KeyedTable):
+    """A keyed table that follows the loads of an append-only ``source``.
 
     ``merge`` takes some of the table's rows, or ``None`` the first time, and the rows of the loads
-    that it does not have yet. ``keys`` derives from those the values of ``bucket_by`` that they can
+    that it does not have yet. ``keys`` derives from those the values of ``key`` that they can
     change. A version bears the number of the last load in it. So a job that stopped after a load
     finds it waiting, and no load is ever merged twice.
     """
@@ -261,10 +355,11 @@ class MergedTable(BucketedTable):
         folder: str,
         source: AppendOnlyTable,
         merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-        bucket_by: str,
+        key: Sequence[str],
         keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        order: Sequence[str] = (),
     ) -> None:
-        super().__init__(source._spark, folder, bucket_by)
+        super().__init__(source._spark, folder, key, order)
         self.source = source
         self._merge = merge
         self._keys = keys
@@ -273,8 +368,7 @@ class MergedTable(BucketedTable):
         """Merge the waiting loads."""
         merged, last_load = self.version(), self.source.last_load()
         if merged < last_load:
-            waiting = self.source.read(after=merged)
-            size = 0 if merged else folders.size_in_bytes(self._spark, self.source.folder)
+            waiting, size = self.source.read(merged), self.source.size_in_bytes(merged)
             self.update(
                 last_load, lambda rows: self._merge(rows, waiting), self._keys(waiting), None, size
             )

@@ -1,4 +1,8 @@
-"""Keeping the final tables current as data lands."""
+"""Keeping the final tables current as data lands.
+
+A stream has other rules than the batch load of its feed, so it keeps tables of its own, under
+``streams`` in the output folder.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from pawtally.plans.ingest.gifs import GifSearchLoader, TrendingLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.plans.ingest.loader import Loader
 from pawtally.presets import GifSearch, ListingRequest
-from pawtally.sources.tables import stream_table
+from pawtally.sources.tables import stream_files
 from pawtally.streaming.runner import Pace, run_stream
+from pawtally.workspace import output_folder
 
 
 def stream_gif_search_ingest(
@@ -23,7 +28,7 @@ def stream_gif_search_ingest(
 
     By default there is no quota. A late page never replaces what a newer one said.
     """
-    return follow_feed(GifSearchLoader(spark, data_dir, out_dir, search), pace)
+    return follow_feed(GifSearchLoader(spark, data_dir, _own_folder(spark, out_dir), search), pace)
 
 
 def stream_listing_ingest(
@@ -37,7 +42,7 @@ def stream_listing_ingest(
 
     A late record never replaces what a newer one said.
     """
-    return follow_feed(ListingLoader(spark, data_dir, out_dir, request), pace)
+    return follow_feed(ListingLoader(spark, data_dir, _own_folder(spark, out_dir), request), pace)
 
 
 def stream_trending_ingest(
@@ -48,14 +53,19 @@ def stream_trending_ingest(
     The audit has the table's size after each batch. A late page never replaces what a newer one
     said, and a stored GIF keeps its species.
     """
-    return follow_feed(TrendingLoader(spark, data_dir, out_dir), pace)
+    return follow_feed(TrendingLoader(spark, data_dir, _own_folder(spark, out_dir)), pace)
 
 
 def follow_feed(loader: Loader, pace: Pace = Pace()) -> DataFrame:
     """Feed any loader from a stream of its feed's files, and return its final table.
 
-    Settings that change between two starts apply only to the files that land afterwards.
+    If the settings have changed since the last start, the stream begins again with the first file.
     """
-    landed = stream_table(loader.spark, loader.data_dir, loader.feed, pace.files_per_batch)
-    run_stream(loader.requested(landed), loader.load, loader.final, pace)
+    loader.adopt_settings()
+    landed = stream_files(loader.spark, loader.data_dir, loader.feed, pace.files_per_batch)
+    run_stream(landed, loader.load, loader.final, pace)
     return loader.table()
+
+
+def _own_folder(spark: SparkSession, out_dir: str | None) -> str:
+    return f"{output_folder(spark, out_dir)}/streams"

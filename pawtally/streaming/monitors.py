@@ -28,7 +28,7 @@ def stream_search_alerts(
     """
     folder = f"{output_folder(spark, out_dir)}/search_alerts"
     raised = AppendOnlyTable(spark, f"{folder}/raised", ["first_matched_at", *_ALERT_KEY])
-    alerts = MergedTable(f"{folder}/alerts", raised, _add_alerts, bucket_by="id")
+    alerts = MergedTable(f"{folder}/alerts", raised, _add_alerts, ["id", "search_id"])
 
     def raise_alerts(records: DataFrame) -> DataFrame:
         matches = match_searches(records, read_table(spark, data_dir, LISTING_SEARCHES))
@@ -48,7 +48,9 @@ def stream_fetch_health(
     """
     folder = f"{output_folder(spark, out_dir)}/fetch_health"
     counted = AppendOnlyTable(spark, f"{folder}/pages", GIF_SEARCH_PAGES.key)
-    health = MergedTable(f"{folder}/periods", counted, _add_pages, bucket_by="topic")
+    health = MergedTable(
+        f"{folder}/periods", counted, _add_pages, _PERIOD_KEY, _in_periods, ["period_start"]
+    )
 
     landed = stream_table(spark, data_dir, GIF_SEARCH_PAGES, pace.files_per_batch)
     pages = decode_search_pages(landed, ["id"]).select(
@@ -65,17 +67,19 @@ def _add_alerts(alerts: DataFrame | None, raised: DataFrame) -> DataFrame:
     return merge_groups(alerts, raised, _ALERT_KEY, _first_per_alert)
 
 
+def _in_periods(pages: DataFrame) -> DataFrame:
+    """Each page once for every period that it falls in."""
+    windowed = pages.withColumn("period", F.window("fetched_at", "24 hours", "6 hours"))
+    return windowed.withColumn("period_start", F.col("period.start"))
+
+
 def _add_pages(health: DataFrame | None, pages: DataFrame) -> DataFrame:
     counts = {
         "page_count": F.lit(1),
         "failed_count": F.col("records").isNull().cast("int"),
         "record_count": F.zeroifnull("records"),
     }
-    additions = pages.withColumn("period", F.window("fetched_at", "24 hours", "6 hours")).select(
-        "topic",
-        F.col("period.start").alias("period_start"),
-        *(value.alias(name) for name, value in counts.items()),
-    )
+    additions = _in_periods(pages).withColumns(counts).select(*_PERIOD_KEY, *counts)
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_PERIOD_KEY).agg(*(F.sum(name).alias(name) for name in counts))

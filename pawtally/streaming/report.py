@@ -22,7 +22,7 @@ from pawtally.presets import LONG_RANGE
 from pawtally.schemas import GIF_STAGE, GIF_STORE, LISTING_STAGE, LISTING_STORE
 from pawtally.sources.report_files import read_report_csv, report_path, write_report_csv
 from pawtally.sources.tables import read_table, stream_table, table_bytes
-from pawtally.sources.versioned import AppendOnlyTable, BucketedTable
+from pawtally.sources.versioned import AppendOnlyTable, KeyedTable
 from pawtally.streaming.runner import Pace, run_stream
 from pawtally.workspace import materialize, output_folder
 
@@ -65,10 +65,9 @@ class _DailyCounter:
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         self._spark, self._data_dir = spark, data_dir
-        self._first_size = sum(table_bytes(spark, data_dir, store) for store in _STORES)
         self.arrived = AppendOnlyTable(spark, f"{folder}/arrived", [*STAGE_ORDER, "source"])
-        self.activity = BucketedTable(spark, f"{folder}/activity", "record_key")
-        self.moments = BucketedTable(spark, f"{folder}/moments", "day")
+        self.activity = KeyedTable(spark, f"{folder}/activity", _ACTIVITY_KEY, order=["moment"])
+        self.moments = KeyedTable(spark, f"{folder}/moments", _MOMENT)
         self.day_changes = AppendOnlyTable(spark, f"{folder}/day_changes", ["version", *_CELL])
 
     def take_in(self, batch: DataFrame) -> None:
@@ -91,7 +90,13 @@ class _DailyCounter:
                 current = with_order_columns(_keyed_activity(*stores), changes, STAGE_ORDER)
             return upsert(current, changes, _ACTIVITY_KEY, STAGE_ORDER)
 
-        self.activity.update(version, merge, changes, self._count_moments, self._first_size)
+        self.activity.update(version, merge, changes, self._count_moments, self._added_bytes())
+
+    def _added_bytes(self) -> int:
+        merged = self.activity.version()
+        stores = () if merged else _STORES
+        stored = sum(table_bytes(self._spark, self._data_dir, store) for store in stores)
+        return stored + self.arrived.size_in_bytes(merged)
 
     def _count_moments(self, before: DataFrame | None, after: DataFrame) -> None:
         moves = materialize(net_changes(before, after, _MOMENT).dropna().toDF(*_MOMENT, "rows"))
@@ -104,7 +109,7 @@ class _DailyCounter:
             lambda moments: merge_groups(moments, moves, _MOMENT, add_up),
             moves,
             self._count_days,
-            self._first_size,
+            self._added_bytes(),
         )
 
     def _count_days(self, before: DataFrame | None, after: DataFrame) -> None:

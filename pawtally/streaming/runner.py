@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pawtally.sources.tables import no_rows
-from pawtally.sources.versioned import BucketedTable, MergedTable
+from pawtally.sources.versioned import KeyedTable, MergedTable
 from pawtally.workspace import materialize, scratch_scope
 
 
@@ -39,7 +39,7 @@ def follow(
 
 
 def run_stream(
-    stream: DataFrame, handle_batch: Callable[[DataFrame], None], result: BucketedTable, pace: Pace
+    stream: DataFrame, handle_batch: Callable[[DataFrame], None], result: KeyedTable, pace: Pace
 ) -> None:
     """Pass each batch to a function that keeps ``result`` current.
 

@@ -40,7 +40,9 @@ def stream_trending_spells(
     pages = _page_ids(decode_trending_pages(landed), "trending")
     folder = f"{output_folder(spark, out_dir)}/trending_spells"
     log = _page_log(spark, folder)
-    spells = MergedTable(f"{folder}/spells", log, _extend_spells, "gif_id", _sightings)
+    spells = MergedTable(
+        f"{folder}/spells", log, _extend_spells, ["gif_id"], _sightings, ["first_seen"]
+    )
     return follow(pages, _each_page_once, spells, pace)
 
 
@@ -59,7 +61,7 @@ def stream_search_trending_matches(
     folder = f"{output_folder(spark, out_dir)}/search_trending_matches"
     log = _page_log(spark, folder)
     refresh = partial(_refresh_matches, log)
-    matches = MergedTable(f"{folder}/matches", log, refresh, "gif_id", _sightings)
+    matches = MergedTable(f"{folder}/matches", log, refresh, ["gif_id"], _sightings, ["page_id"])
     return follow(pages, _each_page_once, matches, pace)
 
 

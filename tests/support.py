@@ -50,6 +50,12 @@ def land(data_dir: Path | str, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def table_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder that readers see."""
+    files = Path(folder).rglob("*.parquet")
+    return {file for file in files if "/_" not in f"/{file.relative_to(folder)}"}
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows in their own order. Arrow leaves wall-clock times alone in any time zone."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -13,8 +14,8 @@ from pawtally.plans.ingest.gifs import GifSearchLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.presets import Area, GifSearch, ListingRequest
 from tests.odd_tables import odd_tables
-from tests.samples import NOON, listing_record, saved_search, search_page
-from tests.support import assert_matches_sql, executed_plan, land, query, sorted_rows
+from tests.samples import NOON, listing_record, saved_search, search_page, stored_listing
+from tests.support import assert_matches_sql, executed_plan, land, query, sorted_rows, table_files
 
 
 def test_a_late_page_pushes_a_loaded_one_out_of_the_quota(spark, data_dir, out_dir):
@@ -71,6 +72,43 @@ def test_a_run_reads_only_new_files_unless_the_settings_change(
     assert batches == [[1], [3], [1, 2, 3]] and table.count() == 3
 
 
+def test_a_small_delivery_leaves_most_of_the_table_alone(spark, data_dir, out_dir):
+    """It has recent listings, new ones, and the one old listing that heads every page."""
+    draw = random.Random(0)
+    store = [stored_listing(number, city=draw.randbytes(40).hex()) for number in range(40_000)]
+    jobs.listing_ingest(spark, land(data_dir, listing_store=store, listing_feed=[]), out_dir)
+    before = table_files(f"{out_dir}/listings/final")
+
+    ids = [0, *draw.sample(range(38_000, 41_000), 199)]
+    land(data_dir, listing_feed=[listing_record(number, age="Adult") for number in ids])
+    table = jobs.listing_ingest(spark, data_dir, out_dir)
+    assert len(before) >= 16 and len(before - table_files(f"{out_dir}/listings/final")) <= 3
+    assert sorted_rows(table.where("age = 'Adult'").select("id")) == sorted(zip(ids))
+    assert table.count() == len({*range(40_000), *ids})
+
+
+def test_loads_with_other_rules_in_one_folder_each_equal_a_fresh_run(spark, data_dir, out_dir):
+    def loaded(job, **options):
+        return "".join(row[0] for row in sorted_rows(job(spark, data_dir, out_dir, **options)))
+
+    early, *others = (search_page(n, gif_id, minutes=n) for n, gif_id in enumerate("abc"))
+    land(data_dir, gif_search_pages=others)
+    assert loaded(jobs.stream_gif_search_ingest, search=GifSearch(quota=1)) == "b"
+    assert loaded(jobs.gif_search_ingest, search=GifSearch(quota=2)) == "bc"
+    land(data_dir, gif_search_pages=[early])
+    assert loaded(jobs.stream_gif_search_ingest) == "abc"
+    assert loaded(jobs.gif_search_ingest, search=GifSearch(quota=2)) == "ab"
+    assert loaded(jobs.gif_search_ingest, search=GifSearch(quota=4)) == "abc"
+
+
+def test_narrower_settings_take_listings_out_and_the_old_tables_are_kept(spark, data_dir, out_dir):
+    land(data_dir, listing_feed=[listing_record(1), listing_record(2, published_at=None)])
+    assert jobs.listing_ingest(spark, data_dir, out_dir, ListingRequest(published=None)).count() == 2
+    assert jobs.listing_ingest(spark, data_dir, out_dir).count() == 1
+    (earlier,) = Path(out_dir, "_replaced").iterdir()
+    assert spark.read.parquet(f"{earlier}/final").count() == 2
+
+
 def test_no_raw_body_is_shuffled(spark, odd_dir, out_dir, monkeypatch):
     plans, materialize = [], gif_ingest.materialize
 

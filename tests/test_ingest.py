@@ -15,7 +15,7 @@ from pawtally.presets import NEVER_TRENDED
 from pawtally.schemas import LISTING_STORE
 from pawtally.sources.report_files import HEADER
 from pawtally.sources.tables import read_table
-from pawtally.sources.versioned import BucketedTable
+from pawtally.sources.versioned import KeyedTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, land, query, sorted_rows
 
@@ -76,7 +76,7 @@ def test_a_later_load_merges_only_what_is_new(spark, data_dir, out_dir):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(BucketedTable, "update"), (Loader, "_record_audit"), (BucketedTable, "_install")],
+    [(KeyedTable, "update"), (Loader, "_record_audit"), (KeyedTable, "_install")],
     ids=["before the merge", "before the audit", "after the audit"],
 )
 def test_a_stopped_refresh_resumes(spark, odd_dir, out_dir, monkeypatch, owner, step):

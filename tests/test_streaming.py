@@ -14,7 +14,7 @@ from pawtally.periods import Period
 from pawtally.plans.ingest.gifs import TrendingLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.presets import REPORT_WEEK
-from pawtally.sources.versioned import BucketedTable
+from pawtally.sources.versioned import KeyedTable
 from pawtally.streaming.runner import Pace
 from tests.odd_tables import odd_tables
 from tests.samples import stored_listing
@@ -42,14 +42,14 @@ def test_shuffled_arrival_with_a_crash_and_a_replay(spark, data_dir, out_dir, mo
     land(data_dir, **tables, **{name: rows[0::3] for name, rows in streamed.items()})
 
     # The first batch writes its result, but dies before Spark records it as done.
-    update = BucketedTable.update
+    update = KeyedTable.update
 
     def update_and_crash(*arguments, **options):
         update(*arguments, **options)
         raise OSError("crashed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(BucketedTable, "update", update_and_crash)
+        patch.setattr(KeyedTable, "update", update_and_crash)
         job(spark, data_dir, out_dir)
 
     for part in (1, 2):
@@ -73,7 +73,7 @@ def test_the_final_table_and_its_size_are_complete_after_every_batch(
 
     monkeypatch.setattr(TrendingLoader, "load", load_and_look)
     jobs.stream_trending_ingest(spark, data_dir, out_dir, Pace(files_per_batch=1))
-    audit = spark.read.parquet(f"{out_dir}/gif_trending/audit").orderBy("version")
+    audit = spark.read.parquet(f"{out_dir}/streams/gif_trending/audit").orderBy("version")
     assert sizes == [row.rows_after for row in audit.collect()] == [1, 2, 3]
 
 
@@ -164,7 +164,7 @@ def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, data_dir, o
         land(data_dir, gif_trending_pages=[page])
 
     def wait_for_version(number):
-        marker = Path(out_dir, f"trending_spells/spells/_version-{number}-8")
+        marker = Path(out_dir, f"trending_spells/spells/version={number}")
         deadline = time.monotonic() + 120
         while not marker.exists() and not job.done() and time.monotonic() < deadline:
             time.sleep(0.2)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pawtally import jobs
 from pawtally.sources import folders
-from pawtally.sources.versioned import AppendOnlyTable, BucketedTable, MergedTable, publish
-from tests.support import sorted_rows
+from pawtally.sources.versioned import AppendOnlyTable, KeyedTable, MergedTable, publish
+from tests.support import sorted_rows, table_files
 
 
 def failing_after(rows, last_good_id):
@@ -23,17 +23,28 @@ def ids_in(spark, folder):
     return sorted(row.id for row in spark.read.parquet(folder).collect())
 
 
-def live_files(folder):
-    return {path.parent.name: path.name for path in Path(folder).glob("bucket=*/*.parquet")}
-
-
 def union_table(spark, folder):
     loads = AppendOnlyTable(spark, f"{folder}/loads", ["id"])
     return MergedTable(
-        f"{folder}/table", loads, lambda rows, new: new if rows is None else rows.union(new), "id"
+        f"{folder}/table", loads, lambda rows, new: new if rows is None else rows.union(new), ["id"]
     )
 
 
+@pytest.fixture
+def small_files(monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FILES", 8)
+    monkeypatch.setattr(KeyedTable, "MIN_FILE_BYTES", 1)
+
+
+def without(table, version, ids):
+    """Take some ids out of a table, which starts with those below 8,000."""
+    spark = table._spark
+    table.update(1, lambda _: spark.range(8000), spark.range(0), added_bytes=32_000)
+    keys = spark.range(8000).where(F.col("id").isin(ids))
+    table.update(version, lambda rows: rows.join(keys, "id", "left_anti"), keys)
+    return table_files(table.folder)
+
+
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, out_dir):
     publish(spark.range(3), out_dir)
     with pytest.raises(SparkRuntimeException, match="stopped"):
@@ -98,45 +109,52 @@ def test_small_loads_are_compacted(spark, out_dir, monkeypatch):
     assert sorted_rows(table.read(after=6)) == [(6,)]
 
 
-def test_a_one_row_batch_leaves_the_other_buckets_files_alone(spark, out_dir):
-    table = union_table(spark, out_dir)
-    files = []
-    for size in (1000, 1001, 1001):
+def test_new_keys_rewrite_no_file_until_their_own_have_piled_up(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "SCRAPS", 2)
+    table, files = union_table(spark, out_dir), []
+    for size in (100_000, 100_001, 100_001, 100_002, 100_003):
         table.source.append(spark.range(size))
         table.catch_up()
-        assert ids_in(spark, table.folder) == list(range(size))
-        files.append(live_files(table.folder))
-    assert len(files[0]) == BucketedTable.MIN_BUCKETS
-    assert len(files[1].items() - files[0].items()) == 1 and files[2] == files[1]
+        files.append(table_files(table.folder))
+    assert ids_in(spark, table.folder) == list(range(100_003))
+    assert [len(now - files[0]) for now in files] == [0, 1, 1, 2, 1] and files[0] < files[-1]
     assert not Path(table.folder, "_replaced").exists()
 
 
-@pytest.mark.parametrize("good_moves", [0, 1, 2, 7])
+@pytest.mark.parametrize("named_keys", [0, 500])
+def test_an_update_rewrites_only_the_files_that_hold_its_keys(
+    spark, out_dir, small_files, monkeypatch, named_keys
+):
+    monkeypatch.setattr(KeyedTable, "NAMED_KEYS", named_keys)
+    table, gone = KeyedTable(spark, out_dir, ["id"]), [0, *range(7975, 8000)]
+    before, after = without(table, 1, []), without(table, 2, gone)
+    assert (len(before), len(before - after)) == (8, 2)
+    assert ids_in(spark, out_dir) == list(range(1, 7975))
+
+
+@pytest.mark.parametrize("good_moves", range(6))
 def test_an_update_that_stops_between_two_moves_is_finished_later(
-    spark, out_dir, monkeypatch, good_moves
+    spark, out_dir, small_files, monkeypatch, good_moves
 ):
-    first = union_table(spark, out_dir)
-    first.source.append(spark.range(100))
-    first.catch_up()
-    first.source.append(spark.range(200))
+    def update(version):
+        without(KeyedTable(spark, out_dir, ["id"]), version, [0, 4500, 7999])
+
+    update(1)
     moves = [folders.move] * good_moves
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(folders, "move", lambda *arguments: moves.pop()(*arguments))
-        union_table(spark, out_dir).catch_up()
-
-    resumed = union_table(spark, out_dir)
-    resumed.catch_up()
-    assert ids_in(spark, resumed.folder) == list(range(200))
+        update(2)
+    update(2)
+    assert ids_in(spark, out_dir) == [*range(1, 4500), *range(4501, 7999)]
+    assert len(list(Path(out_dir).glob("_replaced/version=1/part-*"))) == 3
 
 
-def test_buckets_multiply_as_the_table_grows_and_may_become_empty(spark, out_dir, monkeypatch):
-    table, one_key = BucketedTable(spark, out_dir, "id"), spark.range(1)
-    table.update(1, lambda _: spark.range(10_000), one_key)
-    half = folders.size_in_bytes(spark, f"{out_dir}/bucket=0") * 0.6
-    with monkeypatch.context() as patch:
-        patch.setattr(BucketedTable, "BUCKET_BYTES", half)
-        table.update(2, lambda rows: rows.where("id > 0"), one_key)
-    assert len(live_files(out_dir)) == 16 and ids_in(spark, out_dir) == list(range(1, 10_000))
+def test_a_file_is_divided_as_it_grows_and_a_table_may_become_empty(spark, out_dir, small_files):
+    table = KeyedTable(spark, out_dir, ["id"])
+    table.update(1, lambda _: spark.range(1), spark.range(0))
+    table.update(2, lambda _: spark.range(8000), spark.range(1), added_bytes=32_000)
+    assert len(table_files(out_dir)) == 8 and ids_in(spark, out_dir) == list(range(8000))
 
-    table.update(3, lambda rows: rows.limit(0), spark.range(10_000))
-    assert ids_in(spark, out_dir) == [] == BucketedTable(spark, out_dir, "id").read().collect()
+    table.update(3, lambda rows: rows.limit(0), spark.range(8000))
+    assert ids_in(spark, out_dir) == [] == KeyedTable(spark, out_dir, ["id"]).read().collect()
+    assert [path.name for path in Path(out_dir).glob("version=*")] == ["version=3"]
