@@ -119,3 +119,53 @@ FROM wanted LEFT JOIN loaded USING (source, tier, topic) GROUP BY ALL"""
 STAGED_LISTINGS = """
 SELECT stage_id, batch_id, topic, id, species, age, gender, animal_id, city, date_published
 FROM listing_stage"""
+
+TRENDING_STORE_MIGRATION = """
+WITH offered AS (
+    SELECT * REPLACE (unnest(['Cat', 'Dog']) AS species), species AS tag,
+           if(species IN ('Cat', 'Dog'), 'tag', 'slug') AS origin
+    FROM trending_store
+)
+SELECT gif_id, slug, gif_url, species, trending_datetime, 'stored' AS origin FROM gif_store
+UNION ALL BY NAME
+SELECT * EXCLUDE (tag) FROM offered ANTI JOIN gif_store USING (gif_id, species)
+WHERE CASE WHEN origin = 'tag' THEN tag = species
+           WHEN species = 'Cat' THEN contains(slug, 'cat')
+           ELSE contains(slug, 'dog') AND NOT contains(slug, 'dogg') END"""
+
+
+def _archive_figures(source: str, merged: str, key: str, time: str) -> str:
+    week = f"{time}::DATE - ((isodow({time}) + 3) % 7)::INT"
+    return f"""
+    (WITH earlier AS (SELECT *, t AS whole, {week} AS week_start FROM {source}_store t),
+    later AS (SELECT *, t AS whole, {week} AS week_start FROM ({merged}) t),
+    pairs AS (
+        SELECT later.species, later.{time} AS moment, later.week_start,
+               earlier.week_start AS left_week,
+               CASE WHEN earlier.whole IS NULL THEN 'inserted'
+                    WHEN earlier.week_start IS DISTINCT FROM later.week_start THEN 'moved_in'
+                    WHEN earlier.whole IS DISTINCT FROM later.whole THEN 'updated'
+                    ELSE 'unchanged' END AS event
+        FROM later LEFT JOIN earlier USING ({key})
+    )
+    SELECT '{source}' AS source, week_start,
+           count(*) FILTER (event = 'before') AS rows_before,
+           count(*) FILTER (event = 'inserted') AS inserted,
+           count(*) FILTER (event = 'moved_in') AS moved_in,
+           count(*) FILTER (event = 'moved_out') AS moved_out,
+           count(*) FILTER (event = 'updated') AS updated,
+           count(*) FILTER (event NOT IN ('before', 'moved_out')) AS rows_after,
+           count(DISTINCT moment) FILTER (species = 'Cat') AS cat_count,
+           count(DISTINCT moment) FILTER (species = 'Dog') AS dog_count
+    FROM (FROM pairs
+          UNION ALL BY NAME SELECT week_start, 'before' AS event FROM earlier
+          UNION ALL BY NAME
+          SELECT left_week AS week_start, 'moved_out' AS event
+          FROM pairs WHERE pairs.event = 'moved_in')
+    GROUP BY week_start)"""
+
+
+WEEKLY_ARCHIVE_FIGURES = f"""
+{_archive_figures("listing", LISTING_STAGE_MERGE, "id, topic", "date_published")}
+UNION ALL
+{_archive_figures("gif", GIF_STAGE_MERGE, "gif_id, species", "trending_datetime")}"""
