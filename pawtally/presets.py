@@ -47,7 +47,12 @@ GIF_TEXT_LIMIT = 255
 
 # The two ways of telling from its slug that a trending GIF is about pets.
 SUFFIX_RULES = (KeywordRule("%cat%"), KeywordRule("%dog"))
-EXCLUDE_RULES = (KeywordRule("%cat%"), KeywordRule("%dog%", unless="%dogg%"))
+RULE_BY_SPECIES = {"Cat": KeywordRule("%cat%"), "Dog": KeywordRule("%dog%", unless="%dogg%")}
+EXCLUDE_RULES = tuple(RULE_BY_SPECIES.values())
+
+# How many listings a search usually asks for, and within how many miles.
+SEARCH_RESULTS = 20
+SEARCH_RADII = (10, 50)
 
 
 @dataclass(frozen=True)
