@@ -1,6 +1,6 @@
 """What the search jobs return, in DuckDB's SQL."""
 
-from pawtally.feeds.duckdb_sql import LISTING_RECORDS, SEARCH_RECORDS, TRENDING_TIME
+from pawtally.feeds.duckdb_sql import LISTING_RECORDS, SEARCH_RECORDS, SLUG_TERMS, TRENDING_TIME
 
 ASCII_CASES = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
@@ -80,3 +80,49 @@ plan (round_no, chosen, new_listings, covered_listings) AS (
 )
 SELECT round_no, chosen[-1] AS search_id, new_listings, covered_listings
 FROM plan WHERE round_no > 0"""
+
+CATALOG_TERM_PAGES = f"""
+WITH terms AS (
+    SELECT DISTINCT translate(word, {ASCII_CASES}) AS term
+    FROM (SELECT unnest({SLUG_TERMS}) AS word FROM gif_store)
+),
+gifs AS MATERIALIZED (
+    SELECT *, translate(slug, {ASCII_CASES}) AS lowered FROM gif_catalog WHERE gif_id IS NOT NULL
+    QUALIFY entry_id = max(entry_id) OVER (PARTITION BY gif_id)
+),
+numbered AS (
+    SELECT term, gif_id, count(*) OVER (PARTITION BY term) AS total,
+           row_number() OVER (PARTITION BY term
+                              ORDER BY trending_datetime DESC NULLS LAST, gif_id) - 1 AS number
+    FROM terms JOIN gifs ON contains(lowered, term)
+)
+SELECT term, coalesce(number // 100 * 100, 0) AS page_offset, count(gif_id) AS gif_count,
+       coalesce(total, 0) AS total_count,
+       arg_min(gif_id, number) AS first_gif_id, arg_max(gif_id, number) AS last_gif_id
+FROM terms LEFT JOIN numbered USING (term) GROUP BY ALL"""
+
+SEARCH_RADIUS_PLAN = f"""
+WITH kept AS MATERIALIZED (
+    FROM listing_feed WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, record_id DESC) = 1
+        AND abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0)
+),
+sites AS (
+    SELECT min(id) AS site_id, unnest(['cat', 'dog']) AS animal_type, lat, lon
+    FROM kept GROUP BY lat, lon
+),
+offered AS (
+    SELECT translate(animal_type, {ASCII_CASES}) AS animal_type, lat AS to_lat, lon AS to_lon
+    FROM kept WHERE status = 'adoptable'
+),
+pairs AS (
+    SELECT sites.*,
+           CASE WHEN to_lat IS NOT NULL THEN 2 * 3958.8 * asin(sqrt(least(1,
+               sin(radians(to_lat - lat) / 2) ^ 2
+               + cos(radians(lat)) * cos(radians(to_lat)) * sin(radians(to_lon - lon) / 2) ^ 2)))
+           END AS miles
+    FROM sites LEFT JOIN offered USING (animal_type)
+)
+SELECT site_id, animal_type, lat, lon, count(*) FILTER (miles <= 10) AS within_10,
+       count(*) FILTER (miles <= 50) AS within_50, min(miles, 20)[20] AS miles_needed
+FROM pairs GROUP BY ALL"""
