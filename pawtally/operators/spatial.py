@@ -1,4 +1,10 @@
-"""Matching positions with the circles that hold them."""
+"""Matching positions with the circles that hold them.
+
+This is an equi-join on grid cells. There is a grid for every level, with cells half as high as at
+the level before, and each circle uses the one that suits its radius. A row of cells has fewer of
+them the nearer it is to a pole, so they stay about square. A circle of any size, anywhere, so
+covers a few dozen cells, and those hold not much more than the circle itself.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawtally.functions.geo import great_circle_miles, is_position, latitude_reach, longitude_reach
-from pawtally.operators.skew import broadcast_if_small
 
 MAX_BROADCAST_CELLS = 500_000
 
+# Cells of about twenty metres.
+_FINEST_LEVEL = 20
+
 # Widens each circle's bounding box, in degrees, so that no point on its rim is lost to rounding.
 _MARGIN = 1e-6
 
@@ -20,14 +28,21 @@ def join_within_radius(points: DataFrame, circles: DataFrame, on: Sequence[str]
     """Pair points with the circles that hold them and agree in ``on``; adds ``distance_miles``.
 
     Points have ``lat`` and ``lon``; circles have ``centre_lat``, ``centre_lon`` and ``miles``.
-    Impossible coordinates match nothing. This is an equi-join on a grid of one-degree cells, so
-    a point is only measured against circles that reach its cell.
+    Impossible coordinates match nothing. A point is looked up once for each level that some circle
+    uses. The circles' cells are counted, and broadcast only if they are few.
     """
+    cells = covered_cells(circles)
+    count, levels = cells.agg(F.count("*"), F.sort_array(F.collect_set("level"))).first()
+    cells = cells.drop("level").hint("broadcast" if count <= MAX_BROADCAST_CELLS else "merge")
+
     lat, lon = F.col("lat"), F.col("lon")
-    placed = points.where(is_position(lat, lon)).withColumn(
-        "cell", _cell(F.floor(lat), F.floor(lon))
+    placed = (
+        points.where(is_position(lat, lon))
+        .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+        .withColumn("grid_row", _row_of(lat))
+        .withColumn("row_cells", _cells_in_row())
+        .select(*points.columns, _cell(_column_of(lon)).alias("cell"))
     )
-    cells = broadcast_if_small(_covered_cells(circles), MAX_BROADCAST_CELLS)
     distance = great_circle_miles(F.col("centre_lat"), F.col("centre_lon"), lat, lon)
     return (
         placed.join(cells, ["cell", *on])
@@ -37,22 +52,44 @@ def join_within_radius(points: DataFrame, circles: DataFrame, on: Sequence[str]
     )
 
 
-def _covered_cells(circles: DataFrame) -> DataFrame:
-    """Repeat each circle once for every ``cell`` of its bounding box."""
+def covered_cells(circles: DataFrame) -> DataFrame:
+    """Repeat each circle once for every ``cell`` of its bounding box, at its own ``level``."""
     lat, lon, miles = F.col("centre_lat"), F.col("centre_lon"), F.col("miles")
-    height, width = latitude_reach(miles) + _MARGIN, longitude_reach(lat, miles) + _MARGIN
-    south = F.greatest(F.floor(lat - height), F.lit(-90))
-    north = F.least(F.floor(lat + height), F.lit(90))
-    west = F.floor(lon - width)
-    east = F.least(F.floor(lon + width), west + 359)
+    height = F.least(latitude_reach(miles) + _MARGIN, F.lit(180.0))
+    width = longitude_reach(lat, miles) + _MARGIN
+    level = F.least(F.ceil(F.log2(180 / height)), F.lit(_FINEST_LEVEL)).cast("int")
+    south, north = F.greatest(lat - height, F.lit(-90.0)), F.least(lat + height, F.lit(90.0))
+    west = _column_of(lon - width)
+    east = F.least(_column_of(lon + width), west + F.col("row_cells") - 1)
     return (
         circles.where(is_position(lat, lon) & (miles >= 0))
-        .withColumn("parallel", F.explode(F.sequence(south, north)))
-        .withColumn("meridian", F.explode(F.sequence(west, east)))
-        .select(*circles.columns, _cell(F.col("parallel"), F.col("meridian")).alias("cell"))
+        .withColumn("level", level)
+        .withColumn("grid_row", F.explode(F.sequence(_row_of(south), _row_of(north))))
+        .withColumn("row_cells", _cells_in_row())
+        .withColumn("grid_column", F.explode(F.sequence(west, east)))
+        .select(*circles.columns, "level", _cell(F.col("grid_column")).alias("cell"))
     )
 
 
-def _cell(parallel: Column, meridian: Column) -> Column:
-    """The number of the cell with this south-west corner; meridians wrap at the date line."""
-    return parallel * 360 + F.pmod(meridian, 360)
+def _rows() -> Column:
+    return F.pow(2, "level")
+
+
+def _row_of(lat: Column) -> Column:
+    return F.floor((lat + 90) / 180 * _rows())
+
+
+def _cells_in_row() -> Column:
+    circumference = 2 * F.sin((F.col("grid_row") + 0.5) / _rows() * F.pi())
+    return F.greatest(F.floor(circumference * _rows()), F.lit(1))
+
+
+def _column_of(lon: Column) -> Column:
+    return F.floor((lon + 180) / 360 * F.col("row_cells"))
+
+
+def _cell(column: Column) -> Column:
+    """One number for a level, a row and a column. Columns wrap at the date line."""
+    bits = _FINEST_LEVEL + 2
+    row = F.shiftleft(F.col("level").cast("long"), bits) + F.col("grid_row")
+    return F.shiftleft(row, bits) + F.pmod(column, "row_cells")
