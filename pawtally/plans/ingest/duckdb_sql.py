@@ -111,3 +111,28 @@ winners AS (
           FROM listings SEMI JOIN matches USING (record_id) WHERE reasons = '')
     QUALIFY row_number() OVER (PARTITION BY id, topic ORDER BY fetched_at DESC, record_id DESC) = 1
 ) {INTO_LISTING_STORE}"""
+
+PAGED_LISTING_COLLECTION = f"""
+WITH {SEARCH_MATCHES},
+weekly AS (
+    SELECT record_id, date_trunc('week', fetched_at)::DATE AS week_start, reasons,
+           translate(animal_type, {ASCII_CASES}) AS kind
+    FROM listings
+    QUALIFY row_number() OVER (PARTITION BY id, week_start
+                               ORDER BY fetched_at DESC, record_id DESC) = 1
+),
+answers AS MATERIALIZED (
+    SELECT *, page_size > 0 AND page_size::BIGINT * page_count >= row_number() OVER (
+                  PARTITION BY search_id, week_start ORDER BY date_published DESC, id) AS on_page
+    FROM matches JOIN weekly USING (record_id)
+),
+winners AS (
+    FROM answers WHERE on_page AND reasons = ''
+    QUALIFY row_number() OVER (PARTITION BY id, kind ORDER BY fetched_at DESC, record_id DESC) = 1
+),
+stored AS (SELECT id FROM winners UNION SELECT id FROM listing_store)
+SELECT search_id, week_start, count(*) AS matched, count(*) FILTER (on_page) AS returned,
+       count(*) FILTER (on_page AND reasons = '') AS staged_rows,
+       count(*) FILTER (on_page AND record_id IN (SELECT record_id FROM winners)) AS winning_rows,
+       count(*) FILTER (NOT on_page AND id NOT IN (FROM stored)) AS missed
+FROM answers GROUP BY search_id, week_start"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,40 +45,39 @@ def match_searches(records: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def on_requested_pages(matches: DataFrame, searches: DataFrame, answer: Sequence[str]) -> DataFrame:
+    """The matches of each ``answer`` that fit on its search's pages, newest first by ``rank``.
+
+    Each search is trimmed by its own length: a short one in every task, a long one to the days
+    that it needs before it is put in order.
+    """
+    has_pages = (F.col("page_size") > 0) & (F.col("page_count") > 0)
+    wanted = F.col("page_size").cast("long") * F.col("page_count")
+    short_list, newest_first = longest_short_list(matches), [F.desc("date_published"), "id"]
+    is_short, is_long = has_pages & (wanted <= short_list), has_pages & (wanted > short_list)
+
+    sized = matches.withColumn("wanted", wanted)
+    ranked = top_per_group(sized.where(is_short), answer, newest_first, short_list, "rank")
+    if not searches.where(is_long).isEmpty():
+        needed = newest_days(materialize(sized.where(is_long)), answer, "date_published", "wanted")
+        ranked = ranked.union(with_running(needed, answer, newest_first, rank=sum_so_far(F.lit(1))))
+    return ranked.where(F.col("rank") <= F.col("wanted")).drop("wanted")
+
+
 def listing_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved search with the pages it asks for, newest listings first.
 
-    Only a listing's most recently fetched record counts. Each search is trimmed by its own length:
-    a short one in every task, a long one to the days that it needs before it is put in order.
+    Only a listing's most recently fetched record counts.
     """
-    page_size = F.col("page_size")
-    searches = (
-        read_table(spark, data_dir, LISTING_SEARCHES)
-        .where((page_size > 0) & (F.col("page_count") > 0))
-        .withColumn("wanted", page_size.cast("long") * F.col("page_count"))
-    )
+    searches = read_table(spark, data_dir, LISTING_SEARCHES)
     records = latest_per_key(
         searchable(read_table(spark, data_dir, LISTING_FEED)), ["id"], RECORD_ORDER
     )
-
-    def matches_of(some_searches: DataFrame) -> DataFrame:
-        return match_searches(records, some_searches).select(
-            "search_id", "page_size", "wanted", "id", "date_published", "distance_miles"
-        )
-
-    search, newest_first = ["search_id"], [F.desc("date_published"), "id"]
-    short_list = longest_short_list(searches)
-    is_short = F.col("wanted") <= short_list
-    ranked = top_per_group(
-        matches_of(searches.where(is_short)), search, newest_first, short_list, "rank"
+    matches = match_searches(records, searches).select(
+        "search_id", "page_size", "page_count", "id", "date_published", "distance_miles"
     )
-    if not searches.where(~is_short).isEmpty():
-        matches = materialize(matches_of(searches.where(~is_short)))
-        needed = newest_days(matches, search, "date_published", "wanted")
-        ranked = ranked.union(with_running(needed, search, newest_first, rank=sum_so_far(F.lit(1))))
-
-    offset = F.col("rank") - 1
-    return ranked.where(F.col("rank") <= F.col("wanted")).select(
+    offset, page_size = F.col("rank") - 1, F.col("page_size")
+    return on_requested_pages(matches, searches, ["search_id"]).select(
         "search_id",
         (F.floor(offset / page_size) + 1).cast("int").alias("page_no"),
         (offset % page_size + 1).cast("int").alias("pos"),
