@@ -1,4 +1,8 @@
-"""Named, typed Parquet tables in Spark's catalog."""
+"""Named, typed Parquet tables in Spark's catalog, bucketed and sorted by their keys.
+
+The buckets stand in for a key's index. A join or grouping on the key reads the table as it lies,
+without shuffling it, and a look-up of one id opens one bucket.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.schemas import Table
+from pawtally.sources import folders
+
+MIN_BUCKETS = 4
+BUCKET_BYTES = 256 << 20
+
+_MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 
 class KeyViolationError(ValueError):
@@ -19,20 +29,37 @@ def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
     )
 
 
-def create_table(spark: SparkSession, namespace: str, table: Table, folder: str) -> str:
+def create_table(
+    spark: SparkSession, namespace: str, table: Table, folder: str, expected_bytes: int = 0
+) -> str:
     """Declare a table stored under ``folder``, unless it exists, and return its full name."""
-    name = f"{namespace}.{table.name}"
+    name, path = f"{namespace}.{table.name}", f"{folder}/{table.name}"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.ddl}) USING parquet LOCATION :path",
-        args={"name": name, "path": f"{folder}/{table.name}"},
+        f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.ddl}) USING parquet
+            CLUSTERED BY ({table.key[0]}) SORTED BY ({", ".join(table.key)})
+            INTO {_bucket_count(spark, path, expected_bytes)} BUCKETS LOCATION :path""",
+        args={"name": name, "path": path},
     )
     return name
 
 
+def rows_with_new_keys(rows: DataFrame, name: str, table: Table) -> DataFrame:
+    """The rows whose key the named table lacks. Only they are shuffled, into the table's buckets."""
+    new, held = rows.alias("new"), rows.sparkSession.table(name).alias("held")
+    bucketed_by, *others = table.key
+    is_held = F.col(f"new.{bucketed_by}") == F.col(f"held.{bucketed_by}")
+    for column in others:
+        # Given a second equality, Spark would shuffle both sides by both columns.
+        is_held &= F.col(f"new.{column}").between(F.col(f"held.{column}"), F.col(f"held.{column}"))
+    return new.join(held, is_held, "left_anti").to(held.schema)
+
+
 def insert_new_keys(rows: DataFrame, name: str, table: Table) -> None:
-    """Append the rows whose key the named table lacks, matching columns by name."""
-    held = rows.sparkSession.table(name)
-    rows.join(held, list(table.key), "left_anti").to(held.schema).write.insertInto(name)
+    """Append the `rows_with_new_keys`, matching columns by name, as one file for each bucket."""
+    spark = rows.sparkSession
+    about = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+    (buckets,) = (int(row.data_type) for row in about if row.col_name == "Num Buckets")
+    rows_with_new_keys(rows, name, table).repartition(buckets, table.key[0]).write.insertInto(name)
 
 
 def check_key(rows: DataFrame, table: Table) -> None:
@@ -42,3 +69,13 @@ def check_key(rows: DataFrame, table: Table) -> None:
     (offender,) = offenders.agg(F.first(F.struct("*"))).first()
     if offender:
         raise KeyViolationError(f"{table.name} has a null or repeated key: {offender.asDict()}")
+
+
+def _bucket_count(spark: SparkSession, path: str, expected_bytes: int) -> int:
+    """Chosen once and kept with the files, which another catalog must declare in the same way."""
+    note = f"{path}/_buckets"
+    if not folders.exists(spark, note):
+        most = int(spark.conf.get(_MAX_BUCKETS_SETTING))
+        buckets = min(max(expected_bytes // BUCKET_BYTES, MIN_BUCKETS), most)
+        folders.write_note(spark, note, str(buckets))
+    return int(folders.read_note(spark, note))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pawtally.presets import REPORT_SERIES
 from pawtally.schemas import DAILY_REPORT
 from pawtally.sources import folders
+from pawtally.sources.landing import decoded_path
 from pawtally.workspace import scratch_folder
 
 HEADER = ",".join(DAILY_REPORT.columns)
@@ -17,6 +18,9 @@ HEADER = ",".join(DAILY_REPORT.columns)
 # A label, then four counts of one to nine digits.
 _DATA_LINE = r"\A[^,]+(?:,\d{1,9}){4}\z"
 
+_BYTE_ORDER_MARK = "\ufeff"
+_LINE_END = r"\r\n?|\n"
+
 
 def report_path(out_dir: str) -> str:
     return f"{out_dir}/{DAILY_REPORT.name}.csv"
@@ -49,17 +53,25 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line_text`` of the CSV files in a folder, with its ``file`` name and ``line_order``.
 
     ``file_id`` is the last number in the name, or null. A large file is read by several tasks.
+    Lines are given as written, also a byte-order mark. Spark's text scan would drop that, so files
+    that begin with one are cut into lines here.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]")
-    # Spark gives the name as part of a URI, where a plus sign is not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    number = F.regexp_extract(name, r"((?:\A-)?\d+)\D*\z", 1)
+    name, pattern = decoded_path("_metadata.file_name").alias("file"), "*.[cC][sS][vV]"
+    marked = (
+        spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+        .select(name, F.col("content").cast("string"))
+        .where(F.col("content").startswith(_BYTE_ORDER_MARK))
+    )
+    pieces = F.split(F.regexp_replace("content", rf"(?:{_LINE_END})\z", ""), _LINE_END)
+    cut = marked.select("file", F.lit(0).alias("split"), F.posexplode(pieces).alias("id", "value"))
     # Within one split of a file, the ids grow from line to line.
-    order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
-    return lines.select(
-        name.alias("file"),
-        number.try_cast("long").alias("file_id"),
-        order.alias("line_order"),
+    scanned = spark.read.text(folder, pathGlobFilter=pattern).select(
+        name, "_metadata.file_block_start", F.monotonically_increasing_id(), "value"
+    )
+    return cut.union(scanned.join(marked, "file", "left_anti")).select(
+        "file",
+        F.regexp_extract("file", r"((?:\A-)?\d+)\D*\z", 1).try_cast("long").alias("file_id"),
+        F.struct("split", "id").alias("line_order"),
         F.col("value").alias("line_text"),
     )
 

@@ -9,13 +9,14 @@ from pyspark.errors import AnalysisException
 
 from pawtally import jobs, workspace
 from pawtally.periods import Period
-from pawtally.schemas import GIF_TRENDING_PAGES, LISTING_FEED, LISTING_STAGE
-from pawtally.sources import folders
+from pawtally.schemas import GIF_TRENDING_PAGES, LISTING_FEED, LISTING_STAGE, LISTING_STORE
+from pawtally.sources import catalog, folders
 from pawtally.sources.catalog import KeyViolationError
 from pawtally.sources.database import Database
 from pawtally.sources.landing import land_json_lines, read_json_lines
+from pawtally.sources.report_files import read_report_folder
 from pawtally.sources.tables import read_table
-from tests.support import frame, land, rows_of, settings, sorted_rows
+from tests.support import executed_plan, frame, land, rows_of, settings, sorted_rows
 
 
 def test_landed_json_reads_back_exactly(spark, odd_dir, out_dir):
@@ -33,8 +34,26 @@ def test_a_table_may_be_a_folder_of_json_lines(spark, tmp_path):
 
     # A file cut short on purpose.
     (folder / "b.json").write_text('{"id": 6, "conta')
+    assert rows_of(read_table(spark, str(tmp_path), LISTING_FEED).select("id")) == [(5,)]
+
+
+def test_a_damaged_line_is_an_error_in_a_table_that_is_no_feed(spark, tmp_path):
+    # A file cut short on purpose.
+    (tmp_path / "listing_stage.json").write_text('{"id": 6, "cit')
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        read_table(spark, str(tmp_path), LISTING_FEED).collect()
+        read_table(spark, str(tmp_path), LISTING_STAGE).collect()
+
+
+def test_a_byte_order_mark_stays_part_of_a_reports_first_line(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes("\ufeff4/1/21,1,1,1,1\r\n\r\n4/2/21,2,2,2,2\r\n".encode())
+    (tmp_path / "2.csv").write_text("4/3/21,3,3,3,3\n")
+    lines = read_report_folder(spark, str(tmp_path)).orderBy("file_id", "line_order")
+    assert [row.line_text for row in lines.collect()] == [
+        "\ufeff4/1/21,1,1,1,1",
+        "",
+        "4/2/21,2,2,2,2",
+        "4/3/21,3,3,3,3",
+    ]
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -82,6 +101,25 @@ def test_catalog_tables_are_typed_and_filled_once(spark, odd_dir, out_dir):
     assert dict(spark.table("pets.listing_stage").dtypes) == LISTING_STAGE.types
 
 
+def test_a_catalog_table_is_joined_and_searched_by_its_buckets(spark, as_if_large, odd_dir, out_dir):
+    def declare(namespace, size):
+        catalog.create_namespace(spark, namespace, f"{out_dir}/{namespace}")
+        return catalog.create_table(spark, namespace, LISTING_STORE, out_dir, size)
+
+    listings = read_table(spark, odd_dir, LISTING_STORE)
+    first = declare("first_session", 6 * catalog.BUCKET_BYTES)
+    catalog.insert_new_keys(listings.where("topic = 'cat'"), first, LISTING_STORE)
+    name = declare("later_session", 9 * catalog.BUCKET_BYTES)
+    assert len(spark.table(name).inputFiles()) == 6
+
+    new = catalog.rows_with_new_keys(listings, name, LISTING_STORE)
+    plan = executed_plan(new)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert sorted_rows(new) == sorted_rows(listings.where("topic <> 'cat'"))
+    one_listing = spark.table(name).where("id = 1").groupBy("id").count()
+    assert "SelectedBucketsCount: 1 out of 6" in executed_plan(one_listing)
+
+
 @pytest.mark.parametrize("ids", [[1, 1], [None]])
 def test_catalog_tables_refuse_bad_final_keys(spark, data_dir, out_dir, ids):
     store = [{"id": listing_id, "topic": "cat"} for listing_id in ids]
