@@ -76,6 +76,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--listing-topics", nargs="+", metavar="TOPIC", help="animal types (default: cat dog)")
         add("--published", nargs=2, metavar=("FROM", "BEFORE"), help="days of the listings to load")
         add("--near", nargs=3, type=float, metavar=("LAT", "LON", "MILES"), help="area to load")
+    if "responses_dir" in parameters:
+        add("--responses", metavar="DIR", help="default: gif_responses in the input folder")
+    if "terms" in parameters:
+        add("--terms", nargs="+", metavar="TERM", help="default: the stored GIFs' slug words")
     if "database" in parameters:
         add("--jdbc-url", metavar="URL", help="default: an embedded database (local runs only)")
 
@@ -108,6 +112,10 @@ def _job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
             published=arguments.published and Period.parse(*arguments.published),
             area=arguments.near and Area(*arguments.near),
         )
+    if "responses_dir" in parameters:
+        options["responses_dir"] = arguments.responses
+    if "terms" in parameters:
+        options["terms"] = arguments.terms
     if "database" in parameters and arguments.jdbc_url:
         options["database"] = Database(arguments.jdbc_url)
     return options

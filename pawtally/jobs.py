@@ -14,7 +14,10 @@ from pawtally.plans.ingest.gifs import (
 )
 from pawtally.plans.ingest.landed import gif_records_archive, listing_json_scan
 from pawtally.plans.ingest.listings import listing_ingest, listing_stage_append, saved_search_ingest
+from pawtally.plans.ingest.paged import paged_listing_collection
+from pawtally.plans.ingest.recovery import damaged_delivery_recovery
 from pawtally.plans.ingest.refresh import full_refresh, scheduled_collection
+from pawtally.plans.ingest.responses import gif_response_import
 from pawtally.plans.lifecycle.adoptions import adoption_survival, listing_days_to_adoption
 from pawtally.plans.lifecycle.identities import (
     animal_daily_volume,
@@ -75,12 +78,15 @@ from pawtally.plans.reports.volumes import (
     species_comparison,
     species_positional_pairs,
 )
+from pawtally.plans.searches.catalog import catalog_term_search
 from pawtally.plans.searches.gifs import gif_search_results
 from pawtally.plans.searches.listings import (
     listing_search_results,
     search_area_daily_volume,
     search_cover_plan,
 )
+from pawtally.plans.searches.radius import search_radius_plan
+from pawtally.plans.staging.archive import weekly_archive_update
 from pawtally.plans.staging.exports import database_roundtrip, typed_tables_setup
 from pawtally.plans.staging.keywords import gif_keyword_filter, keyword_rule_audit
 from pawtally.plans.staging.merges import (
@@ -90,6 +96,7 @@ from pawtally.plans.staging.merges import (
     listing_stage_merge,
     trending_stage_merge,
 )
+from pawtally.plans.staging.migration import trending_store_migration
 from pawtally.plans.staging.upkeep import listing_stage_compaction, stage_conflicts
 from pawtally.streaming.ingest import (
     stream_gif_search_ingest,
@@ -109,11 +116,13 @@ __all__ = [
     "approx_listing_age_quantiles",
     "approx_listing_reach",
     "catalog_subjects",
+    "catalog_term_search",
     "chart_series",
     "city_daily_report",
     "city_spellings",
     "daily_report",
     "daily_stats_long",
+    "damaged_delivery_recovery",
     "dashboard_extract",
     "database_roundtrip",
     "full_refresh",
@@ -130,6 +139,7 @@ __all__ = [
     "gif_refetch_plan",
     "gif_rejects",
     "gif_repeated_time_loss",
+    "gif_response_import",
     "gif_run_audit",
     "gif_search_ingest",
     "gif_search_results",
@@ -153,6 +163,7 @@ __all__ = [
     "listing_stage_merge",
     "listing_volume_forecast",
     "load_reconciliation",
+    "paged_listing_collection",
     "quick_adoption_model",
     "relisting_groups",
     "report_completeness",
@@ -167,6 +178,7 @@ __all__ = [
     "search_area_daily_volume",
     "search_centre_clusters",
     "search_cover_plan",
+    "search_radius_plan",
     "slug_species_classifier",
     "slug_theme_discovery",
     "species_comparison",
@@ -185,7 +197,9 @@ __all__ = [
     "top_slug_terms_weekly",
     "trending_gif_ingest",
     "trending_stage_merge",
+    "trending_store_migration",
     "typed_tables_setup",
     "volume_rollup",
     "volume_trend_and_spikes",
+    "weekly_archive_update",
 ]
