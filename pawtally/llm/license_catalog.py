@@ -33,8 +33,12 @@ CUES = (
     "released",
     "distributed",
     "spdx",
+    "advertising materials",
 )
 
+# In a text with one of the cues, a sentence with one of these is read as well.
+CONDITION_CUES = ("commercial", "prohibit", "use only", "be used", "may not", "must not")
+
 # Wordings that mean the same, as a pattern and its replacement, applied in this order.
 EQUIVALENT_PHRASES = (
     (r"licenc", "licens"),
@@ -52,18 +56,13 @@ EQUIVALENT_PHRASES = (
     (r"\bno ?deriv(?:ative)?s\b", "nd"),
 )
 
-_GRANT = (
-    r"(?<!not )(?<!never )(?<!n t )(?<!no longer )"
-    r"(?:(?:licensed|released|distributed) under|spdx license identifier|license)"
-    r"(?: the terms of)?(?: the| an?)?(?: gnu)?"
-)
-
 # Licences that a one-sentence notice can grant: identifier, category, and how the notice names it.
 _NAMED = (
     ("AGPL-3.0", "copyleft", r"agpl v3"),
     ("Apache-2.0", "permissive", r"apache(?: software)?(?: license)? v2"),
     ("BSD-2-Clause", "permissive", r"(?:bsd v2 clause|v2 clause bsd|simplified bsd)"),
     ("BSD-3-Clause", "permissive", r"(?:bsd v3 clause|v3 clause bsd|new bsd|modified bsd)"),
+    ("BSD-4-Clause", "permissive", r"(?:bsd v4 clause|v4 clause bsd|original bsd)"),
     ("BSL-1.0", "permissive", r"(?:boost software license|bsl) v1"),
     ("CC-BY-4.0", "permissive", r"cc by v4"),
     ("CC-BY-NC-4.0", "restricted", r"cc by nc v4"),
@@ -72,24 +71,54 @@ _NAMED = (
     ("CC-BY-ND-4.0", "restricted", r"cc by nd v4"),
     ("CC-BY-SA-3.0", "copyleft", r"cc by sa v3"),
     ("CC-BY-SA-4.0", "copyleft", r"cc by sa v4"),
-    ("CC0-1.0", "public_domain", r"cc0"),
+    ("CC0-1.0", "public_domain", r"cc0(?: v1)?"),
     ("EPL-2.0", "weak_copyleft", r"epl v2"),
     ("GPL-2.0", "copyleft", r"gpl v2"),
     ("GPL-3.0", "copyleft", r"gpl v3"),
     ("ISC", "permissive", r"isc"),
     ("LGPL-2.1", "weak_copyleft", r"lgpl v2\.1"),
     ("LGPL-3.0", "weak_copyleft", r"lgpl v3"),
-    ("MIT", "permissive", r"mit"),
+    ("MIT", "permissive", r"mit(?! v0| no attribution)"),
+    ("MIT-0", "permissive", r"mit (?:v0|no attribution)"),
     ("MPL-2.0", "weak_copyleft", r"mpl v2"),
     ("Unlicense", "public_domain", r"unlicense"),
 )
 
 _GNU = [entry for entry in _NAMED if "GPL" in entry[0]]
 _PUBLISHED = r" (?:as published by the free software foundation )?(?:either )?"
+_DATE = r"(?: v\d+)? [a-z]+ v\d{4}"
+
+
+def _any_word_of(text: str) -> str:
+    return "|".join(sorted(set(text.split())))
+
+
+_GRANT = r"(?:(?:licensed|released|distributed|available) under|spdx license identifier)"
+_DEDICATION = r"(?:dedicated to|released into|placed in) the public domain"
+_ANY_NAME = "|".join(wording for *_, wording in _NAMED)
+
+# All that a notice may say after its grant: licences, what joins them, and customary remarks.
+_IN_A_NOTICE = "|".join(
+    [
+        _ANY_NAME,
+        r"with (?:\w+ ){1,3}exception(?: v[\d.]+)?",
+        r"you may not use this file except in compliance with the license",
+        r"(?<=v\d |\.\d )only",
+        _any_word_of(
+            "the a an terms of gnu license licenses and or both either at your option any later "
+            "version international unported universal see file for details"
+        ),
+    ]
+)
+_NOTICE = rf"(?:{_GRANT}|license)(?: (?:{_IN_A_NOTICE})(?![\w.])){{0,20}}?"
 
 # Sentence identifiers, each with the words by which its sentence is known.
 SENTENCES = {
-    **{f"{name}/notice": f"{_GRANT} {wording}" for name, _, wording in _NAMED},
+    **{f"{name}/notice": f"{_NOTICE} {wording}" for name, _, wording in _NAMED},
+    **{
+        f"{name}/title": rf"\A(?:the )?(?:gnu )?{wording}(?: license)?(?:{_DATE}|$)"
+        for name, _, wording in _NAMED
+    },
     **{
         f"{name}/header": r"you can redistribute it and or modify it under the terms of the gnu "
         + wording.replace(" ", _PUBLISHED)
@@ -101,20 +130,69 @@ SENTENCES = {
     "bsd/grant": r"redistribution and use in source and binary forms",
     "bsd/source": r"redistributions of source code must retain the above copyright notice",
     "bsd/binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd/advertising": r"all advertising materials mentioning features or use of this software",
     "bsd/name": r"derived from this software without specific prior written permission",
     "mpl/header": r"this source code form is subject to the terms of the mpl v2",
     "unlicense/grant": r"this is free and unencumbered software",
     "as_is": r"software is provided (?:by [a-z ]{1,80} )?as is",
-    "dedication": r"(?<!not )(?:dedicated to|released into|placed in) the public domain",
+    "dedication": _DEDICATION,
     "reserved": r"(?<!not )all rights reserved",
 }
 
+# How the sentences that grant something, or set its conditions, go on in the licence texts.
+_CONTINUATIONS = {
+    "mit/grant": "of this software and associated documentation files the software to deal in the "
+    "software without restriction including without limitation the rights to use copy modify merge "
+    "publish distribute sublicense and or sell copies of the software and to permit persons to "
+    "whom the software is furnished to do so subject to the following conditions",
+    "mit/condition": "in all copies or substantial portions of the software",
+    "isc/grant": "purpose with or without fee is hereby granted provided that the above copyright "
+    "notice and this permission notice appear in all copies",
+    "bsd/grant": "with or without modification are permitted provided that the following "
+    "conditions are met v1",
+    "bsd/source": "this list of conditions and the following disclaimer",
+    "bsd/binary": "this list of conditions and the following disclaimer in the documentation and "
+    "or other materials provided with the distribution",
+}
+
+# Where a colon or a missing stop joins two sentences, the second begins with one of these.
+_NEXT = "|".join(["copyright", *(SENTENCES[n] for n in ("mit/condition", "bsd/source", "reserved"))])
+
+# A known sentence that goes on in other words than its own.
+ALTERED = "|".join(
+    rf"\b(?>{start})(?: (?!{_NEXT})(?:{allowed})(?![\w.]))*+ (?!{_NEXT})"
+    for start, allowed in [
+        (rf"{_NOTICE} (?:{_ANY_NAME})(?![\w.])", _IN_A_NOTICE),
+        *((SENTENCES[name], _any_word_of(rest)) for name, rest in _CONTINUATIONS.items()),
+    ]
+)
+
+# A grant that its own sentence denies.
+DENIED = (
+    r"(?:\b(?:not|never|cannot|no longer|no part|none|nothing|neither)|n t)"
+    rf"(?: \S+){{0,12}}? (?:{_GRANT}|{_DEDICATION})"
+)
+
+# What limits a grant in any sentence, and what does so in a sentence that is not known.
+LIMITING = (
+    r"\b(?:nc|commercial(?:ly)?|(?:use|purposes?) only|only for|prohibited|forbidden"
+    r"|except(?! in compliance| as contained)|(?:academic|educational|personal|research) use)\b"
+)
+DEMANDING = rf"\b(?:must|may not|shall(?! the)|only|{_GRANT}(?! the license\b))\b"
+
+_FURTHER_BSD_CLAUSES = {
+    "BSD-4-Clause": " bsd/advertising bsd/name",
+    "BSD-3-Clause": " bsd/name",
+    "BSD-2-Clause": "",
+}
+
 # A rule uses up the sentences that it matches, so a longer rule comes before one that it contains.
 RULES = (
-    LicenseRule("BSD-3-Clause", "permissive", "reserved bsd/grant bsd/source bsd/binary bsd/name"),
-    LicenseRule("BSD-3-Clause", "permissive", "bsd/grant bsd/source bsd/binary bsd/name"),
-    LicenseRule("BSD-2-Clause", "permissive", "reserved bsd/grant bsd/source bsd/binary"),
-    LicenseRule("BSD-2-Clause", "permissive", "bsd/grant bsd/source bsd/binary"),
+    *(
+        LicenseRule(name, "permissive", f"{notice}bsd/grant bsd/source bsd/binary{clauses}")
+        for name, clauses in _FURTHER_BSD_CLAUSES.items()
+        for notice in ("reserved ", "")
+    ),
     LicenseRule("MIT", "permissive", "mit/grant mit/condition"),
     LicenseRule("MIT-0", "permissive", "mit/grant as_is"),
     LicenseRule("ISC", "permissive", "isc/grant as_is"),
@@ -122,6 +200,7 @@ RULES = (
     LicenseRule("Unlicense", "public_domain", "unlicense/grant dedication"),
     *(LicenseRule(name, category, f"{name}/header") for name, category, _ in _GNU),
     *(LicenseRule(name, category, f"{name}/notice") for name, category, _ in _NAMED),
+    *(LicenseRule(name, category, f"{name}/title") for name, category, _ in _NAMED),
     LicenseRule("LicenseRef-Public-Domain", "public_domain", "dedication"),
     LicenseRule("LicenseRef-All-Rights-Reserved", "restricted", "reserved"),
 )

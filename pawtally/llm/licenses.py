@@ -15,12 +15,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawtally.functions.arrays import let
-from pawtally.llm.license_catalog import CATEGORIES, CUES, EQUIVALENT_PHRASES, RULES, SENTENCES
+from pawtally.llm.license_catalog import (
+    ALTERED,
+    CATEGORIES,
+    CONDITION_CUES,
+    CUES,
+    DEMANDING,
+    DENIED,
+    EQUIVALENT_PHRASES,
+    LIMITING,
+    RULES,
+    SENTENCES,
+)
 from pawtally.operators.columns import with_costly_column
 
-UNKNOWN = "?"
+# The identifiers of legal wording that is not known, and of such wording that may take rights away.
+UNKNOWN, CONDITION = "?", "!"
 _NOT_LEGAL = "-"
 
+# What may be left over beside a licence without putting its permissions in doubt.
+_HARMLESS = r"\A(?:<(?:\?|-|as_is)>)*+\z"
+_LENIENT = ("public_domain", "permissive")
+
+# A tag such as "License: MIT" ends with its line.
+_TAG_LINE = r"(?i)licen[cs]e(?:-identifier)?:[ \t]*\S.*"
+
 # A stop that ends no abbreviation or, since licence texts are wrapped, a line without words.
 _SENTENCE_END = r"[.!?](?<!\b(?:[vV]|Inc|Ltd|Corp|Co)\.)[\"')]*+\s|\n[^\p{L}\p{N}\n]*+\n"
 _MORE_THAN_NUMBERING = r"\p{L}{2}"
@@ -34,14 +53,19 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     are not known. Without a licence the category is "unknown" if there is any legal sentence, and
     otherwise "none", as for a null or empty text.
 
+    The category errs on the strict side. Every licence of a notice counts, also after "or". It is
+    "unknown" instead of permissive or public domain where a known sentence is altered, a grant is
+    denied or limited, or a condition belongs to no licence that was found.
+
     Texts of any length are read whole. Every row gives one row, also if it is repeated or has no
-    id. Other columns are ignored.
+    id, so an empty table gives none. Other columns are ignored.
     """
     text = F.col("text")
-    sentences = F.split(F.when(_has_cue(text), text).otherwise(""), _SENTENCE_END)
+    tags_apart = F.regexp_replace(text, _TAG_LINE, "$0\n\n")
+    sentences = F.split(F.when(_has_any(text, CUES), tags_apart).otherwise(""), _SENTENCE_END)
     normalised = F.transform(
         F.filter(sentences, lambda sentence: sentence.rlike(_MORE_THAN_NUMBERING)),
-        lambda sentence: F.when(_has_cue(sentence), normalise(sentence)),
+        lambda sentence: F.when(_has_any(sentence, CUES + CONDITION_CUES), normalise(sentence)),
     )
     rows = with_costly_column(
         docs.select("doc_id", "text"), "ids", F.flatten(F.transform(normalised, _identify))
@@ -49,13 +73,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     legal = F.array_remove("ids", _NOT_LEGAL)
     rows = with_costly_column(rows, "rules", F.when(F.size(legal) > 0, _match_rules(F.col("ids"))))
 
-    stated = (F.when(F.array_contains("rules.category", name), name) for name in CATEGORIES[::-1])
+    matched = F.col("rules.matched")
+    stated = F.coalesce(*(F.when(F.array_contains(matched.category, c), c) for c in CATEGORIES[::-1]))
+    is_doubtful = stated.isin(*_LENIENT) & ~F.col("rules.left").rlike(_HARMLESS)
+    unstated = F.when(F.size(legal) > 0, "unknown").otherwise("none")
     return rows.select(
         "doc_id",
-        F.sort_array(F.array_distinct(F.coalesce("rules.license", F.array()))).alias("licenses"),
-        F.coalesce(*stated, F.when(F.size(legal) > 0, "unknown"), F.lit("none")).alias("category"),
+        F.sort_array(F.array_distinct(F.coalesce(matched.license, F.array()))).alias("licenses"),
+        F.coalesce(F.when(~is_doubtful, stated), unstated).alias("category"),
         legal.alias("sentences"),
-        (F.size(legal) - F.size(F.array_remove(legal, UNKNOWN))).cast("long").alias("n_unknown"),
+        F.size(F.filter(legal, lambda i: i.isin(UNKNOWN, CONDITION))).cast("long").alias("n_unknown"),
     )
 
 
@@ -66,8 +93,8 @@ def normalise(sentence: Column) -> Column:
     return reduce(lambda text, rule: F.regexp_replace(text, *rule), EQUIVALENT_PHRASES, words)
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike(f"(?i){'|'.join(CUES)}")
+def _has_any(text: Column, cues: tuple[str, ...]) -> Column:
+    return text.rlike("(?i)" + "|".join(cues).replace(" ", r"\W+"))
 
 
 def _identify(sentence: Column) -> Column:
@@ -80,13 +107,23 @@ def _identify(sentence: Column) -> Column:
         for name, pattern in SENTENCES.items()
     )
     found = F.sort_array(F.filter(F.array(*places), lambda match: match.place > 0)).id
-    return F.when(sentence.isNull(), F.lit([_NOT_LEGAL])).otherwise(
-        let(found, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
+
+    def with_the_rest(ids: Column) -> Column:
+        """Whatever the sentence says besides its known words is identified too."""
+        is_qualified = sentence.rlike(f"{LIMITING}|{ALTERED}")
+        unknown = F.when(sentence.rlike(f"{LIMITING}|{DEMANDING}"), CONDITION).otherwise(UNKNOWN)
+        known = F.when(is_qualified, F.array_append(ids, CONDITION)).otherwise(ids)
+        return F.when(F.size(ids) > 0, known).otherwise(F.array(unknown))
+
+    return (
+        F.when(sentence.isNull(), F.lit([_NOT_LEGAL]))
+        .when(sentence.rlike(DENIED), F.lit([CONDITION]))
+        .otherwise(let(found, with_the_rest))
     )
 
 
 def _match_rules(ids: Column) -> Column:
-    """The rules that match, tried in order on the identifiers that earlier rules left."""
+    """The ``matched`` rules, each tried on what earlier ones ``left`` of the identifiers."""
 
     def spelled(names: str) -> str:
         return "".join(f"<{name}>" for name in names.split())
@@ -111,4 +148,4 @@ def _match_rules(ids: Column) -> Column:
         return F.when(so_far.left.contains(rule.sequence), applied).otherwise(so_far)
 
     sequence = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
-    return F.aggregate(rules, state(sequence, F.slice(rules, 1, 0)), apply).matched
+    return F.aggregate(rules, state(sequence, F.slice(rules, 1, 0)), apply)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from pawtally.llm.license_catalog import CATEGORIES, RULES, SENTENCES
 from pawtally.llm.licenses import scan_licenses
 from pawtally.llm.queries import document_licenses
@@ -25,6 +27,14 @@ BSD_NAME = """ * 3. Neither the name of Example Inc. nor the names of its contri
  *    used to endorse or promote products derived from this software without
  *    specific prior written permission.
 """
+BSD_ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software
+ *    must display the following acknowledgement: This product includes software by Example.
+"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS.
+"""
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software, to deal in the Software without restriction, subject to the following:
 
@@ -66,6 +76,33 @@ CASES = [
     ("This is not released under the MIT License.", [], "unknown"),
     ("Licensed under the Apache License, Version 2.5.", [], "unknown"),
     ("Licensed under the Mitten Public License.", [], "unknown"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["GPL-3.0", "MIT"], "copyleft"),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["Apache-2.0", "MIT"], "permissive"),
+    ("SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception", ["Apache-2.0"], "permissive"),
+    ("SPDX-License-Identifier: MIT AND LicenseRef-Secret", ["MIT"], "unknown"),
+    ("SPDX-License-Identifier: MIT-0", ["MIT-0"], "permissive"),
+    (
+        "Licensed under the MIT License and the GNU General Public License, version 3.",
+        ["GPL-3.0", "MIT"],
+        "copyleft",
+    ),
+    ("This work may not be distributed under the MIT License.", [], "unknown"),
+    ("This work cannot be distributed under the MIT License.", [], "unknown"),
+    ("Released under the MIT License for non-commercial use only.", ["MIT"], "unknown"),
+    ("Released under the MIT License to members of the club.", ["MIT"], "unknown"),
+    ("Released under the MIT License. For personal use only.", ["MIT"], "unknown"),
+    (MIT + "The Software shall be used for Good, not Evil. " + AS_IS, ["MIT"], "unknown"),
+    (MIT.replace("without restriction", "on Sundays") + AS_IS, [], "unknown"),
+    (MIT.replace("\n\n", "\n") + AS_IS, ["MIT"], "permissive"),
+    (APACHE, ["Apache-2.0"], "permissive"),
+    (
+        BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ADVERTISING + BSD_NAME,
+        ["BSD-4-Clause"],
+        "permissive",
+    ),
+    (BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ADVERTISING, ["BSD-2-Clause"], "unknown"),
+    ("   Apache License\n   Version 2.0, January 2004\n", ["Apache-2.0"], "permissive"),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n", ["GPL-3.0"], "copyleft"),
     ("She studied at MIT. The Apache trail is 2.0 miles long.", [], "none"),
 ]
 
@@ -82,6 +119,45 @@ def test_sentences_are_listed_in_order_with_the_unknown_ones(spark):
     assert (row.sentences, row.n_unknown) == (["mit/grant", "mit/condition", "?", "as_is"], 1)
 
 
+def test_sequences_of_sentences_agree_with_a_plain_matcher(spark):
+    wordings = {
+        "bsd/grant": BSD_GRANT.split("reserved.")[1],
+        "bsd/source": BSD_SOURCE,
+        "bsd/binary": BSD_BINARY,
+        "bsd/advertising": BSD_ADVERTISING,
+        "bsd/name": BSD_NAME,
+        **dict(zip(["mit/grant", "mit/condition"], MIT.split("\n\n"))),
+        "as_is": AS_IS,
+        "reserved": "All rights reserved.",
+        "GPL-2.0/notice": "Distributed under GPLv2.",
+        "CC0-1.0/notice": "Released under CC0.",
+        "?": "Copyright 2020 Example Org.",
+        "!": "Commercial redistribution is prohibited.",
+        "-": "The cat sat down.",
+    }
+    draw = random.Random(0)
+    runs = [run for rule in RULES if set(run := rule.sentences.split()) <= wordings.keys()]
+    runs += [[name] for name in wordings]
+    sequences = [sum(draw.choices(runs, k=draw.randrange(4)), []) for _ in range(300)]
+
+    def by_hand(ids: list[str]) -> tuple:
+        left, matched, legal = list(ids), [], [name for name in ids if name != "-"]
+        for rule in RULES:
+            run = rule.sentences.split()
+            for at in range(len(left)):
+                if left[at : at + len(run)] == run:
+                    left[at : at + len(run)] = ["-"] * len(run)
+                    matched.append(rule)
+        category = max((rule.category for rule in matched), key=CATEGORIES.index, default=None)
+        if not category or category in CATEGORIES[:2] and set(left) - {"-", "?", "as_is"}:
+            category = "unknown" if legal else "none"
+        return sorted({rule.license for rule in matched}), category, legal
+
+    texts = ["\n\n".join(wordings[name] for name in ids) for ids in sequences]
+    scanned = sorted_rows(scan_licenses(documents(spark, texts)))
+    assert [row[1:4] for row in scanned] == list(map(by_hand, sequences))
+
+
 def test_every_notice_in_the_sample_is_found(spark, sample_dir, sample_texts):
     notices = {
         "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
