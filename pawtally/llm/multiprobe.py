@@ -18,6 +18,10 @@ from pawtally.llm.batches import combine
 _SLOT_LIMIT = 2.0**62
 _STEPS = np.array([0, -1, 1])
 _WIDTH_PRECISION = 1.05
+_TRIALS = 16
+
+# In slot widths.
+_TRIED_DISTANCES = np.geomspace(1 / 64, 4, 33)
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class HashTables:
             return self
 
         def suffices(width: float) -> bool:
-            return replace(self, width=width)._share_found(queries, nearest) >= recall
+            return replace(self, width=width)._are_found(queries, nearest).mean() >= recall
 
         narrow = wide = float(np.quantile(reach, recall))
         while not suffices(wide):
@@ -81,13 +85,31 @@ class HashTables:
             narrow, wide = (narrow, middle) if suffices(middle) else (middle, wide)
         return replace(self, width=wide)
 
-    def _share_found(self, queries: np.ndarray, nearest: np.ndarray) -> float:
+    def reach(self, chance: float) -> float:
+        """About how far a vector may be from a query and still be found with this ``chance``.
+
+        Gaussian projections know no direction, so this is tried out on random vectors.
+        """
+        if not self.projections:
+            return inf
+        random = np.random.default_rng(self.seed)
+        queries = random.standard_normal((_TRIALS, self.dimension))
+        directions = random.standard_normal((_TRIALS, 1, _TRIALS, self.dimension))
+        directions /= np.linalg.norm(directions, axis=-1, keepdims=True)
+        others = queries[:, None, None] + _TRIED_DISTANCES[:, None, None] * directions
+        unit = replace(self, width=1.0)
+        found = unit._are_found(queries, others.reshape(_TRIALS, -1, self.dimension))
+        chances = found.reshape(others.shape[:-1]).mean(axis=(0, 2))
+        reached = _TRIED_DISTANCES[np.minimum.accumulate(chances) >= chance]
+        return self.width * float(reached.max(initial=_TRIED_DISTANCES[0]))
+
+    def _are_found(self, queries: np.ndarray, nearest: np.ndarray) -> np.ndarray:
         found = np.zeros(nearest.shape[:2], bool)
         for table in range(self.tables):
             homes = self.buckets(np.concatenate(nearest), table).reshape(found.shape)
             visited = self.probe_sequence(queries, table)
             found |= (homes[:, :, None] == visited[:, None, :]).any(axis=2)
-        return found.mean()
+        return found
 
     def _slots(self, vectors: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's slot along each projection, and how far into the slot it lies."""

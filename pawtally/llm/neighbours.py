@@ -4,13 +4,17 @@ Every vector is put into its bucket of each table, and every query is sent to th
 probes. Buckets are hashed into cells of a bounded number of rows; a cell that comes out larger is
 split, and its probes go to each part. Each part reranks its candidates by exact distance and
 reports only its best for each query, so candidate pairs are never shuffled.
+
+The slot width suits ordinary queries. An outlier's neighbours lie beyond its reach, so such queries
+go on to further rounds with ever wider slots.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
-from math import ceil
+from math import ceil, isinf
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +26,19 @@ from pawtally.llm.batches import ranges, run_starts, slabs
 from pawtally.llm.documents import one_row_per_id
 from pawtally.llm.multiprobe import HashTables
 from pawtally.llm.parcels import bucket_of
+from pawtally.operators.columns import stack
 from pawtally.operators.ranking import top_per_group
+from pawtally.sources.tables import no_rows
 from pawtally.workspace import keeps_only_its_result, materialize
 
 _QUERIES_AT_ONCE = 500
 _DISTANCES_AT_ONCE = 100_000
 _HELD_RESULTS = 1_000_000
+_BROADCAST_PROBES = 1_000_000
+_RESULT = "query_id long, rank int, vec_id long, score double"
+
+# The fitted width meets the recall on average. With a lower chance than this, a query is an outlier.
+_ORDINARY_CHANCE = 0.5
 
 # Far above the relative rounding error of a dot product.
 _SHORTLIST_SLACK = 1e-9
@@ -48,35 +59,28 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact distance ``score``; ties go to the smaller id. Unless
     ``tables`` are given, their slot width is fitted to reach ``recall`` against brute force for at
-    most ``sample_queries``. A query whose probes find too few is compared with all vectors.
+    most ``sample_queries``.
 
-    Vectors that are null, empty or zero, hold a null or non-finite number, or do not have the
-    commonest length take no part. Rows without an id are left out, and rows that share one count
-    once. If either input is empty, so is the result.
+    A query is compared with the vectors of its own length. Vectors that are null, empty or zero, or
+    hold a null or non-finite number, take no part. Rows without an id are left out, and rows that
+    share one count once. If either input is empty, so is the result.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("a search needs a positive k, and a recall above 0 and at most 1")
-    vectors = _usable(vectors)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.agg(F.max(F.struct("count", "length"))).first()[0]
-    count, dimension = commonest or (0, 1)
-    vectors, queries = (
-        rows.where(F.size("embedding") == dimension) for rows in (vectors, _usable(queries))
-    )
-    if tables is None:
-        sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
-        exact = materialize(_search(vectors, sample, count, exhaustive(dimension), k, cell_rows))
-        tables = _fit_tables(exact, sample, vectors, dimension, recall)
-
-    found = materialize(_search(vectors, queries, count, tables, k, cell_rows))
-    satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    wanting = materialize(queries.join(satisfied, "vec_id", "anti"))
-    if wanting.isEmpty():
-        return found
-    complete = found.join(satisfied.toDF("query_id"), "query_id", "semi")
-    return complete.unionByName(
-        _search(vectors, wanting, count, exhaustive(dimension), k, cell_rows)
-    )
+    vectors, queries, length = _usable(vectors), _usable(queries), F.size("embedding")
+    results = [no_rows(vectors.sparkSession, _RESULT)]
+    for dimension, count in vectors.groupBy(length).count().collect():
+        rows, asking = vectors.where(length == dimension), queries.where(length == dimension)
+        if count <= k:
+            fitted = exhaustive(dimension)
+        elif tables:
+            fitted = replace(tables, dimension=dimension)
+        else:
+            sample = materialize(asking.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
+            exact = materialize(_search(rows, sample, count, exhaustive(dimension), k, cell_rows))
+            fitted = _fit_tables(exact, sample, rows, dimension, recall)
+        results += _search_outwards(rows, asking, count, fitted, k, cell_rows, recall)
+    return stack(results)
 
 
 def exhaustive(dimension: int) -> HashTables:
@@ -118,9 +122,44 @@ def _fit_tables(
     return tables.fitted_to(queries[firsts], nearest[firsts[:, None] + ranks], recall)
 
 
+def _search_outwards(
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int,
+    tables: HashTables,
+    k: int,
+    cell_rows: int,
+    recall: float,
+) -> Iterator[DataFrame]:
+    """Each round's results for the queries whose ``k`` nearest all lie within its tables' reach."""
+    chance, growth, are_few = min(recall, _ORDINARY_CHANCE), 4.0, False
+    while True:
+        found = materialize(_search(vectors, queries, count, tables, k, cell_rows, are_few))
+        reach = tables.reach(chance)
+        if isinf(reach):
+            yield found
+            return
+        satisfied = found.where((F.col("rank") == k) & (F.col("score") <= reach)).select("query_id")
+        yield found.join(satisfied, "query_id", "semi")
+
+        queries = materialize(queries.join(satisfied.toDF("vec_id"), "vec_id", "anti"))
+        if not (waiting := queries.count()):
+            return
+        tables, chance = replace(tables, width=tables.width * growth), recall
+        growth *= growth / 2
+        are_few = waiting * tables.tables * tables.probes <= _BROADCAST_PROBES
+
+
 def _search(
-    vectors: DataFrame, queries: DataFrame, count: int, tables: HashTables, k: int, cell_rows: int
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int,
+    tables: HashTables,
+    k: int,
+    cell_rows: int,
+    few_queries: bool = False,
 ) -> DataFrame:
+    """With ``few_queries``, the vectors of buckets that nobody visits are not shuffled."""
     cells = max(1, ceil(count * tables.tables / cell_rows))
 
     def with_columns(rows: DataFrame, more: str) -> str:
@@ -133,6 +172,9 @@ def _search(
         partial(_probe, tables=tables, cells=cells),
         with_columns(queries, "cell int, buckets array<long>"),
     )
+    if few_queries:
+        visited = probes.select(F.explode("buckets").alias("bucket"))
+        index = index.join(F.broadcast(visited), "bucket", "semi")
     parts = materialize(index.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("parts")))
     index = index.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     probes = probes.join(parts, "cell").withColumn(

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from pawtally.llm import neighbours
 from pawtally.llm.batches import combine
 from pawtally.llm.multiprobe import HashTables
 from pawtally.llm.neighbours import exhaustive, measure_recall, nearest_neighbours
@@ -71,6 +72,29 @@ def test_odd_rows_and_queries_that_probing_leaves_short(spark):
     assert sorted_rows(nearest_neighbours(vectors, vectors)) == expected
 
 
+def test_outliers_find_their_neighbours_by_probing_wider_slots(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(40, 16))[np.arange(1200) % 40] + draw.normal(0, 0.05, (1200, 16))
+    points[:30] = draw.normal(0, 2, (30, 16))
+    vectors = dict(enumerate(points))
+    rows = vector_frame(spark, vectors)
+    monkeypatch.setattr(neighbours, "exhaustive", pytest.fail)
+    found = sorted_rows(nearest_neighbours(rows, rows.where("vec_id < 60"), tables=HashTables(16)))
+
+    exact = nearest_by_brute_force(vectors, range(60))
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    hits = {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact[:300]}
+    assert len(hits) >= 270
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    vectors = {i: np.full(2 + i % 2, i + 1.0) for i in range(7)}
+    rows = vector_frame(spark, vectors)
+    by_length = ({i: vectors[i] for i in range(start, 7, 2)} for start in (0, 1))
+    expected = [row for alike in by_length for row in nearest_by_brute_force(alike, alike)]
+    assert sorted_rows(nearest_neighbours(rows, rows)) == sorted(expected, key=lambda row: row[:2])
+
+
 def test_probes_come_in_the_order_of_their_scores():
     tables = HashTables(dimension=5, projections=4, probes=30)
     vector = np.random.default_rng(1).normal(size=(1, 5))
