@@ -7,33 +7,34 @@ greatest entropy are an exponential tilt: the odds of each possible copy are
 bounded form is from Deville and Särndal, 1992). The tilts minimise a convex dual.
 
 Newton's method finds them. The sources' part of the Hessian is diagonal, so each source takes its
-own step in its own row, however many sources there are. Only the strata's small system is summed
-up and solved centrally.
+own step in its own row, however many sources there are. The strata's system is never formed. It is
+solved by conjugate gradients, with one pass over the sources for each product, so only a few
+numbers for each stratum are held centrally.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from math import inf, log1p
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawtally.functions.arrays import let
 from pawtally.llm.documents import one_row_per_id, word_count
 from pawtally.operators.ordered import sum_so_far, with_running
 from pawtally.operators.skew import look_up
 from pawtally.workspace import keeps_only_its_result, materialize
 
-# The largest strata are balanced each on its own, and all the others as one.
-_OWN_STRATA = 31
-
 # The source targets are exact, and may leave no way to keep the strata's shares. With this
 # penalty on its tilt, a stratum gives way by one percent for each unit of tilt.
 _STRATUM_GIVE = 0.01
 
 _MAX_NEWTON_STEPS = 100
 _TILT_TOLERANCE = 1e-3
+_STEP_TOLERANCE = 1e-4
 
 
 @keeps_only_its_result
@@ -55,29 +56,28 @@ def plan_mix(
     document's expected copies ``rate``, its ``copies`` and the words ``taken``. Each source comes
     within half a document of its target, and usually within a few words. Reruns agree.
 
-    A null source or stratum is one of its own. A null or empty text has size 0, and a long one is
-    counted whole. Rows without an id are left out, and rows that share one count once, with their
-    greatest text. Other columns are ignored.
+    Every value of the ``balance`` column keeps its share, as far as the targets allow. A null source
+    or stratum is one of its own. A null or empty text has size 0, and a long one is counted whole.
+    Ties in the rounding go to the smaller id. Rows without an id are left out, and rows that share
+    one count once, with their greatest text. Other columns are ignored; an empty table gives none.
     """
     if max_copies < 1 or total_share < 0:
         raise ValueError("a mix needs room for one copy, and a share that is not negative")
-    # Inside a struct, a null source joins and groups like any other.
+    # Inside a struct, a null source or stratum joins and groups like any other.
+    label = (F.col(balance) if balance else F.lit(None)).cast("string").alias("label")
     sized = materialize(
         one_row_per_id(docs).select(
             "doc_id",
             F.struct("source").alias("origin"),
-            (F.col(balance) if balance else F.lit(None)).cast("string").alias("stratum"),
+            F.struct(label).alias("stratum"),
             word_count("text").alias("size"),
         )
     )
-    stratum_no, shares = _number_strata(sized)
-    sized = sized.withColumn("stratum", stratum_no)
-    sources = materialize(_with_weights(_source_sizes(sized, len(shares)), weights))
+    strata, shares = _number_strata(sized)
+    sources = materialize(_with_weights(_source_sizes(sized, strata), weights))
     sources, total = _with_targets(sources, total_share, max_copies)
     rates = _balanced_rates(sources, total * shares, max_copies)
-    rated = look_up(sized, rates, ["origin"]).select(
-        "doc_id", "origin", "size", "source_size", "target", F.get("rates", "stratum").alias("rate")
-    )
+    rated = look_up(sized, rates, ["origin", "stratum"]).drop("stratum")
     return _round_to_copies(materialize(rated), seed).select(
         "doc_id",
         "origin.source",
@@ -98,21 +98,25 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return planned.select(F.explode(copies).alias("row")).select("row.*")
 
 
-def _number_strata(sized: DataFrame) -> tuple[Column, np.ndarray]:
-    """Each row's stratum as a number, and each number's share of all words. 0 is for the rest."""
-    sizes = sized.groupBy("stratum").agg(F.sum("size").alias("size")).where(F.col("size") > 0)
-    largest = sizes.orderBy(F.desc("size"), "stratum").take(_OWN_STRATA)
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    own = [row.size for row in largest]
-    numbers = (F.when(F.col("stratum").eqNullSafe(r.stratum), k) for k, r in enumerate(largest, 1))
-    return F.coalesce(*numbers, F.lit(0)), np.array([total - sum(own), *own]) / max(total, 1)
+def _number_strata(sized: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Each ``stratum`` with its ``number``, and each number's share of all words."""
+    sizes = sized.groupBy("stratum").agg(F.sum("size").alias("words"))
+    in_order = sizes.repartition(1).sortWithinPartitions("stratum")
+    strata = materialize(in_order.withColumn("number", F.monotonically_increasing_id().cast("int")))
+    words = np.array([total for _, total in sorted(strata.select("number", "words").collect())])
+    return strata.drop("words"), words / max(words.sum(), 1)
 
 
-def _source_sizes(sized: DataFrame, strata: int) -> DataFrame:
-    """One row for each source, with its words in all and in each stratum."""
-    in_stratum = (F.when(F.col("stratum") == k, F.col("size")).otherwise(0) for k in range(strata))
-    return sized.groupBy("origin").agg(
-        F.sum("size").alias("source_size"), F.array(*map(F.sum, in_stratum)).alias("sizes")
+def _source_sizes(sized: DataFrame, strata: DataFrame) -> DataFrame:
+    """One row for each source, with its words in all and its ``cells``: the strata that it has."""
+    cells = sized.groupBy("origin", "stratum").agg(F.sum("size").alias("size"))
+    return (
+        cells.join(strata, "stratum")
+        .groupBy("origin")
+        .agg(
+            F.sum("size").alias("source_size"),
+            F.sort_array(F.collect_list(F.struct("number", "size", "stratum"))).alias("cells"),
+        )
     )
 
 
@@ -147,77 +151,102 @@ def _with_targets(
 
 
 def _balanced_rates(sources: DataFrame, wanted: np.ndarray, max_copies: int) -> DataFrame:
-    """Add each source's ``rates``, one for each stratum, by Newton's method on the dual."""
+    """The ``rate`` of each source's strata, by Newton's method on the dual."""
     limit = F.col("source_size") * max_copies
     is_free = (F.col("target") > 0) & (F.col("target") < limit)
     even_tilt = F.when(is_free, F.log(F.col("target") / (limit - F.col("target")))).otherwise(
         F.when(F.col("target") > 0, inf).otherwise(-inf)
     )
-    state = sources.select("origin", "source_size", "target", "sizes", even_tilt.alias("tilt"))
-    tilts, give = np.zeros(len(wanted)), _STRATUM_GIVE * np.maximum(wanted, 1)
+    state = sources.select("origin", "source_size", "target", "cells", even_tilt.alias("tilt"))
+    tilts = np.zeros(len(wanted))
 
     for _ in range(_MAX_NEWTON_STEPS):
-        terms = _newton_terms(state, tilts, max_copies)
-        taken, hessian = _strata_system(terms, len(wanted))
-        steps = np.linalg.solve(hessian + np.diag(give), wanted - taken - give * tilts)
-        pull = _total(F.zip_with("curvatures", _numbers(steps), lambda h, step: h * step))
-        own_step = F.when(is_free, -(F.col("excess") + pull) / F.col("curvature")).otherwise(0.0)
-        terms = terms.withColumn("own_step", own_step)
+        terms = materialize(_newton_terms(state, tilts, max_copies))
+        steps = _strata_steps(terms, tilts, wanted)
+        own_step = -(F.col("excess") + _total(_curved(steps))) / F.col("curvature")
+        own_step = F.when(is_free, own_step).otherwise(0.0)
 
         # Shortening a step of size d to log(1 + d) makes the dual of a logistic model fall for
         # certain, with no line search (Sun and Tran-Dinh, Mathematical Programming 2019).
-        size = terms.where(is_free).agg(F.max(_largest_move(steps))).first()[0] or 0.0
+        ends = (F.abs(own_step + end(_per_cell(steps))) for end in (F.array_min, F.array_max))
+        size = terms.where(is_free).agg(F.max(F.greatest(*ends))).first()[0] or 0.0
         damping = log1p(size) / size if size else 1.0
         tilts = tilts + damping * steps
-        stepped = terms.withColumn("tilt", F.col("tilt") + damping * F.col("own_step"))
-        state = materialize(stepped.select(state.columns))
+        state = terms.withColumn("tilt", F.col("tilt") + damping * own_step).select(state.columns)
         if size < _TILT_TOLERANCE:
             # Rounding hides the order in which tasks added up their sums.
             rates = F.transform(_fill_shares(tilts), lambda share: F.round(share * max_copies, 9))
-            return state.withColumn("rates", rates)
+            per_cell = F.arrays_zip(F.col("cells.stratum").alias("stratum"), rates.alias("rate"))
+            return state.select("origin", "source_size", "target", F.inline(per_cell))
     raise ArithmeticError(f"entropy balancing did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
+def _per_cell(per_stratum: np.ndarray) -> Column:
+    return F.transform("cells.number", lambda number: _numbers(per_stratum)[number])
+
+
+def _curved(steps: np.ndarray) -> Column:
+    """The words that each of a source's cells gains by these steps of the strata's tilts."""
+    return F.zip_with("curvatures", _per_cell(steps), lambda h, step: h * step)
+
+
 def _fill_shares(tilts: np.ndarray) -> Column:
-    """For each stratum, the share of a source's possible copies that are taken."""
-    return F.transform(_numbers(tilts), lambda tilt: 1 / (1 + F.exp(-(F.col("tilt") + tilt))))
+    """For each of a source's cells, the share of its possible copies that are taken."""
+    return F.transform(_per_cell(tilts), lambda tilt: 1 / (1 + F.exp(-(F.col("tilt") + tilt))))
 
 
 def _newton_terms(state: DataFrame, tilts: np.ndarray, max_copies: int) -> DataFrame:
-    """A source's words and second derivatives per stratum, its own gradient and their sum."""
+    """A source's words and second derivatives per cell, its own gradient and their sum."""
     return (
         state.withColumn("shares", _fill_shares(tilts))
-        .withColumn("taken", F.zip_with("sizes", "shares", lambda n, share: n * share * max_copies))
-        .withColumn("curvatures", F.zip_with("taken", "shares", lambda n, share: n * (1 - share)))
+        .withColumn("taken", F.zip_with("cells.size", "shares", lambda n, p: n * p * max_copies))
+        .withColumn("curvatures", F.zip_with("taken", "shares", lambda n, p: n * (1 - p)))
         .withColumn("excess", _total(F.col("taken")) - F.col("target"))
         .withColumn("curvature", F.greatest(_total(F.col("curvatures")), F.lit(1e-30)))
     )
 
 
-def _strata_system(terms: DataFrame, strata: int) -> tuple[np.ndarray, np.ndarray]:
-    """The strata's words and Hessian, given that every source moves to keep its own target."""
-    moved = F.col("excess") / F.col("curvature")
-    taken = F.zip_with("taken", "curvatures", lambda words, h: words - h * moved)
+def _strata_steps(terms: DataFrame, tilts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The strata's Newton step, given that every source moves to keep its own target."""
+    give = _STRATUM_GIVE * np.maximum(wanted, 1)
 
-    def hessian_row(h: Column, k: Column) -> Column:
-        return F.transform(
-            "curvatures", lambda g, j: F.when(j == k, h).otherwise(0.0) - h * g / F.col("curvature")
-        )
+    def per_stratum(*per_cell: Column) -> np.ndarray:
+        names = [f"term_{n}" for n in range(len(per_cell))]
+        cells = F.arrays_zip(F.col("cells.number").alias("number"), *names)
+        rows = terms.withColumns(dict(zip(names, per_cell))).select(F.inline(cells))
+        sums = np.zeros((len(names), len(wanted)))
+        for number, *totals in rows.groupBy("number").sum(*names).collect():
+            sums[:, number] = totals
+        return sums
 
-    hessian = F.flatten(F.transform("curvatures", hessian_row))
-    entries = terms.select(F.posexplode(F.concat(taken, hessian)))
-    sums = np.zeros(strata + strata**2)
-    for place, total in entries.groupBy("pos").agg(F.sum("col")).collect():
-        sums[place] = total
-    return sums[:strata], sums[strata:].reshape(strata, strata)
+    def less(words: Column, excess: Column) -> Column:
+        """What is left of each cell's words once the source's own tilt has shed an excess."""
 
+        def after(move: Column) -> Column:
+            return F.zip_with(words, "curvatures", lambda n, h: n - h * move)
 
-def _largest_move(steps: np.ndarray) -> Column:
-    """How far a full step changes the tilt of any words that a source has."""
-    moves = F.zip_with(
-        "sizes", _numbers(steps), lambda n, step: F.when(n > 0, F.abs(F.col("own_step") + step))
-    )
-    return F.array_max(moves)
+        return let(excess / F.col("curvature"), after)
+
+    def times_hessian(steps: np.ndarray) -> np.ndarray:
+        return per_stratum(less(_curved(steps), _total(_curved(steps))))[0] + give * steps
+
+    taken, curvatures = per_stratum(less(F.col("taken"), F.col("excess")), F.col("curvatures"))
+    return _conjugate_gradients(times_hessian, wanted - taken - give * tilts, curvatures + give)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], right: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system whose diagonal is roughly ``scale``."""
+    solution, residual, direction = np.zeros(len(right)), right, right / scale
+    first = error = residual @ direction
+    while error > _STEP_TOLERANCE**2 * first:
+        product = multiply(direction)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        previous, error = error, residual @ (residual / scale)
+        direction = residual / scale + error / previous * direction
+    return solution
 
 
 def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
@@ -258,7 +287,7 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
 
 
 def _numbers(values: Sequence[float] | np.ndarray) -> Column:
-    return F.lit([float(value) for value in values])
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
 def _total(values: Column) -> Column:

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import cycle
 from math import log
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,28 @@ def test_rates_are_tilted_to_keep_the_languages(spark):
     assert tilt["a", "en"] - tilt["a", "fr"] == pytest.approx(tilt["b", "en"] - tilt["b", "fr"])
 
 
+def test_a_hundred_languages_are_each_balanced_as_by_a_dense_solver(spark):
+    sizes = np.random.default_rng(0).integers(1, 40, (3, 100))
+    rows = [
+        (100 * source + lang, prose(0, size), f"l{lang}", f"s{source}", 0)
+        for (source, lang), size in np.ndenumerate(sizes)
+    ]
+    plan = plan_mix(frame(spark, DOCUMENTS, rows), (3, 1, 2))
+    found = np.array([rate for _, rate in sorted_rows(plan.select("doc_id", "rate"))])
+
+    # Newton's method on all tilts at once; a language gives way by a percent per unit of tilt.
+    design = np.hstack([np.eye(3).repeat(100, axis=0), np.tile(np.eye(100), (3, 1))])
+    targets = np.append(sizes.sum() * np.array([3, 1, 2]) / 6, sizes.sum(axis=0))
+    give, tilts = np.append(np.zeros(3), 0.01 * targets[3:]), np.zeros(103)
+    for _ in range(30):
+        rates = 2 / (1 + np.exp(-design @ tilts))
+        words = sizes.ravel() * rates
+        hessian = design.T * (words * (1 - rates / 2)) @ design + np.diag(give)
+        tilts += np.linalg.solve(hessian, targets - words @ design - give * tilts)
+    assert found == pytest.approx(rates, abs=1e-5)
+    assert (sizes.ravel() * found) @ design == pytest.approx(targets, rel=0.02)
+
+
 def test_source_targets_win_when_languages_cannot_be_kept(spark):
     """Each of many sources has a language of its own, and one has no words at all."""
     rows = [(i, prose(i, i % 40), f"l{i % 40}", f"s{i % 40}", 0) for i in range(400)]
