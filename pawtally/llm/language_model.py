@@ -8,16 +8,15 @@ repeated probes. An order weighs more the more often its context was seen, and t
 the next lower order, down to unigrams with half a count added. Exact word counts are kept beside
 the filter, for a unigram baseline to compare the score with.
 
-A model that is measured to be small enough is broadcast. A larger one stays in its shards, and
-groups of documents send it their distinct n-grams instead. The scores are the same either way.
+The filter grows with the corpus, and a broadcast must not. So its shards are broadcast up to a fixed
+number of bytes, and for the rest groups of documents send their distinct n-grams to the shard. The
+plan is the same at every size, and the scores do not depend on where a shard is probed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from pawtally.llm.batches import chunks, combine, hash_words, ranges, run_starts, starts_of
 from pawtally.llm.bloom import LogFrequencyCode
 from pawtally.llm.documents import corpus_bytes, ids_and_texts, one_row_per_id
+from pawtally.llm.memory import in_small_batches, map_batches, release_freed_memory
 from pawtally.llm.parcels import (
     Addressed,
     Entries,
@@ -43,20 +43,21 @@ from pawtally.llm.parcels import (
     unpack,
 )
 from pawtally.operators.columns import stack
-from pawtally.workspace import keeps_only_its_result
 
-MAX_BROADCAST_BYTES = 192 << 20
+MAX_BROADCAST_BYTES = 24 << 20
 CHUNK_BYTES = 4 << 20
 
-_LOT_BYTES = 8 << 20
 _BYTES_PER_DISTINCT_NGRAM = 8
 _END = 1
 _MOST_PER_ENTRY = 2**31 - 1
 
 _COUNTS = dict(key=pa.int64(), count=pa.int32())
 _QUESTIONS = dict(key=pa.int64(), group=pa.int32())
-_ANSWERS = dict(key=pa.int64(), level=pa.int32(), word_count=pa.int64())
-_SHARDS = "shard int, bits binary, words binary, word_counts binary, tokens long, vocabulary long"
+_ANSWERS = dict(shard=pa.int32(), level=pa.int32(), word_count=pa.int64())
+_SHARDS = (
+    "shard int, bits binary, words binary, word_counts binary, "
+    "tokens long, vocabulary long, size long"
+)
 _ARRAYS = ("bits", "words", "word_counts")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -91,7 +92,6 @@ class LanguageModel:
     settings: ModelSettings
     tokens: int
     vocabulary: int
-    size_in_bytes: int
 
 
 def train_language_model(
@@ -105,8 +105,7 @@ def train_language_model(
     ngrams = corpus_bytes(texts) * max(settings.order - 1, 1) / _BYTES_PER_DISTINCT_NGRAM
     shard_count = bucket_count(ngrams)
     shards = _build_shards(texts, shard_count, settings)
-    size = sum(F.length(name).cast("long") for name in _ARRAYS)
-    totals = shards.agg(F.sum("tokens"), F.sum("vocabulary"), F.sum(size)).first()
+    totals = shards.agg(F.sum("tokens"), F.sum("vocabulary")).first()
     return LanguageModel(shards, shard_count, settings, *(total or 0 for total in totals))
 
 
@@ -118,14 +117,17 @@ def score_documents(
     Also returns ``doc_id``, ``n_tokens`` and ``n_known``, the tokens that training saw. Other
     columns are ignored. A null or empty text is just the end token, and texts of any length are
     taken whole. Rows without an id are left out, and rows that share one count once, with their
-    greatest text.
+    greatest text. An empty table gives no rows.
     """
-    texts = one_row_per_id(ids_and_texts(docs))
-    smoothed_total = model.tokens + 0.5 * (model.vocabulary + 1)
-    score = partial(_score, settings=model.settings, smoothed_total=smoothed_total)
-    if model.size_in_bytes <= max_broadcast_bytes:
-        return _score_with_broadcast(texts, model, score)
-    return _score_with_shuffle(texts, model, score)
+    sizes = sorted(model.shards.select("shard", "size").collect())
+    fitting = int(np.searchsorted(np.cumsum([size for _, size in sizes]), max_broadcast_bytes))
+    first_remote = sizes[fitting].shard if fitting < len(sizes) else model.shard_count
+    local = [row.asDict() for row in model.shards.where(F.col("shard") < first_remote).collect()]
+    broadcast = docs.sparkSession.sparkContext.broadcast(local)
+    try:
+        return _score_groups(one_row_per_id(ids_and_texts(docs)), model, broadcast, first_remote)
+    finally:
+        broadcast.destroy()
 
 
 def counting_route(shard_count: int) -> Route:
@@ -142,7 +144,7 @@ def counting_route(shard_count: int) -> Route:
     return Route(_COUNTS, shard_count, add_up)
 
 
-@keeps_only_its_result
+@in_small_batches
 def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -> DataFrame:
     route = counting_route(shard_count)
 
@@ -167,9 +169,9 @@ def _build_shards(texts: DataFrame, shard_count: int, settings: ModelSettings) -
             "tokens": tokens,
             "vocabulary": is_word.sum(),
         }
-        return pa.Table.from_pylist([shard])
+        return pa.Table.from_pylist([shard | {"size": sum(len(shard[name]) for name in _ARRAYS)}])
 
-    parcels = texts.mapInArrow(count_ngrams, route.schema)
+    parcels = map_batches(texts, count_ngrams, route.schema)
     return deliver(parcels, route).applyInArrow(build_shard, _SHARDS)
 
 
@@ -196,50 +198,51 @@ def _exact_counts(shard: Mapping, asked: np.ndarray) -> np.ndarray:
     return np.where(words[place] == asked, counts[place], 0)
 
 
-def _score_with_broadcast(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
-    shard_count, code = model.shard_count, model.settings.code
-    lots = list(map(texts.sparkSession.sparkContext.broadcast, _lots_of_shards(model)))
-
-    def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, CHUNK_BYTES):
-            shards = chain.from_iterable(map(_read_anew, lots))
-            look_up = partial(_look_up, shards, shard_count, code)
-            yield score(chunk["doc_id"], chunk["text"], look_up)
-
-    return texts.mapInArrow(score_chunks, _SCORES)
+@in_small_batches
+def _score_groups(
+    texts: DataFrame, model: LanguageModel, local_shards: Broadcast, first_remote: int
+) -> DataFrame:
+    settings, shard_count = model.settings, model.shard_count
+    smoothed_total = model.tokens + 0.5 * (model.vocabulary + 1)
+    groups = max(1, ceil(corpus_bytes(texts) / CHUNK_BYTES))
+    grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
 
+    def score_group(members: pa.Table, answers: pa.Table) -> pa.Table:
+        shard, *remote = unpack(answers, *_ANSWERS)
+        # Answers carry no keys. Each shard's come in the order of the keys, as the shards do.
+        order = np.argsort(shard, kind="stable")
 
-def _read_anew(lot: Broadcast) -> list[dict]:
-    """Read the executor's one file of a broadcast. ``value`` would keep a copy in every worker."""
-    path = getattr(lot, "_path", None)
-    return lot.load_from_path(path) if path else lot.value
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, ...]:
+            unanswered = keys[: len(keys) - len(order)]
+            local = _look_up(local_shards.value, shard_count, settings.code, unanswered)
+            return tuple(np.append(here, there[order]) for here, there in zip(local, remote))
 
+        doc_id, text = (members[name].combine_chunks() for name in ("doc_id", "text"))
+        scores = _score(doc_id, text, look_up, settings, smoothed_total)
+        release_freed_memory()
+        return pa.table(scores)
 
-def _lots_of_shards(model: LanguageModel) -> Iterator[list[dict]]:
-    """A few shards at a time, so that no Python process ever holds the whole model."""
-    lot, size = [], 0
-    for row in model.shards.toLocalIterator():
-        lot.append(row.asDict())
-        size += sum(len(row[name]) for name in _ARRAYS)
-        if size >= _LOT_BYTES:
-            yield lot
-            lot, size = [], 0
-    yield lot
+    to_groups = Route(_ANSWERS, groups)
+    answers = deliver(_ask_shards(grouped, model, first_remote, to_groups), to_groups)
+    answered = in_even_groups(grouped, "group", groups).cogroup(answers)
+    return answered.applyInArrow(score_group, _SCORES)
 
 
-def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
+@in_small_batches
+def _ask_shards(
+    grouped: DataFrame, model: LanguageModel, first_remote: int, to_groups: Route
+) -> DataFrame:
     """A group asks for each n-gram once, and a shard answers its questions a batch at a time.
 
     So no task holds all the questions about a frequent n-gram.
     """
     settings, shard_count = model.settings, model.shard_count
-    groups = max(1, ceil(corpus_bytes(texts) / CHUNK_BYTES))
-    grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
-    to_shards, to_groups = Route(_QUESTIONS, shard_count), Route(_ANSWERS, groups)
+    to_shards = Route(_QUESTIONS, shard_count)
 
     def ask(members: pa.Table) -> pa.Table:
         keys = np.sort(_ngram_keys(members["text"].combine_chunks(), settings.order)[0], axis=None)
         keys = keys[run_starts(keys)]
+        keys = keys[bucket_of(keys, shard_count) >= first_remote]
         asker = np.full(len(keys), members["group"][0].as_py(), np.int32)
         shard = bucket_of(keys, shard_count)
         return pa.table(to_shards.pack(shard, key=keys.view(np.int64), group=asker))
@@ -251,22 +254,15 @@ def _score_with_shuffle(texts: DataFrame, model: LanguageModel, score: Callable)
             shards = shards[-1:] + batch.filter(batch["shard"].is_valid()).to_pylist()
             keys, asker = _in_key_order(batch, "group")
             levels, counts = _look_up(shards, shard_count, settings.code, keys)
-            yield to_groups.pack(asker, key=keys.view(np.int64), level=levels, word_count=counts)
-
-    def score_group(members: pa.Table, answers: pa.Table) -> pa.Table:
-        _, levels, counts = _in_key_order(answers, "level", "word_count")
-        doc_id, text = (members[name].combine_chunks() for name in ("doc_id", "text"))
-        return pa.table(score(doc_id, text, lambda asked: (levels, counts)))
-
-    questions = in_even_groups(grouped, "group", groups).applyInArrow(ask, to_shards.schema)
-    shards = model.shards.withColumn("bucket", F.col("shard"))
-    answers = (
-        dealt_evenly(stack([shards, through_hubs(questions, to_shards)]), "bucket", shard_count)
-        .sortWithinPartitions("bucket", F.col("shard").isNull())
-        .mapInArrow(answer, to_groups.schema)
-    )
-    answered = in_even_groups(grouped, "group", groups).cogroup(deliver(answers, to_groups))
-    return answered.applyInArrow(score_group, _SCORES)
+            shard = bucket_of(keys, shard_count).astype(np.int32)
+            yield to_groups.pack(asker, shard=shard, level=levels, word_count=counts)
+
+    asking = in_even_groups(grouped, "group", to_groups.buckets)
+    questions = through_hubs(asking.applyInArrow(ask, to_shards.schema), to_shards)
+    shards = model.shards.where(F.col("shard") >= first_remote).withColumn("bucket", F.col("shard"))
+    at_shards = dealt_evenly(stack([shards, questions]), "bucket", shard_count)
+    in_turn = at_shards.sortWithinPartitions("bucket", F.col("shard").isNull())
+    return map_batches(in_turn, answer, to_groups.schema)
 
 
 def _in_key_order(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:

@@ -73,7 +73,9 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, as_if_large, monk
     broadcast = sorted_rows(score_documents(docs, model))
     assert model.shard_count > 1
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        assert sorted_rows(score_documents(docs, model, max_broadcast_bytes=0)) == broadcast
+        for share in (0, 0.5):
+            limit = share * sum(row.size for row in model.shards.collect())
+            assert sorted_rows(score_documents(docs, model, limit)) == broadcast
     assert_scores(broadcast, scores_by_hand(texts[:50], dict(enumerate(texts)), 3), 1e-9)
 
 
