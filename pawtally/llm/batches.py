@@ -43,6 +43,15 @@ def slabs(costs: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(bounds))
 
 
+def bit_rows(sets: pa.ListArray) -> np.ndarray:
+    """A row of 64-bit words for each list, with one bit for each value that any of them has."""
+    number = sets.flatten().dictionary_encode().indices.to_numpy()
+    bits = np.zeros((len(sets), number.max(initial=0) // 64 + 1), np.uint64)
+    words = pc.list_parent_indices(sets).to_numpy() * bits.shape[1] + number // 64
+    np.bitwise_or.at(bits.ravel(), words, np.uint64(1) << (number % 64).astype(np.uint64))
+    return bits
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches down to about ``size`` bytes of ``text``, never inside a text."""
     for batch in batches:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pawtally.llm.batches import ranges, run_starts, starts_of
+from pawtally.llm.batches import bit_rows, ranges, run_starts, starts_of
 from pawtally.llm.memory import Batches
 
 LINKS = pa.schema(dict.fromkeys(("a", "b", "n_common", "n_union"), pa.int64()))
@@ -39,15 +39,12 @@ class _Block:
         self.group_sizes = np.diff(self.firsts, append=len(members))
 
         shared = members.field("shared")
-        lengths = pc.list_value_length(shared).to_numpy()
-        shingle = _numbered(shared.flatten())
-        self.bits = np.zeros((len(members), shingle.max() // 64 + 1), np.uint64)
-        words = np.arange(len(members)).repeat(lengths) * self.bits.shape[1] + shingle // 64
-        np.bitwise_or.at(self.bits.ravel(), words, np.uint64(1) << (shingle % 64).astype(np.uint64))
+        self.bits, lengths = bit_rows(shared), pc.list_value_length(shared).to_numpy()
 
         places = members.field("places").take(self.firsts)
         owner, place = pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()
-        column = _numbered(pa.array(shingle[starts_of(lengths)[self.firsts[owner]] + place]))
+        in_prefixes = shared.flatten().take(starts_of(lengths)[self.firsts[owner]] + place)
+        column = in_prefixes.dictionary_encode().indices.to_numpy()
         self.room = np.zeros((len(self.firsts), column.max() + 1), np.int32)
         self.room[owner, column] = lengths[self.firsts[owner]] - place
 
@@ -90,8 +87,3 @@ class _Block:
 
     def _suffices(self, common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
         return 100 * common >= self.min_percent * (self.size[row] + self.size[others] - common)
-
-
-def _numbered(values: pa.Array) -> np.ndarray:
-    """Small numbers that are equal where the values are."""
-    return values.dictionary_encode().indices.to_numpy()

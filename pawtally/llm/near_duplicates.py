@@ -9,14 +9,17 @@ the buckets in which it has the smallest id. They are compared in two passes:
 2. Where a leader's followers still belong to several components, those of different components are
    compared with each other, in blocks.
 
-So every pair within the signature distance is either compared or connected anyway. A comparison
-ends early if the pair's sketches prove it dissimilar, and otherwise goes on to the full sets.
+Pages from one template share many leaders without being similar, and pass 2 would be quadratic in
+them. So in such a crowd shingles are counted first. A document with too many to itself can link
+with no other there, and those that remain meet only under the first leader that they share.
+
+So every pair within the signature distance is compared, connected anyway or proven apart. A
+comparison ends early if the pair's sketches prove it dissimilar, and else takes the full sets.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -25,27 +28,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.llm.batches import (
-    chunks,
-    hash_windows,
-    hash_words,
-    ranges,
-    run_starts,
-    slabs,
-    starts_of,
-)
+from pawtally.llm.batches import bit_rows, chunks, ranges, slabs, starts_of
 from pawtally.llm.documents import ids_and_texts, one_row_per_id, with_ids, without_ids
 from pawtally.llm.memory import in_small_batches, map_batches
 from pawtally.llm.parcels import Sightings, later_sightings
+from pawtally.llm.shingles import count_own_shingles, describe_sets, label_documents, shingle_sets
 from pawtally.llm.signatures import Screen, SignatureIndex, sketch_sets
 from pawtally.operators.components import add_links, connected_components
-from pawtally.operators.skew import look_up
 from pawtally.workspace import materialize
 
 _PAIR = "a long, b long"
 _PAIRS_AT_ONCE = 20_000
 _KEYS_AT_ONCE = 250_000
 
+# With more strays than this, counting the followers' shingles costs less than comparing them.
+_CROWD = 32
+
 
 @in_small_batches
 def near_duplicate_groups(
@@ -53,7 +51,7 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     min_percent: int = 80,
     index: SignatureIndex | None = None,
-    block_rows: int = 1000,
+    block_rows: int = 250,
 ) -> DataFrame:
     """Group the documents that are joined by chains of similar pairs.
 
@@ -64,7 +62,7 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Texts of any length are taken
     whole. Rows without an id are left out, and rows that share one count once, with their greatest
-    text. ``block_rows`` bounds the followers that are held at once, not the result.
+    text. An empty table gives no rows. ``block_rows`` bounds what is held at once, not the result.
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
@@ -79,7 +77,7 @@ def near_duplicate_groups(
     )
     sets = materialize(
         sketched.where(F.col("n_shingles") > 0)
-        .groupBy("set_digest", "sketch")
+        .groupBy("set_digest", "n_shingles", "sketch")
         .agg(F.min("doc_id").alias("doc_id"))
     )
     sketches, screen = sets.select("doc_id", "sketch"), Screen(index, min_percent)
@@ -87,22 +85,14 @@ def near_duplicate_groups(
 
     followers = materialize(_followers(sketches, screen))
     labels = connected_components(confirm(_pairs_with_leaders(followers, sketches, screen)))
-    missed = materialize(confirm(_pairs_across(followers, labels, screen, block_rows)))
+    able = partial(_able_to_link, texts=texts, sets=sets, width=shingle_words, percent=min_percent)
+    unsettled = _unsettled_followers(followers, labels, able)
+    missed = materialize(confirm(_pairs_across(unsettled, screen, block_rows)))
     if not missed.isEmpty():
         labels = materialize(add_links(labels, missed))
 
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    linked = look_up(labels, smallest, ["component"]).withColumnRenamed("node", "doc_id")
-    per_set = sets.join(linked, "doc_id", "left").select(
-        "set_digest", F.coalesce("smallest", "doc_id").alias("smallest")
-    )
-    component_id = F.coalesce("smallest", "doc_id")
-    return sketched.join(per_set, "set_digest", "left").select(
-        "doc_id",
-        "n_shingles",
-        component_id.alias("component_id"),
-        (F.col("doc_id") == component_id).alias("kept"),
-    )
+    grouped = label_documents(sketched, sets, labels)
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def drop_near_duplicates(
@@ -135,13 +125,14 @@ def _pairs_with_leaders(followers: DataFrame, sketches: DataFrame, screen: Scree
     return map_batches(pairs.join(sketches.toDF("a", "of_a"), "a"), keep_promising, _PAIR)
 
 
-def _pairs_across(
-    followers: DataFrame, labels: DataFrame, screen: Screen, block_rows: int
+def _unsettled_followers(
+    followers: DataFrame, labels: DataFrame, able_to_link: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The promising pairs of a leader's followers that lie in different components.
+    """The followers among whom a link may be missing, once for each such ``leader``.
 
-    One end of such a pair is a stray: outside the component that most of the followers are in. So
-    each block of strays meets each block of followers, and a connected group never meets itself.
+    One end of a missing link is a stray: outside the component that most of the followers are in.
+    One end is also an anchor. Whichever kind is rarer ``seeks`` among all; a leader has
+    ``seekers`` of its ``size`` followers. ``earlier`` lists the leaders that go before this one.
     """
     labelled = followers.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         F.explode("leaders").alias("leader"),
@@ -149,16 +140,64 @@ def _pairs_across(
         "doc_id",
         "sketch",
     )
-    with_strays = (
+    circles = materialize(
         labelled.groupBy("leader", "component")
         .count()
         .groupBy("leader")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
-        .where(F.col("size") > F.col("main.count"))
+        .agg(
+            F.max_by("component", "count").alias("main"),
+            F.sum("count").alias("size"),
+            (F.sum("count") - F.max("count")).alias("seekers"),
+        )
+        .where(F.col("seekers") > 0)
+    )
+    is_stray, is_crowded = F.col("component") != F.col("main"), F.col("seekers") > _CROWD
+    members = labelled.join(circles, "leader").withColumns(
+        {"seeks": is_stray, "earlier": F.array().cast("array<long>")}
+    )
+    if circles.where(is_crowded).isEmpty():
+        return members
+
+    crowd = members.where(is_crowded).groupBy("doc_id").agg(F.collect_list("leader").alias("crowds"))
+    able = members.join(materialize(able_to_link(materialize(crowd))), "doc_id", "left")
+    able = able.where(~is_crowded | F.col("crowds").isNotNull())
+    is_anchor = ~is_crowded | F.col("is_anchor")
+    counts = able.groupBy("leader").agg(
+        F.count("*").alias("left_in"),
+        F.count_if(is_stray).alias("strays"),
+        F.count_if(is_anchor).alias("anchors"),
     )
-    is_stray = F.col("component") != F.col("main.component")
-    left_blocks = F.ceil((F.col("size") - F.col("main.count")) / block_rows)
-    right_blocks = F.ceil(F.col("size") / block_rows)
+    earlier = F.filter(F.coalesce("crowds", "earlier"), lambda other: other < F.col("leader"))
+    thinned = {
+        "seeks": F.when(F.col("anchors") < F.col("strays"), is_anchor).otherwise(is_stray),
+        "earlier": earlier,
+        "size": F.col("left_in"),
+        "seekers": F.least("strays", "anchors"),
+    }
+    return able.join(materialize(counts.where(thinned["seekers"] > 0)), "leader").withColumns(thinned)
+
+
+def _able_to_link(
+    crowd: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int
+) -> DataFrame:
+    """The documents that share enough with the rest of the crowd to have a link in it.
+
+    The smaller set of a linked pair has to share even more; a set that does ``is_anchor``.
+    """
+    own = count_own_shingles(with_ids(texts, crowd), width)
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("n_own")
+    return (
+        crowd.join(sets, "doc_id")
+        .join(own, "doc_id", "left")
+        .where(100 * shared >= percent * size)
+        .select(*crowd.columns, ((100 + percent) * shared >= 2 * percent * size).alias("is_anchor"))
+    )
+
+
+def _pairs_across(unsettled: DataFrame, screen: Screen, block_rows: int) -> DataFrame:
+    """The promising pairs of different components, as each block of seekers meets each block."""
+    seeks = F.col("seeks")
+    left_blocks, right_blocks = (F.ceil(F.col(name) / block_rows) for name in ("seekers", "size"))
     left, right = (F.pmod(F.xxhash64("doc_id"), blocks) for blocks in (left_blocks, right_blocks))
 
     def meeting(i: Column, j: Column) -> Column:
@@ -166,12 +205,12 @@ def _pairs_across(
         return F.array(i, j, "leader")
 
     as_follower = F.transform(F.sequence(F.lit(0), left_blocks - 1), lambda i: meeting(i, right))
-    as_stray = F.transform(F.sequence(F.lit(0), right_blocks - 1), lambda j: meeting(left, j))
-    own_meetings = F.when(is_stray, F.array_union(as_follower, as_stray)).otherwise(as_follower)
-    placed = labelled.join(materialize(with_strays), "leader").select(
+    as_seeker = F.transform(F.sequence(F.lit(0), right_blocks - 1), lambda j: meeting(left, j))
+    own_meetings = F.when(seeks, F.array_union(as_follower, as_seeker)).otherwise(as_follower)
+    placed = unsettled.select(
         F.explode(own_meetings).alias("meeting"),
-        F.array(F.when(is_stray, left), right).alias("blocks"),
-        F.struct("doc_id", "component", is_stray.alias("is_stray"), "sketch").alias("member"),
+        F.array(F.when(seeks, left), right).alias("blocks"),
+        F.struct("doc_id", "component", "seeks", "sketch", "earlier").alias("member"),
     )
 
     def members_on(side: int) -> Column:
@@ -214,23 +253,9 @@ def _sketch(
     batches: Iterator[pa.RecordBatch], width: int, index: SignatureIndex
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words, counts = hash_words(pc.ascii_lower(chunk["text"]))
-        windows = hash_windows(words, width)
-        sets = []
-        for start, count in zip(starts_of(counts).tolist(), counts.tolist()):
-            if count >= width:
-                shingles = np.sort(windows[start : start + count - width + 1])
-                sets.append(shingles[run_starts(shingles)])
-            else:
-                sets.append(hash_windows(words[start : start + count], max(count, 1)))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_shingles": [len(shingles) for shingles in sets],
-                "set_digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
-                "sketch": [row.tobytes() for row in sketch_sets(sets, index)],
-            }
-        )
+        sets = shingle_sets(chunk["text"], width)
+        sketches = [row.tobytes() for row in sketch_sets(sets, index)]
+        yield pa.record_batch({"doc_id": chunk["doc_id"], **describe_sets(sets), "sketch": sketches})
 
 
 def _index_keys(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[Sightings]:
@@ -244,12 +269,14 @@ def _index_keys(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[S
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.RecordBatch]:
     def fields(blocks: pa.ListArray) -> list[np.ndarray]:
-        *plain, sketch = blocks.flatten().flatten()
+        *plain, sketch, _ = blocks.flatten().flatten()
         return [*(field.to_numpy(zero_copy_only=False) for field in plain), screen.read(sketch)]
 
     for batch in batches:
         left_id, left_component, _, left_sketches = fields(batch["left"])
-        right_id, right_component, right_is_stray, right_sketches = fields(batch["right"])
+        right_id, right_component, right_seeks, right_sketches = fields(batch["right"])
+        earlier = [batch[side].flatten().field("earlier") for side in ("left", "right")]
+        left_earlier, right_earlier = np.split(bit_rows(pa.concat_arrays(earlier)), [len(left_id)])
         meeting = pc.list_parent_indices(batch["left"]).to_numpy()
         right_sizes = pc.list_value_length(batch["right"]).to_numpy().astype(np.int64)
         first_partner, partners = starts_of(right_sizes)[meeting], right_sizes[meeting]
@@ -257,9 +284,11 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterat
         for rows in slabs(partners, _PAIRS_AT_ONCE):
             i = np.repeat(np.arange(rows.start, rows.stop), partners[rows])
             j = ranges(first_partner[rows], partners[rows])
-            # Two strays meet twice, once from each side.
-            wanted = ~right_is_stray[j] | (left_id[i] < right_id[j])
+            # Two seekers meet twice, once from each side.
+            wanted = ~right_seeks[j] | (left_id[i] < right_id[j])
             wanted &= left_component[i] != right_component[j]
-            i, j = screen.apply(left_sketches, i[wanted], right_sketches, j[wanted])
+            i, j = i[wanted], j[wanted]
+            is_first = ~(left_earlier[i] & right_earlier[j]).any(axis=1)
+            i, j = screen.apply(left_sketches, i[is_first], right_sketches, j[is_first])
             if len(i):
                 yield pa.record_batch({"a": left_id[i], "b": right_id[j]})

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawtally.llm.batches import chunks, hash_windows, hash_words, ranges, run_starts, starts_of
-from pawtally.llm.memory import Batches
+from pawtally.llm.memory import Batches, map_batches
 from pawtally.llm.parcels import Sightings, later_sightings
 from pawtally.operators.skew import look_up
 from pawtally.workspace import materialize
@@ -74,6 +74,27 @@ def find_shared_shingles(texts: DataFrame, width: int, entries: int) -> SharedSh
     )
 
 
+def count_own_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """``n_own``, for the documents that have any: the shingles that none of the others has."""
+
+    def with_sole_holder(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            sets = shingle_sets(chunk["text"], width)
+            doc_id = chunk["doc_id"].to_numpy().repeat([len(shingles) for shingles in sets])
+            shingles, first, _, holders = np.unique_all(np.concatenate(sets))
+            holder = pa.array(doc_id[first], mask=holders > 1)
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": holder})
+
+    return (
+        map_batches(texts, with_sole_holder, "shingle long, doc_id long")
+        .groupBy("shingle")
+        .agg(F.when(F.count("*") == 1, F.max("doc_id")).alias("doc_id"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_own"))
+    )
+
+
 def label_documents(described: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Every described document's ``n_shingles`` and ``component_id``, the smallest id it reaches.
 

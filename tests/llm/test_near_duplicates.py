@@ -7,7 +7,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from pawtally.llm import parcels
+from pawtally.llm import near_duplicates, parcels
 from pawtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pawtally.llm.queries import near_duplicate_documents
 from pawtally.llm.signatures import Screen, SignatureIndex, sketch_sets
@@ -65,6 +65,37 @@ def test_links_around_the_threshold_in_crowded_buckets(spark, as_if_large, monke
     assert not all(kept for *_, kept in expected[80:89])
 
 
+def screened_pairs(spark, monkeypatch, texts: list[str]) -> tuple[int, list[tuple]]:
+    """How many pairs of sketches are compared to group these texts, and the result."""
+    pairs = spark.sparkContext.accumulator(0)
+
+    class CountingScreen(Screen):
+        def apply(self, left, i, right, j):
+            pairs.add(len(i))
+            return Screen.apply(self, left, i, right, j)
+
+    monkeypatch.setattr(near_duplicates, "Screen", CountingScreen)
+    groups = sorted_rows(near_duplicate_groups(documents(spark, texts)))
+    return pairs.value, groups
+
+
+def test_pages_from_one_template_take_under_one_comparison_for_each_key(spark, monkeypatch):
+    """Half of them have too much to themselves for any link, and half for one among their like."""
+    texts = [f"{prose('template', 150)} {prose(i, 40 if i % 2 else 25)}" for i in range(3000)]
+    pairs, groups = screened_pairs(spark, monkeypatch, [*texts, texts[7] + " again"])
+    assert [row[2] for row in groups] == [*range(3000), 7]
+    assert pairs < len(texts) * len(SignatureIndex().key_symbols()) / 2
+
+
+def test_a_crowd_that_counting_cannot_thin_compares_no_pair_twice(spark, monkeypatch):
+    halves = [prose(part, 40) for part in range(24)]
+    texts = [f"{prose('template', 150)} {a} {b}" for a, b in combinations(halves, 2)]
+    texts += [text + " again" for text in texts[200:210]]
+    pairs, groups = screened_pairs(spark, monkeypatch, texts)
+    assert groups == groups_by_brute_force(dict(enumerate(texts)), 5)
+    assert pairs < len(texts) ** 2
+
+
 def test_pairs_behind_an_unrelated_first_member_are_found(spark):
     """One bit puts half of all texts into each bucket, so the block comparison must find links."""
     texts = [prose(seed, 50) for seed in range(20)]
