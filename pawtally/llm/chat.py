@@ -96,7 +96,7 @@ def format_conversations(
 
     A null text or role is empty, and texts of any length are taken whole. Turns without a number
     come last, and ties go by role, then text. Repeated rows are all rendered. Rows without a
-    ``conv_id`` are left out, and other columns are ignored.
+    ``conv_id`` are left out, other columns are ignored, and an empty table gives no rows.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     turns = turns.where(F.col("conv_id").isNotNull()).select(
@@ -126,7 +126,7 @@ def format_conversations(
     placed = F.struct(
         F.row_number().over(in_order).alias("place"),
         rendered.alias("rendered"),
-        source.alias("source"),
+        _digest(source).alias("source_digest"),
         F.when(role == loss_role, F.struct(*span)).alias("loss_span"),
     )
     conversations = (
@@ -138,7 +138,8 @@ def format_conversations(
         )
         .withColumn("formatted", F.concat_ws("", "turns.rendered"))
     )
-    is_faithful = template.parse(F.col("formatted")).eqNullSafe(F.col("turns.source"))
+    read_back = F.transform(template.parse(F.col("formatted")), _digest)
+    is_faithful = read_back.eqNullSafe(F.col("turns.source_digest"))
     refusal = F.raise_error(F.format_string("conversation %s does not parse back", "conv_id"))
     return conversations.select(
         "conv_id",
@@ -159,6 +160,11 @@ def text_under_loss(formatted: Column, loss_spans: Column, template: ChatTemplat
     return F.concat_ws("", F.transform(loss_spans, covered))
 
 
+def _digest(turn: Column) -> Column:
+    """Stands in for a turn, so that a conversation's row holds each text only once."""
+    return F.unhex(F.sha2(F.concat(F.hex(turn.role), F.lit(":"), turn.text), 256))
+
+
 def _literal(text: str) -> str:
     """A pattern for exactly these characters, also inside a character class."""
     return "".join(rf"\x{{{ord(character):x}}}" for character in text)

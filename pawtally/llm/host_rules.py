@@ -71,7 +71,7 @@ def judge_documents(
 
     A null or empty text has no words and fails. A value exactly at a limit passes. A document
     without a host is judged alone. Rows without an id are left out, and rows that share one count
-    once, with their greatest text.
+    once, with their greatest text. An empty table gives no rows.
     """
     texts = one_row_per_id(docs).select("doc_id", host, "text").toDF("doc_id", "host", "text")
     base_rules = rules.base_rules()

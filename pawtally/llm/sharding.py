@@ -29,6 +29,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
 
     Every row gets a slot of its own, also if it is repeated or its key is null. Rows with equal
     keys are numbered by one task, in the order of a hash of their content, so choose an id as key.
+    An empty table stays empty.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")

@@ -12,12 +12,23 @@ from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrameWriter
 
 from pawtally.llm import queries
+from pawtally.llm.manifest import build_manifest
+from pawtally.llm.whitening import fit_whitening, whiten
 
 
 def conversation_digests(spark, data_dir):
     return queries.conversation_digests(queries.read_corpus_table(spark, data_dir, "conversations"))
 
 
+def document_manifest(spark, data_dir):
+    return build_manifest(queries.read_corpus_table(spark, data_dir))
+
+
+def whitened_embeddings(spark, data_dir):
+    vectors = queries.read_corpus_table(spark, data_dir, "embeddings")
+    return whiten(vectors, fit_whitening(vectors, components=48))
+
+
 @pytest.fixture
 def plans_of(spark, sample_dir, monkeypatch):
     written, write = [], DataFrameWriter.parquet
@@ -74,6 +85,9 @@ class BareWorker(pickle.Unpickler):
         queries.near_duplicate_documents,
         queries.document_likelihoods,
         queries.deduplicated_passages,
+        queries.similar_documents,
+        document_manifest,
+        whitened_embeddings,
     ],
 )
 def test_task_code_takes_batches_and_needs_no_installed_library(plans_of, monkeypatch, job):
