@@ -7,9 +7,9 @@ greatest entropy are an exponential tilt: the odds of each possible copy are
 bounded form is from Deville and Särndal, 1992). The tilts minimise a convex dual.
 
 Newton's method finds them. The sources' part of the Hessian is diagonal, so each source takes its
-own step in its own row, however many sources there are. The strata's system is never formed. It is
-solved by conjugate gradients, with one pass over the sources for each product, so only a few
-numbers for each stratum are held centrally.
+own step in its own row, however many sources there are. The strata's system is solved by conjugate
+gradients, with a pass over the sources for each product, so only a few numbers for each stratum are
+held centrally.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ _MAX_NEWTON_STEPS = 100
 _TILT_TOLERANCE = 1e-3
 _STEP_TOLERANCE = 1e-4
 
+# For this few strata, one pass takes the product with every unit vector, and saves all further ones.
+_PRODUCTS_PER_PASS = 8
+
 
 @keeps_only_its_result
 def plan_mix(
@@ -56,7 +59,7 @@ def plan_mix(
     document's expected copies ``rate``, its ``copies`` and the words ``taken``. Each source comes
     within half a document of its target, and usually within a few words. Reruns agree.
 
-    Every value of the ``balance`` column keeps its share, as far as the targets allow. A null source
+    Every value of ``balance`` keeps its share, as far as the targets allow. A null source
     or stratum is one of its own. A null or empty text has size 0, and a long one is counted whole.
     Ties in the rounding go to the smaller id. Rows without an id are left out, and rows that share
     one count once, with their greatest text. Other columns are ignored; an empty table gives none.
@@ -227,10 +230,18 @@ def _strata_steps(terms: DataFrame, tilts: np.ndarray, wanted: np.ndarray) -> np
 
         return let(excess / F.col("curvature"), after)
 
+    def gains(steps: np.ndarray) -> Column:
+        curved = _curved(steps)
+        return less(curved, _total(curved))
+
+    units = np.eye(len(wanted)) if len(wanted) <= _PRODUCTS_PER_PASS else []
+    taken, curvatures, *known = per_stratum(
+        less(F.col("taken"), F.col("excess")), F.col("curvatures"), *map(gains, units)
+    )
+
     def times_hessian(steps: np.ndarray) -> np.ndarray:
-        return per_stratum(less(_curved(steps), _total(_curved(steps))))[0] + give * steps
+        return (steps @ known if known else per_stratum(gains(steps))[0]) + give * steps
 
-    taken, curvatures = per_stratum(less(F.col("taken"), F.col("excess")), F.col("curvatures"))
     return _conjugate_gradients(times_hessian, wanted - taken - give * tilts, curvatures + give)
 
 
