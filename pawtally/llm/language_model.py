@@ -8,8 +8,8 @@ repeated probes. An order weighs more the more often its context was seen, and t
 the next lower order, down to unigrams with half a count added. Exact word counts are kept beside
 the filter, for a unigram baseline to compare the score with.
 
-The filter grows with the corpus, and a broadcast must not. So its shards are broadcast up to a fixed
-number of bytes, and for the rest groups of documents send their distinct n-grams to the shard. The
+The filter grows with the corpus, and a broadcast must not. So its shards are broadcast up to a
+fixed size, and for the rest groups of documents send their distinct n-grams to the shard. The
 plan is the same at every size, and the scores do not depend on where a shard is probed.
 """
 

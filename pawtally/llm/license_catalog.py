@@ -156,7 +156,7 @@ _CONTINUATIONS = {
 }
 
 # Where a colon or a missing stop joins two sentences, the second begins with one of these.
-_NEXT = "|".join(["copyright", *(SENTENCES[n] for n in ("mit/condition", "bsd/source", "reserved"))])
+_NEXT = "|".join(["copyright", *map(SENTENCES.get, ("mit/condition", "bsd/source", "reserved"))])
 
 # A known sentence that goes on in other words than its own.
 ALTERED = "|".join(

@@ -74,12 +74,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rows = with_costly_column(rows, "rules", F.when(F.size(legal) > 0, _match_rules(F.col("ids"))))
 
     matched = F.col("rules.matched")
-    stated = F.coalesce(*(F.when(F.array_contains(matched.category, c), c) for c in CATEGORIES[::-1]))
+    stated = F.coalesce(
+        *(F.when(F.array_contains(matched.category, name), name) for name in reversed(CATEGORIES))
+    )
+    names = F.coalesce(matched.license, F.array())
     is_doubtful = stated.isin(*_LENIENT) & ~F.col("rules.left").rlike(_HARMLESS)
     unstated = F.when(F.size(legal) > 0, "unknown").otherwise("none")
     return rows.select(
         "doc_id",
-        F.sort_array(F.array_distinct(F.coalesce(matched.license, F.array()))).alias("licenses"),
+        F.sort_array(F.array_distinct(names)).alias("licenses"),
         F.coalesce(F.when(~is_doubtful, stated), unstated).alias("category"),
         legal.alias("sentences"),
         F.size(F.filter(legal, lambda i: i.isin(UNKNOWN, CONDITION))).cast("long").alias("n_unknown"),

@@ -36,7 +36,7 @@ _ENTRIES = (
 
 
 def leaf_digest(*fields: Column | str) -> Column:
-    """The SHA-256 of fields, each as its length in bytes, a colon and its text, or ``-`` if null."""
+    """The SHA-256 of fields, each as its size in bytes, a colon and its text, or ``-`` if null."""
     texts = ((F.col(field) if isinstance(field, str) else field).cast("string") for field in fields)
     framed = (F.concat(F.octet_length(text), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)

@@ -158,8 +158,9 @@ def _unsettled_followers(
     if circles.where(is_crowded).isEmpty():
         return members
 
-    crowd = members.where(is_crowded).groupBy("doc_id").agg(F.collect_list("leader").alias("crowds"))
-    able = members.join(materialize(able_to_link(materialize(crowd))), "doc_id", "left")
+    crowds = F.collect_list("leader").alias("crowds")
+    crowd = materialize(members.where(is_crowded).groupBy("doc_id").agg(crowds))
+    able = members.join(materialize(able_to_link(crowd)), "doc_id", "left")
     able = able.where(~is_crowded | F.col("crowds").isNotNull())
     is_anchor = ~is_crowded | F.col("is_anchor")
     counts = able.groupBy("leader").agg(
@@ -174,7 +175,8 @@ def _unsettled_followers(
         "size": F.col("left_in"),
         "seekers": F.least("strays", "anchors"),
     }
-    return able.join(materialize(counts.where(thinned["seekers"] > 0)), "leader").withColumns(thinned)
+    still_open = materialize(counts.where(thinned["seekers"] > 0))
+    return able.join(still_open, "leader").withColumns(thinned)
 
 
 def _able_to_link(
@@ -254,8 +256,8 @@ def _sketch(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         sets = shingle_sets(chunk["text"], width)
-        sketches = [row.tobytes() for row in sketch_sets(sets, index)]
-        yield pa.record_batch({"doc_id": chunk["doc_id"], **describe_sets(sets), "sketch": sketches})
+        packed = [row.tobytes() for row in sketch_sets(sets, index)]
+        yield pa.record_batch({"doc_id": chunk["doc_id"], **describe_sets(sets), "sketch": packed})
 
 
 def _index_keys(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[Sightings]:

@@ -37,7 +37,7 @@ _HELD_RESULTS = 1_000_000
 _BROADCAST_PROBES = 1_000_000
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
-# The fitted width meets the recall on average. With a lower chance than this, a query is an outlier.
+# The fitted width meets the recall on average. A query with less chance than this is an outlier.
 _ORDINARY_CHANCE = 0.5
 
 # Far above the relative rounding error of a dot product.

@@ -27,6 +27,7 @@ from pawtally.llm.sharding import assign_shards
 from pawtally.llm.substrings import remove_repeated_spans
 from pawtally.llm.whitening import fit_whitening, identity_error, whiten
 from pawtally.operators.columns import with_costly_column
+from pawtally.sources.versioned import publish
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -47,11 +48,19 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_corpus_table(spark, data_dir))
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document was packed, with a checksum of the ids that stand there."""
+def packed_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, sequences_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document was packed, with a checksum of the ids that stand there.
+
+    With ``sequences_dir``, the sequences themselves are saved there, and checked as read back.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenizer = Path(folder, TOKENIZER_FILE).read_text(encoding="utf-8")
-    pieces = pack_sequences(docs, tokenizer, END_OF_DOCUMENT_ID).select("*", F.inline("pieces"))
+    sequences = pack_sequences(docs, tokenizer, END_OF_DOCUMENT_ID)
+    if sequences_dir:
+        sequences = publish(sequences, sequences_dir)
+    pieces = sequences.select("*", F.inline("pieces"))
     offset, length = (4 * F.col(name).cast("int") for name in ("offset", "length"))
     return pieces.select(
         "doc_id",
@@ -206,7 +215,7 @@ def whitened_components(vectors: DataFrame) -> DataFrame:
     """
     whitening = fit_whitening(vectors)
     rows, n = whiten(vectors, whitening), F.lit(whitening.count).cast("long")
-    totals = rows.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col")).collect()
+    totals = rows.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
     sums = F.lit([total for _, total in sorted(totals)]).cast("array<long>")
     explained = F.lit(whitening.explained.tolist()).cast("array<double>")
 

@@ -72,7 +72,7 @@ def _rayleigh_ritz(multiply: Multiply, block: np.ndarray) -> Ritz:
 
 
 def _estimate_floor(multiply: Multiply, ritz: Ritz) -> float:
-    """Where the spectrum begins, by one Krylov step. A narrower range takes fewer passes to damp."""
+    """Where the spectrum begins, by one Krylov step. A narrow range takes few passes to damp."""
     wider = _rayleigh_ritz(multiply, np.hstack([ritz.vectors, ritz.products]))
     return max(wider.values[-1] - wider.residuals[-1], 0.0)
 

@@ -103,3 +103,9 @@ def test_an_ambiguous_template_fails_rather_than_change_a_text(spark):
 
 def test_no_turns(spark):
     assert read_back(frame(spark, TURNS, [])) == []
+
+
+def test_one_conversation_of_very_many_turns(spark):
+    roles = ("user", "assistant")
+    turns = [(1, turn, roles[turn % 2], f"say {turn} </turn>") for turn in range(20_000)]
+    assert read_back(frame(spark, TURNS, turns).repartition(3)) == digests_by_hand(turns)

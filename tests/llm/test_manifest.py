@@ -75,7 +75,8 @@ def test_a_changed_text_folds_to_the_root_of_a_data_set_with_just_that_change(sp
     rows = [(i, "" if i == 3 else f"Text {i}", "en", "ab"[i % 2], 6) for i in range(40)]
     changes = {3: None, 8: "text 8"}
     with_copies = [(*row, changes.get(row[0], row[1])) for row in rows]
-    checked = sorted_rows(checked_copy(frame(spark, f"{DOCUMENTS}, copied_text string", with_copies)))
+    docs = frame(spark, f"{DOCUMENTS}, copied_text string", with_copies)
+    checked = sorted_rows(checked_copy(docs))
     assert [row[:5] for row in checked] == plain_manifest(rows)
     assert [row[0] for row in checked if not row[6]] == list(changes)
     for i, text in changes.items():

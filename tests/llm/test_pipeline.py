@@ -3,10 +3,11 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pawtally.workspace import materialize
-from tests.llm.corpora import DOCUMENTS, prose
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, words_of
 from tests.llm.test_packing import assert_packs
 from tests.support import frame
 
@@ -46,13 +47,32 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark, odd_docs):
-    docs = odd_docs
+    # Source b fails so often that all its documents would go, and the ties with them.
+    docs, kept = odd_docs.withColumn("source", F.nullif("source", F.lit("b"))), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == odd_docs.dtypes
         assert {(row.n_removed, row.kept) for row in docs.collect()} == {("extra", "extra")}
         docs = materialize(stage(spark, docs, "unused"))
-    packed = {piece.doc_id for piece in docs.collect()}
-    assert packed and not packed & {None, 0, 1, 2, 3, 10}
+        kept.append(docs.collect())
+    good, distinct, cut, mixed = (sorted(row[:2] for row in rows) for rows in kept[:4])
+
+    # 12 ties with 11 and the highest id with the lowest. 13 and the long 15 quote the text of 11.
+    lowest, highest = -(2**63), 2**63 - 1
+    assert good == [(i, ODD_TEXTS[i]) for i in (lowest, 8, 11, 12, 13, 15, 100, 101, highest)]
+    assert distinct == [row for row in good if row[0] not in (12, highest)]
+    lengths = [(i, len(words_of(text)) - 60 * (i in (13, 15))) for i, text in distinct]
+    assert [(i, len(words_of(text))) for i, text in cut] == lengths
+    copies = Counter(mixed)
+    assert copies.keys() <= set(cut) and max(copies.values()) == 2
+    assert_packs(kept[4], {(i, copy): text for (i, text), n in copies.items() for copy in range(n)})
+
+
+def test_the_sequences_can_be_kept(spark, out_dir):
+    docs = documents(spark, [prose(0, 2000), "short"])
+    pieces = corpus_pipeline.pack_into_sequences(spark, docs, "unused", out_dir).collect()
+    saved = {row.sequence_id: row.token_ids for row in spark.read.parquet(out_dir).collect()}
+    assert saved.keys() == {piece.sequence_id for piece in pieces}
+    assert sum(map(len, saved.values())) == 4 * sum(piece.length for piece in pieces)
 
 
 def test_no_documents(spark, no_docs, data_dir):
