@@ -4,8 +4,9 @@ Every stage is written to the shared folder and read back, so the next one start
 the loss of an executor never repeats an earlier stage.
 
 Null and empty texts go in the first stage, as do rows without an id; rows that share an id count
-once. Texts of any length are taken whole. Other columns may be null, and extra ones pass through
-to the last stage under any name. An empty table stays empty throughout.
+once, and where texts or passages tie, the smallest id keeps them. Texts of any length are taken
+whole. Other columns may be null, and extra ones pass through to the last stage under any name. An
+empty table stays empty throughout.
 """
 
 from __future__ import annotations
@@ -48,9 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, weighted_mix(docs))
 
 
-def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_into_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, sequences_dir: str | None = None
+) -> DataFrame:
     """Pack every row, and list the pieces. ``copy`` tells the repeats of a document apart."""
-    return packed_pieces(docs)
+    return packed_pieces(docs, sequences_dir=sequences_dir)
 
 
 STAGES = [
@@ -62,9 +65,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, sequences_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and list the packed pieces.
+
+    The training sequences themselves, with their token ids, are saved in ``sequences_dir``.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    *selecting, (_, pack) = STAGES
+    for _, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(pack(spark, docs, sf_dir, sequences_dir))
