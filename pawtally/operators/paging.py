@@ -69,7 +69,7 @@ class Ordering:
 
 @dataclass(frozen=True)
 class PagedLists:
-    """One list for each value of ``group``, saved under ``folder`` as sorted rows and a directory."""
+    """One list for each value of ``group``, saved in ``folder`` as sorted rows and a directory."""
 
     spark: SparkSession
     folder: str

@@ -99,4 +99,5 @@ class SubstringIndex:
 
 def _grams(text: Column, width: Column, count: Column) -> Column:
     """The pieces of a text, up to ``width`` long, that begin at its first ``count`` characters."""
-    return F.transform(F.array_repeat(F.lit(0), count), lambda _, i: F.substring(text, i + 1, width))
+    places = F.array_repeat(F.lit(0), count)
+    return F.transform(places, lambda _, place: F.substring(text, place + 1, width))

@@ -18,7 +18,7 @@ from pawtally.plans.searches.listings import SEARCHED_COLUMNS, match_searches
 from pawtally.presets import ListingRequest
 from pawtally.schemas import LISTING_FEED, LISTING_SEARCHES, LISTING_STAGE, LISTING_STORE
 from pawtally.sources.deliveries import FileLog
-from pawtally.sources.landing import intact_rows
+from pawtally.sources.landing import LINE, damaged_lines, intact_rows
 from pawtally.sources.tables import read_table
 from pawtally.sources.versioned import AppendOnlyTable
 from pawtally.workspace import output_folder, run_together, scratch_scope
@@ -143,11 +143,14 @@ def listing_stage_append(
     files = FileLog(spark, f"{folder}/files")
     staging = AppendOnlyTable(spark, f"{folder}/staging", ["row_id", "origin"])
     rejects = AppendOnlyTable(spark, f"{folder}/quarantine", LISTING_FEED.key)
+    damaged = AppendOnlyTable(spark, f"{folder}/damaged_lines", ["file", "raw_line"])
 
     def append_staged(earlier: DataFrame) -> None:
         staging.append(_traced(earlier, "stage", "stage_id", "batch_id"))
 
     def append_landed(landed: DataFrame) -> None:
+        if LINE in landed.columns:
+            damaged.append(damaged_lines(landed))
         accepted, rejected = check_listings_once(intact_rows(landed))
         records = _traced(accepted, "feed", "record_id", "pull_id")
         run_together(
@@ -159,8 +162,8 @@ def listing_stage_append(
     with scratch_scope():
         files.load_new_files(data_dir, LISTING_STAGE, append_staged)
         files.load_new_files(data_dir, LISTING_FEED, append_landed)
-    staging.compact()
-    rejects.compact()
+    for table in (staging, rejects, damaged):
+        table.compact()
     return staging.read()
 
 

@@ -54,7 +54,8 @@ def _weekly_matches(feed: DataFrame, searches: DataFrame) -> DataFrame:
 
 def _stage(records: DataFrame, folder: str) -> DataFrame:
     """Publish each valid record once, with its animal type as the topic, and the others apart."""
-    accepted, rejected = check_listings_once(drop_copies(records, LISTING_FEED.key), ["animal_type"])
+    distinct = drop_copies(records, LISTING_FEED.key)
+    accepted, rejected = check_listings_once(distinct, ["animal_type"])
     topical = accepted.withColumn("topic", ascii_lower("animal_type")).select(*STAGED_COLUMNS)
     staged, _ = run_together(
         records.sparkSession,

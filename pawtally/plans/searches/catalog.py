@@ -41,7 +41,7 @@ class CatalogSearch:
 
         A term without matches gets one empty page.
         """
-        asked = terms.select(ascii_lower("term").alias("term")).where(F.col("term") != "").distinct()
+        asked = terms.where("term != ''").select(ascii_lower("term").alias("term")).distinct()
         matches = SubstringIndex.open(self._spark, self._index_folder).find(asked)
         pages = self._results.save(materialize(matches.drop("text")), page_size)
         return asked.join(pages, "term", "left").select(

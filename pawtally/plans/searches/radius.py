@@ -42,7 +42,8 @@ def search_radius_plan(
         .where(is_position(lat, lon) & ((lat != 0) | (lon != 0)))
         .select("id", "lat", "lon", offered_as.alias("animal_type"))
     )
-    offered = PointPyramid(listings.where(F.col("animal_type").isin(*animal_types)), ["animal_type"])
+    is_wanted = F.col("animal_type").isin(*animal_types)
+    offered = PointPyramid(listings.where(is_wanted), ["animal_type"])
     sites = (
         listings.groupBy("lat", "lon")
         .agg(F.min("id").alias("site_id"))

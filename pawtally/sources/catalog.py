@@ -44,7 +44,7 @@ def create_table(
 
 
 def rows_with_new_keys(rows: DataFrame, name: str, table: Table) -> DataFrame:
-    """The rows whose key the named table lacks. Only they are shuffled, into the table's buckets."""
+    """The rows whose key the named table lacks. Only they are shuffled, into its buckets."""
     new, held = rows.alias("new"), rows.sparkSession.table(name).alias("held")
     bucketed_by, *others = table.key
     is_held = F.col(f"new.{bucketed_by}") == F.col(f"held.{bucketed_by}")

@@ -226,7 +226,7 @@ class PartitionedTable(_UpdatedFolder):
         return self._spark.read.schema(self._ddl).parquet(self.folder)
 
     def read_partitions(self, values: Iterable[str | None]) -> DataFrame:
-        """Some partitions' rows. A filter on `read` would first list the files of all the others."""
+        """Some partitions' rows. A filter on `read` would first list the files of all others."""
         if not self.exists():
             raise FileNotFoundError(f"{self.folder} holds no table")
         self._finish_update()

@@ -103,7 +103,8 @@ def test_loads_with_other_rules_in_one_folder_each_equal_a_fresh_run(spark, data
 
 def test_narrower_settings_take_listings_out_and_the_old_tables_are_kept(spark, data_dir, out_dir):
     land(data_dir, listing_feed=[listing_record(1), listing_record(2, published_at=None)])
-    assert jobs.listing_ingest(spark, data_dir, out_dir, ListingRequest(published=None)).count() == 2
+    any_date = ListingRequest(published=None)
+    assert jobs.listing_ingest(spark, data_dir, out_dir, any_date).count() == 2
     assert jobs.listing_ingest(spark, data_dir, out_dir).count() == 1
     (earlier,) = Path(out_dir, "_replaced").iterdir()
     assert spark.read.parquet(f"{earlier}/final").count() == 2

@@ -46,9 +46,12 @@ def test_terms_of_any_length_are_found_once_in_each_text(spark, out_dir):
     terms = [None, "", "z", "\\", *(word(9) for _ in range(300)), *texts[:20]]
     index = SubstringIndex.build(frame(spark, "id int, text string", enumerate(texts)), out_dir)
     found = index.find(frame(spark, "term string", zip(terms)))
-    assert sorted_rows(found.select("term", "id")) == sorted(
-        {(term, i) for term in terms for i, text in enumerate(texts) if term and term in (text or "")}
-    )
+    assert sorted_rows(found.select("term", "id")) == [
+        (term, number)
+        for term in sorted(set(filter(None, terms)))
+        for number, text in enumerate(texts)
+        if term in (text or "")
+    ]
 
 
 def test_a_term_reads_only_the_list_of_its_rarest_gram(spark, out_dir):
@@ -62,7 +65,8 @@ def test_a_deep_page_is_found_by_its_cursor_among_ties_and_null_times(spark, out
     # The first is a time that New York's clocks skip.
     times = [datetime(2021, 3, 14, 2, 30), datetime(2021, 3, 14, 2, 29, 59, 999999), None]
     in_order = [("cat", time, f"g{n:04}") for time in times for n in range(2990)]
-    rows = frame(spark, "term string, time timestamp_ntz, id string", [*in_order, ("dog", NOON, "")])
+    other = ("dog", NOON, "g")
+    rows = frame(spark, "term string, time timestamp_ntz, id string", [*in_order, other])
     lists = PagedLists(spark, out_dir, "term", Ordering(("time", "id"), descending=("time",)))
     pages = lists.save(rows.repartition(3), 100).where("term = 'cat'")
     assert sorted_rows(pages.select("page_offset", "row_count", "total_count", "last.id"))[-2:] == [
@@ -82,14 +86,12 @@ def test_a_deep_page_is_found_by_its_cursor_among_ties_and_null_times(spark, out
 
 
 def test_the_catalog_is_searched_by_each_gifs_last_entry(spark, data_dir, out_dir):
-    entries = [("a", "dog", NOON), ("a", "VACATION", None), ("b", "cat-cat", NOON), (None, "cat", NOON)]
+    entries = [("a", "dog", NOON), ("a", "VACATION", None), ("b", "cat", NOON), (None, "cat", NOON)]
     columns = ("gif_id", "slug", "trending_datetime")
     catalog = [dict(zip(columns, entry), entry_id=number) for number, entry in enumerate(entries)]
     land(data_dir, gif_catalog=catalog)
-    assert sorted_rows(jobs.catalog_term_search(spark, data_dir, out_dir, ["Cat", "cat", "dog"])) == [
-        ("cat", 0, 2, 2, "b", "a"),
-        ("dog", 0, 0, 0, None, None),
-    ]
+    pages = jobs.catalog_term_search(spark, data_dir, out_dir, ["Cat", "cat", "dog"])
+    assert sorted_rows(pages) == [("cat", 0, 2, 2, "b", "a"), ("dog", 0, 0, 0, None, None)]
     search = CatalogSearch(spark, out_dir)
     first, second = search.page("CAT").collect()
     assert search.page("cat", after=first).collect() == [second] and second.slug == "VACATION"

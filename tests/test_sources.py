@@ -101,7 +101,7 @@ def test_catalog_tables_are_typed_and_filled_once(spark, odd_dir, out_dir):
     assert dict(spark.table("pets.listing_stage").dtypes) == LISTING_STAGE.types
 
 
-def test_a_catalog_table_is_joined_and_searched_by_its_buckets(spark, as_if_large, odd_dir, out_dir):
+def test_a_catalog_table_is_joined_and_searched_by_bucket(spark, as_if_large, odd_dir, out_dir):
     def declare(namespace, size):
         catalog.create_namespace(spark, namespace, f"{out_dir}/{namespace}")
         return catalog.create_table(spark, namespace, LISTING_STORE, out_dir, size)

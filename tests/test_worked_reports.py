@@ -15,7 +15,7 @@ WEDNESDAY, FRIDAY = date(2021, 3, 31), date(2021, 4, 2)
 
 @pytest.fixture(scope="module")
 def stores(tmp_path_factory):
-    """A cat on Wednesday, a litter of two on Friday and a dog on Monday; GIFs before and between."""
+    """A cat on Wednesday, a litter of two on Friday and a dog on Monday, with a few GIFs."""
     listings = [
         stored_listing(1, -2, city="Ely"),
         stored_listing(2, city="Ely", age="Baby", gender="Male"),

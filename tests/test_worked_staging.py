@@ -21,12 +21,12 @@ def gif(gif_id, slug, **more) -> dict:
 
 @pytest.fixture
 def staged_dir(data_dir):
-    trending = [("a", "vacation"), ("a", "dog-park"), ("b", "doggy-dog"), ("c", "CAT"), (None, "cat")]
+    trending = [("a", "vacation"), ("a", "dog-park"), ("b", "doggy-dog"), ("c", "CAT")]
     gifs = staged(
         gif("new", "first", topic="dog"),
         gif("new", None, topic="cat"),
         gif("a", "cat", topic="cat"),
-        *(gif(*row, topic="trending") for row in [*trending, trending[2]]),
+        *(gif(*row, topic="trending") for row in [*trending, (None, "cat"), trending[2]]),
     )
     listings = staged(
         stored_listing(1, age="Baby"),
@@ -47,7 +47,11 @@ def staged_dir(data_dir):
 
 def test_gif_shared_merge(spark, staged_dir):
     merged = jobs.gif_shared_merge(spark, staged_dir).select("gif_id", "slug", "species")
-    assert sorted_rows(merged) == [("a", "cat", "Dog"), ("new", None, "Dog"), ("z", "untouched", None)]
+    assert sorted_rows(merged) == [
+        ("a", "cat", "Dog"),
+        ("new", None, "Dog"),
+        ("z", "untouched", None),
+    ]
 
 
 def test_trending_stage_merge(spark, staged_dir):
@@ -111,7 +115,8 @@ def test_trending_store_migration(spark, data_dir, out_dir):
     quarantine = spark.read.parquet(f"{out_dir}/trending_store_migration/quarantine")
     assert sorted_rows(quarantine.select("gif_id")) == [("nowhere",)]
 
-    migrated = land(f"{data_dir}/again", trending_store=shared, gif_store=table.toArrow().to_pylist())
+    stored = table.toArrow().to_pylist()
+    migrated = land(f"{data_dir}/again", trending_store=shared, gif_store=stored)
     origins = jobs.trending_store_migration(spark, migrated).select("origin")
     assert sorted_rows(origins) == [("stored",)] * 5
 
@@ -172,7 +177,8 @@ def test_gif_repeated_time_loss(spark, data_dir):
 
 
 def test_listing_feed_profile(spark, data_dir):
-    feed = [listing_record(number, age=age) for number, age in enumerate(["Âgé", "Âgé", "", None])]
+    ages = ["Âgé", "Âgé", "", None]
+    feed = [listing_record(number, age=age) for number, age in enumerate(ages)]
     profile = jobs.listing_feed_profile(spark, land(data_dir, listing_feed=feed * 2))
     assert sorted_rows(profile.drop("topic", "fetch_month")) == [
         ("age", 4, 1, 1, 2, 3),
