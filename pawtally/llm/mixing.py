@@ -36,7 +36,7 @@ _MAX_NEWTON_STEPS = 100
 _TILT_TOLERANCE = 1e-3
 _STEP_TOLERANCE = 1e-4
 
-# For this few strata, one pass takes the product with every unit vector, and saves all further ones.
+# For this few strata, one pass takes the product with every unit vector and saves all others.
 _PRODUCTS_PER_PASS = 8
 
 
