@@ -38,7 +38,7 @@ class _PageLoader(Loader):
 
     identity = RECORD_IDENTITY
     order = RECORD_ORDER
-    # GIF ids are random, but the GIFs that a delivery fetches again mostly trended lately.
+    # GIF ids are random, but the GIFs that a delivery fetches again tend to be recent ones.
     filed_by = ("trending_datetime",)
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
