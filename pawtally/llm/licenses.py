@@ -79,13 +79,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     )
     names = F.coalesce(matched.license, F.array())
     is_doubtful = stated.isin(*_LENIENT) & ~F.col("rules.left").rlike(_HARMLESS)
+    not_known = F.filter(legal, lambda name: name.isin(UNKNOWN, CONDITION))
     unstated = F.when(F.size(legal) > 0, "unknown").otherwise("none")
     return rows.select(
         "doc_id",
         F.sort_array(F.array_distinct(names)).alias("licenses"),
         F.coalesce(F.when(~is_doubtful, stated), unstated).alias("category"),
         legal.alias("sentences"),
-        F.size(F.filter(legal, lambda i: i.isin(UNKNOWN, CONDITION))).cast("long").alias("n_unknown"),
+        F.size(not_known).cast("long").alias("n_unknown"),
     )
 
 
