@@ -76,6 +76,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         add("--listing-topics", nargs="+", metavar="TOPIC", help="animal types (default: cat dog)")
         add("--published", nargs=2, metavar=("FROM", "BEFORE"), help="days of the listings to load")
         add("--near", nargs=3, type=float, metavar=("LAT", "LON", "MILES"), help="area to load")
+        add("--max-pages", type=int, metavar="N", help="pages to load of each pull (default: all)")
     if "responses_dir" in parameters:
         add("--responses", metavar="DIR", help="default: gif_responses in the input folder")
     if "terms" in parameters:
@@ -111,6 +112,7 @@ def _job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
             topics=tuple(arguments.listing_topics or ()),
             published=arguments.published and Period.parse(*arguments.published),
             area=arguments.near and Area(*arguments.near),
+            max_pages=arguments.max_pages,
         )
     if "responses_dir" in parameters:
         options["responses_dir"] = arguments.responses

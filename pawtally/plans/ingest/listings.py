@@ -91,10 +91,12 @@ class SavedSearchLoader(_RecordLoader):
 
 
 def requested_records(landed: DataFrame, request: ListingRequest) -> DataFrame:
-    """The feed's records of the requested topics, status and area."""
+    """The feed's records of the requested topics, status, pages and area."""
     records = landed.where(
         F.col("topic").isin(*request.topics) & (F.col("status") == request.status)
     )
+    if request.max_pages is not None:
+        records = records.where(F.col("page_no") <= request.max_pages)
     if request.area is None:
         return records
     lat, lon = F.col("lat"), F.col("lon")

@@ -13,7 +13,9 @@ from pawtally.operators.substring_index import SubstringIndex
 from pawtally.operators.versions import latest_per_key
 from pawtally.presets import GifSearch
 from pawtally.schemas import GIF_CATALOG, GIF_STORE
-from pawtally.sources.tables import read_table
+from pawtally.sources import folders
+from pawtally.sources.tables import fingerprint, read_table
+from pawtally.sources.versioned import set_aside
 from pawtally.workspace import materialize, output_folder, run_together
 
 NEWEST_FIRST = Ordering(("trending_datetime", "gif_id"), descending=("trending_datetime",))
@@ -30,11 +32,17 @@ class CatalogSearch:
         self._spark, self._index_folder = spark, f"{out_dir}/catalog_search/index"
         self._results = PagedLists(spark, f"{out_dir}/catalog_search/results", "term", NEWEST_FIRST)
 
-    def index(self, catalog: DataFrame) -> None:
-        """Index each GIF's last entry. Any number of `answer` calls can follow."""
-        entries = catalog.where(F.col("gif_id").isNotNull())
+    def refresh(self, data_dir: str) -> None:
+        """Index each GIF's last catalog entry, unless the catalog is unchanged since last time."""
+        spark, note = self._spark, f"{self._index_folder}/built_from.txt"
+        state = fingerprint(spark, data_dir, GIF_CATALOG)
+        if folders.exists(spark, note) and folders.read_note(spark, note) == state:
+            return
+        set_aside(spark, self._index_folder)
+        entries = read_table(spark, data_dir, GIF_CATALOG).where(F.col("gif_id").isNotNull())
         gifs = latest_per_key(entries, ["gif_id"], GIF_CATALOG.key).drop(*GIF_CATALOG.key)
         SubstringIndex.build(gifs.withColumn("text", ascii_lower("slug")), self._index_folder)
+        folders.write_note(spark, note, state)
 
     def answer(self, terms: DataFrame, page_size: int = GifSearch.page_size) -> DataFrame:
         """Save the matches of every non-empty ``term``, newest first, and describe their pages.
@@ -68,7 +76,8 @@ def catalog_term_search(
 
     ``terms`` is a list or a table with a ``term`` column; by default, every word in the slugs of
     the stored pet GIFs. Each page comes with its number of GIFs, the term's total, and its first
-    and last GIF. `CatalogSearch` on the same ``out_dir`` then delivers any page.
+    and last GIF. `CatalogSearch` on the same ``out_dir`` then delivers any page, and later searches
+    there use the same index for as long as the catalog does not change.
     """
     if terms is None:
         words = F.explode(slug_terms("slug", "gif_id"))
@@ -79,6 +88,6 @@ def catalog_term_search(
     distinct_terms, _ = run_together(
         spark,
         lambda: materialize(terms.select("term").distinct()),
-        lambda: search.index(read_table(spark, data_dir, GIF_CATALOG)),
+        lambda: search.refresh(data_dir),
     )
     return search.answer(distinct_terms)

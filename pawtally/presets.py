@@ -85,12 +85,16 @@ class Area:
 
 @dataclass(frozen=True)
 class ListingRequest:
-    """The listings to load. Without ``published`` or ``area``, any will do, even none at all."""
+    """The listings to load. Without ``published`` or ``area``, any will do, even none at all.
+
+    With ``max_pages``, only that many pages of each pull are taken.
+    """
 
     topics: tuple[str, ...] = TOPICS
     status: str = ADOPTABLE
     published: Period | None = COLLECTION_PERIOD
     area: Area | None = None
+    max_pages: int | None = None
 
 
 def species_of(topic: str) -> str:

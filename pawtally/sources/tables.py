@@ -62,6 +62,12 @@ def describe_files(scan: DataFrame) -> DataFrame:
     return scan.select("path", "length", F.unix_millis("modificationTime").alias("modified_at"))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """A text that changes whenever one of a table's files comes, goes or is rewritten."""
+    files = list_files(spark, data_dir, table)
+    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
+
+
 def read_files(spark: SparkSession, data_dir: str, table: Table, paths: Sequence[str]) -> DataFrame:
     """Read some of the files that `list_files` gave. A feed's lines come as by `parse_lines`."""
     if not paths:

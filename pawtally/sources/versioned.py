@@ -259,7 +259,8 @@ class KeyedTable(_UpdatedFolder):
     # Once this many files are much too small, the next update takes them in.
     SCRAPS = 8
 
-    # Up to this many keys are named to the scan, which then skips the ranges that have none.
+    # A batch is mostly recent keys, and some stragglers. This many of its lowest keys are named to
+    # the scan, and the others as one range, so that it skips the ranges in between.
     NAMED_KEYS = 500
 
     def __init__(
@@ -322,10 +323,14 @@ class KeyedTable(_UpdatedFolder):
     def _files_holding(self, keys: DataFrame) -> set[str]:
         """Found from the key columns alone, so a file is not rewritten for a key that it lacks."""
         rows, first = self.read(), self._key[0]
-        named = keys.select(F.col(first).cast("string")).distinct().take(self.NAMED_KEYS + 1)
-        if len(named) <= self.NAMED_KEYS:
-            values = [F.lit(text).cast(rows.schema[first].dataType) for (text,) in named]
-            rows = rows.where(_is_one_of(first, values))
+        ascending = keys.select(first).dropna().distinct().orderBy(first)
+        lowest = ascending.select(F.col(first).cast("string")).take(self.NAMED_KEYS + 1)
+        values = [F.lit(text).cast(rows.schema[first].dataType) for (text,) in lowest]
+        named, unnamed = values[: self.NAMED_KEYS], values[self.NAMED_KEYS :]
+        # Of a list of more than ten, Parquet's statistics would see only the two ends.
+        lists = [F.col(first).isin(named[at : at + 10]) for at in range(0, len(named), 10)]
+        ranges = [F.col(first) >= start for start in unnamed]
+        rows = rows.where(reduce(operator.or_, lists + ranges, F.lit(False)))
         file = F.substring_index("_metadata.file_path", "/", -2).alias("held_in")
         holding = rows.select(*self._key, file).join(keys.select(self._key).distinct(), self._key)
         return {row.held_in for row in holding.select("held_in").distinct().collect()}
@@ -335,12 +340,6 @@ class KeyedTable(_UpdatedFolder):
         return set(small[: self.SCRAPS]) if len(small) >= self.SCRAPS else set()
 
 
-def _is_one_of(column: str, values: Sequence[Column]) -> Column:
-    """In lists of ten: of a longer one, Parquet's statistics would see only the two ends."""
-    lists = (F.col(column).isin(values[at : at + 10]) for at in range(0, len(values), 10))
-    return reduce(operator.or_, lists, F.lit(False))
-
-
 class MergedTable(KeyedTable):
     """A keyed table that follows the loads of an append-only ``source``.
 

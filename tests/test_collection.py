@@ -11,11 +11,19 @@ from pawtally.periods import Period
 from pawtally.plans.ingest import duckdb_sql
 from pawtally.plans.ingest import gifs as gif_ingest
 from pawtally.plans.ingest.gifs import GifSearchLoader
-from pawtally.plans.ingest.listings import ListingLoader
+from pawtally.plans.ingest.listings import ListingLoader, requested_records
 from pawtally.presets import Area, GifSearch, ListingRequest
 from tests.odd_tables import odd_tables
 from tests.samples import NOON, listing_record, saved_search, search_page, stored_listing
-from tests.support import assert_matches_sql, executed_plan, land, query, sorted_rows, table_files
+from tests.support import (
+    assert_matches_sql,
+    executed_plan,
+    frame,
+    land,
+    query,
+    sorted_rows,
+    table_files,
+)
 
 
 def test_a_late_page_pushes_a_loaded_one_out_of_the_quota(spark, data_dir, out_dir):
@@ -151,6 +159,13 @@ def test_a_load_can_be_limited_to_an_area(spark, data_dir, miles, ids):
     assert sorted(row.id for row in table.collect()) == ids
 
 
+@pytest.mark.parametrize(("max_pages", "taken"), [(None, 3), (2, 2)])
+def test_a_load_can_be_limited_to_the_first_pages_of_each_pull(spark, max_pages, taken):
+    pages = [("cat", "adoptable", page_no) for page_no in (1, 2, 3)]
+    feed = frame(spark, "topic string, status string, page_no int", pages)
+    assert requested_records(feed, ListingRequest(max_pages=max_pages)).count() == taken
+
+
 def test_every_scheduled_run_is_accounted_for(spark, data_dir, out_dir):
     def run(**landed):
         figures = jobs.scheduled_collection(spark, land(data_dir, **landed), out_dir)

@@ -14,7 +14,7 @@ from pawtally.operators.spatial import covered_cells, join_within_radius
 from pawtally.operators.substring_index import SubstringIndex
 from pawtally.plans.searches.catalog import CatalogSearch
 from tests.samples import NOON, listing_record
-from tests.support import executed_plan, frame, land, rows_of, settings, sorted_rows
+from tests.support import executed_plan, frame, land, rows_of, settings, sorted_rows, table_files
 
 CIRCLES = "circle int, centre_lat double, centre_lon double, miles double"
 
@@ -96,6 +96,13 @@ def test_the_catalog_is_searched_by_each_gifs_last_entry(spark, data_dir, out_di
     first, second = search.page("CAT").collect()
     assert search.page("cat", after=first).collect() == [second] and second.slug == "VACATION"
 
+    indexed = table_files(f"{out_dir}/catalog_search/index")
+    search.refresh(data_dir)
+    assert table_files(f"{out_dir}/catalog_search/index") == indexed
+    land(data_dir, gif_catalog=[{"entry_id": 9, "gif_id": "b", "slug": "hot-dog"}])
+    pages = jobs.catalog_term_search(spark, data_dir, out_dir, ["cat", "t-d"])
+    assert sorted_rows(pages) == [("cat", 0, 1, 1, "a", "a"), ("t-d", 0, 1, 1, "b", "b")]
+
 
 def test_a_circle_of_any_radius_covers_few_cells_and_finds_its_points(spark):
     radii = [0.001, 1.0, 50.0, 2000.0, 13_000.0]

@@ -121,7 +121,7 @@ def test_new_keys_rewrite_no_file_until_their_own_have_piled_up(spark, out_dir,
     assert not Path(table.folder, "_replaced").exists()
 
 
-@pytest.mark.parametrize("named_keys", [0, 500])
+@pytest.mark.parametrize("named_keys", [12, 500])
 def test_an_update_rewrites_only_the_files_that_hold_its_keys(
     spark, out_dir, small_files, monkeypatch, named_keys
 ):
