@@ -19,7 +19,7 @@ comparison ends early if the pair's sketches prove it dissimilar, and else takes
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -85,8 +85,8 @@ def near_duplicate_groups(
 
     followers = materialize(_followers(sketches, screen))
     labels = connected_components(confirm(_pairs_with_leaders(followers, sketches, screen)))
-    able = partial(_able_to_link, texts=texts, sets=sets, width=shingle_words, percent=min_percent)
-    unsettled = _unsettled_followers(followers, labels, able)
+    seated = materialize(_seats(followers, labels).join(sets.drop("set_digest"), "doc_id"))
+    unsettled = _with_seekers(materialize(_thin_crowds(seated, texts, shingle_words, min_percent)))
     missed = materialize(confirm(_pairs_across(unsettled, screen, block_rows)))
     if not missed.isEmpty():
         labels = materialize(add_links(labels, missed))
@@ -125,74 +125,70 @@ def _pairs_with_leaders(followers: DataFrame, sketches: DataFrame, screen: Scree
     return map_batches(pairs.join(sketches.toDF("a", "of_a"), "a"), keep_promising, _PAIR)
 
 
-def _unsettled_followers(
-    followers: DataFrame, labels: DataFrame, able_to_link: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The followers among whom a link may be missing, once for each such ``leader``.
+def _seats(followers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each follower's ``component``, and its ``seats`` under the leaders that have strays.
 
-    One end of a missing link is a stray: outside the component that most of the followers are in.
-    One end is also an anchor. Whichever kind is rarer ``seeks`` among all; a leader has
-    ``seekers`` of its ``size`` followers. ``earlier`` lists the leaders that go before this one.
+    A stray is outside the component that most of its leader's followers are in.
     """
     labelled = followers.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         F.explode("leaders").alias("leader"),
         F.coalesce("component", "doc_id").alias("component"),
         "doc_id",
-        "sketch",
     )
-    circles = materialize(
+    strays = F.sum("count") - F.max("count")
+    with_strays = materialize(
         labelled.groupBy("leader", "component")
         .count()
         .groupBy("leader")
-        .agg(
-            F.max_by("component", "count").alias("main"),
-            F.sum("count").alias("size"),
-            (F.sum("count") - F.max("count")).alias("seekers"),
-        )
-        .where(F.col("seekers") > 0)
-    )
-    is_stray, is_crowded = F.col("component") != F.col("main"), F.col("seekers") > _CROWD
-    members = labelled.join(circles, "leader").withColumns(
-        {"seeks": is_stray, "earlier": F.array().cast("array<long>")}
+        .agg(F.max_by("component", "count").alias("main"), strays.alias("strays"))
+        .where(F.col("strays") > 0)
     )
-    if circles.where(is_crowded).isEmpty():
-        return members
-
-    crowds = F.collect_list("leader").alias("crowds")
-    crowd = materialize(members.where(is_crowded).groupBy("doc_id").agg(crowds))
-    able = members.join(materialize(able_to_link(crowd)), "doc_id", "left")
-    able = able.where(~is_crowded | F.col("crowds").isNotNull())
-    is_anchor = ~is_crowded | F.col("is_anchor")
-    counts = able.groupBy("leader").agg(
-        F.count("*").alias("left_in"),
-        F.count_if(is_stray).alias("strays"),
-        F.count_if(is_anchor).alias("anchors"),
+    seat = F.struct(
+        "leader",
+        (F.col("component") != F.col("main")).alias("is_stray"),
+        (F.col("strays") > _CROWD).alias("is_crowded"),
     )
-    earlier = F.filter(F.coalesce("crowds", "earlier"), lambda other: other < F.col("leader"))
-    thinned = {
-        "seeks": F.when(F.col("anchors") < F.col("strays"), is_anchor).otherwise(is_stray),
-        "earlier": earlier,
-        "size": F.col("left_in"),
-        "seekers": F.least("strays", "anchors"),
-    }
-    still_open = materialize(counts.where(thinned["seekers"] > 0))
-    return able.join(still_open, "leader").withColumns(thinned)
-
-
-def _able_to_link(
-    crowd: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int
-) -> DataFrame:
-    """The documents that share enough with the rest of the crowd to have a link in it.
+    per_follower = labelled.join(with_strays, "leader").groupBy("doc_id", "component")
+    return per_follower.agg(F.collect_list(seat).alias("seats"))
+
+
+def _thin_crowds(seated: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """Take the crowded seats from the documents that share too little with the crowds to link.
 
     The smaller set of a linked pair has to share even more; a set that does ``is_anchor``.
     """
-    own = count_own_shingles(with_ids(texts, crowd), width)
+    crowd = seated.where(F.exists("seats", lambda seat: seat.is_crowded))
+    entries = crowd.agg(F.sum("n_shingles")).first()[0] or 0
+    own = count_own_shingles(with_ids(texts, crowd), width, entries)
     size, shared = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("n_own")
+    can_link = 100 * shared >= min_percent * size
+    return seated.join(own, "doc_id", "left").withColumns(
+        {
+            "seats": F.filter("seats", lambda seat: can_link | ~seat.is_crowded),
+            "is_anchor": (100 + min_percent) * shared >= 2 * min_percent * size,
+        }
+    )
+
+
+def _with_seekers(seated: DataFrame) -> DataFrame:
+    """One row for each seat, which says whether the follower ``seeks`` among all the others.
+
+    A missing link has a stray at one end and an anchor at one, so the rarer kind seeks: ``seekers``
+    of the leader's ``size`` followers. ``earlier`` lists the follower's crowded leaders before it.
+    """
+    members = seated.select("*", F.inline("seats"))
+    is_anchor = F.col("is_anchor") | ~F.col("is_crowded")
+    strays, anchors = F.count_if("is_stray"), F.count_if(is_anchor)
+    counts = members.groupBy("leader").agg(
+        F.count("*").alias("size"),
+        F.least(strays, anchors).alias("seekers"),
+        (anchors < strays).alias("anchors_seek"),
+    )
+    earlier = F.filter("seats", lambda seat: seat.is_crowded & (seat.leader < F.col("leader")))
     return (
-        crowd.join(sets, "doc_id")
-        .join(own, "doc_id", "left")
-        .where(100 * shared >= percent * size)
-        .select(*crowd.columns, ((100 + percent) * shared >= 2 * percent * size).alias("is_anchor"))
+        members.withColumn("earlier", earlier.leader)
+        .join(materialize(counts.where(F.col("seekers") > 0)), "leader")
+        .withColumn("seeks", F.when(F.col("anchors_seek"), is_anchor).otherwise(F.col("is_stray")))
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,22 @@ from pyspark.sql import functions as F
 
 from pawtally.llm.batches import chunks, hash_windows, hash_words, ranges, run_starts, starts_of
 from pawtally.llm.memory import Batches, map_batches
-from pawtally.llm.parcels import Sightings, later_sightings
+from pawtally.llm.parcels import (
+    Addressed,
+    Entries,
+    Route,
+    Sightings,
+    bucket_count,
+    bucket_of,
+    deliver,
+    later_sightings,
+    unpack,
+)
 from pawtally.operators.skew import look_up
 from pawtally.workspace import materialize
 
+_HOLDINGS = {"key": pa.int64(), "doc_id": pa.int64(), "is_shared": pa.bool_()}
+
 
 class SharedShingles(NamedTuple):
     """The shingles of several documents: each ``doc_id`` that has one, and its ``frequency``."""
@@ -58,14 +71,7 @@ def describe_sets(sets: list[np.ndarray]) -> dict[str, list]:
 
 def find_shared_shingles(texts: DataFrame, width: int, entries: int) -> SharedShingles:
     """Count the documents of every shingle, of which the sets hold about ``entries`` in all."""
-
-    def sight(batches: Batches) -> Iterator[Sightings]:
-        for chunk in chunks(batches):
-            sets = shingle_sets(chunk["text"], width)
-            sizes = np.array([len(shingles) for shingles in sets])
-            yield np.concatenate(sets), chunk["doc_id"].to_numpy().repeat(sizes), ranges(0, sizes)
-
-    later = later_sightings(texts, sight, entries)
+    later = later_sightings(texts, partial(_sight, width=width), entries)
     firsts = materialize(later.groupBy("first_doc", "first_pos").count())
     shingle = F.xxhash64("first_doc", "first_pos").alias("shingle")
     return SharedShingles(
@@ -74,25 +80,41 @@ def find_shared_shingles(texts: DataFrame, width: int, entries: int) -> SharedSh
     )
 
 
-def count_own_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """``n_own``, for the documents that have any: the shingles that none of the others has."""
-
-    def with_sole_holder(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            sets = shingle_sets(chunk["text"], width)
-            doc_id = chunk["doc_id"].to_numpy().repeat([len(shingles) for shingles in sets])
-            shingles, first, _, holders = np.unique_all(np.concatenate(sets))
-            holder = pa.array(doc_id[first], mask=holders > 1)
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": holder})
-
-    return (
-        map_batches(texts, with_sole_holder, "shingle long, doc_id long")
-        .groupBy("shingle")
-        .agg(F.when(F.count("*") == 1, F.max("doc_id")).alias("doc_id"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_own"))
-    )
+def count_own_shingles(texts: DataFrame, width: int, entries: int) -> DataFrame:
+    """``n_own``, for the documents that have any: the shingles that none of the others has.
+
+    This is cheaper than `find_shared_shingles`, since a shared shingle's holders are forgotten.
+    """
+    buckets = bucket_count(entries)
+
+    def each_once(held: Entries) -> Iterator[Addressed]:
+        _, first, holders = np.unique(held["key"], return_index=True, return_counts=True)
+        once = {name: values[first] for name, values in held.items()}
+        once["is_shared"] |= holders > 1
+        yield bucket_of(once["key"].view(np.uint64), buckets), once
+
+    route = Route(_HOLDINGS, buckets, each_once)
+
+    def send(batches: Batches) -> Batches:
+        for key, doc_id, _ in _sight(batches, width):
+            held = zip(_HOLDINGS, (key.view(np.int64), doc_id, np.zeros(len(key), bool)))
+            yield from (route.pack(bucket, **lot) for bucket, lot in each_once(dict(held)))
+
+    def count(parcels: pa.Table) -> pa.Table:
+        ((_, held),) = each_once(dict(zip(_HOLDINGS, unpack(parcels, *_HOLDINGS))))
+        doc_id, n_own = np.unique_counts(held["doc_id"][~held["is_shared"]])
+        return pa.table({"doc_id": doc_id, "n_own": n_own})
+
+    delivered = deliver(map_batches(texts, send, route.schema), route)
+    per_bucket = delivered.applyInArrow(count, "doc_id long, n_own long")
+    return per_bucket.groupBy("doc_id").agg(F.sum("n_own").alias("n_own"))
+
+
+def _sight(batches: Batches, width: int) -> Iterator[Sightings]:
+    for chunk in chunks(batches):
+        sets = shingle_sets(chunk["text"], width)
+        sizes = np.array([len(shingles) for shingles in sets])
+        yield np.concatenate(sets), chunk["doc_id"].to_numpy().repeat(sizes), ranges(0, sizes)
 
 
 def label_documents(described: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
