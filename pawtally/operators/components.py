@@ -4,16 +4,15 @@ The graph is contracted in passes, following Bögeholz, Brand and Todor, "In-dat
 component analysis" (ICDE 2020). In each pass every node gets a random rank and is replaced by a
 lower-ranked node that it is connected to. That removes a constant share of the nodes, so the
 number of passes is logarithmic even for one long chain, and each pass is smaller than the last.
+Once the remaining edges are counted small, one task does the work of all further passes.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawtally.operators.kernels import nominate_leaders
+from pawtally.operators.kernels import is_small_graph, nominate_leaders
 from pawtally.operators.skew import look_up
 from pawtally.workspace import keeps_only_its_result, materialize
 
@@ -43,16 +42,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with a member of its ``component``."""
     edges = materialize(_simple_edges(links.toDF("a", "b")))
     passes = []
-    for pass_no in count():
-        leaders = materialize(_choose_leaders(edges, seed=pass_no))
+    while not is_small_graph(edges.count()):
+        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = materialize(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
-        if edges.isEmpty():
-            break
 
-    labels = passes.pop()
+    labels = _nominations(_ranked(edges, seed=len(passes)).coalesce(1))
     for leaders in reversed(passes):
-        labels = materialize(_follow(leaders, "leader", labels))
+        labels = _follow(leaders, "leader", materialize(labels))
     return labels.select("node", F.col("leader").alias("component"))
 
 
@@ -80,16 +77,20 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     A task follows whole chains among the edges it holds, which saves passes. Edges are placed by
     their lower-ranked end, and rebalancing splits the edges of a much-linked node among tasks.
     """
-    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    node_type = edges.schema["a"].dataType.simpleString()
-    nominations = (
-        ranked.withColumn("home", F.least("a_rank", "b_rank"))
-        .hint("rebalance", "home")
-        .mapInArrow(nominate_leaders, f"node {node_type}, leader {node_type}, rank bigint")
-    )
+    placed = _ranked(edges, seed).withColumn("home", F.least("a_rank", "b_rank"))
+    nominations = _nominations(placed.hint("rebalance", "home"))
     return nominations.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
+def _ranked(edges: DataFrame, seed: int) -> DataFrame:
+    return edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+
+
+def _nominations(ranked: DataFrame) -> DataFrame:
+    node_type = ranked.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(nominate_leaders, f"node {node_type}, leader {node_type}, rank bigint")
+
+
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     steps = leaders.select(F.col("node").alias(column), F.col("leader").alias("followed"))

@@ -17,6 +17,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EDGES_IN_MEMORY = 2_000_000
 
 
+def is_small_graph(edges: int) -> bool:
+    """Whether `nominate_leaders` holds this many edges at once, with much room to spare."""
+    return edges <= _EDGES_IN_MEMORY // 20
+
+
 def nominate_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From edges ``(a, b, a_rank, b_rank)``, find the lowest-ranked node joined to each node."""
     held, edge_count = [], 0
