@@ -9,6 +9,7 @@ boundaries crossed (Lv et al., "Multi-probe LSH", VLDB 2007).
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cache
 from math import inf, sqrt
 
 import numpy as np
@@ -20,6 +21,11 @@ _STEPS = np.array([0, -1, 1])
 _WIDTH_PRECISION = 1.05
 _TRIALS = 16
 
+# Choosing and sending one probe takes about as long as this many distances.
+_PROBE_COST = 30
+_MORE_PROJECTIONS = 4
+_LEAST_SAVING = 0.1
+
 # In slot widths.
 _TRIED_DISTANCES = np.geomspace(1 / 64, 4, 33)
 
@@ -85,6 +91,41 @@ class HashTables:
             narrow, wide = (narrow, middle) if suffices(middle) else (middle, wide)
         return replace(self, width=wide)
 
+    def sized_for(
+        self, queries: np.ndarray, nearest: np.ndarray, recall: float, some: np.ndarray, count: int
+    ) -> HashTables:
+        """Like `fitted_to`, with more projections and probes for as long as that saves work.
+
+        Probing costs the same for any table, while the vectors that a query meets grow with it.
+        ``some`` of the table's ``count`` vectors show how many those are.
+        """
+
+        def probing(tables: HashTables) -> int:
+            return _PROBE_COST * tables.tables * tables.probes
+
+        @cache
+        def work(tables: HashTables) -> float:
+            return probing(tables) + count * tables.meetings_per_pair(queries, some)
+
+        best = self.fitted_to(queries, nearest, recall)
+        while work(best) > 2 * probing(best):
+            finer = replace(best, projections=best.projections + _MORE_PROJECTIONS)
+            options = finer, replace(finer, probes=2 * finer.probes)
+            finer = min((shape.fitted_to(queries, nearest, recall) for shape in options), key=work)
+            if work(finer) > (1 - _LEAST_SAVING) * work(best):
+                break
+            best = finer
+        return best
+
+    def meetings_per_pair(self, queries: np.ndarray, vectors: np.ndarray) -> float:
+        """In how many of the tables a query meets a vector, on average."""
+        meetings = 0
+        for table in range(self.tables):
+            homes = np.sort(self.buckets(vectors, table))
+            visited = self.probe_sequence(queries, table)
+            meetings += np.sum(homes.searchsorted(visited, "right") - homes.searchsorted(visited))
+        return meetings / (len(queries) * len(vectors))
+
     def reach(self, chance: float) -> float:
         """About how far a vector may be from a query and still be found with this ``chance``.
 

@@ -31,7 +31,7 @@ from pawtally.operators.ranking import top_per_group
 from pawtally.sources.tables import no_rows
 from pawtally.workspace import keeps_only_its_result, materialize
 
-_QUERIES_AT_ONCE = 500
+_PROBES_AT_ONCE = 256_000
 _DISTANCES_AT_ONCE = 100_000
 _HELD_RESULTS = 1_000_000
 _BROADCAST_PROBES = 1_000_000
@@ -53,20 +53,22 @@ def nearest_neighbours(
     sample_queries: int = 100,
     cell_rows: int = 20_000,
     tables: HashTables | None = None,
+    sample_vectors: int = 5000,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, other than the one with its own id.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact distance ``score``; ties go to the smaller id. Unless
     ``tables`` are given, their slot width is fitted to reach ``recall`` against brute force for at
-    most ``sample_queries``.
+    most ``sample_queries``, and their projections and probes to the work that those would have, as
+    judged by at most ``sample_vectors``.
 
     A query is compared with the vectors of its own length. Vectors that are null, empty or zero, or
     hold a null or non-finite number, take no part. Rows without an id are left out, and rows that
     share one count once. If either input is empty, so is the result.
     """
-    if k < 1 or not 0 < recall <= 1:
-        raise ValueError("a search needs a positive k, and a recall above 0 and at most 1")
+    if min(k, sample_vectors) < 1 or not 0 < recall <= 1:
+        raise ValueError("a search needs a positive k and sample, and a recall above 0, up to 1")
     vectors, queries, length = _usable(vectors), _usable(queries), F.size("embedding")
     results = [no_rows(vectors.sparkSession, _RESULT)]
     for dimension, count in vectors.groupBy(length).count().collect():
@@ -78,7 +80,7 @@ def nearest_neighbours(
         else:
             sample = materialize(asking.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
             exact = materialize(_search(rows, sample, count, exhaustive(dimension), k, cell_rows))
-            fitted = _fit_tables(exact, sample, rows, dimension, recall)
+            fitted = _fit_tables(exact, sample, rows, dimension, count, sample_vectors, recall)
         results += _search_outwards(rows, asking, count, fitted, k, cell_rows, recall)
     return stack(results)
 
@@ -105,11 +107,17 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _fit_tables(
-    exact: DataFrame, sample: DataFrame, vectors: DataFrame, dimension: int, recall: float
+    exact: DataFrame,
+    sample: DataFrame,
+    vectors: DataFrame,
+    dimension: int,
+    count: int,
+    sample_vectors: int,
+    recall: float,
 ) -> HashTables:
     """Fit to the sample's neighbours in the whole table, which are nearer the larger it is.
 
-    The sample's size times k bounds what is broadcast and fetched.
+    The sample's size times k bounds what is broadcast, and with ``sample_vectors`` what is fetched.
     """
     wanted = F.broadcast(exact.join(sample.toDF("query_id", "query"), "query_id"))
     pairs, tables = vectors.join(wanted, "vec_id").toArrow(), HashTables(dimension)
@@ -119,7 +127,10 @@ def _fit_tables(
     firsts = run_starts(pairs["query_id"].to_numpy())
     ranks = np.arange(np.diff(firsts, append=len(pairs)).min())
     queries, nearest = _matrix(pairs, dimension, "query"), _matrix(pairs, dimension)
-    return tables.fitted_to(queries[firsts], nearest[firsts[:, None] + ranks], recall)
+    queries, nearest = queries[firsts], nearest[firsts[:, None] + ranks]
+    # The sample's queries come from the other end of this order.
+    some = vectors.orderBy(F.xxhash64("vec_id").desc()).limit(sample_vectors).toArrow()
+    return tables.sized_for(queries, nearest, recall, _matrix(some, dimension), count)
 
 
 def _search_outwards(
@@ -214,8 +225,8 @@ def _probe(
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and cell, with the buckets that the query visits there."""
     for batch in batches:
-        for start in range(0, len(batch), _QUERIES_AT_ONCE):
-            queries = batch.slice(start, _QUERIES_AT_ONCE)
+        for some in slabs(np.full(len(batch), tables.probes), _PROBES_AT_ONCE):
+            queries = batch[some]
             vectors = _matrix(queries, tables.dimension)
             visits = np.hstack([tables.probe_sequence(vectors, t) for t in range(tables.tables)])
             buckets = np.sort(visits, axis=1).ravel()

@@ -126,6 +126,27 @@ def test_probes_pass_over_most_of_a_clustered_table():
     assert np.any(met, axis=0).mean() < 0.05
 
 
+def test_a_larger_table_gets_finer_buckets_at_the_same_recall():
+    draw = np.random.default_rng(4)
+    queries, some = draw.normal(size=(80, 24)), draw.normal(size=(2000, 24))
+    nearest = queries[:, None] + draw.normal(0, 0.4, (80, 10, 24))
+    coarse = HashTables(24, tables=4, projections=6, probes=16)
+    small, large = (
+        coarse.sized_for(queries[:40], nearest[:40], 0.95, some, count) for count in (2000, 10**6)
+    )
+    assert (small.projections, small.probes) == (6, 16) and large.projections > 6
+
+    def work(tables):
+        return 30 * 4 * tables.probes + 10**6 * tables.meetings_per_pair(queries[:40], some)
+
+    every_shape = (
+        HashTables(24, 1.0, 4, *shape).fitted_to(queries[:40], nearest[:40], 0.95)
+        for shape in product((6, 10, 14, 18), (16, 32, 64, 128))
+    )
+    assert work(large) < 1.1 * min(map(work, every_shape)) < work(small) / 2
+    assert large._are_found(queries[40:], nearest[40:]).mean() >= 0.9
+
+
 def test_no_vectors(spark):
     nothing = frame(spark, VECTORS, [])
     assert nearest_neighbours(nothing, nothing).collect() == []
