@@ -10,12 +10,13 @@ rarest one of a term has a long list. Terms that are long enough therefore use g
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawtally.operators.skew import broadcast_if_small, shuffle_partitions
+from pawtally.operators.columns import stack
+from pawtally.operators.skew import broadcast_if_small, look_up, shuffle_partitions
 from pawtally.sources.versioned import publish
 from pawtally.workspace import materialize
 
@@ -35,9 +36,9 @@ class SubstringIndex:
     def build(cls, rows: DataFrame, folder: str) -> SubstringIndex:
         """Index the rows by their ``text``, and save the tables under ``folder``.
 
-        Null and empty texts contain no term, and are left out.
+        Null and empty texts are listed under no gram.
         """
-        spread = rows.where(F.col("text") != "").repartition(shuffle_partitions(rows))
+        spread = rows.repartition(shuffle_partitions(rows))
         numbered = spread.withColumn("text_no", F.monotonically_increasing_id())
         texts = publish(numbered, f"{folder}/texts")
 
@@ -54,8 +55,19 @@ class SubstringIndex:
         return cls(texts, postings, publish(frequencies, f"{folder}/grams"))
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> SubstringIndex:
-        return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
+    def open(cls, spark: SparkSession, *parts: str) -> SubstringIndex:
+        """One index of all the texts that were indexed in these folders."""
+
+        def renumbered(table: str) -> DataFrame:
+            return stack(
+                spark.read.parquet(f"{part}/{table}").withColumn(
+                    "text_no", F.col("text_no") * len(parts) + number
+                )
+                for number, part in enumerate(parts)
+            )
+
+        grams = spark.read.parquet(*(f"{part}/grams" for part in parts))
+        return cls(renumbered("texts"), renumbered("postings"), grams)
 
     def find(self, terms: DataFrame) -> DataFrame:
         """Each distinct ``term`` with each row whose text contains it, once, comparing exactly.
@@ -69,7 +81,7 @@ class SubstringIndex:
             self.candidates(terms)
             .join(self.texts, "text_no")
             .where((position > 0) & ((F.length(term) >= SHORT_GRAM) | is_first))
-            .drop("gram", "text_no")
+            .drop("gram")
         )
 
     def candidates(self, terms: DataFrame) -> DataFrame:
@@ -80,10 +92,14 @@ class SubstringIndex:
     def _rarest_grams(self, terms: DataFrame) -> DataFrame:
         length = F.length("term")
         width = F.when(length >= LONG_GRAM, LONG_GRAM).otherwise(SHORT_GRAM)
-        own = F.explode(_grams(F.col("term"), width, length - width + 1))
+        gram = F.explode(_grams(F.col("term"), width, length - width + 1))
+        own = terms.select("term", gram.alias("gram"))
+        # Only the grams of the terms are shuffled, not all those of the index.
+        asked = broadcast_if_small(own.select("gram"), MAX_BROADCAST_PROBES)
+        per_part = self.grams.join(asked, "gram", "left_semi")
+        frequencies = per_part.groupBy("gram").agg(F.sum("frequency").alias("frequency"))
         return (
-            terms.select("term", own.alias("gram"))
-            .join(self.grams, "gram", "left")
+            look_up(own, frequencies, ["gram"], "left")
             .groupBy("term")
             .agg(F.min_by("gram", F.zeroifnull("frequency")).alias("gram"))
         )
@@ -94,6 +110,7 @@ class SubstringIndex:
             self.grams.where(F.length("gram") <= SHORT_GRAM)
             .select("gram", F.explode(F.array_distinct(beginnings)).alias("term"))
             .join(terms.where(F.length("term") < SHORT_GRAM), "term", "left_semi")
+            .distinct()
         )
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from pawtally.functions.text import ascii_lower, slug_terms
 from pawtally.operators.paging import Cursor, Ordering, PagedLists
+from pawtally.operators.skew import look_up
 from pawtally.operators.substring_index import SubstringIndex
 from pawtally.operators.versions import latest_per_key
 from pawtally.presets import GifSearch
 from pawtally.schemas import GIF_CATALOG, GIF_STORE
-from pawtally.sources import folders
-from pawtally.sources.tables import fingerprint, read_table
-from pawtally.sources.versioned import set_aside
+from pawtally.sources.parts import DerivedParts
+from pawtally.sources.tables import read_table
 from pawtally.workspace import materialize, output_folder, run_together
 
 NEWEST_FIRST = Ordering(("trending_datetime", "gif_id"), descending=("trending_datetime",))
@@ -24,25 +24,17 @@ NEWEST_FIRST = Ordering(("trending_datetime", "gif_id"), descending=("trending_d
 class CatalogSearch:
     """The saved index of the catalog and the saved results of the last terms, under ``out_dir``.
 
-    A GIF matches a term if its slug contains it anywhere. Only the case of A to Z is ignored, and
-    no character is special.
+    A GIF matches a term if the slug of its last entry contains it anywhere. Only the case of A to Z
+    is ignored, and no character is special.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self._spark, self._index_folder = spark, f"{out_dir}/catalog_search/index"
+        self._spark, self._parts = spark, DerivedParts(spark, f"{out_dir}/catalog_search/index")
         self._results = PagedLists(spark, f"{out_dir}/catalog_search/results", "term", NEWEST_FIRST)
 
     def refresh(self, data_dir: str) -> None:
-        """Index each GIF's last catalog entry, unless the catalog is unchanged since last time."""
-        spark, note = self._spark, f"{self._index_folder}/built_from.txt"
-        state = fingerprint(spark, data_dir, GIF_CATALOG)
-        if folders.exists(spark, note) and folders.read_note(spark, note) == state:
-            return
-        set_aside(spark, self._index_folder)
-        entries = read_table(spark, data_dir, GIF_CATALOG).where(F.col("gif_id").isNotNull())
-        gifs = latest_per_key(entries, ["gif_id"], GIF_CATALOG.key).drop(*GIF_CATALOG.key)
-        SubstringIndex.build(gifs.withColumn("text", ascii_lower("slug")), self._index_folder)
-        folders.write_note(spark, note, state)
+        """Bring the index up to date with the catalog, reading little more than its new files."""
+        self._parts.refresh(data_dir, GIF_CATALOG, _index_entries)
 
     def answer(self, terms: DataFrame, page_size: int = GifSearch.page_size) -> DataFrame:
         """Save the matches of every non-empty ``term``, newest first, and describe their pages.
@@ -50,8 +42,7 @@ class CatalogSearch:
         A term without matches gets one empty page.
         """
         asked = terms.where("term != ''").select(ascii_lower("term").alias("term")).distinct()
-        matches = SubstringIndex.open(self._spark, self._index_folder).find(asked)
-        pages = self._results.save(materialize(matches.drop("text")), page_size)
+        pages = self._results.save(self._matches(asked), page_size)
         return asked.join(pages, "term", "left").select(
             "term",
             F.zeroifnull("page_offset").alias("page_offset"),
@@ -65,6 +56,25 @@ class CatalogSearch:
         """The GIFs, in order, that follow the last one of the page before, for an answered term."""
         return self._results.page(ascii_lower(F.lit(term)), after)
 
+    def _matches(self, terms: DataFrame) -> DataFrame:
+        """A part knows only its own last entry of a GIF, so the others are asked for later ones."""
+        parts = self._parts.paths()
+        if not parts:
+            raise FileNotFoundError(f"{self._parts.folder} holds no index; refresh it first")
+        index = SubstringIndex.open(self._spark, *parts)
+        matches = materialize(index.find(terms).drop("text"))
+        if len(parts) > 1:
+            last = F.max_by("text_no", F.struct(*GIF_CATALOG.key, "text_no")).alias("text_no")
+            entries = index.texts.join(matches.select("gif_id").distinct(), "gif_id")
+            current = entries.groupBy("gif_id").agg(last).drop("gif_id")
+            matches = materialize(look_up(matches, current, ["text_no"], "left_semi"))
+        return matches.drop("text_no", *GIF_CATALOG.key)
+
+
+def _index_entries(entries: DataFrame, folder: str) -> None:
+    gifs = latest_per_key(entries.where(F.col("gif_id").isNotNull()), ["gif_id"], GIF_CATALOG.key)
+    SubstringIndex.build(gifs.withColumn("text", ascii_lower("slug")), folder)
+
 
 def catalog_term_search(
     spark: SparkSession,
@@ -77,7 +87,7 @@ def catalog_term_search(
     ``terms`` is a list or a table with a ``term`` column; by default, every word in the slugs of
     the stored pet GIFs. Each page comes with its number of GIFs, the term's total, and its first
     and last GIF. `CatalogSearch` on the same ``out_dir`` then delivers any page, and later searches
-    there use the same index for as long as the catalog does not change.
+    there index only what has been added to the catalog.
     """
     if terms is None:
         words = F.explode(slug_terms("slug", "gif_id"))

@@ -88,7 +88,7 @@ WITH terms AS (
 ),
 gifs AS MATERIALIZED (
     SELECT *, translate(slug, {ASCII_CASES}) AS lowered FROM gif_catalog WHERE gif_id IS NOT NULL
-    QUALIFY entry_id = max(entry_id) OVER (PARTITION BY gif_id)
+    QUALIFY row_number() OVER (PARTITION BY gif_id ORDER BY entry_id DESC) = 1
 ),
 numbered AS (
     SELECT term, gif_id, count(*) OVER (PARTITION BY term) AS total,
