@@ -37,9 +37,13 @@ def top_per_group(
 
 
 def newest_days(rows: DataFrame, group: Sequence[str], time: str, wanted: str) -> DataFrame:
-    """The rows of as many of each group's newest days as it takes to have its ``wanted`` rows."""
+    """The rows of as many of each group's newest days as it takes to have its ``wanted`` rows.
+
+    Rows without a time make up the oldest day.
+    """
     key = [*group, "day"]
-    dated = rows.withColumn("day", day_of(time))
+    # Inside a struct, the null day joins like any other.
+    dated = rows.withColumn("day", F.struct(day_of(time)))
     since = F.sum("count").over(Window.partitionBy(*group).orderBy(F.desc("day")))
     days = dated.groupBy(*key, wanted).count().withColumn("newer", since - F.col("count"))
     needed = days.where(F.col("newer") < F.col(wanted)).select(key)
@@ -47,10 +51,20 @@ def newest_days(rows: DataFrame, group: Sequence[str], time: str, wanted: str) -
 
 
 def page_slice(
-    rows: DataFrame, order: Sequence[Column | str], limit: int, offset: int = 0
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    limit: int | None,
+    offset: int = 0,
+    group: Sequence[str] = (),
 ) -> DataFrame:
-    """``limit`` rows from ``offset`` on. Each task only keeps its best; none sorts them all."""
-    return rows.orderBy(*order).offset(offset).limit(limit)
+    """Each group's rows from ``offset`` on, at most ``limit``, with their ``place`` from 0.
+
+    Rows are numbered in slices; Spark's own ``offset`` would send all earlier ones to one task.
+    """
+    place = F.col("place")
+    numbered = with_running(rows, group, order, place=sum_so_far(F.lit(1)))
+    from_offset = numbered.withColumn("place", place - 1).where(place >= offset)
+    return from_offset if limit is None else from_offset.where(place < offset + limit)
 
 
 def within_quota(

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.feeds.gifs import RECORD_ORDER, decode_search_pages, raw_records
 from pawtally.functions.text import ascii_lower
 from pawtally.functions.times import parse_trending_time
-from pawtally.operators.columns import stack
-from pawtally.operators.ranking import page_slice
+from pawtally.operators.columns import with_costly_column
+from pawtally.operators.ranking import newest_days, page_slice
 from pawtally.operators.versions import latest_per_key
+from pawtally.plans.searches.catalog import NEWEST_FIRST
 from pawtally.presets import GifSearch
 from pawtally.schemas import GIF_SEARCH_PAGES
 from pawtally.sources.tables import read_table
+from pawtally.workspace import materialize
 
 
 def gif_search_results(
@@ -22,10 +24,26 @@ def gif_search_results(
     """Answer the cat and dog GIF searches in pages, newest first, up to the offset limit.
 
     A GIF matches if its most recently fetched slug contains the term in upper or lower case, no
-    matter which search fetched it.
+    matter which search fetched it. All terms are answered in one pass, and without an offset limit
+    to any depth.
     """
-    if search.max_offset is None:
-        raise ValueError("answering a search takes an offset limit")
+    matches = materialize(_matches(spark, data_dir, search))
+    if search.max_offset is not None:
+        sized = matches.withColumn("wanted", F.lit(search.max_offset))
+        matches = newest_days(sized, ["term"], "trending_datetime", "wanted")
+    placed = page_slice(matches, NEWEST_FIRST.sort_keys(), search.max_offset, group=["term"])
+    pos = F.col("place") % search.page_size
+    return placed.select(
+        "term",
+        (F.col("place") - pos).cast("int").alias("page_offset"),
+        pos.cast("int").alias("pos"),
+        "gif_id",
+        "slug",
+        "trending_datetime",
+    )
+
+
+def _matches(spark: SparkSession, data_dir: str, search: GifSearch) -> DataFrame:
     pages = read_table(spark, data_dir, GIF_SEARCH_PAGES).where(
         (F.col("rating") == search.rating) & (F.col("lang") == search.lang)
     )
@@ -33,19 +51,11 @@ def gif_search_results(
     latest = latest_per_key(
         records.select("gif_id", "slug", "raw_time", *RECORD_ORDER), ["gif_id"], RECORD_ORDER
     )
-    gifs = latest.select(
-        "gif_id", "slug", parse_trending_time(F.col("raw_time")).alias("trending_datetime")
-    )
-    newest_first = [F.desc_nulls_last("trending_datetime"), "gif_id"]
-
-    def results_for(term: str) -> DataFrame:
-        matches = gifs.where(ascii_lower("slug").contains(ascii_lower(F.lit(term))))
-        return page_slice(matches, newest_first, search.max_offset).withColumn("term", F.lit(term))
-
-    ranked = stack(map(results_for, search.species_by_topic)).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("term").orderBy(*newest_first))
+    terms = F.lit(list(search.species_by_topic)).cast("array<string>")
+    contained = F.filter(terms, lambda term: F.col("text").contains(ascii_lower(term)))
+    return with_costly_column(latest, "text", ascii_lower("slug")).select(
+        F.explode(contained).alias("term"),
+        "gif_id",
+        "slug",
+        parse_trending_time(F.col("raw_time")).alias("trending_datetime"),
     )
-    offset = F.col("rank") - 1
-    pos = offset % search.page_size
-    page_offset = offset - pos
-    return ranked.select("term", page_offset.alias("page_offset"), pos.alias("pos"), *gifs.columns)

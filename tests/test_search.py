@@ -1,5 +1,6 @@
 """The substring index, cursors and the grids, each against brute force."""
 
+import json
 import math
 import random
 from datetime import datetime
@@ -13,8 +14,19 @@ from pawtally.operators.paging import Ordering, PagedLists
 from pawtally.operators.spatial import covered_cells, join_within_radius
 from pawtally.operators.substring_index import SubstringIndex
 from pawtally.plans.searches.catalog import CatalogSearch
-from tests.samples import NOON, listing_record
-from tests.support import executed_plan, frame, land, rows_of, settings, sorted_rows, table_files
+from pawtally.plans.searches.duckdb_sql import CATALOG_TERM_PAGES
+from pawtally.presets import GifSearch
+from tests.samples import NOON, listing_record, search_page
+from tests.support import (
+    assert_matches_sql,
+    executed_plan,
+    frame,
+    land,
+    rows_of,
+    settings,
+    sorted_rows,
+    table_files,
+)
 
 CIRCLES = "circle int, centre_lat double, centre_lon double, miles double"
 
@@ -104,6 +116,48 @@ def test_the_catalog_is_searched_by_each_gifs_last_entry(spark, data_dir, out_di
     assert sorted_rows(pages) == [("cat", 0, 1, 1, "a", "a"), ("t-d", 0, 1, 1, "b", "b")]
 
 
+def test_a_catalog_that_grows_is_searched_as_a_whole_but_indexed_in_parts(spark, data_dir, out_dir):
+    draw = random.Random(1)
+
+    def entry(number, gif_id, slug):
+        return {"entry_id": number, "gif_id": gif_id, "slug": slug, "trending_datetime": NOON}
+
+    bulk = [entry(2 * n, f"g{n}", f"cat-{draw.random()}") for n in range(1000)]
+    land(data_dir, gif_catalog=bulk, gif_store=[{"gif_id": "x", "slug": "cat-dog-t-og-hotdog"}])
+    CatalogSearch(spark, out_dir).refresh(data_dir)
+    first_part = table_files(out_dir)
+
+    renamed, blanked = entry(5000, "g1", "dog"), entry(5001, "g2", None)
+    outdated, new = entry(1, "g3", "dog"), entry(5002, "h", "hotdog")
+    land(data_dir, gif_catalog=[renamed, blanked, outdated, new, bulk[4]])
+    pages = jobs.catalog_term_search(spark, data_dir, out_dir)
+    totals = dict(rows_of(pages.select("term", "total_count")))
+    assert totals == {"cat": 998, "t": 999, "dog": 2, "og": 2, "hotdog": 1}
+    assert_matches_sql(pages, data_dir, CATALOG_TERM_PAGES)
+    assert first_part < table_files(f"{out_dir}/catalog_search/index")
+
+
+@pytest.mark.parametrize("max_offset", [None, 5500, 70])
+def test_fetched_gifs_are_paged_to_any_depth_for_all_terms(spark, data_dir, max_offset):
+    def record(number):
+        time = f"2021-04-{1 + number % 29:02} 12:00:00" if number % 5 else None
+        return {"id": f"g{number:04}", "slug": f"Cat-{number}", "trending_datetime": time}
+
+    records = list(map(record, range(6000)))
+    land(data_dir, gif_search_pages=[search_page(1, "", body=json.dumps({"data": records}))])
+    terms = ["7", "CAT", "owl", "t-59"]
+    search = GifSearch(dict.fromkeys(terms, "Cat"), max_offset=max_offset)
+    found = jobs.gif_search_results(spark, data_dir, search)
+
+    records.sort(key=lambda gif: gif["trending_datetime"] or "", reverse=True)
+    lists = {t: [gif["id"] for gif in records if t.lower() in gif["slug"].lower()] for t in terms}
+    assert sorted_rows(found.drop("slug", "trending_datetime")) == [
+        (term, place // 100 * 100, place % 100, gif_id)
+        for term, gif_ids in lists.items()
+        for place, gif_id in enumerate(gif_ids[:max_offset])
+    ]
+
+
 def test_a_circle_of_any_radius_covers_few_cells_and_finds_its_points(spark):
     radii = [0.001, 1.0, 50.0, 2000.0, 13_000.0]
     pairs = ((*centre, miles) for centre in [*AWKWARD_PLACES, (60.5, 179.0)] for miles in radii)
