@@ -99,6 +99,7 @@ from pawtally.plans.staging.merges import (
 from pawtally.plans.staging.migration import trending_store_migration
 from pawtally.plans.staging.upkeep import listing_stage_compaction, stage_conflicts
 from pawtally.streaming.ingest import (
+    stream_gif_response_ingest,
     stream_gif_search_ingest,
     stream_listing_ingest,
     stream_trending_ingest,
@@ -187,6 +188,7 @@ __all__ = [
     "stale_listings",
     "stream_daily_report",
     "stream_fetch_health",
+    "stream_gif_response_ingest",
     "stream_gif_search_ingest",
     "stream_listing_ingest",
     "stream_search_alerts",

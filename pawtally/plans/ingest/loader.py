@@ -17,7 +17,7 @@ from pawtally.schemas import Table
 from pawtally.sources import folders
 from pawtally.sources.deliveries import FileLog
 from pawtally.sources.landing import LINE, damaged_lines, intact_rows, line_counts
-from pawtally.sources.tables import read_table_or_empty, table_bytes
+from pawtally.sources.tables import read_table_or_empty, stream_files, table_bytes
 from pawtally.sources.versioned import AppendOnlyTable, KeyedTable, set_aside
 from pawtally.workspace import materialize, output_folder, run_together, scratch_scope
 
@@ -127,6 +127,10 @@ class Loader(ABC):
     def load_new_input(self) -> None:
         self.files.load_new_files(self.data_dir, self.feed, self.load)
 
+    def stream_input(self, files_per_batch: int | None) -> DataFrame:
+        """The input as a stream, whose batches `load` takes."""
+        return stream_files(self.spark, self.data_dir, self.feed, files_per_batch)
+
     def load(self, landed: DataFrame) -> None:
         """Take one delivery, or one batch of a stream, through all the steps."""
         with scratch_scope():

@@ -10,7 +10,7 @@ from pawtally.operators.columns import stack
 from pawtally.operators.versions import drop_copies, latest_per_key
 from pawtally.plans.ingest.gifs import GifSearchLoader, is_requested, pages_within_quota
 from pawtally.presets import GifSearch
-from pawtally.sources.responses import REQUEST, as_search_pages, scan_responses
+from pawtally.sources.responses import REQUEST, as_search_pages, scan_responses, stream_responses
 from pawtally.sources.versioned import publish
 from pawtally.workspace import materialize, run_together
 
@@ -43,6 +43,9 @@ class ResponseLoader(GifSearchLoader):
         scan = scan_responses(self.spark, self.responses_dir)
         self.files.load_new_contents(scan, lambda files: self.load(as_search_pages(files)))
 
+    def stream_input(self, files_per_batch: int | None) -> DataFrame:
+        return as_search_pages(stream_responses(self.spark, self.responses_dir, files_per_batch))
+
     def requested(self, landed: DataFrame) -> DataFrame:
         return landed.withColumn("is_wanted", is_requested(self.search))
 

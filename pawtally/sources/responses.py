@@ -25,11 +25,13 @@ from pawtally.functions.times import day_text
 from pawtally.operators.versions import drop_copies
 from pawtally.schemas import GIF_SEARCH_PAGES
 from pawtally.sources import folders
+from pawtally.sources.tables import file_stream_reader
 
 REQUEST = {name: kind for name, kind in GIF_SEARCH_PAGES.types.items() if name != "body"}
 
 _LONGEST_NAME = 200
 _BREAK = "~/~"
+_WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def response_path() -> Column:
@@ -74,6 +76,14 @@ def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folders.literally(folder), "binaryFile", recursiveFileLookup=True)
 
 
+def stream_responses(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like `scan_responses` for files as they arrive, by default all waiting ones in one batch."""
+    reader = file_stream_reader(spark, files_per_batch).option("recursiveFileLookup", True)
+    return reader.load(folders.literally(folder), "binaryFile", _WHOLE_FILES)
+
+
 def as_search_pages(scan: DataFrame) -> DataFrame:
     """The search feed's columns for scanned responses, with their ``file`` and ``body_bytes``.
 

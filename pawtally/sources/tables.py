@@ -62,12 +62,6 @@ def describe_files(scan: DataFrame) -> DataFrame:
     return scan.select("path", "length", F.unix_millis("modificationTime").alias("modified_at"))
 
 
-def fingerprint(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """A text that changes whenever one of a table's files comes, goes or is rewritten."""
-    files = list_files(spark, data_dir, table)
-    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
-
-
 def read_files(spark: SparkSession, data_dir: str, table: Table, paths: Sequence[str]) -> DataFrame:
     """Read some of the files that `list_files` gave. A feed's lines come as by `parse_lines`."""
     if not paths:
@@ -89,10 +83,13 @@ def stream_files(
     file_format = _format_of(spark, data_dir, table)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{data_dir}/{{{table.name}}}.{file_format}"
+    return _scan(file_stream_reader(spark, files_per_batch), pattern, file_format, table)
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes each one, however old it is."""
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, pattern, file_format, table)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_table(

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pawtally.plans.ingest.gifs import GifSearchLoader, TrendingLoader
 from pawtally.plans.ingest.listings import ListingLoader
 from pawtally.plans.ingest.loader import Loader
+from pawtally.plans.ingest.responses import ResponseLoader
 from pawtally.presets import GifSearch, ListingRequest
-from pawtally.sources.tables import stream_files
 from pawtally.streaming.runner import Pace, run_stream
 from pawtally.workspace import output_folder
 
@@ -31,6 +31,23 @@ def stream_gif_search_ingest(
     return follow_feed(GifSearchLoader(spark, data_dir, _own_folder(spark, out_dir), search), pace)
 
 
+def stream_gif_response_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    search: GifSearch = GifSearch(),
+    responses_dir: str | None = None,
+) -> DataFrame:
+    """Load raw GIF search responses as their files land, and return the GIF store.
+
+    Files, quota and quarantine are as for `gif_response_import`, so a late file can take back
+    pages that earlier batches loaded. A file must appear whole, and is read once.
+    """
+    own_folder = _own_folder(spark, out_dir)
+    return follow_feed(ResponseLoader(spark, data_dir, own_folder, search, responses_dir), pace)
+
+
 def stream_listing_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -62,8 +79,7 @@ def follow_feed(loader: Loader, pace: Pace = Pace()) -> DataFrame:
     If the settings have changed since the last start, the stream begins again with the first file.
     """
     loader.adopt_settings()
-    landed = stream_files(loader.spark, loader.data_dir, loader.feed, pace.files_per_batch)
-    run_stream(landed, loader.load, loader.final, pace)
+    run_stream(loader.stream_input(pace.files_per_batch), loader.load, loader.final, pace)
     return loader.table()
 
 

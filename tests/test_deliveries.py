@@ -13,6 +13,7 @@ from pawtally.schemas import GIF_SEARCH_PAGES, LISTING_FEED
 from pawtally.sources.landing import LINE, parse_lines
 from pawtally.sources.responses import as_search_pages, land_responses, scan_responses
 from pawtally.sources.tables import read_table
+from pawtally.streaming.runner import Pace
 from tests.samples import NOON, listing_record, search_page
 from tests.support import assert_matches_sql, land, rows_of, sorted_rows, table_files
 
@@ -140,3 +141,21 @@ def test_every_file_is_accounted_for_also_after_a_late_one(spark, data_dir, out_
     ]
     failures = sorted_rows(loader.failures.read().select("page_id", "reason"))
     assert failures == [(None, "bad_path"), (6, "unreadable"), (7, "unreadable")]
+
+
+def test_a_stream_of_responses_takes_pages_back_for_a_late_file(spark, data_dir, out_dir):
+    def stored():
+        pace, search = Pace(files_per_batch=2), GifSearch(quota=2)
+        store = jobs.stream_gif_response_ingest(spark, data_dir, out_dir, pace, search)
+        return "".join(gif_id for (gif_id,) in sorted_rows(store.select("gif_id")))
+
+    respond(data_dir, search_page(1, "a", minutes=1), separator="/")
+    respond(data_dir, search_page(2, "b", minutes=2))
+    cut_off = respond(data_dir, search_page(3, "c"), content=b'{"data": [{"id": "c"}')
+    assert stored() == "ab"
+    respond(data_dir, search_page(4, "d"))
+    assert stored() == stored() == "ad"
+
+    loader = ResponseLoader(spark, data_dir, f"{out_dir}/streams")
+    assert loader.receipts.read().count() == 4
+    assert rows_of(loader.failures.read().select("file")) == [(f"file:{cut_off}",)]
