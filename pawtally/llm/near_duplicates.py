@@ -107,7 +107,7 @@ def drop_near_duplicates(
 def _followers(sketches: DataFrame, screen: Screen) -> DataFrame:
     """The sketches that follow others, with their ``leaders``: at most one for each key."""
     entries = sketches.count() * len(screen.index.key_symbols())
-    members = later_sightings(sketches, partial(_index_keys, screen=screen), entries)
+    members = later_sightings(sketches, partial(_index_keys, screen=screen), entries, bundled=True)
     leaders = members.groupBy("doc_id").agg(F.collect_set("first_doc").alias("leaders"))
     return sketches.join(leaders, "doc_id")
 

@@ -143,7 +143,10 @@ _REPEATS = pa.schema({**_PLACES, _SPEAKS: pa.bool_(), "is_final": pa.bool_()})
 
 
 def later_sightings(
-    rows: DataFrame, sight: Callable[[Iterator[pa.RecordBatch]], Iterator[Sightings]], entries: int
+    rows: DataFrame,
+    sight: Callable[[Iterator[pa.RecordBatch]], Iterator[Sightings]],
+    entries: int,
+    bundled: bool = False,
 ) -> DataFrame:
     """Every ``(doc_id, pos)`` whose key was seen earlier, with its ``(first_doc, first_pos)``.
 
@@ -151,6 +154,9 @@ def later_sightings(
     together and share a key, only the first goes towards the key's bucket, and speaks for the
     others. The same happens to the speakers that meet at a hub. So however common a key is, its
     bucket gets only one entry of each such lot.
+
+    If ``bundled``, all that one sighting speaks for learn their first place as one row, which a lot
+    bounds. The result is the same; it pays where repeats come in large groups.
     """
     route = sighting_route(bucket_count(entries))
 
@@ -170,26 +176,30 @@ def later_sightings(
     repeats = materialize(buckets.applyInArrow(receive, from_arrow_schema(_REPEATS)))
     settled, spoken_for = repeats.where("is_final"), repeats.where(~F.col("is_final"))
     if route.has_hubs:
-        settled = _settle(spoken_for.where(_SPEAKS), settled)
-    return _settle(spoken_for.where(~F.col(_SPEAKS)), settled).select(*_PLACES)
+        settled = _settle(spoken_for.where(_SPEAKS), settled, bundled)
+    return _settle(spoken_for.where(~F.col(_SPEAKS)), settled, bundled).select(*_PLACES)
 
 
 def sighting_route(buckets: int) -> Route:
     return Route(_SIGHTINGS, buckets, partial(_choose_speakers, buckets=buckets))
 
 
-def _settle(spoken_for: DataFrame, settled: DataFrame) -> DataFrame:
+def _settle(spoken_for: DataFrame, settled: DataFrame, bundled: bool) -> DataFrame:
     """Add to the settled repeats those whose speaker is among them, or is the first of its key."""
     overtaken_speakers = settled.where(_SPEAKS).select(
         F.col("doc_id").alias("first_doc"),
         F.col("pos").alias("first_pos"),
         F.struct("first_doc", "first_pos").alias("earlier"),
     )
-    followed = (
-        spoken_for.join(overtaken_speakers, ["first_doc", "first_pos"], "left")
-        .withColumns({n: F.coalesce(f"earlier.{n}", n) for n in ("first_doc", "first_pos")})
-        .select(*_PLACES, _SPEAKS)
-    )
+    speaker = ["first_doc", "first_pos"]
+    if bundled:
+        bundle = F.collect_list(F.struct("doc_id", "pos", _SPEAKS)).alias("bundle")
+        bundles = spoken_for.groupBy(speaker).agg(bundle).join(overtaken_speakers, speaker, "left")
+        told = bundles.select("*", F.inline("bundle"))
+    else:
+        told = spoken_for.join(overtaken_speakers, speaker, "left")
+    first_place = {name: F.coalesce(f"earlier.{name}", name) for name in speaker}
+    followed = told.withColumns(first_place).select(*_PLACES, _SPEAKS)
     return settled.select(followed.columns).union(materialize(followed))
 
 

@@ -68,7 +68,8 @@ def test_a_hub_sends_the_same_in_whatever_order_its_parcels_arrive(spark):
 
 
 @pytest.mark.parametrize("fan_out", [3, 1000])
-def test_every_repeat_finds_the_first_sighting_of_its_key(spark, monkeypatch, fan_out):
+@pytest.mark.parametrize("bundled", [False, True])
+def test_every_repeat_finds_the_first_sighting_of_its_key(spark, monkeypatch, fan_out, bundled):
     monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(parcels, "BUCKET_ENTRIES", 100)
     keys_by_doc = list(enumerate((np.random.default_rng(0).zipf(1.4, (80, 12)) % 300).tolist()))
@@ -85,4 +86,4 @@ def test_every_repeat_finds_the_first_sighting_of_its_key(spark, monkeypatch, fa
 
     rows = frame(spark, "doc_id long, keys array<long>", keys_by_doc).repartition(4)
     with settings(spark, {BATCH_ROWS: "10"}):
-        assert sorted_rows(later_sightings(rows, sight, 80 * 12)) == expected
+        assert sorted_rows(later_sightings(rows, sight, 80 * 12, bundled=bundled)) == expected
