@@ -98,6 +98,7 @@ from pawtally.plans.staging.merges import (
 )
 from pawtally.plans.staging.migration import trending_store_migration
 from pawtally.plans.staging.upkeep import listing_stage_compaction, stage_conflicts
+from pawtally.streaming.archive import stream_weekly_archive
 from pawtally.streaming.ingest import (
     stream_gif_response_ingest,
     stream_gif_search_ingest,
@@ -195,6 +196,7 @@ __all__ = [
     "stream_search_trending_matches",
     "stream_trending_ingest",
     "stream_trending_spells",
+    "stream_weekly_archive",
     "top_cities_monthly",
     "top_slug_terms_weekly",
     "trending_gif_ingest",

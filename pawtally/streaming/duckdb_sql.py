@@ -14,6 +14,7 @@ from pawtally.plans.staging.duckdb_sql import (
     INTO_LISTING_STORE,
     LISTING_STAGE_MERGE,
     SEARCHED_SPECIES,
+    WEEKLY_ARCHIVE_FIGURES,
 )
 
 GIF_STORE_WITH_ALL_PAGES = f"""
@@ -71,3 +72,7 @@ FROM search_records hit JOIN trending_records trend USING (gif_id)
 WHERE trend.fetched_at BETWEEN hit.fetched_at - INTERVAL 24 HOUR
                            AND hit.fetched_at + INTERVAL 24 HOUR
 GROUP BY ALL"""
+
+WEEKLY_ARCHIVE_VOLUMES = f"""
+SELECT source, week_start, rows_after AS row_count, cat_count, dog_count
+FROM ({WEEKLY_ARCHIVE_FIGURES}) WHERE rows_after > 0"""

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pawtally import jobs
 from pawtally.periods import Period
@@ -78,3 +79,31 @@ def test_a_stopped_update_is_finished_and_rewrites_only_changed_weeks(
     weeks = sorted_rows(spark.read.parquet(archive().folder).select("id", "week_start"))
     assert [week.day for _, week in weeks] == [1, 1, 1, 15, 22, 29, 1]
     assert {path.parent.name[-2:] for path in before & table_files(out_dir)} == {"15", "22"}
+
+
+def test_a_stream_survives_a_stop_and_a_late_older_version(spark, data_dir, out_dir, monkeypatch):
+    def deliver(by_stage_id):
+        rows = [row | {"stage_id": number, "batch_id": 1} for number, row in by_stage_id.items()]
+        land(data_dir, listing_stage=rows)
+
+    land(data_dir, listing_store=STORED, gif_store=[], gif_stage=[])
+    deliver({9: stored_listing(3, 5), 8: stored_listing(None)})
+    jobs.stream_weekly_archive(spark, data_dir, out_dir)
+    folder = WeeklyArchive(spark, f"{out_dir}/streams", "listing").folder
+    before = table_files(folder)
+
+    def apply_and_stop(archive, staged, apply=WeeklyArchive.apply):
+        apply(archive, staged)
+        raise OSError("stopped")
+
+    deliver({2: stored_listing(3, 21), 3: stored_listing(6, 28)})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(WeeklyArchive, "apply", apply_and_stop)
+        jobs.stream_weekly_archive(spark, data_dir, out_dir)
+
+    assert sorted_rows(jobs.stream_weekly_archive(spark, data_dir, out_dir)) == [
+        ("listing", date(2021, 4, 1), 3, 2, 0),
+        *(("listing", date(2021, 4, day), 1, 1, 0) for day in (15, 22, 29)),
+    ]
+    assert {path.parent.name[-2:] for path in before & table_files(folder)} == {"01", "15", "22"}
+    assert spark.read.parquet(f"{folder}_quarantine").count() == 1
