@@ -33,6 +33,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The `absolute` path with its special characters escaped, as Arrow's file systems want it."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def literally(path: str) -> str:
     """A glob pattern that matches only this path."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +16,25 @@ from pawtally.presets import REPORT_SERIES
 from pawtally.schemas import DAILY_REPORT
 from pawtally.sources import folders
 from pawtally.sources.landing import decoded_path
-from pawtally.workspace import scratch_folder
+from pawtally.workspace import materialize, scratch_folder, session_settings
 
 HEADER = ",".join(DAILY_REPORT.columns)
 
 # A label, then four counts of one to nine digits.
 _DATA_LINE = r"\A[^,]+(?:,\d{1,9}){4}\z"
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _LINE_END = r"\r\n?|\n"
 
+# One character for each byte, so that text which is not UTF-8 is cut without being changed.
+_BYTEWISE = "ISO-8859-1"
+
+# Files up to this size are read whole.
+SMALL_FILE_BYTES = 1 << 20
+
+# Spark counts 4 MB for opening a file, and would start a task for every few reports.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "16k"}
+
 
 def report_path(out_dir: str) -> str:
     return f"{out_dir}/{DAILY_REPORT.name}.csv"
@@ -49,31 +63,70 @@ def read_report_csv(
     return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def land_report_files(lines: DataFrame, folder: str) -> None:
+    """Write each ``file_id``'s ``line_text`` to ``<file_id>.csv``, in the order of ``line_no``.
+
+    A null text, or one with a line break, gives an empty line. Spark's writers cannot name a file
+    and put theirs in place one by one, so tasks write through Arrow. A file appears whole or not at
+    all, and a task that is run again writes the same files.
+    """
+    spark = lines.sparkSession
+    file_system, path = folders.resolve(spark, folder)
+    file_system.mkdirs(path)
+    uri = folders.as_uri(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, own in groupby(rows, itemgetter(0)):
+            draft = f"{root}/_draft-{uuid.uuid4().hex}"
+            with storage.open_output_stream(draft, buffer_size=1 << 16) as stream:
+                stream.writelines(line + b"\n" for _, line in own)
+            storage.move(draft, f"{root}/{name}.csv")
+        yield from ()
+
+    text = F.col("line_text")
+    name = F.coalesce(F.col("file_id").cast("string"), F.lit("unnumbered")).alias("name")
+    line = F.when(~text.rlike(_LINE_END), text).otherwise("").cast("binary").alias("line")
+    spread = lines.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    named = spread.sortWithinPartitions("file_id", "line_no").select(name, line)
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line_text`` of the CSV files in a folder, with its ``file`` name and ``line_order``.
 
-    ``file_id`` is the last number in the name, or null. A large file is read by several tasks.
+    ``file_id`` is the last number in the name, or null. Small files are opened once, many to a
+    task, and their lines kept in a scratch table. A large file is read by several tasks.
     Lines are given as written, also a byte-order mark. Spark's text scan would drop that, so files
-    that begin with one are cut into lines here.
+    that begin with one are cut into lines here, like the small ones.
     """
     name, pattern = decoded_path("_metadata.file_name").alias("file"), "*.[cC][sS][vV]"
-    marked = (
-        spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
-        .select(name, F.col("content").cast("string"))
-        .where(F.col("content").startswith(_BYTE_ORDER_MARK))
-    )
-    pieces = F.split(F.regexp_replace("content", rf"(?:{_LINE_END})\z", ""), _LINE_END)
-    cut = marked.select("file", F.lit(0).alias("split"), F.posexplode(pieces).alias("id", "value"))
+    size = F.col("_metadata.file_size")
+    is_large = size > SMALL_FILE_BYTES
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    small = files.where((size > 0) & ~is_large).select(name, "content")
+    large = files.where(is_large).select(name, "content")
+    marked = large.where(F.startswith("content", F.lit(_BYTE_ORDER_MARK)))
+
+    content = F.regexp_replace(F.decode("content", _BYTEWISE), rf"(?:{_LINE_END})\z", "")
+    pieces = F.posexplode(F.split(content, _LINE_END)).alias("id", "value")
+    cut = small.union(marked).select("file", F.lit(0).alias("split"), pieces)
+    cut = cut.withColumn("value", F.encode("value", _BYTEWISE).cast("string"))
     # Within one split of a file, the ids grow from line to line.
-    scanned = spark.read.text(folder, pathGlobFilter=pattern).select(
-        name, "_metadata.file_block_start", F.monotonically_increasing_id(), "value"
+    scanned = (
+        spark.read.text(folder, pathGlobFilter=pattern)
+        .where(is_large)
+        .select(name, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
     )
-    return cut.union(scanned.join(marked, "file", "left_anti")).select(
+    lines = cut.union(scanned.join(marked, "file", "left_anti")).select(
         "file",
         F.regexp_extract("file", r"((?:\A-)?\d+)\D*\z", 1).try_cast("long").alias("file_id"),
         F.struct("split", "id").alias("line_order"),
         F.col("value").alias("line_text"),
     )
+    with session_settings(spark, _MANY_FILES_PER_TASK):
+        return materialize(lines)
 
 
 def parse_report_lines(lines: DataFrame) -> DataFrame:

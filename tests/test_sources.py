@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pawtally import jobs, workspace
 from pawtally.periods import Period
 from pawtally.schemas import GIF_TRENDING_PAGES, LISTING_FEED, LISTING_STAGE, LISTING_STORE
-from pawtally.sources import catalog, folders
+from pawtally.sources import catalog, folders, report_files
 from pawtally.sources.catalog import KeyViolationError
 from pawtally.sources.database import Database
 from pawtally.sources.landing import land_json_lines, read_json_lines
@@ -56,6 +56,44 @@ def test_a_byte_order_mark_stays_part_of_a_reports_first_line(spark, tmp_path):
     ]
 
 
+def test_report_lines_land_as_one_named_file_each(spark, tmp_path):
+    lines = [(7, 3, "é"), (-1, 1, "a\rb"), (7, 1, " first"), (7, 2, None), (None, 1, "stray")]
+    table = frame(spark, "file_id long, line_no int, line_text string", lines)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        report_files.land_report_files(table, str(tmp_path / "a b"))
+    assert {file.name: file.read_bytes() for file in (tmp_path / "a b").iterdir()} == {
+        "7.csv": " first\n\né\n".encode(),
+        "-1.csv": b"\n",
+        "unnumbered.csv": b"stray\n",
+    }
+
+
+def test_small_reports_share_tasks_and_are_opened_once(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = [tmp_path / f"{number}.csv" for number in range(20 * cores)]
+    for file in files:
+        file.write_text("old\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        lines = read_report_folder(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() <= 2 * cores
+    for file in files:
+        file.write_text("new\n")
+    assert rows_of(lines.groupBy("line_text").count()) == [("old", len(files))]
+
+
+@pytest.mark.parametrize("small_bytes", [0, 5, 100])
+def test_small_and_large_reports_give_the_same_lines(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(report_files, "SMALL_FILE_BYTES", small_bytes)
+    # The broken UTF-8 is made up for the test.
+    contents = [b"", b"\n", b"a\r\rb\xff\r\n\xc2\x85c", b"\xef\xbb\xbfd\n\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    lines = read_report_folder(spark, str(tmp_path)).orderBy("file_id", "line_order")
+    assert rows_of(lines.selectExpr("file_id", "binary(line_text)")) == [
+        (number, line) for number, content in enumerate(contents) for line in content.splitlines()
+    ]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="listing_feed.parquet"):
         read_table(spark, str(tmp_path), LISTING_FEED)
