@@ -3,6 +3,8 @@
 Skipping to an offset means putting all earlier rows in order. A cursor, the last row of the page
 before, turns that into a filter which a sorted Parquet table answers from its statistics. It also
 stays valid when rows before it come or go.
+
+A row is sorted and saved once, however many lists it is in. The lists are `row_sets`.
 """
 
 from __future__ import annotations
@@ -16,11 +18,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.operators.ordered import sum_so_far, with_running
+from pawtally.operators.row_sets import BLOCK_SIZE, members, number_at, pack
 from pawtally.operators.skew import look_up
-from pawtally.sources.versioned import publish
+from pawtally.sources.versioned import publish, set_aside
+from pawtally.workspace import materialize
 
 Cursor = Row | Mapping[str, Any]
 
+ROW_NO = "row_no"
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -69,35 +75,55 @@ class Ordering:
 
 @dataclass(frozen=True)
 class PagedLists:
-    """One list for each value of ``group``, saved in ``folder`` as sorted rows and a directory."""
+    """One list for each value of ``group``, saved in ``folder``: rows, sets and a directory."""
 
     spark: SparkSession
     folder: str
     group: str
     ordering: Ordering
 
-    def save(self, rows: DataFrame, page_size: int) -> DataFrame:
+    def save(
+        self,
+        rows: DataFrame,
+        page_size: int,
+        lists: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Sort and cut the lists, each in slices if it is long, and return the directory.
 
         That has a row for each page: its ``page_offset``, its ``row_count``, its list's
         ``total_count``, and the cursors of its ``first`` and ``last`` row.
+
+        A row is in the list that its ``group`` names. Rows that lists share have no such column:
+        ``lists`` gets them with a `ROW_NO`, and returns each group's set of those.
         """
         if page_size < 1:
             raise ValueError(f"a page needs room for a row, not {page_size}")
-        order = self.ordering.sort_keys()
-        ranked = with_running(rows, [self.group], order, rank=sum_so_far(F.lit(1)))
-        saved = publish(ranked, f"{self.folder}/rows")
-
-        offset, cursor = F.col("rank") - 1, F.struct(*self.ordering.columns)
-        pages = saved.groupBy(self.group, (offset - offset % page_size).alias("page_offset")).agg(
-            F.count("*").alias("row_count"),
-            F.min_by(cursor, "rank").alias("first"),
-            F.max_by(cursor, "rank").alias("last"),
+        order = [*([] if lists else [self.group]), *self.ordering.sort_keys()]
+        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        numbered = in_order.withColumn(ROW_NO, F.monotonically_increasing_id())
+        # After a stop half-way, the last directory must not point into rows numbered anew.
+        set_aside(self.spark, f"{self.folder}/pages")
+        saved = publish(numbered, f"{self.folder}/rows")
+        pieces = lists(saved) if lists else pack(saved, self.group, ROW_NO)
+        sized = pieces.sortWithinPartitions(self.group).withColumn("size", F.array_size("places"))
+
+        pages = self._cut(publish(sized, f"{self.folder}/sets"), page_size)
+        cursors = saved.select(ROW_NO, F.struct(*self.ordering.columns))
+        for end in ("first", "last"):
+            pages = pages.join(cursors.toDF(f"{end}_no", end), f"{end}_no")
+        directory = pages.select(
+            self.group,
+            "page_offset",
+            "row_count",
+            "first",
+            "last",
             F.lit(page_size).alias("page_size"),
+            "total_count",
+            "first_no",
+            "last_no",
         )
-        totals = saved.groupBy(self.group).agg(F.count("*").alias("total_count"))
-        directory = look_up(pages, totals, [self.group])
-        return publish(directory.sortWithinPartitions(self.group), f"{self.folder}/pages")
+        published = publish(directory.sortWithinPartitions(self.group), f"{self.folder}/pages")
+        return published.drop("first_no", "last_no")
 
     def page(self, name: Any, after: Cursor | None = None) -> DataFrame:
         """The page of a list that follows a cursor, in order; without one, its first page.
@@ -105,17 +131,57 @@ class PagedLists:
         The directory says where the second page from there ends, so the scan is bounded on both
         sides and yields at most two pages.
         """
-        later = F.col(self.group) == name
-        if after is not None:
-            later &= self.ordering.after(after)
+        is_named = F.col(self.group) == name
+        later = F.lit(True) if after is None else self.ordering.after(after)
         order, read = self.ordering.sort_keys(), self.spark.read.parquet
-        page_ends = read(f"{self.folder}/pages").select(self.group, "page_size", "last.*")
+        pages = read(f"{self.folder}/pages").where(is_named)
+        page_ends = pages.select("page_size", "first_no", "last_no", "last.*")
         ends = page_ends.where(later).orderBy(order).take(2)
-        rows = read(f"{self.folder}/rows").drop("rank")
+        rows = read(f"{self.folder}/rows")
+        if self.group not in rows.columns:
+            rows = rows.select(F.lit(name).alias(self.group), "*")
         if not ends:
-            return rows.limit(0)
-        nearby = rows.where(later & self.ordering.up_to(ends[-1]))
-        return nearby.orderBy(order).limit(ends[0].page_size)
+            return rows.drop(ROW_NO).limit(0)
+
+        first, last = ends[0].first_no, ends[-1].last_no
+        in_reach = F.col("block").between(first // BLOCK_SIZE, last // BLOCK_SIZE)
+        listed = members(read(f"{self.folder}/sets").where(is_named & in_reach), ROW_NO)
+        numbers = listed.where(F.col(ROW_NO).between(first, last)).select(ROW_NO).collect()
+        is_listed = F.col(ROW_NO).isin([number for (number,) in numbers])
+        nearby = rows.where(later & self.ordering.up_to(ends[-1]) & is_listed)
+        return nearby.drop(ROW_NO).orderBy(order).limit(ends[0].page_size)
+
+    def _cut(self, sets: DataFrame, page_size: int) -> DataFrame:
+        """The pages with their ``first_no`` and ``last_no``, from a running count over blocks."""
+        key, size, total = [self.group, "block"], F.col("size"), F.col("total_count")
+        sizes = materialize(sets.groupBy(key).agg(F.sum(size).alias("size")))
+        totals = sizes.groupBy(self.group).agg(F.sum(size).alias("total_count"))
+        counted = with_running(sizes, [self.group], ["block"], through=sum_so_far(size))
+        places = F.sort_array(F.flatten(F.collect_list("places"))).alias("places")
+        blocks = sets.groupBy(key).agg(places).join(look_up(counted, totals, [self.group]), key)
+        before = F.col("through") - size
+
+        def number(offset: Column) -> Column:
+            """Null if the list has this offset in another block."""
+            place = F.get("places", (offset - before).try_cast("int"))
+            return number_at(F.col("block"), place)
+
+        def page_from(offset: Column) -> Column:
+            count = F.least(total - offset, F.lit(page_size))
+            return F.struct(
+                offset.alias("page_offset"),
+                count.alias("row_count"),
+                number(offset).alias("first_no"),
+                number(offset + count - 1).alias("last_no"),
+            )
+
+        offsets = F.sequence(before - before % page_size, F.col("through") - 1, F.lit(page_size))
+        return (
+            blocks.select(self.group, total, F.inline(F.transform(offsets, page_from)))
+            .dropna("all", subset=["first_no", "last_no"])
+            .groupBy(self.group, "page_offset", "row_count", total)
+            .agg(F.max("first_no").alias("first_no"), F.max("last_no").alias("last_no"))
+        )
 
 
 def _literal(value: Any) -> Column:

@@ -3,19 +3,37 @@
 A text that contains a term contains all of the term's grams. So only the texts listed under its
 rarest gram are candidates, and each of those is checked against the term itself.
 
-Trigrams serve terms of any length: a shorter term is the beginning of some, and a text's last two
-grams are simply cut short. But there are only so many trigrams, and in a large collection even the
-rarest one of a term has a long list. Terms that are long enough therefore use grams of six.
+A term of up to three characters is a gram itself, and trigrams serve longer ones. But there are
+only so many trigrams, and in a large collection even the rarest one of a term has a long list.
+Terms that are long enough therefore use grams of six.
+
+Lists are `row_sets`. Each piece is made where its block of texts lies, so they need no shuffle, and
+a term that most texts contain never takes a row for each of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.operators.columns import stack
+from pawtally.operators.row_sets import (
+    BLOCK_BITS,
+    BLOCK_SIZE,
+    PIECE,
+    block_of,
+    members,
+    number_at,
+    pack_sorted,
+    place_of,
+)
 from pawtally.operators.skew import broadcast_if_small, look_up, shuffle_partitions
 from pawtally.sources.versioned import publish
 from pawtally.workspace import materialize
@@ -23,98 +41,189 @@ from pawtally.workspace import materialize
 SHORT_GRAM, LONG_GRAM = 3, 6
 MAX_BROADCAST_PROBES = 500_000
 
+# A block of long texts is indexed in pieces of about this many characters.
+_PIECE_CHARACTERS = 1 << 20
+
 
 @dataclass(frozen=True)
 class SubstringIndex:
-    """Three tables: rows by ``text_no``, each gram's texts, and each gram's ``frequency``."""
+    """Two tables: rows by ``text_no``, and each gram's texts in pieces, with a ``frequency``."""
 
     texts: DataFrame
     postings: DataFrame
-    grams: DataFrame
 
     @classmethod
-    def build(cls, rows: DataFrame, folder: str) -> SubstringIndex:
+    def build(cls, rows: DataFrame, folder: str, order: Sequence[Column] = ()) -> SubstringIndex:
         """Index the rows by their ``text``, and save the tables under ``folder``.
 
-        Null and empty texts are listed under no gram.
+        Null and empty texts are listed under no gram. Give the ``order`` that results will be
+        numbered in, if any, so that `find_sets` returns few pieces.
         """
-        spread = rows.repartition(shuffle_partitions(rows))
+        tasks = shuffle_partitions(rows)
+        if order:
+            spread = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        else:
+            spread = rows.repartition(tasks)
         numbered = spread.withColumn("text_no", F.monotonically_increasing_id())
         texts = publish(numbered, f"{folder}/texts")
 
-        text, length = F.col("text"), F.length("text")
-        grams = F.array_union(
-            _grams(text, F.lit(SHORT_GRAM), length),
-            _grams(text, F.lit(LONG_GRAM), length - (LONG_GRAM - 1)),
-        )
-        entries = texts.select(F.explode(grams).alias("gram"), "text_no")
-        # With each list in one run, its gram is stored once, and a common one is still divided.
-        in_lists = entries.hint("rebalance", "gram").sortWithinPartitions("gram", "text_no")
-        postings = publish(in_lists, f"{folder}/postings")
-        frequencies = postings.groupBy("gram").agg(F.count("*").alias("frequency"))
-        return cls(texts, postings, publish(frequencies, f"{folder}/grams"))
+        lists = _by_place(texts).mapInArrow(_list_grams, f"gram string, {PIECE}")
+        counted = lists.withColumn("frequency", F.array_size("places"))
+        return cls(texts, publish(counted, f"{folder}/postings"))
 
     @classmethod
     def open(cls, spark: SparkSession, *parts: str) -> SubstringIndex:
         """One index of all the texts that were indexed in these folders."""
-
-        def renumbered(table: str) -> DataFrame:
-            return stack(
-                spark.read.parquet(f"{part}/{table}").withColumn(
-                    "text_no", F.col("text_no") * len(parts) + number
-                )
-                for number, part in enumerate(parts)
-            )
-
-        grams = spark.read.parquet(*(f"{part}/grams" for part in parts))
-        return cls(renumbered("texts"), renumbered("postings"), grams)
+        texts, postings = [], []
+        for number, part in enumerate(parts):
+            text_no = number_at(block_of("text_no") * len(parts) + number, place_of("text_no"))
+            texts.append(spark.read.parquet(f"{part}/texts").withColumn("text_no", text_no))
+            block = F.col("block") * len(parts) + number
+            postings.append(spark.read.parquet(f"{part}/postings").withColumn("block", block))
+        return cls(stack(texts), stack(postings))
 
     def find(self, terms: DataFrame) -> DataFrame:
         """Each distinct ``term`` with each row whose text contains it, once, comparing exactly.
 
         Null and empty terms find nothing.
         """
-        term, position = F.col("term"), F.position("term", "text")
-        # A short term finds a text under every gram that it begins there; the first one counts.
-        is_first = F.substring("text", position, SHORT_GRAM) == F.col("gram")
-        return (
-            self.candidates(terms)
-            .join(self.texts, "text_no")
-            .where((position > 0) & ((F.length(term) >= SHORT_GRAM) | is_first))
-            .drop("gram")
-        )
+        probes = self.probes(terms)
+        texts = self.texts_under(probes)
+        return members(self.find_sets(probes, texts, "text_no"), "text_no").join(texts, "text_no")
+
+    def find_sets(self, probes: DataFrame, texts: DataFrame, number: str) -> DataFrame:
+        """For each ``term``, the set of those of the index's ``texts`` that contain it.
+
+        Its members are the texts' values of ``number``, which are distinct and not negative.
+        """
+        both = stack([_by_place(texts, F.col(number).alias("number")), self._lists(probes)])
+        texts_first = both.repartition("block").sortWithinPartitions("block", F.isnull("place"))
+        return texts_first.mapInArrow(_check_candidates, f"term string, {PIECE}")
 
     def candidates(self, terms: DataFrame) -> DataFrame:
         """The entries of the lists that have to be read for each term."""
-        probes = materialize(self._rarest_grams(terms).unionByName(self._grams_begun_by(terms)))
-        return self.postings.join(broadcast_if_small(probes, MAX_BROADCAST_PROBES), "gram")
-
-    def _rarest_grams(self, terms: DataFrame) -> DataFrame:
+        return members(self._lists(self.probes(terms)), "text_no")
+
+    def texts_under(self, probes: DataFrame) -> DataFrame:
+        """The candidate texts if the lists are short, and else all texts."""
+        (entries,) = probes.agg(F.zeroifnull(F.sum("frequency"))).first()
+        if entries > MAX_BROADCAST_PROBES:
+            return self.texts
+        listed = members(self._lists(probes), "text_no").select("text_no")
+        return materialize(self.texts.join(F.broadcast(listed), "text_no", "left_semi"))
+
+    def probes(self, terms: DataFrame) -> DataFrame:
+        """Each distinct, non-empty ``term`` with its rarest ``gram`` and that one's frequency."""
         length = F.length("term")
-        width = F.when(length >= LONG_GRAM, LONG_GRAM).otherwise(SHORT_GRAM)
+        width = F.when(length >= LONG_GRAM, LONG_GRAM).otherwise(F.least(length, F.lit(SHORT_GRAM)))
         gram = F.explode(_grams(F.col("term"), width, length - width + 1))
-        own = terms.select("term", gram.alias("gram"))
+        own = terms.where(length > 0).select("term", gram.alias("gram"))
         # Only the grams of the terms are shuffled, not all those of the index.
         asked = broadcast_if_small(own.select("gram"), MAX_BROADCAST_PROBES)
-        per_part = self.grams.join(asked, "gram", "left_semi")
-        frequencies = per_part.groupBy("gram").agg(F.sum("frequency").alias("frequency"))
-        return (
+        pieces = self.postings.join(asked, "gram", "left_semi")
+        frequencies = pieces.groupBy("gram").agg(F.sum("frequency").alias("frequency"))
+        frequency = F.zeroifnull("frequency")
+        return materialize(
             look_up(own, frequencies, ["gram"], "left")
             .groupBy("term")
-            .agg(F.min_by("gram", F.zeroifnull("frequency")).alias("gram"))
+            .agg(F.min_by("gram", frequency).alias("gram"), F.min(frequency).alias("frequency"))
         )
 
-    def _grams_begun_by(self, terms: DataFrame) -> DataFrame:
-        beginnings = F.array(*(F.substring("gram", 1, n) for n in range(1, SHORT_GRAM)))
-        return (
-            self.grams.where(F.length("gram") <= SHORT_GRAM)
-            .select("gram", F.explode(F.array_distinct(beginnings)).alias("term"))
-            .join(terms.where(F.length("term") < SHORT_GRAM), "term", "left_semi")
-            .distinct()
-        )
+    def _lists(self, probes: DataFrame) -> DataFrame:
+        asked = broadcast_if_small(probes.select("term", "gram"), MAX_BROADCAST_PROBES)
+        return self.postings.drop("frequency").join(asked, "gram")
 
 
 def _grams(text: Column, width: Column, count: Column) -> Column:
     """The pieces of a text, up to ``width`` long, that begin at its first ``count`` characters."""
     places = F.array_repeat(F.lit(0), count)
     return F.transform(places, lambda _, place: F.substring(text, place + 1, width))
+
+
+def _by_place(texts: DataFrame, *columns: Column) -> DataFrame:
+    return texts.where(F.col("text") != "").select(
+        block_of("text_no").alias("block"),
+        place_of("text_no").alias("place"),
+        F.make_valid_utf8("text").alias("text"),
+        *columns,
+    )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with the same ``block``, still in batches."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        edges = np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1, append=-1))
+        return (batch[start:end] for start, end in pairwise(edges.tolist()))
+
+    runs = (run for batch in batches for run in cut(batch))
+    return groupby(runs, lambda run: run["block"][0].as_py())
+
+
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, runs in _blocks(batches):
+        texts, characters = {}, 0
+        for run in runs:
+            for place, text in zip(run["place"].to_numpy().tolist(), run["text"].to_pylist()):
+                if characters >= _PIECE_CHARACTERS:
+                    yield from _lists_of(block, texts)
+                    texts, characters = {}, 0
+                texts[place] = text
+                characters += len(text)
+        yield from _lists_of(block, texts)
+
+
+def _lists_of(block: int, texts: dict[int, str]) -> Iterator[pa.RecordBatch]:
+    """The lists of some texts, by their place in a block. A gram is a pair of two shorter ones."""
+    lengths = np.fromiter(map(len, texts.values()), np.int64)
+    places = np.repeat(np.fromiter(texts, np.int64), lengths)
+    room = np.repeat(lengths.cumsum(), lengths) - np.arange(len(places))
+
+    def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = pa.array(keys).dictionary_encode()
+        distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        return distinct, ranks[encoded.indices.to_numpy()]
+
+    letters, at_each = numbered(np.frombuffer("".join(texts.values()).encode("utf-32-le"), "<u4"))
+    grams = {1: (pa.array(list(map(chr, letters.tolist()))), at_each)}
+    for head, tail in ((1, 1), (2, 1), (SHORT_GRAM, SHORT_GRAM)):
+        (heads, head_at), (tails, tail_at) = grams[head], grams[tail]
+        starts, at_each = np.flatnonzero(room >= head + tail), np.full(len(places), -1)
+        pairs, at_each[starts] = numbered(head_at[starts] * len(tails) + tail_at[starts + head])
+        first, second = np.divmod(pairs, len(tails))
+        spelt = pc.binary_join_element_wise(heads.take(first), tails.take(second), "")
+        grams[head + tail] = spelt, at_each
+
+    for spelt, at_each in grams.values():
+        entries = np.sort((at_each << BLOCK_BITS | places)[at_each >= 0])
+        entries = entries[np.diff(entries, prepend=-1) > 0]
+        text_numbers = block << BLOCK_BITS | entries & (BLOCK_SIZE - 1)
+        listed, pieces = pack_sorted(entries >> BLOCK_BITS, text_numbers)
+        yield pa.RecordBatch.from_pydict({"gram": spelt.take(listed), **pieces})
+
+
+def _check_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one block's texts at a time, and pass its lists by them."""
+    for _, runs in _blocks(batches):
+        texts, numbers = [""] * BLOCK_SIZE, np.full(BLOCK_SIZE, -1)
+        for run in runs:
+            own, lists = run[: run["term"].null_count], run[run["term"].null_count :]
+            places = own["place"].to_numpy()
+            numbers[places] = own["number"].to_numpy()
+            for place, text in zip(places.tolist(), own["text"].to_pylist()):
+                texts[place] = text
+            if len(lists):
+                yield _matches(lists, texts, numbers)
+
+
+def _matches(lists: pa.RecordBatch, texts: list[str], numbers: np.ndarray) -> pa.RecordBatch:
+    ends = lists["places"].value_lengths().to_numpy().cumsum()
+    candidates = np.split(lists["places"].flatten().to_numpy(), ends[:-1])
+    found = []
+    for term, gram, places in zip(lists["term"].to_pylist(), lists["gram"].to_pylist(), candidates):
+        if term != gram:
+            places = [place for place in places.tolist() if term in texts[place]]
+        found.append(np.sort(numbers[places]))
+    rows, matched = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
+    listed, pieces = pack_sorted(rows[matched >= 0], matched[matched >= 0])
+    return pa.RecordBatch.from_pydict({"term": lists["term"].take(listed), **pieces})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawtally.functions.text import ascii_lower, slug_terms
-from pawtally.operators.paging import Cursor, Ordering, PagedLists
+from pawtally.operators.paging import ROW_NO, Cursor, Ordering, PagedLists
 from pawtally.operators.skew import look_up
 from pawtally.operators.substring_index import SubstringIndex
 from pawtally.operators.versions import latest_per_key
@@ -29,7 +29,9 @@ class CatalogSearch:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self._spark, self._parts = spark, DerivedParts(spark, f"{out_dir}/catalog_search/index")
+        self._spark = spark
+        # The subfolder names the format, so that an index in an older one is built again.
+        self._parts = DerivedParts(spark, f"{out_dir}/catalog_search/index/blocks")
         self._results = PagedLists(spark, f"{out_dir}/catalog_search/results", "term", NEWEST_FIRST)
 
     def refresh(self, data_dir: str) -> None:
@@ -42,7 +44,7 @@ class CatalogSearch:
         A term without matches gets one empty page.
         """
         asked = terms.where("term != ''").select(ascii_lower("term").alias("term")).distinct()
-        pages = self._results.save(self._matches(asked), page_size)
+        pages = self._save_matches(asked, page_size)
         return asked.join(pages, "term", "left").select(
             "term",
             F.zeroifnull("page_offset").alias("page_offset"),
@@ -54,26 +56,33 @@ class CatalogSearch:
 
     def page(self, term: str, after: Cursor | None = None) -> DataFrame:
         """The GIFs, in order, that follow the last one of the page before, for an answered term."""
-        return self._results.page(ascii_lower(F.lit(term)), after)
+        return self._results.page(ascii_lower(F.lit(term)), after).drop("text_no")
 
-    def _matches(self, terms: DataFrame) -> DataFrame:
+    def _save_matches(self, terms: DataFrame, page_size: int) -> DataFrame:
         """A part knows only its own last entry of a GIF, so the others are asked for later ones."""
         parts = self._parts.paths()
         if not parts:
             raise FileNotFoundError(f"{self._parts.folder} holds no index; refresh it first")
         index = SubstringIndex.open(self._spark, *parts)
-        matches = materialize(index.find(terms).drop("text"))
+        probes = index.probes(terms)
+        gifs = index.texts_under(probes).drop("text", *GIF_CATALOG.key)
         if len(parts) > 1:
             last = F.max_by("text_no", F.struct(*GIF_CATALOG.key, "text_no")).alias("text_no")
-            entries = index.texts.join(matches.select("gif_id").distinct(), "gif_id")
+            entries = index.texts.join(gifs.select("gif_id").distinct(), "gif_id")
             current = entries.groupBy("gif_id").agg(last).drop("gif_id")
-            matches = materialize(look_up(matches, current, ["text_no"], "left_semi"))
-        return matches.drop("text_no", *GIF_CATALOG.key)
+            gifs = materialize(look_up(gifs, current, ["text_no"], "left_semi"))
+        return self._results.save(
+            gifs, page_size, lambda numbered: index.find_sets(probes, _with_text(numbered), ROW_NO)
+        )
+
+
+def _with_text(gifs: DataFrame) -> DataFrame:
+    return gifs.withColumn("text", ascii_lower("slug"))
 
 
 def _index_entries(entries: DataFrame, folder: str) -> None:
     gifs = latest_per_key(entries.where(F.col("gif_id").isNotNull()), ["gif_id"], GIF_CATALOG.key)
-    SubstringIndex.build(gifs.withColumn("text", ascii_lower("slug")), folder)
+    SubstringIndex.build(_with_text(gifs), folder, NEWEST_FIRST.sort_keys())
 
 
 def catalog_term_search(

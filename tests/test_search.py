@@ -116,6 +116,32 @@ def test_the_catalog_is_searched_by_each_gifs_last_entry(spark, data_dir, out_di
     assert sorted_rows(pages) == [("cat", 0, 1, 1, "a", "a"), ("t-d", 0, 1, 1, "b", "b")]
 
 
+def test_a_gif_is_saved_once_however_many_terms_it_matches(spark, data_dir, out_dir):
+    draw = random.Random(2)
+    catalog = [
+        {
+            "entry_id": number,
+            "gif_id": f"g{number}",
+            "slug": "".join(draw.choices("abcd", k=draw.randrange(150))),
+            "trending_datetime": draw.choice([None, NOON.replace(minute=number % 60)]),
+        }
+        for number in range(40_000)
+    ]
+    terms = [*"abcd", *(one + other for one in "abcd" for other in "abcd"), "abcd", "abcdabcda"]
+    land(data_dir, gif_catalog=catalog, gif_store=[{"gif_id": "x", "slug": "-".join(terms)}])
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        pages = jobs.catalog_term_search(spark, data_dir, out_dir)
+    assert_matches_sql(pages, data_dir, CATALOG_TERM_PAGES)
+    assert spark.read.parquet(f"{out_dir}/catalog_search/results/rows").count() <= len(catalog)
+
+    undated = (gif for gif in catalog if not gif["trending_datetime"] and "abcd" in gif["slug"])
+    ids = sorted(gif["gif_id"] for gif in undated)
+    cursor = {"trending_datetime": None, "gif_id": ids[3000]}
+    page = CatalogSearch(spark, out_dir).page("abcd", cursor)
+    assert page.columns == ["term", "gif_id", "slug", "trending_datetime"]
+    assert [row.gif_id for row in page.collect()] == ids[3001:3101]
+
+
 def test_a_catalog_that_grows_is_searched_as_a_whole_but_indexed_in_parts(spark, data_dir, out_dir):
     draw = random.Random(1)
 
