@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,6 +131,10 @@ class Loader(ABC):
         """The input as a stream, whose batches `load` takes."""
         return stream_files(self.spark, self.data_dir, self.feed, files_per_batch)
 
+    def input_lookout(self, files_per_batch: int | None) -> Callable[[], None] | None:
+        """What to call so that a running stream sees new files, unless it finds them itself."""
+        return None
+
     def load(self, landed: DataFrame) -> None:
         """Take one delivery, or one batch of a stream, through all the steps."""
         with scratch_scope():

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +13,17 @@ from pawtally.operators.columns import stack
 from pawtally.operators.versions import drop_copies, latest_per_key
 from pawtally.plans.ingest.gifs import GifSearchLoader, is_requested, pages_within_quota
 from pawtally.presets import GifSearch
-from pawtally.sources.responses import REQUEST, as_search_pages, scan_responses, stream_responses
+from pawtally.sources.file_trees import FileTree
+from pawtally.sources.responses import (
+    REQUEST,
+    as_search_pages,
+    list_responses,
+    note_arrivals,
+    open_responses,
+    stream_responses,
+)
 from pawtally.sources.versioned import publish
-from pawtally.workspace import materialize, run_together
+from pawtally.workspace import materialize, run_together, scratch_scope
 
 _FILE = ["modified_at", "file"]
 
@@ -21,7 +32,8 @@ class ResponseLoader(GifSearchLoader):
     """Loads response files as `GifSearchLoader` loads pages. Records name their ``file``.
 
     Every file, wanted or not, is parsed once and gets a row in ``receipts``. Those that hold no
-    data array, or whose path names no request, also go to ``quarantine/files``.
+    data array, or whose path names no request, also go to ``quarantine/files``. A stream notes the
+    files that it has seen in ``arrivals``.
     """
 
     name = "gif_responses"
@@ -40,11 +52,29 @@ class ResponseLoader(GifSearchLoader):
         self.failures = self.open_log("quarantine/files", _FILE)
 
     def load_new_input(self) -> None:
-        scan = scan_responses(self.spark, self.responses_dir)
-        self.files.load_new_contents(scan, lambda files: self.load(as_search_pages(files)))
+        def load(files: DataFrame) -> None:
+            self.load(as_search_pages(open_responses(files, self.responses_dir)))
+
+        with scratch_scope():
+            self.files.load_new_contents(list_responses(self.spark, self.responses_dir), load)
+
+    def input_lookout(self, files_per_batch: int | None) -> Callable[[], None] | None:
+        if not self._arrivals:
+            return None
+        return partial(
+            note_arrivals, self.spark, self.responses_dir, self._arrivals, files_per_batch
+        )
 
     def stream_input(self, files_per_batch: int | None) -> DataFrame:
-        return as_search_pages(stream_responses(self.spark, self.responses_dir, files_per_batch))
+        if look_for_input := self.input_lookout(files_per_batch):
+            look_for_input()
+        files = stream_responses(self.spark, self.responses_dir, files_per_batch, self._arrivals)
+        return as_search_pages(files)
+
+    @cached_property
+    def _arrivals(self) -> str | None:
+        is_reachable = FileTree.at(self.spark, self.responses_dir).is_reachable()
+        return f"{self.folder}/arrivals" if is_reachable else None
 
     def requested(self, landed: DataFrame) -> DataFrame:
         return landed.withColumn("is_wanted", is_requested(self.search))

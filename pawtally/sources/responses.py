@@ -25,13 +25,25 @@ from pawtally.functions.times import day_text
 from pawtally.operators.versions import drop_copies
 from pawtally.schemas import GIF_SEARCH_PAGES
 from pawtally.sources import folders
+from pawtally.sources.file_trees import FileTree
 from pawtally.sources.tables import file_stream_reader
+from pawtally.sources.versioned import AppendOnlyTable
+from pawtally.workspace import scratch_scope
 
 REQUEST = {name: kind for name, kind in GIF_SEARCH_PAGES.types.items() if name != "body"}
 
 _LONGEST_NAME = 200
 _BREAK = "~/~"
-_WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
+_LISTED_FILES = "path string, modificationTime timestamp, length long"
+_WHOLE_FILES = f"{_LISTED_FILES}, content binary"
+
+
+class _Arrivals(AppendOnlyTable):
+    """The files seen so far. It is never compacted, since a stream would read it all again."""
+
+    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int | None) -> None:
+        super().__init__(spark, folder, ["path"])
+        self._options = {"maxRecordsPerFile": rows_per_file or 0}
 
 
 def response_path() -> Column:
@@ -73,15 +85,50 @@ def land_responses(pages: DataFrame, folder: str) -> None:
 
 def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each file at any depth of a folder. Many small files share a task."""
+    return open_responses(list_responses(spark, folder), folder)
+
+
+def list_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The files, for `open_responses`. On storage that Arrow cannot reach, Spark lists them."""
+    tree = FileTree.at(spark, folder)
+    if tree.is_reachable():
+        return tree.files(spark)
     return spark.read.load(folders.literally(folder), "binaryFile", recursiveFileLookup=True)
 
 
+def open_responses(files: DataFrame, folder: str) -> DataFrame:
+    """Some of the listed files with their ``content``."""
+    if "content" in files.columns:
+        return files
+    return FileTree.at(files.sparkSession, folder).with_contents(files)
+
+
+def note_arrivals(
+    spark: SparkSession, folder: str, arrivals: str, files_per_batch: int | None = None
+) -> None:
+    """Add a folder's new paths to the table in ``arrivals``, at most a batch of them to a file."""
+    with scratch_scope():
+        listed = FileTree.at(spark, folder).files(spark)
+        _Arrivals(spark, arrivals, files_per_batch).append(listed, may_repeat=F.lit(True))
+
+
 def stream_responses(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    arrivals: str | None = None,
 ) -> DataFrame:
-    """Like `scan_responses` for files as they arrive, by default all waiting ones in one batch."""
-    reader = file_stream_reader(spark, files_per_batch).option("recursiveFileLookup", True)
-    return reader.load(folders.literally(folder), "binaryFile", _WHOLE_FILES)
+    """Like `scan_responses` for files as they arrive, by default all waiting ones in one batch.
+
+    With ``arrivals``, the stream follows the table that `note_arrivals` keeps there, and Spark has
+    to track only that table's few files.
+    """
+    per_trigger = 1 if arrivals and files_per_batch else files_per_batch
+    reader = file_stream_reader(spark, per_trigger).option("recursiveFileLookup", True)
+    if not arrivals:
+        return reader.load(folders.literally(folder), "binaryFile", _WHOLE_FILES)
+    noted = reader.load(folders.literally(arrivals), "parquet", _LISTED_FILES)
+    return open_responses(noted, folder)
 
 
 def as_search_pages(scan: DataFrame) -> DataFrame:

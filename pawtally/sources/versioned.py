@@ -29,13 +29,14 @@ class _Folder:
         self._spark = spark
         self._own: set[str] = set()
         self._schema: StructType | None = None
+        self._options: dict[str, int | str] = {}
 
     def _names(self, pattern: str) -> list[str]:
         return [posixpath.basename(p) for p in folders.matching(self._spark, self.folder, pattern)]
 
     def _draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         path = folders.unused(f"{self.folder}/_drafts", "")
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**self._options).partitionBy(*partition_by).parquet(path)
         return path
 
     def _install(self, draft: str, name: str) -> None:

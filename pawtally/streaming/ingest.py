@@ -79,7 +79,8 @@ def follow_feed(loader: Loader, pace: Pace = Pace()) -> DataFrame:
     If the settings have changed since the last start, the stream begins again with the first file.
     """
     loader.adopt_settings()
-    run_stream(loader.stream_input(pace.files_per_batch), loader.load, loader.final, pace)
+    stream = loader.stream_input(pace.files_per_batch)
+    run_stream(stream, loader.load, loader.final, pace, loader.input_lookout(pace.files_per_batch))
     return loader.table()
 
 

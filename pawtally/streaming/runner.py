@@ -12,6 +12,9 @@ from pawtally.sources.tables import no_rows
 from pawtally.sources.versioned import KeyedTable, MergedTable
 from pawtally.workspace import materialize, scratch_scope
 
+# A stream whose input is looked for on its behalf takes what was found within this time.
+_PICK_UP_MILLIS = 30_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,13 +42,17 @@ def follow(
 
 
 def run_stream(
-    stream: DataFrame, handle_batch: Callable[[DataFrame], None], result: KeyedTable, pace: Pace
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame], None],
+    result: KeyedTable,
+    pace: Pace,
+    look_for_input: Callable[[], None] | None = None,
 ) -> None:
     """Pass each batch to a function that keeps ``result`` current.
 
     After a failure Spark hands over the last batch again, so handling it twice must be harmless.
     If no file is waiting, the function gets one empty batch, so that it can still create its
-    tables or apply changed settings.
+    tables or apply changed settings. A stream that polls calls ``look_for_input`` at that pace.
     """
     had_batch = threading.Event()
 
@@ -55,6 +62,11 @@ def run_stream(
             handle_batch(batch)
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
+    polls_itself = pace.poll_every and look_for_input
+    if polls_itself:
+        triggers = stream.sparkSession._jvm.org.apache.spark.sql.streaming.Trigger
+        millis = max(triggers.ProcessingTime(pace.poll_every).intervalMs(), 1)
+        trigger = {"processingTime": f"{min(millis, _PICK_UP_MILLIS)} milliseconds"}
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{result.folder}_checkpoint")
@@ -62,6 +74,8 @@ def run_stream(
         .start()
     )
     try:
+        while polls_itself and not query.awaitTermination(millis / 1000):
+            look_for_input()
         query.awaitTermination()
     finally:
         query.stop()

@@ -1,6 +1,8 @@
 """Damaged lines and raw response files. All damage here is made up for the tests."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlencode
@@ -159,3 +161,41 @@ def test_a_stream_of_responses_takes_pages_back_for_a_late_file(spark, data_dir,
     loader = ResponseLoader(spark, data_dir, f"{out_dir}/streams")
     assert loader.receipts.read().count() == 4
     assert rows_of(loader.failures.read().select("file")) == [(f"file:{cut_off}",)]
+
+
+def test_tasks_find_the_same_files_as_a_scan(spark, tmp_path):
+    shown = ["a.json", "b c/%2F+é.json.gz", "_d=1/e/f.json", "_g=1.json"]
+    for name in [*shown, "_draft", ".h/i.json", "_j/k.json", "l._COPYING_", "empty"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name.removeprefix("empty"))
+    scan = spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True)
+    files = scan_responses(spark, str(tmp_path))
+    assert sorted_rows(files) == sorted_rows(scan)
+    assert not set(files.inputFiles()) & set(scan.inputFiles())
+
+
+def test_a_polling_stream_finds_responses_without_tracking_each(spark, data_dir, out_dir):
+    loader = ResponseLoader(spark, data_dir, f"{out_dir}/streams")
+    checkpoint = Path(f"{loader.final.folder}_checkpoint")
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 240
+        while not (checkpoint / "commits" / str(batch)).exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    respond(data_dir, search_page(1, "a"))
+    late = respond(f"{data_dir}/elsewhere", search_page(2, "b"))
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(poll_every="3 seconds")
+        running = pool.submit(jobs.stream_gif_response_ingest, spark, data_dir, out_dir, pace)
+        try:
+            wait_for(0)
+            late.rename(Path(loader.responses_dir, late.name))
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted_rows(running.result().select("gif_id")) == [("a",), ("b",)]
+    tracked = "".join(file.read_text() for file in checkpoint.glob("sources/0/[0-9]*"))
+    assert tracked and "page_id" not in tracked
