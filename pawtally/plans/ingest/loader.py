@@ -213,15 +213,13 @@ class Loader(ABC):
     def _record_audit(
         self, before: DataFrame | None, after: DataFrame, moves: DataFrame, version: int
     ) -> None:
-        """Compare only the merged keys' rows, and carry the sizes on from the last audit."""
+        """Compare only the rewritten rows, and carry the sizes on from the last audit."""
         key, topic = list(self.store.key), self.stored_topic().alias("topic")
         if before is None:
             before = self._initial_rows()
             sizes = {"rows_after": F.lit(1), "staged_rows": F.lit(0)}
             carried = before.select(topic).withColumns(sizes)
         else:
-            keys = self.as_changes(moves).select(key).distinct()
-            before, after = (rows.join(keys, key, "left_semi") for rows in (before, after))
             last_entries = self.audit.read().where(F.col("version") == self.final.version())
             carried = last_entries.select("topic", "rows_after", "staged_rows")
         changes = changed_keys(before, after, key, self.store.columns).select(

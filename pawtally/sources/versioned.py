@@ -264,6 +264,9 @@ class KeyedTable(_UpdatedFolder):
     # the scan, and the others as one range, so that it skips the ranges in between.
     NAMED_KEYS = 500
 
+    # A batch of more rows has too many stragglers to name, and the names would only slow the scan.
+    LARGE_BATCH = 10 * NAMED_KEYS
+
     def __init__(
         self, spark: SparkSession, folder: str, key: Sequence[str], order: Sequence[str] = ()
     ) -> None:
@@ -323,7 +326,18 @@ class KeyedTable(_UpdatedFolder):
 
     def _files_holding(self, keys: DataFrame) -> set[str]:
         """Found from the key columns alone, so a file is not rewritten for a key that it lacks."""
-        rows, first = self.read(), self._key[0]
+        rows = self.read()
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("held_in")
+        nearby = rows.where(self._may_hold(rows, keys)).select(*self._key, file)
+        holding = nearby.join(keys.select(self._key).distinct(), self._key)
+        return {row.held_in for row in holding.select("held_in").distinct().collect()}
+
+    def _may_hold(self, rows: DataFrame, keys: DataFrame) -> Column:
+        """A condition that the rows of all these keys meet, by which a scan can skip files."""
+        first = self._key[0]
+        in_range, count = _range_of(keys, first)
+        if count > self.LARGE_BATCH:
+            return in_range
         ascending = keys.select(first).dropna().distinct().orderBy(first)
         lowest = ascending.select(F.col(first).cast("string")).take(self.NAMED_KEYS + 1)
         values = [F.lit(text).cast(rows.schema[first].dataType) for (text,) in lowest]
@@ -331,10 +345,7 @@ class KeyedTable(_UpdatedFolder):
         # Of a list of more than ten, Parquet's statistics would see only the two ends.
         lists = [F.col(first).isin(named[at : at + 10]) for at in range(0, len(named), 10)]
         ranges = [F.col(first) >= start for start in unnamed]
-        rows = rows.where(reduce(operator.or_, lists + ranges, F.lit(False)))
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("held_in")
-        holding = rows.select(*self._key, file).join(keys.select(self._key).distinct(), self._key)
-        return {row.held_in for row in holding.select("held_in").distinct().collect()}
+        return reduce(operator.or_, ranges + lists, F.lit(False))
 
     def _scraps(self, sizes: dict[str, int], file_bytes: float) -> set[str]:
         small = sorted((file for file in sizes if sizes[file] < file_bytes / 8), key=sizes.get)

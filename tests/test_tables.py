@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pawtally import jobs
 from pawtally.sources import folders
 from pawtally.sources.versioned import AppendOnlyTable, KeyedTable, MergedTable, publish
-from tests.support import sorted_rows, table_files
+from tests.support import executed_plan, sorted_rows, table_files
 
 
 def failing_after(rows, last_good_id):
@@ -132,6 +132,15 @@ def test_an_update_rewrites_only_the_files_that_hold_its_keys(
     assert ids_in(spark, out_dir) == list(range(1, 7975))
 
 
+def test_a_large_batch_finds_its_files_by_one_range(spark, out_dir, small_files):
+    table, gone = KeyedTable(spark, out_dir, ["id"]), spark.range(2500, 8000)
+    before = without(table, 1, [])
+    plan = executed_plan(table.read().where(table._may_hold(table.read(), gone)))
+    assert " IN " not in plan and ">= 2500" in plan
+    table.update(2, lambda rows: rows.join(gone, "id", "left_anti"), gone)
+    assert len(before & table_files(out_dir)) == 2 and ids_in(spark, out_dir) == list(range(2500))
+
+
 @pytest.mark.parametrize("good_moves", range(6))
 def test_an_update_that_stops_between_two_moves_is_finished_later(
     spark, out_dir, small_files, monkeypatch, good_moves
