@@ -11,6 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawtally.workspace import materialize
+
+MAX_REPEATED_KEYS = 3_000_000
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, nulls and all."""
@@ -31,6 +35,24 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _one_per_key(rows, key, F.first)
 
 
+def drop_rare_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`drop_copies` for a stored table in which few keys repeat: only their rows are shuffled.
+
+    They are found first, by a 64-bit digest of the key; a collision merely shuffles a row more.
+    Beyond `MAX_REPEATED_KEYS`, the digests are too many to broadcast and all rows are shuffled.
+    """
+    digest = F.xxhash64(*key)
+    counts = rows.groupBy(digest.alias("repeated_key")).count()
+    repeated = materialize(counts.where(F.col("count") > 1).drop("count"))
+    if repeated.count() > MAX_REPEATED_KEYS:
+        return drop_copies(rows, key)
+    single, copied = (
+        rows.join(F.broadcast(repeated), digest == F.col("repeated_key"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(drop_copies(copied, key))
+
+
 def distinct_versions(rows: DataFrame, columns: Sequence[str], sequence: str) -> DataFrame:
     """Each distinct combination of ``columns``, with its ``copies`` and ``last_<sequence>``."""
     return rows.groupBy(*columns).agg(

@@ -20,6 +20,8 @@ LINE = "landed_line"
 # Spark's default format would cut times to milliseconds.
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+LINES_PER_FILE = 200_000
+
 
 def json_line() -> Column:
     """A whole row as the line that a collector lands for it."""
@@ -36,6 +38,12 @@ def land_json_lines(rows: DataFrame, landing_dir: str) -> str:
     return folder
 
 
+def append_lines(lines: DataFrame, folder: str) -> None:
+    """Add a column of text to a folder as compressed files, each short enough for one task."""
+    writer = lines.write.options(compression="snappy", maxRecordsPerFile=LINES_PER_FILE)
+    writer.mode("append").text(folder)
+
+
 def read_json_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of a folder's intact lines."""
     return intact_rows(parse_lines(spark.read.text(folder), table))
